@@ -48,9 +48,10 @@ def start_first_seen(
     The state keeps each article's earliest record along with the time of the micro-batch that
     brought it. A row is written only by that micro-batch, so a mere repeat writes nothing.
     """
-    record = "struct(batch_id, seq, current_timestamp() AS arrived_at, publishedat, title, source)"
+    record = "struct(batch_id, seq, arrived_at, publishedat, title, source)"
     sightings = (
         _articles_on(spark, topic)
+        .withColumn("arrived_at", F.current_timestamp())
         .groupBy(*_ARTICLE)
         .agg(F.expr(f"min({record}) AS earliest"))
         .where("earliest.arrived_at = current_timestamp()")
