@@ -3,61 +3,75 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwire.functions.reuse import evaluated_once
 from headwire.functions.text import keywords
-from headwire.operators.feed import FEED_SIZE, NEWEST_FIRST, dedup_feed, first_page_feed, latest_feed
+from headwire.operators.feed import (
+    FEED_SIZE,
+    NEWEST_FIRST,
+    dedup_feed,
+    first_page_feed,
+    latest_feed,
+)
 from headwire.operators.ranking import top_k
 from headwire.operators.skew import dimension_join
 from headwire.schemas import ARTICLE_KEY
-from headwire.workspace import materialize
+from headwire.workspace import materialize_counted
 
 
 def feed_staleness(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """Per category, how far the page of oldest rows has fallen behind the latest feed."""
     links = articles.select(*ARTICLE_KEY, "url")
-    shown = first_page_feed(links, size).selectExpr("category", "url", "publishedat AS shown_at")
+    shown = first_page_feed(links, size).select("category", "url", "publishedat")
     latest = latest_feed(links, size).select("category", "url", "pos")
-    feeds = materialize(
+    # Inside a struct, the null URL counts like any other.
+    n_in_either = F.size(F.collect_set(F.struct("url")))
+    feeds, n_feeds = materialize_counted(
         shown.unionByName(latest, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            F.expr("count(shown_at) AS n_shown"),
-            F.expr("count(pos) AS n_latest"),
-            F.expr("count(*) - count(DISTINCT struct(url)) AS n_shared"),
-            F.expr("max(shown_at) AS newest_shown"),
+            F.count("publishedat").alias("n_shown"),
+            F.count("pos").alias("n_latest"),
+            (F.count("*") - n_in_either).alias("n_shared"),
+            F.max("publishedat").alias("newest_shown"),
         )
     )
+    is_hidden = F.col("publishedat") > F.col("newest_shown")
     return (
-        dimension_join(articles.select(*ARTICLE_KEY), feeds, ["category"])
+        dimension_join(articles.select(*ARTICLE_KEY), feeds, ["category"], n_entries=n_feeds)
         .groupBy(*feeds.columns)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(publishedat > newest_shown) AS n_hidden_newer"),
-        )
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_hidden).alias("n_hidden_newer"))
         .select("category", "n_rows", *feeds.columns[1:], "n_hidden_newer")
     )
 
 
+def _by_word(articles: DataFrame) -> DataFrame:
+    """One row per article and keyword of its title, with the title's number of keywords."""
+    return (
+        articles.where("url IS NOT NULL")
+        .withColumn("words", evaluated_once(keywords("title")))
+        .select("category", "url", "words", F.size("words").alias("n_words"))
+        .select("category", "url", "n_words", F.explode("words").alias("word"))
+    )
+
+
 def related_articles(articles: DataFrame, size: int = FEED_SIZE, n_related: int = 3) -> DataFrame:
     """For each card of the latest feed, the articles of its category with the most similar titles.
 
     Similarity is the Jaccard index of the titles' keywords. An article meets only those of its
     category's ``size`` cards with which it shares a word, so the work is linear in the table.
     """
-
-    def by_word(rows: DataFrame, url: str, n_words: str) -> DataFrame:
-        worded = rows.where("url IS NOT NULL").withColumn("words", F.explode(F.array(keywords("title"))))
-        return worded.selectExpr(
-            "category", f"url AS {url}", f"size(words) AS {n_words}", "explode(words) AS word"
-        )
-
     titled = articles.select(*ARTICLE_KEY, "url", "title")
-    cards = materialize(by_word(latest_feed(titled, size), "url", "n_words"))
-    others = by_word(dedup_feed(titled, NEWEST_FIRST), "related_url", "n_related_words")
+    cards, n_card_words = materialize_counted(_by_word(latest_feed(titled, size)))
+    others = _by_word(dedup_feed(titled, NEWEST_FIRST)).withColumnsRenamed(
+        {"url": "related_url", "n_words": "n_related_words"}
+    )
+    n_shared = F.count("*")
+    n_in_either = F.max(F.col("n_words") + F.col("n_related_words")) - n_shared
     similar = (
-        dimension_join(others, cards, ["category", "word"], "inner")
+        dimension_join(others, cards, ["category", "word"], "inner", n_card_words)
         .where("url != related_url")
         .groupBy("category", "url", "related_url")
-        .agg(F.expr("count(*) / (max(n_words + n_related_words) - count(*)) AS similarity"))
+        .agg((n_shared / n_in_either).alias("similarity"))
     )
     best = top_k(similar, ["category", "url"], ["similarity DESC", "related_url"], n_related)
     return best.select("category", "url", "pos", "related_url", "similarity")

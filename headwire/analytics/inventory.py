@@ -1,6 +1,6 @@
 """What the article table holds, by category, publisher and address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions.times import utc_date
@@ -11,15 +11,15 @@ from headwire.workspace import materialize
 
 def volume_rollup(articles: DataFrame) -> DataFrame:
     """Rows and exact distinct URLs by category, day and publisher, with subtotals and a total."""
-    grain = "element_at(array('source', 'day', 'category', 'all'), bit_count(grouping_id()) + 1)"
     levels = ["category", "publish_date", "source"]
+    grain = F.lit(["source", "day", "category", "all"])[F.bit_count(F.grouping_id())]
     return (
         articles.withColumn("publish_date", utc_date("publishedat"))
         .rollup(*levels)
         .agg(
-            F.expr(f"{grain} AS grain"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT url) AS n_urls"),
+            grain.alias("grain"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("url").alias("n_urls"),
         )
         .select("grain", *levels, "n_rows", "n_urls")
     )
@@ -27,14 +27,14 @@ def volume_rollup(articles: DataFrame) -> DataFrame:
 
 def source_completeness(articles: DataFrame) -> DataFrame:
     """Per publisher, how many rows lack a title, a description or a link."""
-    columns = ("title", "description", "url")
-    complete = " AND ".join(f"{column} != ''" for column in columns)
+    has = {column: F.col(column) != "" for column in ("title", "description", "url")}
+    n_rows, n_complete = F.count("*"), F.count_if(has["title"] & has["description"] & has["url"])
     return articles.groupBy("source").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT nullif(url, '')) AS n_urls"),
-        *(F.expr(f"count_if(coalesce({column}, '') = '') AS n_no_{column}") for column in columns),
-        F.expr(f"count_if({complete}) / count(*) AS complete_share"),
-        F.expr("coalesce(max(length(description)), 0L) AS longest_description"),
+        n_rows.alias("n_rows"),
+        F.count_distinct(F.when(has["url"], F.col("url"))).alias("n_urls"),
+        *((n_rows - F.count_if(has[column])).alias(f"n_no_{column}") for column in has),
+        (n_complete / n_rows).alias("complete_share"),
+        F.zeroifnull(F.max(F.length("description"))).cast("bigint").alias("longest_description"),
     )
 
 
@@ -43,19 +43,20 @@ def top_sources(articles: DataFrame, size: int = 10) -> DataFrame:
     supply = (
         articles.where("source != '' AND url != ''")
         .groupBy("category", "source")
-        .agg(F.expr("count(DISTINCT url) AS n_urls"))
+        .agg(F.count_distinct("url").alias("n_urls"))
     )
-    totals = supply.groupBy("category").agg(F.expr("sum(n_urls) AS n_all"))
+    totals = supply.groupBy("category").agg(F.sum("n_urls").alias("n_all"))
+    n_so_far = F.sum("n_urls").over(Window.partitionBy("category").orderBy("pos"))
     return (
         top_k(supply, ["category"], ["n_urls DESC", "source"], size)
         .join(totals, "category")
-        .selectExpr(
+        .select(
             "category",
             "pos",
             "source",
             "n_urls",
-            "n_urls / n_all AS share",
-            "sum(n_urls) OVER (PARTITION BY category ORDER BY pos) / n_all AS running_share",
+            (F.col("n_urls") / F.col("n_all")).alias("share"),
+            (n_so_far / F.col("n_all")).alias("running_share"),
         )
     )
 
@@ -69,16 +70,17 @@ def category_overlap(articles: DataFrame) -> DataFrame:
     listings = materialize(
         articles.where("url != ''")
         .groupBy("url")
-        .agg(F.expr("sort_array(collect_set(category)) AS categories"))
+        .agg(F.sort_array(F.collect_set("category")).alias("categories"))
         .groupBy("categories")
-        .agg(F.expr("count(*) AS n"))
+        .count()
     )
-    members = listings.selectExpr("*", "posexplode(categories) AS (place, category_a)")
-    sizes = members.groupBy("category_a").agg(F.expr("sum(n) AS n_a"))
+    members = listings.select("*", F.posexplode("categories").alias("place", "category_a"))
+    sizes = members.groupBy("category_a").agg(F.sum("count").alias("n_a"))
+    later_members = F.slice("categories", F.col("place") + 2, F.size("categories"))
     shared = (
-        members.selectExpr("*", "explode(slice(categories, place + 2, size(categories))) AS category_b")
+        members.withColumn("category_b", F.explode(later_members))
         .groupBy("category_a", "category_b")
-        .agg(F.expr("sum(n) AS n_shared"))
+        .agg(F.sum("count").alias("n_shared"))
     )
     return (
         shared.join(sizes, "category_a")
@@ -91,16 +93,16 @@ def category_overlap(articles: DataFrame) -> DataFrame:
 def url_variants(articles: DataFrame) -> DataFrame:
     """The addresses that are stored under several spellings, which exact matching keeps apart."""
     spellings = (
-        articles.groupBy("url")
-        .agg(F.expr("count(*) AS n"), F.expr("min(publishedat) AS since"))
-        .where(is_web_url("url"))
+        articles.where(is_web_url("url"))
+        .groupBy("url")
+        .agg(F.count("*").alias("n_rows"), F.min("publishedat").alias("since"))
     )
     return (
         spellings.groupBy(canonical_url("url").alias("canonical_url"))
         .agg(
-            F.expr("count(*) AS n_spellings"),
-            F.expr("sum(n) AS n_rows"),
-            F.expr("min(struct(since, url)).url AS first_url"),
+            F.count("*").alias("n_spellings"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min(F.struct("since", "url"))["url"].alias("first_url"),
         )
         .where("n_spellings > 1")
     )

@@ -1,15 +1,20 @@
 """How the polling of the headline service goes, and how much of it is news."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.times import utc_date
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ordered import OrderedGroups, group_sum, previous, running_sum
 from headwire.operators.responses import distinct_responses, read_bodies, response_outcomes
 from headwire.operators.skew import dimension_join
+from headwire.schemas import RESPONSE_LINK
 
-_FETCH_ORDER = ["fetched_at", "response_id"]
-_PAGE_SERIES = ["run_id", "category"]
+_FETCH_ORDER = ("fetched_at", "response_id")
+_PAGE_SERIES = ("run_id", "category")
+
+
+def _first_response_id() -> Column:
+    return F.min(F.struct(*_FETCH_ORDER))["response_id"]
 
 
 def expected_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -23,113 +28,121 @@ def empty_polls(requests: DataFrame, responses: DataFrame) -> DataFrame:
     keys = ["poll_id", "country", "category"]
     expected = expected_requests(requests.select("country", "category").distinct(), responses)
     answered = (
-        read_bodies(responses)
+        read_bodies(responses, RESPONSE_LINK)
         .groupBy(*keys)
-        .agg(F.expr("bool_and(failed) AS all_failed"), F.expr("max(n_articles) AS n_articles"))
+        .agg(F.bool_and("failed").alias("all_failed"), F.max("n_articles").alias("n_articles"))
     )
-    reason = "CASE WHEN all_failed IS NULL THEN 'missing' WHEN all_failed THEN 'failed' ELSE 'empty' END"
+    all_failed = F.col("all_failed")
+    reason = F.when(all_failed.isNull(), "missing").when(all_failed, "failed").otherwise("empty")
     return (
         expected.join(answered, keys, "left")
-        .where("coalesce(n_articles, 0) = 0")
-        .selectExpr(*keys, f"{reason} AS reason")
+        .where(F.zeroifnull("n_articles") == 0)
+        .select(*keys, reason.alias("reason"))
     )
 
 
 def poll_health(responses: DataFrame) -> DataFrame:
     """The outcomes of requests per day, country and category."""
+    failed, has_articles = F.col("failed"), F.col("n_articles") > 0
     return (
         response_outcomes(responses)
         .groupBy(utc_date("fetched_at").alias("fetch_date"), "country", "category")
         .agg(
-            F.expr("count(*) AS n_requests"),
-            F.expr("count(error) AS n_errors"),
-            F.expr("count_if(failed AND error IS NULL) AS n_unreadable"),
-            F.expr("count_if(NOT failed AND n_articles = 0) AS n_empty"),
-            F.expr("count_if(n_articles > 0) AS n_ok"),
-            F.expr("sum(n_articles) AS n_articles"),
-            F.expr("count_if(failed) / count(*) AS failure_rate"),
+            F.count("*").alias("n_requests"),
+            F.count("error").alias("n_errors"),
+            F.count_if(failed & F.isnull("error")).alias("n_unreadable"),
+            F.count_if(~failed & ~has_articles).alias("n_empty"),
+            F.count_if(has_articles).alias("n_ok"),
+            F.sum("n_articles").alias("n_articles"),
+            (F.count_if(failed) / F.count("*")).alias("failure_rate"),
         )
     )
 
 
 def poll_outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """The stretches in which a run's requests failed one after another, and when each ended."""
+    failed, time = F.col("failed"), F.col("fetched_at")
+    succeeded = (~failed).cast("int")
     outcomes = response_outcomes(responses).select("run_id", *_FETCH_ORDER, "category", "failed")
     runs = OrderedGroups.of(outcomes, ["run_id"], _FETCH_ORDER).scan(
-        running={"n_successes": "IF(failed, 0, 1)"}, previous={"after_failure": "failed"}
+        n_successes=running_sum(succeeded), after_failure=previous(failed)
     )
     # A stretch of failures and the success that ends it have the same number of successes before.
-    stretch = F.expr("n_successes - IF(failed, 0, 1) AS stretch")
+    stretch = F.col("n_successes") - succeeded
     return (
         runs.rows.where("failed OR after_failure")
-        .groupBy("run_id", stretch)
+        .groupBy("run_id", stretch.alias("stretch"))
         .agg(
-            F.expr("min(struct(fetched_at, response_id)).response_id AS first_response_id"),
-            F.expr("min(fetched_at) AS started_at"),
-            F.expr("max(IF(failed, fetched_at, NULL)) AS ended_at"),
-            F.expr("count_if(failed) AS n_failed"),
-            F.expr("count(DISTINCT IF(failed, category, NULL)) AS n_categories"),
-            F.expr("max(IF(failed, NULL, fetched_at)) AS recovered_at"),
+            _first_response_id().alias("first_response_id"),
+            F.min(time).alias("started_at"),
+            F.max(F.when(failed, time)).alias("ended_at"),
+            F.count_if(failed).alias("n_failed"),
+            F.count_distinct(F.when(failed, F.col("category"))).alias("n_categories"),
+            F.max(F.when(~failed, time)).alias("recovered_at"),
         )
-        .where(f"n_failed >= {min_failures}")
+        .where(F.col("n_failed") >= min_failures)
         .drop("stretch")
     )
 
 
 def _pages(responses: DataFrame) -> OrderedGroups:
     """The responses that have articles, in order per run and category, with their ``urls``."""
-    pages = read_bodies(responses).where("n_articles > 0")
-    listed = pages.selectExpr(*_PAGE_SERIES, *_FETCH_ORDER, "articles.url AS urls")
+    pages = read_bodies(responses, RESPONSE_LINK).where("n_articles > 0")
+    listed = pages.select(*_PAGE_SERIES, *_FETCH_ORDER, F.col("articles.url").alias("urls"))
     return OrderedGroups.of(distinct_responses(listed), _PAGE_SERIES, _FETCH_ORDER)
 
 
+def _url_set() -> Column:
+    return F.array_except("urls", F.array(F.lit(None)))
+
+
 def poll_novelty(responses: DataFrame) -> DataFrame:
     """For each page, how many of its URLs entered, left, or were never seen before in its run."""
     pages = _pages(responses)
-    url_set = "array_distinct(array_compact(urls))"
     debuts = (
-        pages.rows.selectExpr(*_PAGE_SERIES, *_FETCH_ORDER, f"explode({url_set}) AS url")
+        pages.rows.withColumn("url", F.explode(_url_set()))
         .groupBy(*_PAGE_SERIES, "url")
-        .agg(F.expr("min(struct(fetched_at, response_id)).response_id AS response_id"))
+        .agg(_first_response_id().alias("response_id"))
         .groupBy("response_id")
         .count()
     )
-    compared = pages.scan(previous={"before": url_set}).rows.selectExpr(
-        "response_id",
-        *_PAGE_SERIES,
-        f"CAST(size({url_set}) AS BIGINT) AS n_urls",
-        "coalesce(array_size(before), 0L) AS n_before",
-        "coalesce(array_size(array_intersect(before, urls)), 0L) AS n_stayed",
+    n_urls, n_before, n_stayed = (
+        F.zeroifnull(F.array_size(urls)).cast("bigint")
+        for urls in (_url_set(), F.col("before"), F.array_intersect("before", "urls"))
     )
-    return compared.join(debuts, "response_id", "left").selectExpr(
+    compared = pages.scan(before=previous(_url_set())).rows.select(
         "response_id",
         *_PAGE_SERIES,
-        "n_urls",
-        "n_urls - n_stayed AS n_entered",
-        "n_before - n_stayed AS n_left",
-        "coalesce(count, 0) AS n_first_time",
+        n_urls.alias("n_urls"),
+        (n_urls - n_stayed).alias("n_entered"),
+        (n_before - n_stayed).alias("n_left"),
+    )
+    return compared.join(debuts, "response_id", "left").select(
+        *compared.columns, F.zeroifnull("count").alias("n_first_time")
     )
 
 
 def headline_spells(responses: DataFrame) -> DataFrame:
     """Each unbroken stay of a URL on the successive pages of one run and category."""
-    pages = _pages(responses).scan(running={"page_no": "1"}, total={"last_page_no": "1"}).rows
-    appearances = pages.selectExpr("*", "explode(array_distinct(array_compact(urls))) AS url").selectExpr(
-        "* EXCEPT (urls)", "array_position(urls, url) AS pos"
-    )
-    counted = OrderedGroups.of(appearances, [*_PAGE_SERIES, "url"], ["page_no"]).scan(
-        running={"n_appearances": "1"}
+    pages = _pages(responses).scan(page_no=running_sum(), last_page_no=group_sum()).rows
+    appearances = (
+        pages.withColumn("url", F.explode(_url_set()))
+        .withColumn("pos", F.array_position("urls", F.col("url")))
+        .drop("urls")
     )
+    series = [*_PAGE_SERIES, "url"]
+    counted = OrderedGroups.of(appearances, series, ["page_no"]).scan(n_appearances=running_sum())
     # The number of pages that a URL has missed so far stays the same throughout a spell.
+    n_missed = F.col("page_no") - F.col("n_appearances")
     return (
-        counted.rows.groupBy(*_PAGE_SERIES, "url", F.expr("page_no - n_appearances AS n_missed"))
+        counted.rows.groupBy(*series, n_missed.alias("n_missed"))
         .agg(
-            F.expr("min_by(response_id, page_no) AS first_response_id"),
-            F.expr("min(fetched_at) AS first_seen"),
-            F.expr("max(fetched_at) AS last_seen"),
-            F.expr("count(*) AS n_pages"),
-            F.expr("min(pos) AS best_pos"),
-            F.expr("bool_or(page_no = last_page_no) AS ongoing"),
+            F.min_by("response_id", "page_no").alias("first_response_id"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("n_pages"),
+            F.min("pos").alias("best_pos"),
+            (F.max("page_no") == F.max("last_page_no")).alias("ongoing"),
         )
         .drop("n_missed")
     )

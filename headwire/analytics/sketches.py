@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwire.analytics.topic import PERCENTILES
 from headwire.functions.times import elapsed, utc_date
 from headwire.operators.messages import decode_messages
 
@@ -22,28 +23,26 @@ _MERGE_GROUPS = 256
 def write_url_sketches(articles: DataFrame, location: str) -> None:
     """Write a new folder with one HyperLogLog sketch of the URLs per category and day."""
     # The sketch skips empty strings, but the empty URL is a URL; its hash is counted.
+    sketch = F.hll_sketch_agg(F.xxhash64("url"), _HLL_LOG_REGISTERS)
     sketches = (
         articles.where("url IS NOT NULL")
         .groupBy("category", utc_date("publishedat").alias("publish_date"))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"hll_sketch_agg(xxhash64(url), {_HLL_LOG_REGISTERS}) AS sketch"),
-        )
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     )
     sketches.write.parquet(location)
 
 
 def distinct_urls(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct URLs per day, per category and overall, from the written sketches alone."""
-    grain = "element_at(array('day', 'category', 'all'), bit_count(grouping_id()) + 1)"
+    """Estimated distinct URLs per day, per category and overall, from the written sketches."""
+    grain = F.lit(["day", "category", "all"])[F.bit_count(F.grouping_id())]
     return (
         spark.read.schema(_URL_SKETCH)
         .parquet(location)
         .rollup("category", "publish_date")
         .agg(
-            F.expr(f"{grain} AS grain"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_urls"),
+            grain.alias("grain"),
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_urls"),
         )
         .select("grain", "category", "publish_date", "n_rows", "approx_urls")
     )
@@ -51,16 +50,16 @@ def distinct_urls(spark: SparkSession, location: str) -> DataFrame:
 
 def age_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per publisher, quantiles of an article's age when sent, to ``1 / accuracy`` in rank."""
+    age = elapsed("publishedat", "sent_at")
+    quantiles = F.percentile_approx(age, [p / 100 for p in PERCENTILES], accuracy)
     return (
         decode_messages(records)
         .where("source IS NOT NULL AND publishedat IS NOT NULL")
-        .withColumn("age", elapsed("publishedat", "sent_at"))
         .groupBy("source")
         .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr(f"percentile_approx(age, array(0.5, 0.9, 0.99), {accuracy}) AS q"),
+            F.count("*").alias("n_messages"),
+            *(quantiles[place].alias(f"p{p}_seconds") for place, p in enumerate(PERCENTILES)),
         )
-        .selectExpr("source", "n_messages", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds")
     )
 
 
@@ -70,26 +69,29 @@ def most_resent(records: DataFrame, min_share: float = 0.002) -> DataFrame:
     One pass builds frequent-item sketches, so no URL list is shuffled. They are sized for an error
     well below a quarter of ``min_share``, and URLs are reported from three quarters of it.
     """
-    n_reported, n_tracked = round(2 / min_share), round(20 / min_share)
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported})"
+    n_reported, n_tracked = int(2 / min_share), int(20 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(url, {n_tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported})")
     return (
         decode_messages(records)
         .where("url IS NOT NULL")
-        .selectExpr("url", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(url, {n_tracked}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_messages"))
+        # Unlike a global aggregate, this one yields no row, and merges nothing, for no messages.
         .groupBy(F.lit(True))
-        .agg(F.expr(f"{top} AS top"), F.expr("sum(n) AS n_total"))
-        .selectExpr("inline(top) AS (url, approx_messages)", "n_total")
-        .where(f"approx_messages >= n_total * {0.75 * min_share}D")
+        .agg(top.alias("top"), F.sum("n_messages").alias("n_total"))
+        .select(F.inline("top").alias("url", "approx_messages"), "n_total")
+        .where(F.col("approx_messages") >= F.col("n_total") * (0.75 * min_share))
     )
 
 
 def _filter_slot(urls: DataFrame, n_words: int) -> DataFrame:
     """Add the ``word`` of the filter that a URL belongs to, and its ``mask`` of bits there."""
-    bits = (f"shiftleft(1L, CAST(shiftright(h, {6 * i}) & 63 AS INT))" for i in range(_BITS_PER_URL))
-    return urls.selectExpr("*", "xxhash64(url) AS h").selectExpr(
-        *urls.columns, f"pmod(xxhash64(h), {n_words}) AS word", f"{' | '.join(bits)} AS mask"
+    places = (f"CAST(shiftright(hash, {6 * n}) & 63 AS INT)" for n in range(_BITS_PER_URL))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    return urls.withColumn("hash", F.xxhash64("url")).withColumns(
+        {"word": F.pmod(F.xxhash64("hash"), n_words), "mask": mask}
     )
 
 
@@ -100,16 +102,16 @@ def write_url_filter(articles: DataFrame, location: str) -> None:
     can grow beyond any one machine's memory.
     """
     urls = articles.select("url").where("url IS NOT NULL")
-    n_words = urls.selectExpr("approx_count_distinct(url)").first()[0] // _URLS_PER_WORD + 1
-    words = _filter_slot(urls, n_words).groupBy("word").agg(F.expr("bit_or(mask) AS bits"))
-    words.selectExpr("*", f"{n_words}L AS n_words").write.parquet(location)
+    n_words = urls.agg(F.approx_count_distinct("url")).first()[0] // _URLS_PER_WORD + 1
+    words = _filter_slot(urls, n_words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    words.withColumn("n_words", F.lit(n_words).cast("bigint")).write.parquet(location)
 
 
 def screen_urls(imports: DataFrame, location: str) -> DataFrame:
-    """For each imported URL, whether the written filter may know it. A stored URL is never missed."""
+    """For each imported URL, whether the written filter may know it. No stored URL is missed."""
     words = imports.sparkSession.read.schema(_URL_FILTER).parquet(location)
     any_word = words.select("n_words").first()
-    urls = imports.where("url IS NOT NULL").groupBy("url").agg(F.expr("count(*) AS n_imports"))
+    urls = imports.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("n_imports"))
     return (
         _filter_slot(urls, any_word.n_words if any_word else 1)
         .join(words, "word", "left")

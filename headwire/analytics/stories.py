@@ -8,52 +8,57 @@ from headwire.functions.times import elapsed
 from headwire.operators.graphs import connected_components, pagerank
 from headwire.operators.ranking import top_k
 from headwire.operators.skew import salted_join
-from headwire.workspace import materialize_counted
+from headwire.workspace import materialize, materialize_counted
 
 
-def _headline_runs(articles: DataFrame) -> tuple[DataFrame, int]:
-    """One row per headline and publisher with the time it first ran it, and their number."""
-    return materialize_counted(
+def _headline_runs(articles: DataFrame) -> DataFrame:
+    """One row per headline and publisher, with the time ``since`` which it has run it."""
+    return (
         articles.where("source != ''")
         .where(has_words("title"))
         .groupBy(headline("title").alias("headline"), "source")
-        .agg(F.expr("min(publishedat) AS since"))
+        .agg(F.min("publishedat").alias("since"))
     )
 
 
 def _leaders(runs: DataFrame) -> DataFrame:
     """The first publisher of each headline that several ran."""
+    leader = F.min(F.struct("since", "source"))
     return (
         runs.groupBy("headline")
-        .agg(F.expr("count(*) AS n_sources"), F.expr("min(struct(since, source)) AS leader"))
+        .agg(
+            F.count("*").alias("n_sources"),
+            leader["source"].alias("first_source"),
+            leader["since"].alias("first_published"),
+        )
         .where("n_sources > 1")
-        .selectExpr("headline", "n_sources", "leader.source AS first_source", "leader.since AS first_published")
     )
 
 
 def first_to_publish(articles: DataFrame) -> DataFrame:
     """For each headline that several publishers ran, the first two and the lead between them."""
-    runs, _ = _headline_runs(articles)
+    runs = materialize(_headline_runs(articles))
     leaders = _leaders(runs)
     runners_up = top_k(runs, ["headline"], ["since", "source"], 2).where("pos = 2")
     return leaders.join(runners_up, "headline").select(
         *leaders.columns,
-        F.expr("source AS second_source"),
+        F.col("source").alias("second_source"),
         elapsed("first_published", "since").alias("lead_seconds"),
     )
 
 
 def source_influence(articles: DataFrame) -> DataFrame:
-    """Publishers' PageRank, where running a headline after its first publisher is a vote for that one."""
-    runs, n_runs = _headline_runs(articles)
+    """Publishers' PageRank, where running another's headline after it is a vote for that one."""
+    runs, n_runs = materialize_counted(_headline_runs(articles))
     leaders = _leaders(runs).select("headline", "first_source")
     votes = (
         salted_join(runs, leaders, ["headline"], "inner", n_runs)
         .where("source != first_source")
-        .groupBy(F.expr("source AS src"), F.expr("first_source AS dst"))
-        .agg(F.expr("count(*) AS weight"))
+        .groupBy("source", "first_source")
+        .count()
     )
-    return pagerank(votes).toDF("source", "n_led", "n_followed", "influence")
+    ranks = pagerank(votes.toDF("src", "dst", "weight"))
+    return ranks.toDF("source", "n_led", "n_followed", "influence")
 
 
 def story_clusters(articles: DataFrame) -> DataFrame:
@@ -63,35 +68,40 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     Only a URL with several anchors, an edited article, joins headlines together, so the graph that
     has to be iterated is far smaller than the table.
     """
-    titles, n_titles = materialize_counted(
-        articles.where("url != ''")
-        .groupBy("url", headline("title").alias("headline"))
-        .agg(F.expr("min(publishedat) AS since"))
-    )
-    anchors = titles.where("headline != ''").groupBy("headline").agg(F.expr("min(url) AS anchor"))
-    anchored, _ = materialize_counted(
-        salted_join(titles, anchors, ["headline"], "left", n_titles).selectExpr(
-            "url", "since", "coalesce(anchor, url) AS anchor"
-        )
-    )
+    anchored, n_anchored = _anchored_titles(articles)
     urls, n_urls = materialize_counted(
         anchored.groupBy("url").agg(
-            F.expr("min(anchor) AS node"),
-            F.expr("min(anchor) != max(anchor) AS is_bridge"),
-            F.expr("min(since) AS since"),
+            F.min("anchor").alias("node"),
+            (F.min("anchor") != F.max("anchor")).alias("is_bridge"),
+            F.min("since").alias("since"),
         )
     )
     bridges = urls.where("is_bridge").select("url", "node")
-    links = salted_join(anchored, bridges, ["url"], "inner", n_titles).select("anchor", "node")
+    links = salted_join(anchored, bridges, ["url"], "inner", n_anchored).select("anchor", "node")
 
-    groups, n_groups = materialize_counted(
+    nodes, n_nodes = materialize_counted(
         urls.groupBy("node")
-        .agg(F.expr("count(*) AS n"), F.expr("min(since) AS since"))
+        .agg(F.count("*").alias("n_members"), F.min("since").alias("since"))
         .join(connected_components(links), "node", "left")
-        .selectExpr("node", "n", "since", "coalesce(root, node) AS story_url")
+        .select("node", "n_members", "since", F.coalesce("root", "node").alias("story_url"))
     )
-    stories = groups.groupBy("story_url").agg(F.expr("sum(n) AS n_urls"), F.expr("min(since) AS story_started"))
-    described = salted_join(groups.select("node", "story_url"), stories, ["story_url"], "inner", n_groups)
+    stories = nodes.groupBy("story_url").agg(
+        F.sum("n_members").alias("n_urls"), F.min("since").alias("story_started")
+    )
+    described = salted_join(nodes, stories, ["story_url"], "inner", n_nodes)
     return salted_join(urls.select("url", "node"), described, ["node"], "inner", n_urls).select(
         "url", *stories.columns
     )
+
+
+def _anchored_titles(articles: DataFrame) -> tuple[DataFrame, int]:
+    """A row with the ``anchor`` of each of a URL's headlines, and the number of such rows."""
+    titles, n_titles = materialize_counted(
+        articles.where("url != ''")
+        .groupBy("url", headline("title").alias("headline"))
+        .agg(F.min("publishedat").alias("since"))
+    )
+    anchors = titles.where("headline != ''").groupBy("headline").agg(F.min("url").alias("anchor"))
+    joined = salted_join(titles, anchors, ["headline"], "left", n_titles)
+    anchored = joined.select("url", "since", F.coalesce("anchor", "url").alias("anchor"))
+    return materialize(anchored), n_titles

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.text import keywords
-from headwire.functions.times import micros
+from headwire.functions.times import instant
 from headwire.operators.ranking import first_per
 from headwire.workspace import materialize_counted, materialize_measured
 
@@ -26,35 +26,39 @@ def _documents(articles: DataFrame) -> DataFrame:
     subject = F.when(F.col("category").isin(*SUBJECTS), F.col("category"))
     listed = articles.where("url != ''").withColumn("subject", subject)
     firsts = first_per(listed, ["url"], ["subject IS NULL", "publishedat", "new_id", "category"])
-    words = keywords("concat_ws(' ', title, description)").alias("words")
-    return firsts.select("url", "subject", "publishedat", words)
+    words = keywords(F.concat_ws(" ", "title", "description"))
+    return firsts.select("url", "subject", "publishedat", words.alias("words"))
 
 
 def _hashed(documents: DataFrame, n_features: int) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features).transform(documents)
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    return hashing.transform(documents).drop("words")
 
 
-def suggest_categories(articles: DataFrame, since: datetime, n_features: int = N_FEATURES) -> DataFrame:
+def suggest_categories(
+    articles: DataFrame, since: datetime, n_features: int = N_FEATURES
+) -> DataFrame:
     """Learn subjects from the articles before ``since`` and suggest one for each later article.
 
     The model is naive Bayes. With nothing to learn from, every suggestion is an even guess.
     """
-    is_earlier = f"publishedat < timestamp_micros({micros(since)})"
+    is_earlier, actual = F.col("publishedat") < instant(since), F.col("subject")
     documents, found = materialize_measured(
-        _documents(articles), subjects=f"sort_array(collect_set(IF({is_earlier}, subject, NULL)))"
+        _documents(articles), subjects=F.sort_array(F.collect_set(F.when(is_earlier, actual)))
     )
-    documents = _hashed(documents.withColumnRenamed("subject", "actual"), n_features)
-    later = documents.where(f"NOT ({is_earlier})")
+    documents = _hashed(documents, n_features)
+    later = documents.where(~is_earlier)
     if found["subjects"]:
         subjects = F.lit(list(found["subjects"]))
-        examples = documents.where(f"{is_earlier} AND actual IS NOT NULL")
-        labelled = examples.withColumn("label", F.array_position(subjects, F.col("actual")) - 1)
+        examples = documents.where(is_earlier & actual.isNotNull())
+        labelled = examples.withColumn("label", F.array_position(subjects, actual) - 1)
         later = NaiveBayes(featuresCol="counts").fit(labelled).transform(later)
         predicted = F.get(subjects, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
     else:
         predicted, confidence = F.lit(SUBJECTS[0]), F.lit(1 / len(SUBJECTS))
-    return later.select("url", "actual", predicted.alias("predicted"), confidence.alias("confidence"))
+    suggestions = later.select("url", actual, predicted, confidence)
+    return suggestions.toDF("url", "actual", "predicted", "confidence")
 
 
 def discover_topics(
@@ -65,17 +69,19 @@ def discover_topics(
     A topic follows from the text alone, so equal texts get the same one.
     """
     # A cosine needs a vector that is not zero. A text without words therefore gets the empty word,
-    # and one wordless row in the statistics keeps the weight of a word that all texts share above 0.
+    # and one wordless row in the statistics keeps the weight of a word that all texts have above 0.
     on_subject = _documents(articles.where(F.col("category").isin(*SUBJECTS)))
-    worded = on_subject.withColumn("words", F.expr("IF(size(words) = 0, array(''), words)"))
-    documents, n_documents = materialize_counted(_hashed(worded, n_features).drop("words"))
-    if not n_documents:
-        return documents.selectExpr("url", "subject AS category", "0L AS topic")
-    wordless = _hashed(articles.sparkSession.sql("SELECT array_remove(array(''), '') AS words"), n_features)
-    statistics = documents.select("counts").union(wordless.select("counts"))
-    weighted = IDF(inputCol="counts", outputCol="features").fit(statistics).transform(documents)
-
-    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=n_iterations, seed=0).fit(weighted)
-    return model.transform(weighted).selectExpr(
-        "url", "subject AS category", "CAST(prediction AS BIGINT) AS topic"
+    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.lit([""]))
+    documents, n_documents = materialize_counted(
+        _hashed(on_subject.withColumn("words", words), n_features)
     )
+    if n_documents:
+        wordless = articles.sparkSession.sql("SELECT CAST(array() AS ARRAY<STRING>) AS words")
+        statistics = documents.select("counts").union(_hashed(wordless, n_features))
+        weighted = IDF(inputCol="counts", outputCol="features").fit(statistics).transform(documents)
+        k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=n_iterations, seed=0)
+        assigned = k_means.fit(weighted).transform(weighted)
+    else:
+        assigned = documents.withColumn("prediction", F.lit(0))
+    topics = assigned.select("url", "subject", F.col("prediction").cast("bigint"))
+    return topics.toDF("url", "category", "topic")

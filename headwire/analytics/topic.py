@@ -1,16 +1,16 @@
 """Audits of the topic: what arrives, what gets lost, and how late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwire.functions.json_text import evaluated_once, object_sql
+from headwire.functions.json_text import with_json_object
 from headwire.functions.times import elapsed, utc_date
-from headwire.operators.ingest import BATCH_SCOPE, STORABLE
-from headwire.operators.messages import VALUE_TEXT, decode_messages
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ingest import BATCH_SCOPE, is_storable
+from headwire.operators.messages import decode_messages, value_text
+from headwire.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
 from headwire.operators.ranking import first_per
-from headwire.operators.responses import fetched_articles
-from headwire.schemas import MESSAGE_FIELDS
+from headwire.operators.responses import distinct_responses, read_bodies
+from headwire.schemas import MESSAGE_FIELDS, RESPONSE_LINK
 
 PERCENTILES = (50, 90, 99)
 
@@ -21,25 +21,26 @@ def batch_counts(records: DataFrame) -> DataFrame:
         decode_messages(records)
         .groupBy(*BATCH_SCOPE)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count_if(corrupt) AS n_corrupt"),
-            F.expr(f"min_by({STORABLE}, seq) AS stored"),
+            F.count("*").alias("n_copies"),
+            F.count_if("corrupt").alias("n_corrupt"),
+            F.min_by(is_storable(), "seq").alias("stored"),
         )
     )
     return per_url.groupBy("batch_id").agg(
-        F.expr("sum(n) AS n_records"),
-        F.expr("sum(n_corrupt) AS n_corrupt"),
-        F.expr("sum(n - 1) AS n_repeats"),
-        F.expr("count_if(NOT stored) AS n_rejected"),
-        F.expr("count_if(stored) AS n_stored"),
+        F.sum("n_copies").alias("n_records"),
+        F.sum("n_corrupt").alias("n_corrupt"),
+        F.sum(F.col("n_copies") - 1).alias("n_repeats"),
+        F.count_if(~F.col("stored")).alias("n_rejected"),
+        F.count_if("stored").alias("n_stored"),
     )
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the records of each partition."""
     places = records.select("partition_no", "offset_no", "seq", "sent_at")
-    partitions = OrderedGroups.of_stored(places, ["partition_no"], ["offset_no", "seq"])
-    neighbours = partitions.scan(previous={"before": "offset_no", "before_sent_at": "sent_at"})
+    neighbours = OrderedGroups.of_stored(places, ["partition_no"], ["offset_no", "seq"]).scan(
+        before=previous("offset_no"), before_sent_at=previous("sent_at")
+    )
     return neighbours.rows.where("offset_no - before > 1").selectExpr(
         "partition_no",
         "before + 1 AS first_missing",
@@ -50,107 +51,129 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def delivery_reconciliation(responses: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    """How often each article was fetched, sent and stored, and the stage at which it went missing."""
-    sightings = (
-        fetched_articles(responses)
-        .selectExpr("category", "url", "'fetched' AS stage")
-        .unionByName(decode_messages(records).selectExpr("category", "url", "'sent' AS stage"))
-        .unionByName(stored.selectExpr("category", "url", "'stored' AS stage"))
+def delivery_reconciliation(
+    responses: DataFrame, records: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """How often each article was fetched, sent and stored, and where it went missing."""
+    pages = distinct_responses(read_bodies(responses, RESPONSE_LINK))
+    stages = {
+        "fetched": pages.select("category", F.inline("articles")),
+        "sent": decode_messages(records),
+        "stored": stored,
+    }
+    fetched, sent, kept = (
+        rows.select("category", "url", F.lit(name).alias("stage")) for name, rows in stages.items()
+    )
+    never = {name: F.col(f"n_{name}") == 0 for name in stages}
+    status = (
+        F.when(never["fetched"] & never["sent"], "table_only")
+        .when(never["fetched"], "not_fetched")
+        .when(never["sent"], "not_sent")
+        .when(never["stored"], "not_stored")
+        .otherwise("delivered")
     )
-    status = """CASE
-        WHEN n_fetched = 0 AND n_sent = 0 THEN 'table_only'
-        WHEN n_fetched = 0 THEN 'not_fetched'
-        WHEN n_sent = 0 THEN 'not_sent'
-        WHEN n_stored = 0 THEN 'not_stored'
-        ELSE 'delivered'
-    END"""
     return (
-        sightings.where("category IS NOT NULL AND url IS NOT NULL")
+        fetched.unionByName(sent)
+        .unionByName(kept)
+        .where("category IS NOT NULL AND url IS NOT NULL")
         .groupBy("category", "url")
-        .agg(*(F.expr(f"count_if(stage = '{s}') AS n_{s}") for s in ("fetched", "sent", "stored")))
-        .withColumn("status", F.expr(status))
+        .agg(*(F.count_if(F.col("stage") == name).alias(f"n_{name}") for name in stages))
+        .withColumn("status", status)
     )
 
 
 def cross_listing_losses(records: DataFrame) -> DataFrame:
-    """How often dropping a batch's repeats takes a story out of one category in favour of another."""
-    listing = f"IF({STORABLE}, category, NULL)"
+    """How often dropping a batch's repeats takes a story out of one category for another."""
     contests = (
         decode_messages(records)
         .where("url IS NOT NULL")
+        .withColumn("listing", F.when(is_storable(), F.col("category")))
         .groupBy(*BATCH_SCOPE)
         .agg(
-            F.expr(f"min_by({listing}, seq) AS kept_category"),
-            F.expr(f"collect_set({listing}) AS listed"),
+            F.min_by("listing", "seq").alias("kept_category"),
+            F.collect_set("listing").alias("listed"),
         )
         .where("kept_category IS NOT NULL")
     )
     outcomes = (
-        contests.selectExpr("url", "kept_category", "explode(listed) AS lost_category")
+        contests.withColumn("lost_category", F.explode("listed"))
         .groupBy("url", "lost_category", "kept_category")
         .count()
     )
-    ever_won = "bool_or(lost_category = kept_category) OVER (PARTITION BY url, lost_category)"
+    won = F.col("lost_category") == F.col("kept_category")
+    ever_won = F.bool_or(won).over(Window.partitionBy("url", "lost_category"))
     return (
-        outcomes.selectExpr("*", f"{ever_won} AS ever_stored")
-        .where("lost_category != kept_category")
+        outcomes.withColumn("never_stored", ~ever_won)
+        .where(~won)
         .groupBy("lost_category", "kept_category")
         .agg(
-            F.expr("sum(count) AS n_losses"),
-            F.expr("count(*) AS n_urls"),
-            F.expr("count_if(NOT ever_stored) AS n_never_stored"),
+            F.sum("count").alias("n_losses"),
+            F.count("*").alias("n_urls"),
+            F.count_if("never_stored").alias("n_never_stored"),
         )
     )
 
 
+def _json_type(initial: Column) -> Column:
+    """A value's type by the first character of its text, where a space marks a string."""
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == " ", "string")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
 def message_key_drift(records: DataFrame) -> DataFrame:
-    """Per day, the top-level JSON keys and value types on the topic, expected or not."""
+    """Per day, the top-level JSON keys and value types on the topic, expected or not.
+
+    Records are counted by their shape first, so only the few distinct shapes are taken apart.
+    """
     # Read as text, "7" and 7 look alike. A space after every quote changes nothing between tokens,
-    # but makes each string value, and no other, start with a space.
-    as_map = "MAP<STRING, STRING>"
-    keys = f"map_keys({object_sql('text', as_map)})"
-    spaced = object_sql("""replace(text, '"', '" ')""", as_map)
-    initials = f"transform(map_values({spaced}), v -> left(v, 1))"
+    # but makes each key and string value, and no other value, start with a space.
+    spaced = F.replace(value_text(), F.lit('"'), F.lit('" '))
+    initials = F.transform(F.map_values("entries"), lambda value: value.substr(1, 1))
     shapes = (
-        records.select("seq", utc_date("sent_at").alias("sent_date"), F.expr(f"{VALUE_TEXT} AS text"))
-        .withColumn("shape", evaluated_once(f"named_struct('keys', {keys}, 'initials', {initials})"))
-        .groupBy("sent_date", "shape.keys", "shape.initials")
-        .agg(F.expr("count(*) AS n"), F.expr("min(seq) AS seq"))
-    )
-    last_place = "-CAST(array_position(reverse(keys), json_key) AS INT)"
-    json_type = f"""CASE coalesce(element_at(initials, {last_place}), 'n')
-        WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-    END"""
+        with_json_object(records, "entries", spaced, "MAP<STRING, STRING>")
+        .groupBy(
+            utc_date("sent_at").alias("sent_date"),
+            F.reverse(F.map_keys("entries")).alias("keys"),
+            F.reverse(initials).alias("initials"),
+        )
+        .agg(F.count("*").alias("n_records"), F.min("seq").alias("seq"))
+    )
+    # The entries are reversed, so of a repeated key this finds the last value.
+    initial = F.element_at("initials", F.array_position("keys", F.col("key")).cast("int"))
+    json_key = F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"'))
     expected = F.col("json_key").isin(*MESSAGE_FIELDS) & F.col("json_type").isin("string", "null")
     return (
-        shapes.selectExpr("*", "explode(array_distinct(keys)) AS json_key")
-        .groupBy("sent_date", "json_key", F.expr(f"{json_type} AS json_type"))
-        .agg(F.expr("sum(n) AS n_records"), F.expr("min(seq) AS first_seq"))
+        shapes.withColumn("key", F.explode(F.array_distinct("keys")))
+        .groupBy("sent_date", json_key.alias("json_key"), _json_type(initial).alias("json_type"))
+        .agg(F.sum("n_records").alias("n_records"), F.min("seq").alias("first_seq"))
         .withColumn("expected", expected)
     )
 
 
 def pickup_delay(records: DataFrame) -> DataFrame:
     """Exact percentiles, per category, of the time from publication to the first message."""
-    messages = decode_messages(records).where(f"{STORABLE} AND url IS NOT NULL")
+    messages = decode_messages(records).where(is_storable() & F.isnotnull("url"))
     delays = (
         first_per(messages, ["category", "url"], ["sent_at", "seq"])
         .groupBy("category", elapsed("publishedat", "sent_at").alias("delay"))
-        .agg(F.expr("count(*) AS n"))
+        .count()
     )
+    n, delay = F.col("count"), F.col("delay")
     ranked = OrderedGroups.of(delays, ["category"], ["delay"]).scan(
-        running={"n_so_far": "n"}, total={"n_all": "n"}
+        n_so_far=running_sum(n), n_all=group_sum(n)
     )
+    reached = {p: F.col("n_so_far") * 100 >= F.col("n_all") * p for p in PERCENTILES}
     return ranked.rows.groupBy("category").agg(
-        F.expr("sum(n) AS n_articles"),
-        F.expr("sum(IF(delay < 0, n, 0)) AS n_future"),
-        *(
-            F.expr(f"min(IF(n_so_far * 100 >= n_all * {p}, delay, NULL)) AS p{p}_seconds")
-            for p in PERCENTILES
-        ),
-        F.expr("max(delay) AS max_seconds"),
+        F.sum(n).alias("n_articles"),
+        F.sum(F.when(delay < 0, n).otherwise(0)).alias("n_future"),
+        *(F.min(F.when(reached[p], delay)).alias(f"p{p}_seconds") for p in PERCENTILES),
+        F.max(delay).alias("max_seconds"),
     )
 
 
@@ -159,13 +182,17 @@ def headline_revisions(records: DataFrame) -> DataFrame:
     messages = (
         decode_messages(records)
         .where("url != ''")
-        .selectExpr("url", "sent_at", "seq", "struct(title, description) AS wording")
+        .select("url", "sent_at", "seq", F.struct("title", "description").alias("wording"))
     )
     revisions = (
         OrderedGroups.of(messages, ["url"], ["sent_at", "seq"])
-        .scan(running={"message_no": "1"}, total={"n_all": "1"}, previous={"before": "wording"})
+        .scan(message_no=running_sum(), n_all=group_sum(), before=previous("wording"))
         .where("NOT (wording <=> before)")
-        .scan(running={"revision_no": "1"}, following={"valid_to": "sent_at", "next_no": "message_no"})
+        .scan(
+            revision_no=running_sum(),
+            valid_to=following("sent_at"),
+            next_no=following("message_no"),
+        )
     )
     return revisions.rows.selectExpr(
         "url",

@@ -5,18 +5,21 @@ The windows here run over counts per hour or day, so their groups are limited by
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions.text import keywords
 from headwire.functions.times import HOUR, micros, period_number, utc_date
 from headwire.operators.feed import dedup_feed
 from headwire.operators.ranking import top_k
-from headwire.workspace import materialize
+from headwire.workspace import materialize_measured
 
 _DAY_HOURS = 24
 _WEEK_HOURS = 168
-_HOUR_START = f"timestamp_micros(hour * {micros(HOUR)}) AS hour_start"
+
+
+def _hour_start(hour: Column) -> Column:
+    return F.timestamp_micros(hour * micros(HOUR)).alias("hour_start")
 
 
 def hourly_articles(articles: DataFrame) -> DataFrame:
@@ -24,22 +27,22 @@ def hourly_articles(articles: DataFrame) -> DataFrame:
     return (
         articles.where("url IS NOT NULL")
         .groupBy("category", "url")
-        .agg(F.expr("min(publishedat) AS since"))
+        .agg(F.min("publishedat").alias("since"))
         .groupBy("category", period_number("since", HOUR).alias("hour"))
-        .agg(F.expr("count(*) AS n_articles"))
+        .agg(F.count("*").alias("n_articles"))
     )
 
 
 def volume_spikes(articles: DataFrame, min_articles: int = 5, factor: int = 3) -> DataFrame:
     """The hours with more than ``factor`` times the hourly average of the 24 hours before."""
-    day_before = f"PARTITION BY category ORDER BY hour RANGE BETWEEN {_DAY_HOURS} PRECEDING AND 1 PRECEDING"
+    day_before = Window.partitionBy("category").orderBy("hour").rangeBetween(-_DAY_HOURS, -1)
+    n_articles, n_before = F.col("n_articles"), F.col("n_before")
     return (
         hourly_articles(articles)
-        .selectExpr(
-            "category", _HOUR_START, "n_articles", f"coalesce(sum(n_articles) OVER ({day_before}), 0) AS n_before"
-        )
-        .where(f"n_articles >= {min_articles} AND n_articles * {_DAY_HOURS} > n_before * {factor}")
-        .withColumn("baseline", F.expr(f"n_before / {_DAY_HOURS}"))
+        .withColumn("n_before", F.zeroifnull(F.sum(n_articles).over(day_before)))
+        .where((n_articles >= min_articles) & (n_articles * _DAY_HOURS > n_before * factor))
+        .select("category", _hour_start(F.col("hour")), n_articles, n_before)
+        .withColumn("baseline", n_before / _DAY_HOURS)
     )
 
 
@@ -51,19 +54,18 @@ def trending_words(
         dedup_feed(articles.where("url IS NOT NULL"))
         .withColumn("word", F.explode(keywords("title")))
         .groupBy("category", "word", utc_date("publishedat").alias("publish_date"))
-        .agg(F.expr("count(*) AS n_today"))
-    )
-    before = (
-        "PARTITION BY category, word ORDER BY unix_date(publish_date) "
-        f"RANGE BETWEEN {days_before} PRECEDING AND 1 PRECEDING"
+        .agg(F.count("*").alias("n_today"))
     )
+    by_day = Window.partitionBy("word", "category").orderBy(F.unix_date("publish_date"))
+    n_before = F.zeroifnull(F.sum("n_today").over(by_day.rangeBetween(-days_before, -1)))
     scored = (
-        daily.selectExpr("*", f"coalesce(sum(n_today) OVER ({before}), 0) AS n_before")
-        .where(f"n_today >= {min_articles}")
-        .selectExpr("*", "n_today / (n_before + 1) AS score")
+        daily.withColumn("n_before", n_before)
+        .where(F.col("n_today") >= min_articles)
+        .withColumn("score", F.col("n_today") / (F.col("n_before") + 1))
     )
-    rising = top_k(scored, ["category", "publish_date"], ["score DESC", "n_today DESC", "word"], size)
-    return rising.select("category", "publish_date", "pos", "word", "n_today", "n_before", "score")
+    day = ["category", "publish_date"]
+    rising = top_k(scored, day, ["score DESC", "n_today DESC", "word"], size)
+    return rising.select(*day, "pos", "word", "n_today", "n_before", "score")
 
 
 def volume_forecast(
@@ -76,33 +78,41 @@ def volume_forecast(
     own, so that a small category does not chase noise. Nothing from ``start`` on informs it.
     """
     first_hour = micros(start) // micros(HOUR)
+    offset = F.col("hour") - first_hour
 
-    def articles_in(begin: int, end: int) -> str:
-        return f"sum(IF(hour >= {first_hour + begin} AND hour < {first_hour + end}, n_articles, 0))"
+    def articles_in(begin: int, end: int) -> Column:
+        return F.sum(F.when(offset.between(begin, end - 1), F.col("n_articles")).otherwise(0))
 
-    by_clock = materialize(
+    by_clock, pooled = materialize_measured(
         hourly_articles(articles)
-        .groupBy("category", F.expr(f"pmod(hour - {first_hour}, {_DAY_HOURS}) AS clock"))
+        .groupBy("category", F.pmod(offset, _DAY_HOURS).alias("clock"))
         .agg(
-            F.expr(f"bool_or(hour < {first_hour}) AS has_past"),
-            F.expr(f"{articles_in(-history_weeks * _WEEK_HOURS, 0)} AS n_history"),
-            F.expr(f"{articles_in(-_WEEK_HOURS, 0)} AS n_week"),
-            F.expr(f"{articles_in(0, _DAY_HOURS)} AS actual"),
-        )
+            F.bool_or(offset < 0).alias("has_past"),
+            articles_in(-history_weeks * _WEEK_HOURS, 0).alias("n_history"),
+            articles_in(-_WEEK_HOURS, 0).alias("n_week"),
+            articles_in(0, _DAY_HOURS).alias("actual"),
+        ),
+        n_history=F.sum("n_history"),
     )
-    n_pooled = by_clock.selectExpr("coalesce(sum(n_history), 0)").first()[0]
-    common_rhythm = by_clock.groupBy("clock").agg(F.expr(f"sum(n_history) / {max(n_pooled, 1)} AS common"))
+    common_share = F.sum("n_history") / (pooled["n_history"] or 1)
+    priors = by_clock.groupBy("clock").agg((prior_articles * common_share).alias("n_prior"))
     grid = (
         by_clock.where("has_past")
         .groupBy("category")
-        .agg(F.expr("sum(n_history) AS n_own"), F.expr(f"sum(n_week) / {_WEEK_HOURS} AS baseline"))
-        .selectExpr("*", f"explode(sequence(0L, {_DAY_HOURS - 1})) AS clock")
+        .agg(F.sum("n_history").alias("n_own"), (F.sum("n_week") / _WEEK_HOURS).alias("baseline"))
+        .withColumn("clock", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_DAY_HOURS - 1))))
     )
-    share = f"(n_history + {prior_articles} * common) / (n_own + {prior_articles})"
+    share = (F.col("n_history") + F.col("n_prior")) / (F.col("n_own") + prior_articles)
     return (
         grid.join(by_clock, ["category", "clock"], "left")
-        .join(F.broadcast(common_rhythm), "clock", "left")
+        # The priors are one row per hour of the day.
+        .join(F.broadcast(priors), "clock", "left")
         .fillna(0)
-        .withColumn("hour", F.expr(f"{first_hour} + clock"))
-        .selectExpr("category", _HOUR_START, "actual", "baseline", f"baseline * {_DAY_HOURS} * {share} AS forecast")
+        .select(
+            "category",
+            _hour_start(first_hour + F.col("clock")),
+            "actual",
+            "baseline",
+            (F.col("baseline") * _DAY_HOURS * share).alias("forecast"),
+        )
     )

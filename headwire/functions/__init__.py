@@ -1 +1 @@
-"""Native column expressions. Each takes column names and returns a ``Column``."""
+"""Native column expressions for times, texts, addresses and display."""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headwire.functions.times import HOUR, MINUTE, floor_div_sql, micros
+from headwire.functions.times import HOUR, MINUTE, elapsed, instant
 
 # The built-in palette by lower-case category, and the colour of every other category.
 CATEGORY_COLORS = {
@@ -27,28 +27,20 @@ SHADE_STEP = 40
 NO_DESCRIPTION = "No description available"
 
 
-def palette_color(category: str) -> Column:
-    """The built-in colour of ``category``, whatever its case."""
-    palette = ", ".join(f"'{name}', '{color}'" for name, color in CATEGORY_COLORS.items())
-    return F.expr(f"coalesce(try_element_at(map({palette}), lower({category})), '{DEFAULT_COLOR}')")
-
-
-def shade(color: str) -> Column:
-    """A darker ``color`` as ``#rrggbb``; null unless it is six hex digits after an optional ``#``."""
-    channels = [f"CAST(conv(substr({color}, {start}, 2), 16, 10) AS INT)" for start in (-6, -4, -2)]
-    darker = ", ".join(f"lpad(hex(greatest({c} - {SHADE_STEP}, 0)), 2, '0')" for c in channels)
-    is_rgb = rf"{color} RLIKE r'^#?[0-9a-fA-F]{{6}}\z'"
-    return F.expr(f"IF({is_rgb}, lower(concat('#', {darker})), NULL)")
+def shade(color: Column) -> Column:
+    """A darker ``color`` as ``#rrggbb``; null unless it is six hex digits, with or without #."""
+    channels = (F.conv(color.substr(start, 2), 16, 10).cast("int") for start in (-6, -4, -2))
+    darker = (F.greatest(value - SHADE_STEP, F.lit(0)) for value in channels)
+    digits = (F.lpad(F.hex(value), 2, "0") for value in darker)
+    return F.when(color.rlike(r"^#?[0-9a-fA-F]{6}\z"), F.lower(F.concat(F.lit("#"), *digits)))
 
 
 def time_ago(time: str, as_of: datetime) -> Column:
     """The age at ``as_of``, such as ``26h 5m ago``. One second ahead reads ``-1h 59m ago``."""
-    age = f"{micros(as_of)} - unix_micros({time})"
-    hours = floor_div_sql(age, micros(HOUR))
-    minutes = f"pmod({age}, {micros(HOUR)}) DIV {micros(MINUTE)}"
-    return F.expr(f"concat({hours}, 'h ', {minutes}, 'm ago')")
+    hours, minutes = (elapsed(time, instant(as_of), unit) for unit in (HOUR, MINUTE))
+    return F.concat(hours, F.lit("h "), F.pmod(minutes, 60), F.lit("m ago"))
 
 
 def summary(description: str) -> Column:
     """``description``, or a stock phrase if it is null or empty."""
-    return F.expr(f"IF({description} != '', {description}, '{NO_DESCRIPTION}')")
+    return F.when(F.col(description) != "", F.col(description)).otherwise(NO_DESCRIPTION)

@@ -4,29 +4,25 @@
 is parsed inside an envelope, whose end is only reached if the text is exactly one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'broken')"
-)
-
-
-def object_sql(text: str, schema: str) -> str:
-    """SQL for ``text`` read with ``schema``; null unless it is one complete object that fits."""
-    envelope = f"""from_json(
-        concat('{{"held":[', {text}, '],"envelope_closed":true}}'),
-        'held ARRAY<{schema}>, envelope_closed BOOLEAN, broken STRING',
-        {_STRICT})"""
-    intact = "e.broken IS NULL AND e.envelope_closed AND size(e.held) = 1"
-    return f"transform(array({envelope}), e -> IF({intact}, e.held[0], NULL))[0]"
-
-
-def evaluated_once(expression: str) -> Column:
-    """A costly SQL expression as a column that later filters read instead of recomputing it.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per field used. It never pushes one below the generator that makes the column.
-    """
-    return F.expr(f"explode(array({expression}))")
+from headwire.functions.reuse import evaluated_once
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add ``name``: ``text`` read with ``schema``, or null unless it is one object that fits."""
+    envelope = F.from_json(
+        F.concat(F.lit('{"held":['), text, F.lit('],"envelope_closed":true}')),
+        f"held ARRAY<{schema}>, envelope_closed BOOLEAN, broken STRING",
+        _STRICT,
+    )
+    intact = f"{name}.broken IS NULL AND {name}.envelope_closed AND size({name}.held) = 1"
+    parsed = rows.withColumn(name, evaluated_once(envelope))
+    return parsed.withColumn(name, F.expr(f"IF({intact}, {name}.held[0], NULL)"))

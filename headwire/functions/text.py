@@ -5,32 +5,29 @@ from pyspark.sql import functions as F
 
 KEYWORD_LENGTH = 4
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
-def _runs(text: str, min_length: int) -> str:
-    return rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]{{{min_length},}}', 0)"
 
+def _runs(text: Column | str, min_length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"{_LETTER_OR_DIGIT}{{{min_length},}}"), 0)
 
-def words(text: str, min_length: int = 1) -> Column:
-    """The maximal runs of Unicode letters and digits in ``text``, in lower case."""
-    return F.expr(f"transform({_runs(text, min_length)}, run -> lower(run))")
 
-
-def keywords(text: str) -> Column:
-    """The distinct words of ``text`` that are long enough to carry meaning."""
-    return F.array_distinct(words(text, KEYWORD_LENGTH))
+def keywords(text: Column | str) -> Column:
+    """The distinct lower-case runs of letters and digits that are long enough to carry meaning."""
+    return F.array_distinct(F.transform(_runs(text, KEYWORD_LENGTH), F.lower))
 
 
 def headline(title: str) -> Column:
     """``title`` without its case, punctuation and spacing, under which reprints compare equal."""
-    return F.expr(f"lower(array_join({_runs(title, 1)}, ' '))")
+    return F.lower(F.array_join(_runs(title, 1), " "))
 
 
 def has_words(text: str) -> Column:
     """Whether ``text`` has a letter or a digit, and therefore a non-empty headline."""
-    return F.expr(rf"{text} RLIKE r'[\p{{L}}\p{{N}}]'")
+    return F.col(text).rlike(_LETTER_OR_DIGIT)
 
 
 def fingerprint(*columns: str) -> Column:
     """A SHA-256 digest that stands in for long texts in joins. Null differs from any text."""
-    fields = ", ".join(f"'{place}', {column}" for place, column in enumerate(columns))
-    return F.expr(f"unhex(sha2(to_json(named_struct({fields})), 256))")
+    framed = (F.concat_ws(":", F.octet_length(column), column) for column in columns)
+    return F.unhex(F.sha2(F.concat_ws(",", *framed), 256))

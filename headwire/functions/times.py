@@ -27,9 +27,19 @@ def micros(value: datetime | timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def floor_div_sql(dividend: str, divisor: int) -> str:
-    """SQL for exact integer division toward minus infinity."""
-    return f"((({dividend}) - pmod({dividend}, {divisor})) DIV {divisor})"
+def instant(value: datetime | int) -> Column:
+    """A zone-aware time, or a number of microseconds since 1970, as a constant."""
+    return F.timestamp_micros(F.lit(micros(value) if isinstance(value, datetime) else value))
+
+
+def floor_div(dividend: Column, divisor: int) -> Column:
+    """Exact integer division toward minus infinity."""
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
+
+
+def whole_millis(time: Column | str) -> Column:
+    """``time`` cut to the precision of the article table's key."""
+    return F.timestamp_millis(F.unix_millis(time))
 
 
 def iso_time(text: str) -> Column:
@@ -38,47 +48,43 @@ def iso_time(text: str) -> Column:
     No zone means UTC and no time means midnight. The shape is checked first, because a plain
     cast would read a number such as ``12345`` as a year.
     """
-    zoned = rf"""CASE
-        WHEN {text} RLIKE r'^{_DATE}{_TIME}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'^{_DATE}{_TIME}\z' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'^{_DATE}\z' THEN concat({text}, 'T00:00:00Z')
-    END"""
-    return F.expr(f"timestamp_millis(unix_millis(try_cast({zoned} AS TIMESTAMP)))")
+    raw = F.col(text)
+    missing_parts = (
+        F.when(raw.rlike(rf"^{_DATE}{_TIME}{_ZONE}\z"), "")
+        .when(raw.rlike(rf"^{_DATE}{_TIME}\z"), "Z")
+        .when(raw.rlike(rf"^{_DATE}\z"), "T00:00:00Z")
+    )
+    return whole_millis(F.concat(raw, missing_parts).try_cast("timestamp"))
 
 
 def mail_time(text: str) -> Column:
     """A time shaped exactly like ``Tue, 05 Mar 2024 09:30:00 GMT``; the weekday is not checked."""
-    year, day, clock = (f"substr({text}, {place})" for place in ("13, 4", "6, 2", "18, 8"))
-    month = f"find_in_set(substr({text}, 9, 3), '{','.join(_MONTHS)}')"
-    iso = f"format_string('%s-%02d-%sT%sZ', {year}, {month}, {day}, {clock})"
-    return F.expr(rf"IF({text} RLIKE r'^{_MAIL_TIME}\z', try_cast({iso} AS TIMESTAMP), NULL)")
+    raw = F.col(text)
+    day, year, clock = raw.substr(6, 2), raw.substr(13, 4), raw.substr(18, 8)
+    month = F.find_in_set(raw.substr(9, 3), F.lit(",".join(_MONTHS)))
+    iso = F.format_string("%s-%02d-%sT%sZ", year, month, day, clock)
+    return F.when(raw.rlike(rf"^{_MAIL_TIME}\z"), iso.try_cast("timestamp"))
 
 
 def epoch_time(text: str) -> Column:
     """Exactly ten digits, read as seconds since 1970."""
-    seconds = f"try_cast({text} AS BIGINT)"
-    return F.expr(rf"IF({text} RLIKE r'^\d{{10}}\z', timestamp_seconds({seconds}), NULL)")
-
-
-def whole_millis(time: str) -> Column:
-    """``time`` cut to the precision of the article table's key."""
-    return F.expr(f"timestamp_millis(unix_millis({time}))")
+    raw = F.col(text)
+    return F.when(raw.rlike(r"^\d{10}\z"), F.timestamp_seconds(raw.try_cast("bigint")))
 
 
 def period_number(time: str, length: timedelta) -> Column:
     """The number of the period that holds ``time``, counting periods of ``length`` from 1970."""
-    return F.expr(floor_div_sql(f"unix_micros({time})", micros(length)))
+    return floor_div(F.unix_micros(time), micros(length))
 
 
 def period_start(time: str, length: timedelta) -> Column:
     """The start of the period that holds ``time``, such as its clock hour."""
-    at = f"unix_micros({time})"
-    return F.expr(f"timestamp_micros({at} - pmod({at}, {micros(length)}))")
+    return F.timestamp_micros(period_number(time, length) * micros(length))
 
 
 def utc_date(time: str) -> Column:
     """The UTC calendar date of ``time``."""
-    return F.expr(f"date_from_unix_date({floor_div_sql(f'unix_micros({time})', micros(DAY))})")
+    return F.date_from_unix_date(period_number(time, DAY))
 
 
 def utc_month(time: str) -> Column:
@@ -86,6 +92,11 @@ def utc_month(time: str) -> Column:
     return F.trunc(utc_date(time), "month")
 
 
-def elapsed(start: str, end: str, unit: timedelta = SECOND) -> Column:
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from ``start`` to ``end``."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def elapsed(start: Column | str, end: Column | str, unit: timedelta = SECOND) -> Column:
     """Whole units from ``start`` to ``end``, toward minus infinity."""
-    return F.expr(floor_div_sql(f"unix_micros({end}) - unix_micros({start})", micros(unit)))
+    return floor_div(micros_between(start, end), micros(unit))

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 TRACKING_PREFIX = "utm_"
 
+# Host, path and query; whatever follows is the fragment.
+_PARTS = r"^[A-Za-z]+://([^/?#]*)([^?#]*)\??([^#]*)"
+
 
 def is_web_url(url: str) -> Column:
     """Whether ``url`` starts with ``http://`` or ``https://``, in any case."""
-    return F.expr(f"{url} RLIKE '(?i)^https?://'")
+    return F.col(url).rlike("(?i)^https?://")
 
 
 def canonical_url(url: str) -> Column:
     """A web URL as https, with a lower-case host and no fragment, tracking or trailing slash."""
-    address = f"substring_index({url}, '#', 1)"
-    base = f"substring_index({address}, '?', 1)"
-    location = f"substr({base}, instr({url}, '://') + 3)"
-    host = f"substring_index({location}, '/', 1)"
-    path = f"trim(TRAILING '/' FROM substr({location}, length({host}) + 1))"
-    pieces = f"split(substr({address}, length({base}) + 2), '&')"
-    kept = f"filter({pieces}, piece -> piece != '' AND NOT startswith(piece, '{TRACKING_PREFIX}'))"
-    query = f"nullif(array_join({kept}, '&'), '')"
-    return F.expr(f"concat_ws('?', concat('https://', lower({host}), {path}), {query})")
+    host, path, query = (F.regexp_extract(url, _PARTS, part) for part in (1, 2, 3))
+    address = F.concat(F.lit("https://"), F.lower(host), F.rtrim(path, F.lit("/")))
+    kept = F.filter(
+        F.split(query, "&"), lambda piece: (piece != "") & ~piece.startswith(TRACKING_PREFIX)
+    )
+    return F.concat_ws("?", address, F.nullif(F.array_join(kept, "&"), F.lit("")))

@@ -1,17 +1,19 @@
 """The consumer: from topic records to the article table, with an audit trail."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headwire.operators.ingest import BATCH_SCOPE, require_none, split_invalid, survivors
 from headwire.schemas import ARTICLE_KEY
+from headwire.sources import paths
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.cassandra import CassandraArticles
 from headwire.sources.folders import append, read_folder
 from headwire.sources.keyed_table import KeyedTable
-from headwire.workspace import folder_exists, materialize_measured, observed
+from headwire.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +28,20 @@ _BATCH_LOG = "batch_id BIGINT, n_records BIGINT, received_at TIMESTAMP"
 Articles = ArticleTable | CassandraArticles
 
 
+class Receipt(NamedTuple):
+    """What a delivery means for the article table, whether this attempt wrote it or an earlier."""
+
+    stored: DataFrame
+    # The articles that it removed by bringing an earlier record of their batch, if there are any.
+    displaced: DataFrame | None
+
+
 class Consumer:
     """Stores the survivors of each batch, and keeps those it must reject.
 
     ``table`` is a table or the location of one on Parquet. The ``audit`` folder, by default next to
     that location, holds the reject table and the log of batch sizes. With ``strict``, a delivery
     that has a record to reject raises before any of its articles is written.
-
-    A batch may be spread over several deliveries, except into a database, where Spark cannot take
-    a row back. Batches read from a broker are always whole.
     """
 
     def __init__(
@@ -53,90 +60,88 @@ class Consumer:
         self.articles = articles.ensure()
         self.rejects = KeyedTable(spark, f"{audit}/rejects", _REJECT, key=["seq"])
         self._batch_log = f"{audit}/batches"
-        self.newest_batch: int | None = None
-        if folder_exists(spark, self._batch_log):
-            self.newest_batch = self.batch_log().selectExpr("max(batch_id)").first()[0]
+        self._newest_batch: int | None = None
+        if paths.exists(spark, self._batch_log):
+            self._newest_batch = self.batch_log().agg(F.max("batch_id")).first()[0]
 
     def batch_log(self) -> DataFrame:
         """One line for each batch of each delivery, replays included."""
         return read_folder(self.spark, self._batch_log, _BATCH_LOG)
 
-    def consume(self, records: DataFrame) -> DataFrame | None:
+    def consume(self, records: DataFrame, whole_batches: bool = False) -> Receipt | None:
         """Process one delivery, which may hold several batches, or part of one, or a replay.
 
-        Returns the delivery's survivors and, marked ``deleted``, the earlier ones that they
-        displace. An empty delivery writes nothing and returns None.
+        The records are read once. Unless they are known to be ``whole_batches``, a batch that may
+        have been seen before is settled against what it stored then. A database cannot take a row
+        back, so there each part counts as a batch. An empty delivery writes nothing.
         """
-        if records.isEmpty():
+        changes, seen = materialize_measured(
+            survivors(records).withColumns({"deleted": F.lit(False), "pending": F.lit(True)}),
+            n_records=F.sum("n_copies"),
+            first=F.min("batch_id"),
+            last=F.max("batch_id"),
+            **_change_counts(),
+        )
+        if not seen["n_records"]:
             log.info("The delivery is empty; nothing to write.")
             return None
-        first_batch, last_batch, is_continued = self._log_batches(records)
-        kept = survivors(records)
-        if is_continued and isinstance(self.articles, ArticleTable):
-            changes = _settle(kept, self._earlier_survivors(first_batch, last_batch))
-        else:
-            changes = kept.selectExpr("*", "false AS deleted", "true AS pending")
-        changes, counts = materialize_measured(
-            changes,
-            articles="count_if(pending AND reason IS NULL)",
-            rejects="count_if(pending AND reason IS NOT NULL)",
-        )
-        valid, invalid = split_invalid(changes.where("pending"))
-        if counts["rejects"]:
-            if self.strict:
-                require_none(invalid.where("NOT deleted"))
-            self.rejects.apply(invalid.hint("rebalance"))
-        if counts["articles"]:
-            self.articles.apply(valid)
-        log.info("Wrote %(articles)d changes to articles and %(rejects)d to rejects.", counts)
-        return changes.drop("pending")
+        log.info("Received %(n_records)d records in batches %(first)d to %(last)d.", seen)
 
-    def _log_batches(self, records: DataFrame) -> tuple[int, int, bool]:
-        """Log each batch's size. Returns the range of batches and whether any may be known already.
+        may_be_known = self._newest_batch is not None and seen["first"] <= self._newest_batch
+        self._log_batches(changes, seen["last"])
+        if may_be_known and not whole_batches and isinstance(self.articles, ArticleTable):
+            earlier = self._earlier_survivors(seen["first"], seen["last"])
+            changes, seen = materialize_measured(_settle(changes, earlier), **_change_counts())
 
-        The log is written ahead of the articles, so after a crash it covers all that is stored.
-        """
-        sizes, seen = observed(
-            records.groupBy("batch_id").agg(F.expr("count(*) AS n_records")),
-            n_records="sum(n_records)",
-            first="min(batch_id)",
-            last="max(batch_id)",
-        )
-        append(sizes.selectExpr("*", "current_timestamp() AS received_at"), self._batch_log)
-        totals = seen.get
-        log.info("Received %(n_records)d records in batches %(first)d to %(last)d.", totals)
-        is_continued = self.newest_batch is not None and totals["first"] <= self.newest_batch
-        if self.newest_batch is None or totals["last"] > self.newest_batch:
-            self.newest_batch = totals["last"]
-        return totals["first"], totals["last"], is_continued
+        valid, invalid = split_invalid(changes)
+        if seen["n_rejects"]:
+            if self.strict:
+                require_none(invalid.where("pending AND NOT deleted"))
+            self.rejects.apply(invalid.where("pending"))
+        if seen["n_articles"]:
+            self.articles.apply(valid.where("pending"))
+        log.info("Wrote %(n_articles)d changes to articles and %(n_rejects)d to rejects.", seen)
+        displaced = valid.where("deleted") if seen["n_displaced"] else None
+        return Receipt(valid.where("NOT deleted"), displaced)
+
+    def _log_batches(self, kept: DataFrame, last_batch: int) -> None:
+        """Log each batch's size ahead of its articles, so that the log covers all that is stored."""
+        sizes = kept.groupBy("batch_id").agg(F.sum("n_copies").alias("n_records"))
+        append(sizes.withColumn("received_at", F.current_timestamp()), self._batch_log)
+        if self._newest_batch is None or last_batch > self._newest_batch:
+            self._newest_batch = last_batch
 
     def _earlier_survivors(self, first_batch: int, last_batch: int) -> DataFrame:
-        in_range = f"batch_id BETWEEN {first_batch} AND {last_batch} AND NOT deleted"
+        in_range = F.col("batch_id").between(first_batch, last_batch) & ~F.col("deleted")
         stored = self.articles.log().where(in_range).select("seq", *BATCH_SCOPE, *ARTICLE_KEY)
         rejected = self.rejects.log().where(in_range).select("seq", *BATCH_SCOPE, "reason")
         return stored.unionByName(rejected, allowMissingColumns=True)
 
 
+def _change_counts() -> dict[str, Column]:
+    return {
+        "n_articles": F.count_if(F.expr("pending AND reason IS NULL")),
+        "n_rejects": F.count_if(F.expr("pending AND reason IS NOT NULL")),
+        "n_displaced": F.count_if("deleted"),
+    }
+
+
 def _settle(kept: DataFrame, earlier: DataFrame) -> DataFrame:
     """Decide between a delivery's survivors and earlier ones of the same batch and URL.
 
     The lower ``seq`` wins, and an earlier survivor that loses is marked ``deleted``. A winner that
     is already written is not ``pending``. Each delivery adds at most one row to a window's group.
     """
-    scope = f"PARTITION BY {', '.join(BATCH_SCOPE)}"
-    contenders = kept.selectExpr("*", "false AS is_earlier").unionByName(
-        earlier.selectExpr("*", "true AS is_earlier"), allowMissingColumns=True
-    )
-    judged = contenders.selectExpr(
-        "*",
-        f"min(seq) OVER ({scope}) AS winner",
-        f"min(IF(is_earlier, seq, NULL)) OVER ({scope}) AS earlier_winner",
-    )
-    return judged.where("IF(is_earlier, seq > winner, seq = winner)").selectExpr(
-        *kept.columns, "is_earlier AS deleted", "is_earlier OR NOT (seq <=> earlier_winner) AS pending"
+    seq, is_earlier, contest = F.col("seq"), F.col("deleted"), Window.partitionBy(*BATCH_SCOPE)
+    winner, earlier_winner = F.min(seq).over(contest), F.min(F.when(is_earlier, seq)).over(contest)
+    return (
+        kept.unionByName(earlier.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+        .withColumns({"winner": winner, "pending": is_earlier | ~seq.eqNullSafe(earlier_winner)})
+        .where("IF(deleted, seq > winner, seq = winner)")
+        .drop("winner")
     )
 
 
 def load_backlog(records: DataFrame, consumer: Consumer) -> None:
     """Consume a whole retained topic as one batch. Doing so again changes nothing."""
-    consumer.consume(records.withColumn("batch_id", F.expr(f"{BACKLOG_BATCH_ID}L")))
+    consumer.consume(records.withColumn("batch_id", F.lit(BACKLOG_BATCH_ID).cast("bigint")))

@@ -1,6 +1,7 @@
 """Bulk changes to the article table: keyed writes, plain inserts and merged imports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwire.operators.imports import newer_imports, with_random_ids, with_url_ids
 from headwire.operators.ingest import split_invalid
@@ -11,7 +12,7 @@ from headwire.sources.article_table import WRITE_IDENTITY, ArticleTable
 from headwire.sources.cassandra import CassandraArticles
 from headwire.sources.folders import append
 from headwire.sources.keyed_table import KeyedTable
-from headwire.workspace import materialize
+from headwire.workspace import materialize_measured
 
 
 def rejected_writes(spark: SparkSession, location: str) -> KeyedTable:
@@ -25,34 +26,35 @@ def upsert_articles(writes: DataFrame, table: ArticleTable, rejects_location: st
     The table keeps a write's id as its ``seq``.
     """
     valid, invalid = split_invalid(check_keys(writes))
-    rejected_writes(table.spark, rejects_location).upsert(invalid.hint("rebalance"))
+    rejected_writes(table.spark, rejects_location).upsert(invalid)
     table.upsert(valid.withColumnRenamed("write_id", "seq"))
 
 
 def insert_articles(
     imports: DataFrame, table: ArticleTable | CassandraArticles, rejects_location: str
 ) -> None:
-    """Add every storable import under a fresh id, repeats included. A second load adds them again."""
+    """Add every storable import under a fresh id, repeats included. A second load adds it again."""
     valid, invalid = split_invalid(with_random_ids(imports))
-    append(invalid.drop("new_id").hint("rebalance"), rejects_location)
+    append(invalid.drop("new_id"), rejects_location)
     table.upsert(valid)
 
 
 def merge_imports(imports: DataFrame, table: ArticleTable, rejects_location: str) -> None:
     """Merge by category and URL: add unknown articles, replace outdated ones and skip the rest.
 
-    New rows and the removal of the copies that they outdate go out in a single write. Merging the
-    same imports again changes no article.
+    Only the table's keys and URLs are read. New rows and the removal of the copies that they
+    outdate go out in a single write. Merging the same imports again changes no article.
     """
     valid, invalid = split_invalid(with_url_ids(imports))
-    append(invalid.drop("new_id").hint("rebalance"), rejects_location)
-
-    stored = materialize(table.current().select(*WRITE_IDENTITY, "url"))
-    accepted = materialize(newer_imports(valid, stored))
-    replacing = accepted.where("origin = 'replaced'").select("category", "url")
-    outdated = dimension_join(stored, replacing, replacing.columns, "left_semi")
-    table.apply(
-        accepted.selectExpr("*", "false AS deleted").unionByName(
-            outdated.selectExpr(*WRITE_IDENTITY, "true AS deleted"), allowMissingColumns=True
-        )
+    append(invalid.drop("new_id"), rejects_location)
+
+    stored = table.current().select(*WRITE_IDENTITY, "url")
+    replaces, article = F.col("origin") == "replaced", ["category", "url"]
+    accepted, counts = materialize_measured(
+        newer_imports(valid, stored), n_replacing=F.count_if(replaces)
     )
+    replacing = accepted.where(replaces).select(*article)
+    outdated = dimension_join(stored, replacing, article, "left_semi", counts["n_replacing"])
+    removals = outdated.select(*WRITE_IDENTITY, F.lit(True).alias("deleted"))
+    additions = accepted.withColumn("deleted", F.lit(False))
+    table.apply(additions.unionByName(removals, allowMissingColumns=True))

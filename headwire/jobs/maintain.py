@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.functions.times import micros, utc_month
-from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_KEY
+from headwire.functions.times import instant, utc_month
+from headwire.schemas import ARTICLE, ARTICLE_COLUMNS
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import write_by_category
 from headwire.sources.keyed_table import KeyedTable
-from headwire.workspace import materialize_counted
 
 
 def compact_articles(articles: DataFrame, location: str) -> DataFrame:
@@ -19,8 +18,8 @@ def compact_articles(articles: DataFrame, location: str) -> DataFrame:
     ``n_copies`` says how many stored rows each one stands for.
     """
     firsts = articles.groupBy("category", "url").agg(
-        F.expr("min(struct(publishedat, new_id, title, description, source)) AS kept"),
-        F.expr("count(*) AS n_copies"),
+        F.min(F.struct("publishedat", "new_id", "title", "description", "source")).alias("kept"),
+        F.count("*").alias("n_copies"),
     )
     compacted = firsts.select("*", "kept.*").select(*ARTICLE_COLUMNS, "n_copies")
     return write_by_category(compacted, location)
@@ -32,7 +31,7 @@ def archive_table(spark: SparkSession, location: str) -> KeyedTable:
         spark,
         location,
         f"{ARTICLE}, version BIGINT, seq BIGINT, publish_month DATE",
-        key=("publish_month", *ARTICLE_KEY),
+        key=("publish_month", "publishedat", "new_id", "category"),
         precedence=("version DESC", "seq DESC"),
         partition_by=["publish_month"],
     )
@@ -41,29 +40,30 @@ def archive_table(spark: SparkSession, location: str) -> KeyedTable:
 def archive_articles(live: ArticleTable, archive: KeyedTable, before: datetime) -> int:
     """Move the articles published before an instant to the archive, and return their number.
 
-    They leave the live table only once they are archived. A run that dies in between loses
-    nothing, and the next one finishes the move without doubling a row.
+    The live table is rewritten without them only once they are archived. A run that dies in
+    between loses nothing, and the next one finishes the move without doubling a row.
     """
-    old, n_old = materialize_counted(
-        live.current().where(f"publishedat < timestamp_micros({micros(before)})")
-    )
+    articles, is_old = live.current(), F.col("publishedat") < instant(before)
+    n_old = articles.where(is_old).count()
     if n_old:
-        archive.upsert(old.withColumn("publish_month", utc_month("publishedat")))
-        live.delete(old)
+        archive.upsert(articles.where(is_old).withColumn("publish_month", utc_month("publishedat")))
+        live.replace_all(articles.where(~is_old))
     return n_old
 
 
 def manifest(live: ArticleTable, archive: KeyedTable) -> DataFrame:
     """What each tier holds, by category and month."""
-    columns = ["category", "publishedat", "url"]
-    held = (
-        live.current()
-        .selectExpr("'live' AS tier", *columns)
-        .unionByName(archive.current().selectExpr("'archive' AS tier", *columns))
+    live_rows, archived_rows = (
+        table.current().select(F.lit(tier).alias("tier"), "category", "publishedat", "url")
+        for tier, table in (("live", live), ("archive", archive))
     )
-    return held.groupBy("tier", "category", utc_month("publishedat").alias("publish_month")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT url) AS n_urls"),
-        F.expr("min(publishedat) AS first_published"),
-        F.expr("max(publishedat) AS last_published"),
+    return (
+        live_rows.unionByName(archived_rows)
+        .groupBy("tier", "category", utc_month("publishedat").alias("publish_month"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("url").alias("n_urls"),
+            F.min("publishedat").alias("first_published"),
+            F.max("publishedat").alias("last_published"),
+        )
     )

@@ -1,6 +1,7 @@
 """The producer: land the service's answers, then publish their articles to the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwire.operators.messages import encode_messages
 from headwire.operators.responses import distinct_responses, flatten_articles, unnest_articles
@@ -22,13 +23,13 @@ def fetch_responses(
 
     ``requests`` have a ``poll_id`` besides the columns of ``POLL_REQUEST``.
     """
-    answers = service(requests).selectExpr(
-        f"{run_id}L AS run_id",
-        "poll_id",
+    answers = service(requests).select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.col("poll_id").cast("bigint"),
         "request_no",
         "category",
         "country",
-        "current_timestamp() AS fetched_at",
+        F.current_timestamp().alias("fetched_at"),
         "body",
         "error",
     )
@@ -40,6 +41,10 @@ def publish_messages(responses: DataFrame, topic: Topic) -> None:
 
     There is no cursor: a headline that a later poll returns again is sent again.
     """
-    needed = responses.where("error IS NULL").select("response_id", "poll_id", "category", "body", "error")
-    in_order = topic.unpublished(distinct_responses(needed)).orderBy("response_id")
+    answered = responses.where("error IS NULL").select(
+        "response_id", "poll_id", "category", "body", "error"
+    )
+    # One shuffle by range both orders the responses and brings a response's copies together.
+    ranged = topic.unpublished(answered).repartitionByRange("response_id")
+    in_order = distinct_responses(ranged).sortWithinPartitions("response_id")
     topic.publish(encode_messages(flatten_articles(unnest_articles(in_order))))

@@ -1,39 +1,43 @@
-"""Sorting out the topic records that the article table cannot hold."""
+"""Sorting out the topic records that the article table cannot hold.
+
+Each job decodes the topic once and fills both of its folders in a single write, so that a record
+lands in exactly one of them, or the job fails and neither appears.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headwire.operators.ingest import check_records, repair_times, require_none, split_invalid
 from headwire.operators.messages import decode_messages
-from headwire.workspace import materialize
-
-
-def _written(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+from headwire.sources.folders import write_new
 
 
-def quarantine_invalid(
-    records: DataFrame, valid_location: str, quarantine_location: str, strict: bool = False
-) -> DataFrame:
-    """Write each record to one of two new folders, and return the quarantined ones.
+def quarantine_invalid(records: DataFrame, location: str, strict: bool = False) -> DataFrame:
+    """Sort records into ``verdict=valid`` and ``verdict=quarantine`` under a new ``location``.
 
-    These keep their raw value and a ``reason``. With ``strict``, an invalid record raises instead
-    and nothing is written.
+    Returns the quarantined ones, which keep their raw value and a ``reason``. With ``strict``, an
+    invalid record raises instead and nothing is written.
     """
-    valid, invalid = split_invalid(materialize(check_records(records).drop("corrupt")))
+    checked = check_records(records)
     if strict:
-        require_none(invalid)
-    valid.drop("value").write.parquet(valid_location)
-    return _written(invalid.hint("rebalance"), quarantine_location)
+        require_none(split_invalid(checked)[1])
+    verdict = F.when(F.isnull("reason"), "valid").otherwise("quarantine")
+    written = write_new(checked.withColumn("verdict", verdict), location, "verdict")
+    return written.where("verdict = 'quarantine'").drop("verdict")
 
 
-def recover_times(records: DataFrame, recovered_location: str, quarantine_location: str) -> DataFrame:
+def recover_times(records: DataFrame, location: str) -> DataFrame:
     """Retry the records that fail only on their time, and return all of them as written.
 
-    Those with a mail-style or epoch time go to a new folder, ready for loading; the rest go to a
-    new quarantine folder with their raw value.
+    Under a new ``location``, those with a mail-style or epoch time go to ``verdict=recovered``,
+    ready for loading. The rest go to ``verdict=quarantine`` with their raw value.
     """
-    retried = materialize(repair_times(decode_messages(records)).drop("corrupt").hint("rebalance"))
-    recovered = _written(retried.where("publishedat IS NOT NULL").drop("value"), recovered_location)
-    unknown = _written(retried.where("publishedat IS NULL"), quarantine_location)
-    return recovered.unionByName(unknown.drop("value"))
+    unknown = F.isnull("publishedat")
+    retried = repair_times(decode_messages(records)).withColumns(
+        {
+            "value": F.when(unknown, F.col("value")),
+            "verdict": F.when(unknown, "quarantine").otherwise("recovered"),
+        }
+    )
+    # Few records need repair, so they are gathered into files of a useful size.
+    return write_new(retried.drop("corrupt").hint("rebalance", "verdict"), location, "verdict")

@@ -2,40 +2,47 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.functions.display import DEFAULT_COLOR, palette_color, shade, summary, time_ago
+from headwire.functions.display import CATEGORY_COLORS, DEFAULT_COLOR, shade, summary, time_ago
 from headwire.operators.skew import dimension_join
 
 CARD_COLUMNS = ("label", "title", "summary", "source", "url", "time_ago", "color", "shade")
 
 
+def built_in_styles(spark: SparkSession) -> DataFrame:
+    """The built-in palette as a table of ``category`` and ``color``."""
+    rows = ", ".join(f"('{category}', '{color}')" for category, color in CATEGORY_COLORS.items())
+    return spark.sql(f"VALUES {rows} AS styles (category, color)")
+
+
 def with_time_ago(articles: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``time_ago``. One clock reading serves all rows, so their ages agree."""
     return articles.withColumn("time_ago", time_ago("publishedat", as_of))
 
 
 def with_category_style(articles: DataFrame, styles: DataFrame | None = None) -> DataFrame:
-    """Add ``color`` and ``shade`` by lower-cased category.
+    """Add ``color`` and ``shade`` by lower-cased category, and whether a style was found.
 
-    ``styles``, a table of ``category`` and ``color``, replaces the built-in palette; ``styled``
-    then says whether it had an entry. Its categories are matched as written.
+    ``styles`` replaces the built-in palette. Its categories are matched as written.
     """
-    if styles is None:
-        colored = articles.withColumn("color", palette_color("category"))
-    else:
-        keyed = articles.selectExpr("*", "lower(category) AS _style")
-        matched = dimension_join(keyed, styles.selectExpr("category AS _style", "color"), ["_style"])
-        colored = matched.selectExpr(
-            *articles.columns,
-            "color IS NOT NULL AS styled",
-            f"coalesce(color, '{DEFAULT_COLOR}') AS color",
-        )
-    return colored.withColumn("shade", shade("color"))
+    n_styles = len(CATEGORY_COLORS) if styles is None else styles.count()
+    styles = built_in_styles(articles.sparkSession) if styles is None else styles
+    shaded = styles.select(
+        F.col("category").alias("_style"), "color", shade(F.col("color")).alias("shade")
+    )
+    keyed = articles.withColumn("_style", F.lower("category"))
+    styled, default = F.isnotnull("color"), F.lit(DEFAULT_COLOR)
+    return dimension_join(keyed, shaded, ["_style"], n_entries=n_styles).select(
+        *articles.columns,
+        styled.alias("styled"),
+        F.coalesce("color", default).alias("color"),
+        F.when(styled, F.col("shade")).otherwise(shade(default)).alias("shade"),
+    )
 
 
 def as_cards(articles: DataFrame, as_of: datetime, styles: DataFrame | None = None) -> DataFrame:
     """Add every column of ``CARD_COLUMNS`` that ``articles`` lack."""
-    styled = with_category_style(with_time_ago(articles, as_of), styles)
+    styled = with_category_style(with_time_ago(articles, as_of), styles).drop("styled")
     return styled.withColumns({"label": F.upper("category"), "summary": summary("description")})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions.times import utc_date
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ordered import OrderedGroups, group_sum, running_sum
 from headwire.operators.ranking import first_per, top_k
 from headwire.operators.skew import max_broadcast_rows
 
@@ -66,10 +66,12 @@ def latest_feed(
     articles: DataFrame,
     size: int = FEED_SIZE,
     by: Sequence[str] = PER_CATEGORY,
-    tie_breaker: str = "new_id",
+    order: Sequence[str] = NEWEST_FIRST,
 ) -> DataFrame:
-    """The ``size`` newest distinct URLs of each feed, each as its newest row, with ``pos``."""
-    order = ("publishedat DESC", f"{tie_breaker} DESC")
+    """The ``size`` newest distinct URLs of each feed, each as its newest row, with ``pos``.
+
+    ``order`` may break ties in another way, but must start with the newest ``publishedat``.
+    """
     if size <= _MAX_SIZE_FOR_CUTOFF:
         articles = _recent_enough(articles, size, by)
     return top_k(dedup_feed(articles, order, by), by, order, size)
@@ -79,14 +81,15 @@ def _recent_enough(articles: DataFrame, size: int, by: Sequence[str]) -> DataFra
     """Drop rows that are provably too old for their feed, so that no archive is shuffled.
 
     URLs are hashed into ``size`` classes. If every class has a row at or after some time, then
-    ``size`` distinct URLs are that new and nothing older can show. The broadcast of these cut-offs
-    is limited; a feed that gets none keeps all its rows.
+    ``size`` distinct URLs are that new and nothing older can show. Only so many cut-offs are
+    broadcast, those of the largest feeds; a feed that gets none keeps all its rows.
     """
-    classed = articles.selectExpr(*by, "publishedat", f"pmod(xxhash64(url), {size}) AS class")
-    newest = ", ".join(f"max(IF(class = {number}, publishedat, NULL))" for number in range(size))
+    classed = articles.select(*by, "publishedat", F.pmod(F.xxhash64("url"), size).alias("class"))
+    newest = (F.expr(f"max(publishedat) FILTER (WHERE class = {n})") for n in range(size))
     cutoffs = (
         classed.groupBy(*by)
-        .agg(F.expr(f"sort_array(array({newest}))[0] AS _cutoff"), F.expr("count(*) AS n_rows"))
+        # The null of a class without rows sorts first.
+        .agg(F.sort_array(F.array(*newest))[0].alias("_cutoff"), F.count("*").alias("n_rows"))
         .where("_cutoff IS NOT NULL")
         .orderBy(F.desc("n_rows"))
         .limit(max_broadcast_rows(articles.sparkSession))
@@ -106,7 +109,7 @@ def source_feed(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
 
 def feed_counts(feed: DataFrame) -> DataFrame:
     """How many articles a feed shows per category."""
-    return feed.groupBy("category").agg(F.expr("count(*) AS n_shown"))
+    return feed.groupBy("category").agg(F.count("*").alias("n_shown"))
 
 
 def with_feed_count(feed: DataFrame) -> DataFrame:
@@ -118,8 +121,7 @@ def feed_pages(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """Each category's whole history as pages of distinct articles, newest first."""
     distinct = dedup_feed(articles.select("category", *STORED_ORDER, "url"), NEWEST_FIRST)
     history = OrderedGroups.of(distinct, PER_CATEGORY, STORED_ORDER)
-    counted = history.scan(running={"n_so_far": "1"}, total={"n_articles": "1"})
-    return counted.rows.selectExpr(
+    return history.scan(n_so_far=running_sum(), n_articles=group_sum()).rows.selectExpr(
         "category",
         f"(n_articles - n_so_far) DIV {size} + 1 AS page_no",
         f"(n_articles - n_so_far) % {size} + 1 AS pos",
@@ -138,8 +140,8 @@ def front_page(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
         articles.where("url != ''")
         .groupBy("url")
         .agg(
-            F.expr("max(struct(publishedat, new_id, category, title, source)) AS newest"),
-            F.expr("array_join(sort_array(collect_set(category)), ',') AS categories"),
+            F.max(F.struct(*STORED_ORDER, "category", "title", "source")).alias("newest"),
+            F.array_join(F.sort_array(F.collect_set("category")), ",").alias("categories"),
         )
         .select("url", "newest.publishedat", "newest.title", "newest.source", "categories")
     )

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.operators.skew import HotKeys, salted_join
@@ -26,21 +26,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         neighbours = edges.union(edges.select("root", "node"))
         nodes, progress = materialize_measured(
             neighbours.groupBy("node").agg(
-                F.expr("least(node, min(root)) AS lowest"),
-                F.expr("min(root) < node AND count(*) > 1 AS unsettled"),
+                F.least("node", F.min("root")).alias("lowest"), F.count("*").alias("degree")
             ),
-            n_unsettled="count_if(unsettled)",
+            n_unsettled=F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)),
         )
         if not progress["n_unsettled"]:
             return edges
 
         # Large star: whatever points at a node moves on to that node's least neighbour.
-        targets = nodes.selectExpr("node AS root", "lowest")
+        targets = nodes.select(F.col("node").alias("root"), "lowest")
         moved = salted_join(edges, targets, ["root"], "inner", n_edges).select("node", "lowest")
         edges, n_edges = _pointing_down(moved)
 
         # Small star: a node and everything it points at move to the least of them.
-        targets = edges.groupBy("node").agg(F.expr("min(root) AS lowest"))
+        targets = edges.groupBy("node").agg(F.min("root").alias("lowest"))
         moved = salted_join(edges, targets, ["node"], "inner", n_edges).select("root", "lowest")
         edges, n_edges = _pointing_down(moved.union(targets))
 
@@ -48,7 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _pointing_down(links: DataFrame) -> tuple[DataFrame, int]:
     """Distinct edges from their greater end, ``node``, to their lesser end, ``root``."""
     ends = links.toDF("a", "b").where("a != b")
-    return materialize_counted(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    return materialize_counted(edges.distinct())
 
 
 def pagerank(
@@ -66,47 +66,60 @@ def pagerank(
     """
     edges, n_edges = materialize_counted(edges)
     n_blocks = max(1, math.ceil(n_edges / edges_per_block))
-    block = f"pmod(xxhash64({{}}), {n_blocks})".format
-    inner = edges.where(f"{block('src')} = {block('dst')}").selectExpr("*", f"{block('src')} AS block")
-    crossing = edges.where(f"{block('src')} != {block('dst')}")
-    busy_sources = HotKeys.find(edges, ["src"], n_edges)
 
-    ends = "stack(2, dst, weight, 0L, src, 0L, weight) AS (node, incoming, outgoing)"
-    nodes = (
-        edges.selectExpr(ends)
-        .groupBy("node")
-        .agg(F.expr("sum(incoming) AS in_weight"), F.expr("sum(outgoing) AS out_weight"))
-        .selectExpr("*", f"{block('node')} AS block", "0D AS inflow", "0D AS score")
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), n_blocks)
+
+    inner = edges.where(block("src") == block("dst")).withColumn("block", block("src"))
+    crossing = edges.where(block("src") != block("dst"))
+    busy_sources = HotKeys.find(edges, ["src"], n_edges)
+    nodes = _weighted_nodes(edges).withColumns(
+        {"block": block("node"), "inflow": F.lit(0.0), "score": F.lit(0.0)}
     )
+    score, sends = F.col("score"), F.col("out_weight") > 0
     for _ in range(_iteration_limit(damping, tolerance)):
         nodes, sums = materialize_measured(
             _settle_blocks(nodes, inner, damping, tolerance),
-            total="sum(score)",
-            passed_on="sum(IF(out_weight > 0, score, 0))",
-            change="sum(change)",
+            n_nodes=F.count("*"),
+            total=F.sum(score),
+            passed_on=F.sum(F.when(sends, score)),
+            change=F.sum("change"),
         )
         if n_blocks == 1 or sums["change"] <= tolerance * sums["total"]:
-            rank = (F.col("score") / sums["total"]).alias("rank")
+            rank = (score / sums["total"]).alias("rank")
             return nodes.select("node", "in_weight", "out_weight", rank)
 
         # Scaling the scores to the total that the solution must have removes the slowest error.
-        scale = nodes.count() / (sums["total"] - damping * sums["passed_on"])
-        senders = nodes.where("out_weight > 0").selectExpr("node AS src", "score / out_weight AS unit")
+        scale = sums["n_nodes"] / (sums["total"] - damping * sums["passed_on"])
+        senders = nodes.where(sends).select(
+            F.col("node").alias("src"), (scale * score / F.col("out_weight")).alias("unit")
+        )
         inflows = (
             busy_sources.join(crossing, senders, "inner")
-            .groupBy(F.expr("dst AS node"))
-            .agg((F.expr("sum(unit * weight)") * scale).alias("inflow"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("unit") * F.col("weight")).alias("inflow"))
         )
         nodes = nodes.drop("change").join(inflows, "node", "left").fillna({"inflow": 0.0})
     raise RuntimeError(f"PageRank did not settle to within {tolerance}.")
 
 
+def _weighted_nodes(edges: DataFrame) -> DataFrame:
+    ends = "stack(2, dst, weight, 0L, src, 0L, weight) AS (node, incoming, outgoing)"
+    return (
+        edges.selectExpr(ends)
+        .groupBy("node")
+        .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"))
+    )
+
+
 def _iteration_limit(damping: float, tolerance: float) -> int:
     """Twice the steps in which an error that shrinks by ``damping`` falls below ``tolerance``."""
     return 2 * math.ceil(math.log(tolerance) / math.log(damping))
 
 
-def _settle_blocks(nodes: DataFrame, inner: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _settle_blocks(
+    nodes: DataFrame, inner: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     """Solve each block's scores for the ``inflow`` that it gets from the other blocks."""
     n_steps = _iteration_limit(damping, tolerance)
     kept = ["node", "in_weight", "out_weight", "block"]
@@ -119,7 +132,8 @@ def _settle_blocks(nodes: DataFrame, inner: DataFrame, damping: float, tolerance
         for _ in range(n_steps):
             score = base + np.bincount(dst, score[src] * share, minlength=base.size)
         change = np.abs(score - members["score"].to_numpy())
-        return members.select(kept).append_column("score", [score]).append_column("change", [change])
+        scored = members.select(kept).append_column("score", [score])
+        return scored.append_column("change", [change])
 
-    schema = nodes.selectExpr(*kept, "score", "score AS change").schema.toNullable()
+    schema = nodes.select(*kept, "score", F.col("score").alias("change")).schema.toNullable()
     return nodes.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(settle, schema)

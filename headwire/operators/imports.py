@@ -1,6 +1,6 @@
 """Typed articles from outside the topic, prepared for the article table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.times import whole_millis
@@ -10,20 +10,20 @@ from headwire.operators.writes import check_keys
 _BEST_IMPORT = ("publishedat DESC", "title DESC", "description DESC", "source DESC")
 
 
-def _as_articles(imports: DataFrame, new_id: str) -> DataFrame:
-    columns = {"publishedat": whole_millis("published_at"), "new_id": F.expr(new_id)}
+def _as_articles(imports: DataFrame, new_id: Column) -> DataFrame:
+    columns = {"publishedat": whole_millis("published_at"), "new_id": new_id}
     return check_keys(imports.withColumns(columns).drop("published_at"))
 
 
 def with_random_ids(imports: DataFrame) -> DataFrame:
     """Imports as article rows, each under a fresh UUID and with its reject ``reason``."""
-    return _as_articles(imports, "uuid()")
+    return _as_articles(imports, F.uuid())
 
 
 def with_url_ids(imports: DataFrame) -> DataFrame:
     """Imports as article rows under an id that follows from the URL, which each must have."""
-    checked = _as_articles(imports, "concat('import-', sha2(nullif(url, ''), 256))")
-    return checked.replace("no_id", "no_url", subset=["reason"])
+    new_id = F.when(F.col("url") != "", F.concat(F.lit("import-"), F.sha2("url", 256)))
+    return _as_articles(imports, new_id).replace("no_id", "no_url", subset=["reason"])
 
 
 def newer_imports(imports: DataFrame, stored: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def newer_imports(imports: DataFrame, stored: DataFrame) -> DataFrame:
     stored copy.
     """
     keys = ["category", "url"]
-    known = stored.groupBy(*keys).agg(F.expr("max(publishedat) AS newest_stored"))
+    known = stored.groupBy(*keys).agg(F.max("publishedat").alias("newest_stored"))
+    origin = F.when(F.isnull("newest_stored"), "added").otherwise("replaced")
     return (
         first_per(imports, keys, _BEST_IMPORT)
         .join(known, keys, "left")
         .where("newest_stored IS NULL OR publishedat > newest_stored")
-        .selectExpr(*imports.columns, "IF(newest_stored IS NULL, 'added', 'replaced') AS origin")
+        .select(*imports.columns, origin.alias("origin"))
     )

@@ -2,40 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.times import epoch_time, mail_time
 from headwire.operators.messages import decode_messages
-from headwire.operators.ranking import first_per
 from headwire.schemas import ARTICLE_COLUMNS
 
-# SQL that is true where the article table's primary key can hold a row, and false otherwise.
-STORABLE = "(publishedat IS NOT NULL AND category IS NOT NULL AND category != '')"
-
 # Repeats are dropped within a batch and across categories.
 BATCH_SCOPE = ("batch_id", "url")
 
+_ID_LENGTH = 20
+
 
 class InvalidRecordError(ValueError):
     """Strict mode met a record that the article table cannot hold."""
 
 
+def is_storable() -> Column:
+    """Whether the article table's primary key can hold a decoded record; never null."""
+    return F.expr("publishedat IS NOT NULL AND category IS NOT NULL AND category != ''")
+
+
 def with_reject_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``: why the article table cannot hold a decoded record, or null if it can."""
-    reason = """CASE
-        WHEN corrupt THEN 'corrupt'
-        WHEN category IS NULL OR category = '' THEN 'no_category'
-        WHEN published_raw IS NULL THEN 'no_time'
-        WHEN publishedat IS NULL THEN 'bad_time'
-    END"""
-    return messages.withColumn("reason", F.expr(reason))
+    reason = (
+        F.when(F.col("corrupt"), "corrupt")
+        .when(F.isnull("category") | (F.col("category") == ""), "no_category")
+        .when(F.isnull("published_raw"), "no_time")
+        .when(F.isnull("publishedat"), "bad_time")
+    )
+    return messages.withColumn("reason", reason)
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Decode topic records and add their ``reason``. Only invalid ones keep their raw ``value``."""
-    checked = with_reject_reason(decode_messages(records))
-    return checked.withColumn("value", F.expr("IF(reason IS NULL, NULL, value)"))
+    checked = with_reject_reason(decode_messages(records)).drop("corrupt")
+    return checked.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
 
 
 def split_invalid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,12 +59,21 @@ def assign_ids(records: DataFrame) -> DataFrame:
     The id differs between records, so articles never overwrite each other, and it is the same on
     every replay, so a batch that is written twice is stored once.
     """
-    return records.withColumn("new_id", F.expr("lpad(CAST(seq AS STRING), 20, '0')"))
+    return records.withColumn("new_id", F.lpad(F.col("seq").cast("string"), _ID_LENGTH, "0"))
 
 
 def dedup_batch(messages: DataFrame, scope: Sequence[str] = BATCH_SCOPE) -> DataFrame:
-    """The earliest record per ``scope``. All null URLs count as one."""
-    return first_per(messages, scope, ["seq"])
+    """The earliest record per ``scope``, and in ``n_copies`` how many it stands for.
+
+    All null URLs count as one. Each task reduces its own records first, so a URL that floods the
+    topic sends one row per task and batch into the shuffle.
+    """
+    record = F.struct(*(column for column in messages.columns if column not in scope))
+    return (
+        messages.groupBy(*scope)
+        .agg(F.min_by(record, "seq").alias("earliest"), F.count("*").alias("n_copies"))
+        .select(*scope, "earliest.*", "n_copies")
+    )
 
 
 def project_stored(messages: DataFrame) -> DataFrame:
@@ -74,8 +86,7 @@ def survivors(records: DataFrame, scope: Sequence[str] = BATCH_SCOPE) -> DataFra
 
     Repeats go first, so no other record takes the place of a survivor that is then rejected.
     """
-    checked = check_records(records.select("seq", "batch_id", "value"))
-    return assign_ids(dedup_batch(checked.drop("corrupt"), scope))
+    return assign_ids(dedup_batch(check_records(records.select("seq", "batch_id", "value")), scope))
 
 
 def repair_times(messages: DataFrame) -> DataFrame:
@@ -83,7 +94,8 @@ def repair_times(messages: DataFrame) -> DataFrame:
 
     ``time_form`` is ``mail`` or ``epoch`` where that succeeded, and ``unknown`` elsewhere.
     """
-    unparsed = messages.where("category != '' AND published_raw IS NOT NULL AND publishedat IS NULL")
     mail, epoch = mail_time("published_raw"), epoch_time("published_raw")
     form = F.when(mail.isNotNull(), "mail").when(epoch.isNotNull(), "epoch").otherwise("unknown")
-    return unparsed.withColumns({"time_form": form, "publishedat": F.coalesce(mail, epoch)})
+    return messages.where(
+        "category != '' AND published_raw IS NOT NULL AND publishedat IS NULL"
+    ).withColumns({"time_form": form, "publishedat": F.coalesce(mail, epoch)})

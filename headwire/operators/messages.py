@@ -1,22 +1,23 @@
 """The topic's wire format: one UTF-8 JSON object of six nullable strings per article."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from headwire.functions.json_text import evaluated_once, object_sql
+from headwire.functions.json_text import with_json_object
 from headwire.functions.times import iso_time
 from headwire.schemas import MESSAGE, MESSAGE_COLUMNS, MESSAGE_FIELDS
 
-# SQL for a record's text; null if its bytes are not UTF-8.
-VALUE_TEXT = "try_validate_utf8(CAST(value AS STRING))"
+
+def value_text() -> Column:
+    """A record's ``value`` as text; null if its bytes are not UTF-8."""
+    return F.try_validate_utf8(F.col("value").cast("string"))
 
 
 def encode_messages(articles: DataFrame) -> DataFrame:
     """Replace the six message columns with their JSON in ``value``. Nulls are written out."""
-    fields = ", ".join(f"'{key}', {column}" for key, column in MESSAGE_FIELDS.items())
-    text = f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
-    return articles.selectExpr(
-        f"* EXCEPT ({', '.join(MESSAGE_COLUMNS)})", f"CAST({text} AS BINARY) AS value"
-    )
+    message = F.struct(*(F.col(column).alias(key) for key, column in MESSAGE_FIELDS.items()))
+    text = F.to_json(message, {"ignoreNullFields": "false"})
+    return articles.withColumn("value", text.cast("binary")).drop(*MESSAGE_COLUMNS)
 
 
 def parse_published(messages: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def decode_messages(records: DataFrame) -> DataFrame:
     its JSON text. A null or blank record gives six nulls. So does anything else that is no
     complete JSON object, and that is what ``corrupt`` marks.
     """
-    parsed = records.withColumn("_message", evaluated_once(object_sql(VALUE_TEXT, MESSAGE)))
-    messages = parsed.selectExpr(
-        "* EXCEPT (_message)",
-        *(f"_message.{key} AS {column}" for key, column in MESSAGE_FIELDS.items()),
-        r"_message IS NULL AND coalesce(CAST(value AS STRING) RLIKE r'\S', false) AS corrupt",
+    fields = {column: F.col(f"_message.{key}") for key, column in MESSAGE_FIELDS.items()}
+    has_content = F.isnotnull("value") & F.col("value").cast("string").rlike(r"\S")
+    return parse_published(
+        with_json_object(records, "_message", value_text(), MESSAGE)
+        .withColumns({**fields, "corrupt": F.isnull("_message") & has_content})
+        .drop("_message")
     )
-    return parse_published(messages)

@@ -6,56 +6,93 @@ and one summary row per piece carries sums and neighbours across the cuts. Resul
 wherever the cuts fall; where no group is large, the plan is just the plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from headwire.functions.reuse import evaluated_once
 from headwire.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, skew_sample
 from headwire.workspace import materialize_counted, materialize_measured
 
 
-class _Measure(NamedTuple):
-    """SQL templates for one kind of window value."""
-
-    within_piece: str
-    piece_summary: str
-    from_other_pieces: str
-    combined: str
-
-
-_RUNNING_SUM = _Measure(
-    "sum({x}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
-    "sum({x})",
-    "sum({x}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {x}",
-    "{x} + coalesce({carried}, 0)",
-)
-_TOTAL = _Measure(
-    "sum({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-    "sum({x})",
-    "sum({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) - {x}",
-    "{x} + coalesce({carried}, 0)",
-)
-_MAX_BEFORE = _Measure(
-    "max({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-    "max({x})",
-    "max({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-    "greatest({x}, {carried})",
-)
-_PREVIOUS = _Measure(
-    "lag({x}) IGNORE NULLS OVER ({window})",
-    "max_by({x}, {place}) FILTER (WHERE ({x}) IS NOT NULL)",
-    "lag({x}) IGNORE NULLS OVER ({window})",
-    "coalesce({x}, {carried})",
-)
-_FOLLOWING = _Measure(
-    "lead({x}) IGNORE NULLS OVER ({window})",
-    "min_by({x}, {place}) FILTER (WHERE ({x}) IS NOT NULL)",
-    "lead({x}) IGNORE NULLS OVER ({window})",
-    "coalesce({x}, {carried})",
-)
+class Measure(NamedTuple):
+    """A window value that can be computed piece by piece."""
+
+    # Its value in a window over rows.
+    over: Callable[[WindowSpec], Column]
+    # The aggregate that sums up a piece, given the column that orders its rows.
+    summary: Callable[[Column], Column]
+    # What a piece takes from the others, given the summaries and a window over the pieces.
+    carried: Callable[[Column, WindowSpec], Column]
+    # The final value, given the one within the piece and the carried one.
+    combined: Callable[[Column, Column], Column]
+
+
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _everywhere(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _sum(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Measure:
+    return Measure(
+        over=lambda window: F.sum(value).over(frame(window)),
+        summary=lambda _place: F.sum(value),
+        carried=lambda sums, pieces: F.sum(sums).over(frame(pieces)) - sums,
+        combined=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def running_sum(value: Column | int = 1) -> Measure:
+    """The sum of a non-null value up to and including the row; by default the row's number."""
+    return _sum(F.lit(value), _up_to_here)
+
+
+def group_sum(value: Column | int = 1) -> Measure:
+    """The sum of a non-null value over the whole group; by default the group's size."""
+    return _sum(F.lit(value), _everywhere)
+
+
+def max_before(value: Column | str) -> Measure:
+    """The greatest value among the earlier rows."""
+    return Measure(
+        over=lambda window: F.max(value).over(_before_here(window)),
+        summary=lambda _place: F.max(value),
+        carried=lambda maxima, pieces: F.max(maxima).over(_before_here(pieces)),
+        combined=F.greatest,
+    )
+
+
+def _nearest(value: Column | str, shift: str, pick: Callable[..., Column]) -> Measure:
+    def shifted(column: Column | str, window: WindowSpec) -> Column:
+        # The last argument makes ``lag`` and ``lead`` skip nulls.
+        return F.call_function(shift, column, F.lit(1), F.lit(None), F.lit(True)).over(window)
+
+    return Measure(
+        over=lambda window: shifted(value, window),
+        summary=lambda place: pick(value, F.when(F.isnotnull(value), place)),
+        carried=shifted,
+        combined=F.coalesce,
+    )
+
+
+def previous(value: Column | str) -> Measure:
+    """The nearest non-null value among the earlier rows."""
+    return _nearest(value, "lag", F.max_by)
+
+
+def following(value: Column | str) -> Measure:
+    """The nearest non-null value among the later rows."""
+    return _nearest(value, "lead", F.min_by)
 
 
 @dataclass(frozen=True)
@@ -90,71 +127,53 @@ class OrderedGroups:
         """The rows with every column added so far."""
         return self._rows.drop("_piece")
 
-    def where(self, condition: str) -> "OrderedGroups":
-        """Keep the rows that meet a SQL condition. A further scan needs no further shuffle."""
+    def where(self, condition: Column | str) -> "OrderedGroups":
+        """Keep the rows that meet a condition. A further scan needs no further shuffle."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def scan(
-        self,
-        *,
-        running: Mapping[str, str] | None = None,
-        total: Mapping[str, str] | None = None,
-        max_before: Mapping[str, str] | None = None,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
-    ) -> "OrderedGroups":
-        """Add columns, each given as ``{name: SQL expression}``.
-
-        ``running`` sums a non-null expression up to and including the row, and ``total`` over the
-        whole group. ``max_before`` takes its greatest value among the earlier rows. ``previous``
-        and ``following`` take its nearest non-null value among the earlier and the later rows.
-        """
-        kinds = {
-            _RUNNING_SUM: running,
-            _TOTAL: total,
-            _MAX_BEFORE: max_before,
-            _PREVIOUS: previous,
-            _FOLLOWING: following,
+    def scan(self, **measures: Measure) -> "OrderedGroups":
+        """Add a column for each measure."""
+        if not self.is_cut:
+            window = Window.partitionBy(*self.by).orderBy(*self.order)
+            columns = {name: measure.over(window) for name, measure in measures.items()}
+            return replace(self, _rows=self._rows.withColumns(columns))
+
+        window = Window.partitionBy("_piece", *self.by).orderBy(*self.order)
+        within = {name: measure.over(window) for name, measure in measures.items()}
+        combined = {
+            name: measure.combined(F.col(name), F.col("_carried")[name])
+            for name, measure in measures.items()
         }
-        wanted = {
-            name: (measure, value)
-            for measure, columns in kinds.items()
-            for name, value in (columns or {}).items()
-        }
-        window = _window([*self.by, "_piece"] if self.is_cut else self.by, self.order)
-        within = [
-            f"{measure.within_piece.format(x=value, window=window)} AS {name}"
-            for name, (measure, value) in wanted.items()
-        ]
-        scanned = self._rows.selectExpr("*", *within)
-        if self.is_cut:
-            combined = [
-                f"{measure.combined.format(x=name, carried=f'_carried_{name}')} AS {name}"
-                for name, (measure, _) in wanted.items()
-            ]
-            scanned = scanned.join(F.broadcast(self._carried(wanted)), "_piece", "left")
-            scanned = scanned.selectExpr(*self._rows.columns, *combined)
-        return replace(self, _rows=scanned)
-
-    def _carried(self, wanted: Mapping[str, tuple[_Measure, str]]) -> DataFrame:
+        scanned = (
+            self._rows.withColumns(within)
+            .join(F.broadcast(self._carried(measures)), "_piece", "left")
+            .withColumns(combined)
+        )
+        return replace(self, _rows=scanned.select(*self._rows.columns, *measures))
+
+    def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
         """What each piece takes from its group's other pieces; at most ``2 * MAX_SLICES`` rows."""
-        place, window = f"struct({', '.join(self.order)})", _window(self.by, ["_piece"])
-        summaries, carried = [], []
-        for name, (measure, value) in wanted.items():
-            summaries.append(F.expr(measure.piece_summary.format(x=value, place=place)).alias(name))
-            across = measure.from_other_pieces.format(x=name, window=window)
-            carried.append(f"{across} AS _carried_{name}")
-        pieces = self._rows.where("_piece IS NOT NULL").groupBy(*self.by, "_piece")
-        return pieces.agg(*summaries).selectExpr("_piece", *carried)
+        place, pieces = F.struct(*self.order), Window.partitionBy(*self.by).orderBy("_piece")
+        summaries = (measure.summary(place).alias(name) for name, measure in measures.items())
+        carried = (
+            measure.carried(F.col(name), pieces).alias(name) for name, measure in measures.items()
+        )
+        return (
+            self._rows.where("_piece IS NOT NULL")
+            .groupBy("_piece", *self.by)
+            .agg(*summaries)
+            .select("_piece", F.struct(*carried).alias("_carried"))
+        )
 
     def _cut_at(self, sample: DataFrame) -> "OrderedGroups":
         """Number each row's piece in ascending order; rows of uncut groups get null."""
         group = F.struct(*self.by) if self.by else F.lit(0)
         point = F.struct(group.alias("owner"), *self.order)
-        numbered = sample.selectExpr("*", f"row_number() OVER ({_window(self.by, self.order)}) AS _n")
-        points = numbered.where(f"_n % {SAMPLES_PER_SLICE} = 0").limit(MAX_SLICES)
+        number = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
+        points = sample.withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0).where("_is_cut")
         stored, found = materialize_measured(
-            points.agg(F.sort_array(F.collect_list(point)).alias("cuts")), n_cuts="max(size(cuts))"
+            points.limit(MAX_SLICES).agg(F.sort_array(F.collect_list(point)).alias("cuts")),
+            n_cuts=F.max(F.size("cuts")),
         )
         if not found["n_cuts"]:
             return self
@@ -168,9 +187,6 @@ class OrderedGroups:
         after_own_cut = F.get(cuts, passed - 1)["owner"] == group
         before_own_cut = F.get(cuts, passed)["owner"] == group
         piece = F.when(after_own_cut, 2 * passed).when(before_own_cut, 2 * passed + 1)
-        return replace(self, _rows=rows.withColumn("_piece", piece).drop("_passed"), is_cut=True)
-
-
-def _window(by: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(by)} " if by else ""
-    return f"{partition}ORDER BY {', '.join(order)}"
+        # A filter that got past the piece would double in size with every step of the search.
+        rows = rows.withColumn("_piece", evaluated_once(piece)).drop("_passed")
+        return replace(self, _rows=rows, is_cut=True)

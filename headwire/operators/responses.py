@@ -1,9 +1,10 @@
 """From the headline service's nested responses to flat articles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from headwire.functions.json_text import evaluated_once, object_sql
-from headwire.schemas import RESPONSE_ARTICLES
+from headwire.functions.json_text import with_json_object
+from headwire.schemas import RESPONSE_ARTICLE, RESPONSE_LINK
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -11,49 +12,53 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def read_bodies(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` with ``failed``, ``articles`` and ``n_articles``.
+def read_bodies(responses: DataFrame, element: str = RESPONSE_ARTICLE) -> DataFrame:
+    """Replace ``body`` with ``failed``, ``n_articles`` and ``articles`` of the type ``element``.
 
     A response has failed if it has an error or its body is no complete JSON object. Nearly every
     body fits the declared schema and is parsed once. One that does not is read again as a variant,
     so that an element or source of the wrong type costs only its own values.
     """
-    fitting = object_sql("body", f"STRUCT<articles: {RESPONSE_ARTICLES}>")
-    is_object = f"{object_sql('body', 'STRUCT<articles: STRING>')} IS NOT NULL"
-    salvaged = f"try_variant_get(try_parse_json(body), '$.articles', '{RESPONSE_ARTICLES}')"
-    misfit = f"IF({is_object}, named_struct('articles', {salvaged}), NULL)"
-    page = evaluated_once(f"IF(error IS NULL, coalesce({fitting}, {misfit}), NULL)")
-    return responses.withColumn("_page", page).selectExpr(
-        "* EXCEPT (body, _page)",
-        "_page IS NULL AS failed",
-        "_page.articles AS articles",
-        "CAST(coalesce(array_size(_page.articles), 0) AS BIGINT) AS n_articles",
+    body = F.when(F.isnull("error"), F.col("body"))
+    pages = with_json_object(responses, "_page", body, f"STRUCT<articles: ARRAY<{element}>>")
+    unread = F.when(F.isnull("_page"), body)
+    pages = with_json_object(pages, "_misfit", unread, "STRUCT<articles: STRING>")
+
+    salvaged = F.try_variant_get(F.try_parse_json("body"), "$.articles", f"ARRAY<{element}>")
+    articles = F.when(F.isnull("_misfit"), F.col("_page.articles")).otherwise(salvaged)
+    return (
+        pages.withColumns({"failed": F.isnull("_page") & F.isnull("_misfit"), "articles": articles})
+        .withColumn("n_articles", F.zeroifnull(F.array_size("articles")).cast("bigint"))
+        .drop("body", "_page", "_misfit")
     )
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """One row per response with ``failed`` and ``n_articles``; no body is shuffled."""
-    return distinct_responses(read_bodies(responses).drop("articles"))
+    return distinct_responses(read_bodies(responses, RESPONSE_LINK).drop("articles"))
 
 
 def unnest_articles(responses: DataFrame) -> DataFrame:
     """One row per element of a response's articles: ``article`` and its ``pos`` from 1."""
-    elements = read_bodies(responses).selectExpr(
-        "* EXCEPT (error, failed, articles, n_articles)", "posexplode(articles) AS (_index, article)"
+    return (
+        read_bodies(responses)
+        .select("*", F.posexplode("articles").alias("pos", "article"))
+        .withColumn("pos", F.col("pos").cast("bigint") + 1)
+        .drop("error", "failed", "articles", "n_articles")
     )
-    return elements.selectExpr("* EXCEPT (_index)", "CAST(_index + 1 AS BIGINT) AS pos")
 
 
 def flatten_articles(elements: DataFrame) -> DataFrame:
     """Lift the message fields out of ``article``. The category stays the one that was requested."""
-    return elements.selectExpr(
-        "* EXCEPT (article)",
-        "article.title AS title",
-        "article.description AS description",
-        "article.url AS url",
-        "article.publishedAt AS published_raw",
-        "article.source.name AS source",
-    )
+    return elements.withColumns(
+        {
+            "title": F.col("article.title"),
+            "description": F.col("article.description"),
+            "url": F.col("article.url"),
+            "published_raw": F.col("article.publishedAt"),
+            "source": F.col("article.source.name"),
+        }
+    ).drop("article")
 
 
 def fetched_articles(responses: DataFrame) -> DataFrame:

@@ -6,51 +6,53 @@ slot can hide such a gap, and however busy a key is, its slots are limited by th
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwire.functions.times import elapsed, micros, period_number
+from headwire.functions.times import elapsed, micros, micros_between, period_number
 
 
 def activity_slots(records: DataFrame, key: str, gap: timedelta, *extra: Column) -> DataFrame:
     """The first and last ``sent_at``, and any ``extra`` aggregates, per key and slot."""
-    return records.groupBy(key, period_number("sent_at", gap).alias("slot")).agg(
-        F.expr("min(sent_at) AS first_sent_at"), F.expr("max(sent_at) AS last_sent_at"), *extra
+    return records.groupBy(period_number("sent_at", gap).alias("slot"), key).agg(
+        F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), *extra
     )
 
 
 def session_pieces(records: DataFrame, gap: timedelta) -> DataFrame:
     """Each URL's records as short sessions, to be joined by :func:`merge_sessions`."""
-    n_messages = F.expr("count(*) AS n_messages")
-    categories = F.expr("collect_set(nullif(category, '')) AS categories")
+    n_messages = F.count("*").alias("n_messages")
+    categories = F.collect_set(F.nullif("category", F.lit(""))).alias("categories")
     return activity_slots(records, "url", gap, n_messages, categories).drop("slot")
 
 
 def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Unite the sessions of a URL that overlap or lie at most ``gap`` apart."""
-    window = "PARTITION BY url ORDER BY first_sent_at"
-    reach = f"max(last_sent_at) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    pause = f"unix_micros(first_sent_at) - unix_micros({reach})"
+    in_order = Window.partitionBy("url").orderBy("first_sent_at")
+    reach = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(micros_between(reach, "first_sent_at") <= micros(gap), 0).otherwise(1)
+    categories = F.array_distinct(F.flatten(F.collect_set("categories")))
     return (
-        pieces.selectExpr("*", f"IF({pause} <= {micros(gap)}, 0, 1) AS starts")
-        .selectExpr("*", f"sum(starts) OVER ({window}) AS session_no")
+        pieces.withColumn("starts", starts)
+        .withColumn("session_no", F.sum("starts").over(in_order))
         .groupBy("url", "session_no")
         .agg(
-            F.expr("min(first_sent_at) AS first_sent_at"),
-            F.expr("max(last_sent_at) AS last_sent_at"),
-            F.expr("sum(n_messages) AS n_messages"),
-            F.expr("sort_array(array_distinct(flatten(collect_set(categories)))) AS categories"),
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+            F.sum("n_messages").alias("n_messages"),
+            F.sort_array(categories).alias("categories"),
         )
         .drop("session_no")
     )
 
 
-def silences(slots: DataFrame, gap: timedelta, end_micros: int) -> DataFrame:
-    """The pauses longer than ``gap`` between a category's slots, and up to the stream's end."""
-    resumed = "lead(first_sent_at) OVER (PARTITION BY category ORDER BY slot)"
-    until = f"coalesce(resumed_at, timestamp_micros({end_micros}))"
+def silences(slots: DataFrame, gap: timedelta, end: Column) -> DataFrame:
+    """The pauses longer than ``gap`` between a category's slots, and from its last to ``end``."""
+    resumed = F.lead("first_sent_at").over(Window.partitionBy("category").orderBy("slot"))
+    until = F.coalesce("resumed_at", end)
     return (
-        slots.selectExpr("category", "last_sent_at AS silent_from", f"{resumed} AS resumed_at")
-        .where(f"unix_micros({until}) - unix_micros(silent_from) > {micros(gap)}")
+        slots.withColumnRenamed("last_sent_at", "silent_from")
+        .select("category", "silent_from", resumed.alias("resumed_at"))
+        .where(micros_between("silent_from", until) > micros(gap))
         .withColumn("silent_seconds", elapsed("silent_from", until))
     )

@@ -4,18 +4,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A group is only split when it has more rows than this setting allows one task to handle.
 MIN_SLICE_ROWS_SETTING = "spark.headwire.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
-# A table is only broadcast when it has been counted and has at most this many rows.
+# A table is only broadcast when it is known to have at most this many rows.
 MAX_BROADCAST_ROWS_SETTING = "spark.headwire.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-MAX_SLICES = 32_768
+MAX_SLICES = 8_192
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _MAX_SALTS = 2_048
@@ -34,7 +34,7 @@ def slice_rows(spark: SparkSession, n_rows: int) -> int:
 
 
 def skew_sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, or None if no group can be large enough to split.
+    """About ``SAMPLES_PER_SLICE`` rows per slice, or None if no group can be worth splitting.
 
     The sample only decides how work is spread. Results never depend on it.
     """
@@ -56,19 +56,19 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> "HotKeys":
         """Sample ``rows`` for hot keys. Pass ``n_rows`` where it is known, to save a count."""
-        sample = skew_sample(rows.select(F.xxhash64(*keys).alias("hash")), n_rows)
+        sample = skew_sample(rows.select(*keys), n_rows)
         if sample is None:
             return cls(tuple(keys))
-        counts = sample.groupBy("hash").count().where(f"count > {SAMPLES_PER_SLICE}")
+        counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > SAMPLES_PER_SLICE)
         hot = dict(counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect())
         n_salts = math.ceil(max(hot.values(), default=1) / SAMPLES_PER_SLICE)
         return cls(tuple(keys), tuple(hot), min(n_salts, _MAX_SALTS))
 
     @property
-    def condition(self) -> str:
-        """SQL that is true for the rows of hot keys."""
+    def condition(self) -> Column:
+        """True for the rows of hot keys."""
         hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return f"(xxhash64({', '.join(self.keys)}) IN ({hashes}))" if hashes else "false"
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join on the keys, spreading a hot key's ``rows`` and repeating its ``lookup`` rows.
@@ -78,9 +78,9 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)
-        n_salts = f"IF({self.condition}, {self.n_salts}, 1)"
-        spread = rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {n_salts}) AS INT) AS _salt")
-        repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+        n_salts = F.when(self.condition, self.n_salts).otherwise(1)
+        spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
 
@@ -96,9 +96,33 @@ def salted_join(
 
 
 def dimension_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    n_entries: int | None = None,
 ) -> DataFrame:
-    """Join a table that is usually small: by broadcast if a count confirms that, else salted."""
-    if dimension.count() <= max_broadcast_rows(rows.sparkSession):
+    """Join a table that is usually small: by broadcast if its size confirms that, else salted.
+
+    Pass ``n_entries``, the number of rows of ``dimension``, where it is known.
+    """
+    n_entries = dimension.count() if n_entries is None else n_entries
+    if n_entries <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return salted_join(rows, dimension, keys, how)
+
+
+def split_by_keys(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], n_changes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the ``rows`` whose key may be in ``changes``, and the others.
+
+    Few changes are broadcast, as eight bytes each. Against many, every row counts as touched.
+    """
+    n_changes = changes.count() if n_changes is None else n_changes
+    if n_changes > max_broadcast_rows(rows.sparkSession):
+        return rows, rows.limit(0)
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(changes.select(key_hash.alias("_changed")))
+    among = key_hash == F.col("_changed")
+    return rows.join(hashes, among, "left_semi"), rows.join(hashes, among, "left_anti")

@@ -1,7 +1,7 @@
 """Rate limiting per key: a record passes if the key's last passed record is old enough.
 
 Each decision depends on the one before, so a key's records must be walked in order. To keep that
-walk short for a hot key, its records are first thinned out in parallel, without changing the result.
+walk short for a hot key, its records are first thinned out in parallel. The result is the same.
 """
 
 import math
@@ -10,10 +10,10 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions.times import micros
+from headwire.functions.times import floor_div, micros
 from headwire.operators.skew import HotKeys
 from headwire.workspace import materialize_counted
 
@@ -25,8 +25,8 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
     """The records that pass, by ``sent_at`` and ``seq``, with the number held after each."""
     wait = micros(interval)
     instants, n_instants = materialize_counted(
-        records.groupBy(*keys, F.expr("unix_micros(sent_at) AS at")).agg(
-            F.expr("min(seq) AS seq"), F.expr("count(*) AS n")
+        records.groupBy(*keys, F.unix_micros("sent_at").alias("at")).agg(
+            F.min("seq").alias("seq"), F.count("*").alias("n")
         )
     )
     hot = HotKeys.find(instants, keys, n_instants)
@@ -35,26 +35,33 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
         while n_bands > 1:
             crowded = _possible_passes(crowded, keys, wait, n_bands)
             n_bands = math.ceil(n_bands / _FAN_IN)
-        instants = instants.where(f"NOT {hot.condition}").unionByName(crowded)
-
-    walk = f"""aggregate(
-        slice(sends, 2, size(sends)),
-        named_struct('closed', slice(sends, 1, 0), 'open', sends[0]),
-        (seen, send) -> IF(
-            send.at >= seen.open.at + {wait},
-            named_struct('closed', concat(seen.closed, array(seen.open)), 'open', send),
-            named_struct('closed', seen.closed, 'open', named_struct(
-                'at', seen.open.at, 'seq', seen.open.seq, 'n', seen.open.n + send.n))),
-        seen -> concat(seen.closed, array(seen.open)))"""
+        instants = instants.where(~hot.condition).unionByName(crowded)
+
     return (
         instants.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(at, seq, n))) AS sends"))
-        .selectExpr(*keys, f"inline({walk})")
-        .selectExpr("seq", *keys, "timestamp_micros(at) AS sent_at", "n - 1 AS n_held")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "seq", "n"))).alias("sends"))
+        .select(*keys, F.inline(_passes(F.col("sends"), wait)))
+        .withColumns({"sent_at": F.timestamp_micros("at"), "n_held": F.col("n") - 1})
+        .select("seq", *keys, "sent_at", "n_held")
     )
 
 
-def _possible_passes(instants: DataFrame, keys: Sequence[str], wait: int, n_bands: int) -> DataFrame:
+def _passes(sends: Column, wait: int) -> Column:
+    """Those of the sorted ``sends`` that pass, newest first; ``n`` includes the ones held."""
+
+    def decide(passed: Column, send: Column) -> Column:
+        last, earlier = passed[0], F.slice(passed, 2, F.size(passed))
+        holding = last.withField("n", last["n"] + send["n"])
+        return F.when(send["at"] >= last["at"] + wait, F.concat(F.array(send), passed)).otherwise(
+            F.concat(F.array(holding), earlier)
+        )
+
+    return F.aggregate(F.slice(sends, 2, F.size(sends)), F.slice(sends, 1, 1), decide)
+
+
+def _possible_passes(
+    instants: DataFrame, keys: Sequence[str], wait: int, n_bands: int
+) -> DataFrame:
     """Fold the instants that cannot pass into the count ``n`` of the nearest earlier one that can.
 
     Wind time round a dial with one lap per ``wait`` and cut the dial into bands. A wait ends where
@@ -78,5 +85,5 @@ def _possible_passes(instants: DataFrame, keys: Sequence[str], wait: int, n_band
         counts = pa.array(np.add.reduceat(band["n"].to_numpy(), kept))
         return band.take(kept).drop_columns("n").append_column("n", counts)
 
-    banded = instants.selectExpr("*", f"pmod(at, {wait}) * {n_bands} DIV {wait} AS band")
+    banded = instants.withColumn("band", floor_div(F.pmod("at", wait) * n_bands, wait))
     return banded.groupBy(*keys, "band").applyInArrow(thin, instants.schema.toNullable())

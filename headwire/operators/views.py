@@ -7,80 +7,89 @@ where a running count says how many articles each view could see.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions.times import MINUTE, elapsed
+from headwire.functions.times import MINUTE, elapsed, floor_div
 from headwire.operators.feed import FEED_SIZE, dedup_feed, distinct_categories
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ordered import OrderedGroups, previous, running_sum
 from headwire.operators.skew import salted_join
+from headwire.schemas import ARTICLE_KEY
 from headwire.workspace import materialize_measured
 
-# SQL for the name of a feed within its category: unfiltered, or filtered by the row's publisher.
-_ALL_SOURCES = "'*'"
-_ONE_SOURCE = "concat('=', source)"
+# Within a category, ``feed`` is ``*`` for the unfiltered feed and ``=<source>`` for a publisher's.
+_FEED = ("category", "feed")
+_EVENT_ORDER = ("at", "is_view", "new_id", "view_id")
 
 
-def _timeline(views: DataFrame, articles: DataFrame, carried: list[str]) -> DataFrame:
+def _timeline(views: DataFrame, articles: DataFrame, carried: str) -> DataFrame:
     """Articles and views per feed, each with the number of articles up to it in ``n_visible``."""
-    firsts = dedup_feed(articles.select("category", "publishedat", "new_id", "url", "source"))
-    published = firsts.selectExpr(
-        "category",
-        f"explode(array({_ALL_SOURCES}, {_ONE_SOURCE})) AS feed",
-        "publishedat AS at",
-        "false AS is_view",
-        "new_id",
-        "url",
-    ).where("feed IS NOT NULL")
-    viewed = views.where("category IS NOT NULL").selectExpr(
-        "category",
-        f"coalesce({_ONE_SOURCE}, {_ALL_SOURCES}) AS feed",
-        "viewed_at AS at",
-        "true AS is_view",
-        "view_id",
-        "session_id",
+    unfiltered, filtered = F.lit("*"), F.concat(F.lit("="), "source")
+    published = dedup_feed(articles.select(*ARTICLE_KEY, "url", "source")).withColumns(
+        {
+            "feed": F.explode(F.array(unfiltered, filtered)),
+            "at": F.col("publishedat"),
+            "is_view": F.lit(False),
+        }
     )
-    by, order = ["category", "feed"], ["at", "is_view", "new_id", "view_id"]
-    events = published.unionByName(viewed, allowMissingColumns=True).select(*by, *order, *carried)
-    return OrderedGroups.of(events, by, order).scan(running={"n_visible": "IF(is_view, 0, 1)"}).rows
+    viewed = views.withColumns(
+        {"feed": F.coalesce(filtered, unfiltered), "at": F.col("viewed_at"), "is_view": F.lit(True)}
+    )
+    events = (
+        published.unionByName(viewed, allowMissingColumns=True)
+        .dropna(subset=_FEED)
+        .select(*_FEED, *_EVENT_ORDER, carried)
+    )
+    is_article = (~F.col("is_view")).cast("int")
+    return OrderedGroups.of(events, _FEED, _EVENT_ORDER).scan(n_visible=running_sum(is_article)).rows
 
 
 def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
-    """For each view, the newest distinct articles of its category and publisher at its time."""
+    """For each view, the newest distinct articles of its category and publisher at its time.
+
+    A feed's articles are packed into blocks of ``size``, of which a view needs at most two. So the
+    result, many times the size of the log, is never shuffled.
+    """
     timeline, counts = materialize_measured(
-        _timeline(views, articles, ["url"]),
-        n_wanted=f"coalesce(sum(IF(is_view, least(n_visible, {size}), 0)), 0)",
+        _timeline(views, articles, "url"), n_views=F.count_if("is_view")
     )
-    numbered = timeline.where("NOT is_view").selectExpr(
-        "category", "feed", "n_visible AS article_no", "at AS publishedat", "url"
+    newest_no = F.col("n_visible")
+    oldest_no = F.greatest(newest_no - size + 1, F.lit(1))
+    article = F.struct(newest_no.alias("article_no"), F.col("at").alias("publishedat"), "url")
+    blocks = (
+        timeline.where("NOT is_view")
+        .groupBy(floor_div(newest_no, size).alias("block"), *_FEED)
+        .agg(F.collect_list(article).alias("articles"))
     )
-    places = f"explode(sequence(1L, least(n_visible, {size}))) AS pos"
-    wanted = (
-        timeline.where("is_view AND n_visible > 0")
-        .selectExpr("category", "feed", "view_id", "at", "n_visible", places)
-        .selectExpr("* EXCEPT (n_visible)", "n_visible - pos + 1 AS article_no")
+    needed = F.sequence(floor_div(oldest_no, size), floor_div(newest_no, size))
+    requests = timeline.where("is_view AND n_visible > 0").select(
+        *_FEED, "view_id", "at", "n_visible", F.explode(needed).alias("block")
+    )
+    return (
+        salted_join(requests, blocks, ["block", *_FEED], "inner", 2 * counts["n_views"])
+        .select("view_id", "at", "n_visible", F.inline("articles"))
+        .withColumn("pos", newest_no - F.col("article_no") + 1)
+        .where(F.col("pos").between(1, size))
+        .withColumn("age_minutes", elapsed("publishedat", "at", MINUTE))
+        .select("view_id", "pos", "publishedat", "url", "age_minutes")
     )
-    keys = ["category", "feed", "article_no"]
-    served = salted_join(wanted, numbered, keys, "inner", counts["n_wanted"])
-    age = elapsed("publishedat", "at", MINUTE).alias("age_minutes")
-    return served.select("view_id", "pos", "publishedat", "url", age)
 
 
 def new_since_last_view(views: DataFrame, articles: DataFrame) -> DataFrame:
     """For each view in a session, how many articles came since the session last saw that feed."""
-    timeline = _timeline(views.where("session_id IS NOT NULL"), articles, ["session_id"])
+    timeline = _timeline(views.where("session_id IS NOT NULL"), articles, "session_id")
     counted = timeline.where("is_view").drop("is_view", "new_id")
-    visits = OrderedGroups.of(counted, ["session_id", "category", "feed"], ["at", "view_id"])
-    return visits.scan(previous={"previous_at": "at", "n_seen": "n_visible"}).rows.selectExpr(
-        "view_id", "previous_at", "n_visible - coalesce(n_seen, 0) AS n_new"
+    visits = OrderedGroups.of(counted, ["session_id", *_FEED], ["at", "view_id"]).scan(
+        previous_at=previous("at"), n_seen=previous("n_visible")
     )
+    n_new = F.col("n_visible") - F.zeroifnull("n_seen")
+    return visits.rows.select("view_id", "previous_at", n_new.alias("n_new"))
 
 
 def empty_categories(requests: DataFrame, views: DataFrame, articles: DataFrame) -> DataFrame:
     """The categories that are polled or viewed but have no article to show."""
-    mentions = requests.selectExpr("category", "true AS is_poll").unionByName(
-        views.selectExpr("category", "false AS is_poll")
-    )
+    polls = requests.select("category", F.lit(True).alias("is_poll"))
     demand = (
-        mentions.where("category IS NOT NULL")
+        polls.unionByName(views.select("category", F.lit(False).alias("is_poll")))
+        .where("category IS NOT NULL")
         .groupBy("category")
-        .agg(F.expr("bool_or(is_poll) AS polled"), F.expr("count_if(NOT is_poll) AS n_views"))
+        .agg(F.bool_or("is_poll").alias("polled"), F.count_if(~F.col("is_poll")).alias("n_views"))
     )
     return demand.join(distinct_categories(articles), "category", "left_anti")

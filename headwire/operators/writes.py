@@ -4,100 +4,108 @@ A write replaces the whole row under its key, nulls included. Writes take effect
 then ``write_id``, whatever order they arrive in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.operators.ingest import split_invalid
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ordered import OrderedGroups, previous
 from headwire.operators.ranking import first_per
+from headwire.operators.skew import split_by_keys
 from headwire.schemas import ARTICLE_KEY, ARTICLE_VALUES
 
-_CONTENT = f"struct({', '.join(ARTICLE_VALUES)})"
+_WRITE_ORDER = ("version", "write_id")
+
+
+def _content() -> Column:
+    return F.struct(*ARTICLE_VALUES).alias("content")
 
 
 def check_keys(rows: DataFrame) -> DataFrame:
     """Add ``reason``: what the row's primary key lacks, or null if it is whole."""
-    reason = """CASE
-        WHEN category IS NULL OR category = '' THEN 'no_category'
-        WHEN publishedat IS NULL THEN 'no_time'
-        WHEN new_id IS NULL THEN 'no_id'
-    END"""
-    return rows.withColumn("reason", F.expr(reason))
+    reason = (
+        F.when(F.isnull("category") | (F.col("category") == ""), "no_category")
+        .when(F.isnull("publishedat"), "no_time")
+        .when(F.isnull("new_id"), "no_id")
+    )
+    return rows.withColumn("reason", reason)
+
+
+def _originals(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The stored ``content`` under at least all keys that ``writes`` name."""
+    contested, _ = split_by_keys(stored, writes, ARTICLE_KEY)
+    return contested.select(*ARTICLE_KEY, _content())
 
 
 def change_log(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Each write's ``effect`` (insert, update, same or rejected) and the row that it replaced."""
     valid, invalid = split_invalid(check_keys(writes))
-    applied = valid.dropDuplicates(["write_id"]).selectExpr(
-        *ARTICLE_KEY, "version", "write_id", f"{_CONTENT} AS content"
-    )
-    touched = stored.join(valid.select(*ARTICLE_KEY).distinct(), list(ARTICLE_KEY), "left_semi")
+    applied = valid.dropDuplicates(["write_id"]).select(*ARTICLE_KEY, *_WRITE_ORDER, _content())
+    written_keys = valid.select(*ARTICLE_KEY).distinct()
+    originals = _originals(stored, writes).join(written_keys, list(ARTICLE_KEY), "left_semi")
+
     # A stored row has no version, so it sorts ahead of every write to its key.
-    states = applied.unionByName(
-        touched.selectExpr(*ARTICLE_KEY, f"{_CONTENT} AS content"), allowMissingColumns=True
+    states = applied.unionByName(originals, allowMissingColumns=True)
+    history = OrderedGroups.of(states, ARTICLE_KEY, _WRITE_ORDER).scan(old=previous("content"))
+    effect = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.equal_null("old", "content"), "same")
+        .otherwise("update")
     )
-    history = OrderedGroups.of(states, ARTICLE_KEY, ["version", "write_id"])
-    effect = "CASE WHEN old IS NULL THEN 'insert' WHEN old <=> content THEN 'same' ELSE 'update' END"
-    effects = (
-        history.scan(previous={"old": "content"})
-        .rows.where("write_id IS NOT NULL")
-        .selectExpr(
-            "write_id",
-            "version",
-            f"{effect} AS effect",
-            "old.title AS old_title",
-            "old.url AS old_url",
-        )
+    effects = history.rows.where("write_id IS NOT NULL").select(
+        "write_id",
+        "version",
+        effect.alias("effect"),
+        F.col("old.title").alias("old_title"),
+        F.col("old.url").alias("old_url"),
     )
-    rejections = invalid.selectExpr("write_id", "version", "'rejected' AS effect").distinct()
+    rejections = invalid.select("write_id", "version", F.lit("rejected").alias("effect")).distinct()
     return effects.unionByName(rejections, allowMissingColumns=True)
 
 
 def version_diff(stored: DataFrame, writes: DataFrame, since_version: int) -> DataFrame:
     """The keys that were added or changed after ``since_version``, with the columns that differ."""
     valid, _ = split_invalid(check_keys(writes))
-    state = f"struct(version, write_id, {_CONTENT} AS content)"
+    state = F.struct(*_WRITE_ORDER, _content())
     rewritten = (
         valid.groupBy(*ARTICLE_KEY)
         .agg(
-            F.expr(f"max({state}) AS latest"),
-            F.expr(f"max({state}) FILTER (WHERE version <= {since_version}) AS earlier"),
+            F.max(state).alias("latest"),
+            F.max(F.when(F.col("version") <= since_version, state)).alias("earlier"),
         )
-        .where(f"latest.version > {since_version}")
-    )
-    originals = stored.selectExpr(*ARTICLE_KEY, f"{_CONTENT} AS original")
-    compared = rewritten.join(originals, list(ARTICLE_KEY), "left").selectExpr(
-        *ARTICLE_KEY,
-        "coalesce(earlier.content, original) AS old",
-        "latest.content AS new",
-        "latest.version AS version",
+        .where(F.col("latest.version") > since_version)
     )
-    differing = ", ".join(f"IF(old.{c} <=> new.{c}, NULL, '{c}')" for c in ARTICLE_VALUES)
-    return compared.where("NOT (old <=> new)").selectExpr(
-        *ARTICLE_KEY,
-        "IF(old IS NULL, 'added', 'changed') AS change",
-        f"IF(old IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
-        "version",
+    old, new = F.coalesce("earlier.content", "content"), F.col("latest.content")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in ARTICLE_VALUES)
+    return (
+        rewritten.join(_originals(stored, writes), list(ARTICLE_KEY), "left")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *ARTICLE_KEY,
+            F.when(old.isNull(), "added").otherwise("changed").alias("change"),
+            F.when(old.isNotNull(), F.concat_ws(",", *differing)).alias("changed_columns"),
+            "latest.version",
+        )
     )
 
 
 def overwritten_articles(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The URLs that vanish from a category because later writes reuse all of their keys."""
     valid, _ = split_invalid(check_keys(writes))
-    history = valid.select(*ARTICLE_KEY, "url", "version", "write_id").unionByName(
-        stored.select(*ARTICLE_KEY, "url"), allowMissingColumns=True
-    )
-    ever = history.select(*ARTICLE_KEY, "url").distinct()
-    final = first_per(history, ARTICLE_KEY, ["version DESC", "write_id DESC"])
+    link = [*ARTICLE_KEY, "url"]
+    contested, untouched = split_by_keys(stored.select(*link), writes, ARTICLE_KEY)
+    history = valid.select(*link, *_WRITE_ORDER).unionByName(contested, allowMissingColumns=True)
+    winners = first_per(history, ARTICLE_KEY, ["version DESC", "write_id DESC"]).select(*link)
+
+    ever = history.select(*link).distinct().withColumn("is_final", F.lit(False))
+    final = winners.unionByName(untouched).withColumn("is_final", F.lit(True))
     return (
-        ever.selectExpr("category", "url", "publishedat", "false AS is_final")
-        .unionByName(final.selectExpr("category", "url", "publishedat", "true AS is_final"))
+        ever.unionByName(final)
         .where("url IS NOT NULL")
         .groupBy("category", "url")
         .agg(
-            F.expr("count(*) AS n_keys"),
-            F.expr("min(publishedat) AS first_published"),
-            F.expr("bool_or(is_final) AS survives"),
+            F.count("*").alias("n_keys"),
+            F.min("publishedat").alias("first_published"),
+            F.bool_or("is_final").alias("survives"),
         )
         .where("NOT survives")
         .drop("survives")

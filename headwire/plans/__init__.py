@@ -4,3 +4,33 @@ Every public function in these modules takes ``(spark, data_dir)`` and returns a
 that write do so in a new folder under ``spark.checkpoint.dir`` and return what they read back.
 ``sql/`` states most of the same results in plain SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headwire.plans import (
+    audits,
+    consumer,
+    dashboard,
+    estimates,
+    monitors,
+    producer,
+    reports,
+    tables,
+)
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by name."""
+    return {
+        name: member
+        for module in (producer, consumer, dashboard, tables, audits, reports, monitors, estimates)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwire.jobs import serve
 from headwire.jobs.consume import Consumer, load_backlog
@@ -10,7 +11,7 @@ from headwire.jobs.quarantine import quarantine_invalid, recover_times
 from headwire.operators import ingest, messages
 from headwire.schemas import MESSAGE_COLUMNS
 from headwire.sources.article_table import ArticleTable
-from headwire.sources.dataset import read_table
+from headwire.sources.dataset import read_table, table_pattern
 from headwire.streaming.consumer import feed_snapshots, start_feed, start_ingest
 from headwire.streaming.drill import run_recovery_drill
 from headwire.streaming.replay import in_deliveries, replay
@@ -29,22 +30,20 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the consumer without writing: each batch's survivors, their ids and reject reasons."""
+    """Preview the consumer without writing: each batch's survivors, with ids and reasons."""
     kept = ingest.survivors(_records(spark, data_dir))
     return kept.select("seq", "batch_id", "new_id", "category", "publishedat", "url", "reason")
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the article table cannot hold, each with its reason."""
-    folder = new_folder(spark, "validation")
-    invalid = quarantine_invalid(_records(spark, data_dir), f"{folder}/valid", f"{folder}/quarantine")
+    invalid = quarantine_invalid(_records(spark, data_dir), new_folder(spark, "validation"))
     return invalid.select("seq", "batch_id", "reason", "category", "published_raw", "url")
 
 
 def repair_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records whose publish time is a mail-style date or an epoch number."""
-    folder = new_folder(spark, "repair")
-    retried = recover_times(_records(spark, data_dir), f"{folder}/recovered", f"{folder}/quarantine")
+    retried = recover_times(_records(spark, data_dir), new_folder(spark, "repair"))
     return retried.select("seq", "category", "url", "published_raw", "time_form", "publishedat")
 
 
@@ -55,14 +54,11 @@ def backlog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.project_stored(consumer.articles.current())
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new article table, dropping repeated URLs within each batch."""
     folder = new_folder(spark, "ingest")
-    topic, table = f"{folder}/topic", f"{folder}/articles"
-    replay(
-        {topic: in_deliveries(_records(spark, data_dir), "batch_id", n_deliveries)},
-        lambda: start_ingest(spark, topic, table, f"{folder}/checkpoint", UNTIL_DRAINED),
-    )
+    topic, table = table_pattern(data_dir, "topic_records"), f"{folder}/articles"
+    start_ingest(spark, topic, table, f"{folder}/checkpoint", UNTIL_DRAINED).awaitTermination()
     return ingest.project_stored(ArticleTable(spark, table).current())
 
 
@@ -70,11 +66,10 @@ def stream_resume(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
     """Ingest through a crash and a lost checkpoint, and list what was stored and rejected."""
     deliveries = in_deliveries(_records(spark, data_dir), "batch_id", n_deliveries)
     consumer = run_recovery_drill(spark, deliveries, new_folder(spark, "drill"))
-    stored, rejected = (
-        table.current().selectExpr("seq", "batch_id", f"'{outcome}' AS outcome", "category", "publishedat", "url")
-        for outcome, table in (("stored", consumer.articles), ("rejected", consumer.rejects))
-    )
-    return stored.unionByName(rejected)
+    stored = consumer.articles.current().withColumn("outcome", F.lit("stored"))
+    rejected = consumer.rejects.current().withColumn("outcome", F.lit("rejected"))
+    columns = ["seq", "batch_id", "outcome", "category", "publishedat", "url"]
+    return stored.select(*columns).unionByName(rejected.select(*columns))
 
 
 def stream_feed(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
@@ -91,7 +86,7 @@ def stream_feed(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> Da
 def responses_to_cards(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 18, tzinfo=UTC)
 ) -> DataFrame:
-    """Run the whole system: from responses through topic and table to each category's newest cards."""
+    """Run the whole system: from responses through topic and table to the newest cards."""
     folder = new_folder(spark, "end-to-end")
     responses = read_table(spark, data_dir, "api_responses")
     return serve.responses_to_cards(responses, f"{folder}/topic", f"{folder}/articles", as_of)

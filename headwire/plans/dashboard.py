@@ -77,10 +77,14 @@ def dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.dedup_feed(_articles(spark, data_dir)).select(*feed.FEED_COLUMNS)
 
 
-def dashboard_page(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+def dashboard_page(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show every category's first page as cards, with their count."""
     page = feed.with_feed_count(feed.first_page_feed(_articles(spark, data_dir)))
-    return cards.as_cards(page, as_of).select("category", "pos", "n_shown", "publishedat", *cards.CARD_COLUMNS)
+    return cards.as_cards(page, as_of).select(
+        "category", "pos", "n_shown", "publishedat", *cards.CARD_COLUMNS
+    )
 
 
 def feed_cards(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

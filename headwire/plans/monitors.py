@@ -1,12 +1,12 @@
-"""The streaming monitors, each run over the recorded topic with a restart on the way."""
+"""The streaming monitors, run over the recorded topic. Those with state restart on the way."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.sources.dataset import read_table
+from headwire.sources.dataset import read_table, table_pattern
 from headwire.streaming import counters, delivery_match, lateness, novelty, sessions, throttle
 from headwire.streaming.replay import in_deliveries, replay
 from headwire.streaming.runtime import UNTIL_DRAINED
@@ -38,9 +38,13 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unstored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the messages that bring an article that is new to the table, or changed."""
+    folder = new_folder(spark, "monitor")
+    topic, table = table_pattern(data_dir, "topic_records"), f"{folder}/table"
     stored = read_table(spark, data_dir, "stored_articles")
-    location = _backfill(spark, data_dir, partial(novelty.start_unstored, stored=stored))
-    return novelty.unstored_table(spark, location).current()
+    novelty.start_unstored(
+        spark, topic, stored, table, f"{folder}/checkpoint", UNTIL_DRAINED
+    ).awaitTermination()
+    return novelty.unstored_table(spark, table).current()
 
 
 def stream_resend_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def stream_url_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the periods in which each article keeps circulating."""
     location = _backfill(spark, data_dir, sessions.start_url_sessions)
     found = sessions.url_session_table(spark, location).current()
-    return found.selectExpr("* EXCEPT (categories)", "CAST(size(categories) AS BIGINT) AS n_categories")
+    return found.withColumn("n_categories", F.size("categories").cast("bigint")).drop("categories")
 
 
 def stream_category_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,8 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match fetched articles with the topic to see which sends were dropped or doubled."""
     folder = new_folder(spark, "monitor")
     inbox, topic, table = f"{folder}/responses", f"{folder}/topic", f"{folder}/table"
-    responses = in_deliveries(read_table(spark, data_dir, "api_responses"), "response_id", N_DELIVERIES)
+    recorded = read_table(spark, data_dir, "api_responses")
+    responses = in_deliveries(recorded, "response_id", N_DELIVERIES)
     replay(
         {inbox: responses, topic: _topic_deliveries(spark, data_dir)},
         lambda: delivery_match.start_delivery_match(

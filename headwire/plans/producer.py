@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headwire.analytics.polling import expected_requests
 from headwire.jobs import produce
 from headwire.operators import messages, responses
-from headwire.schemas import MESSAGE_COLUMNS
+from headwire.schemas import MESSAGE_COLUMNS, RESPONSE_LINK
 from headwire.sources.dataset import read_table
 from headwire.sources.service import recorded_service
 from headwire.sources.topics import FolderTopic
@@ -17,26 +17,30 @@ from headwire.workspace import new_folder
 _MESSAGE_ROW = ("response_id", "pos", *MESSAGE_COLUMNS)
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_responses")
+
+
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat every recorded poll against the recorded service, and report each landed answer."""
-    recorded = read_table(spark, data_dir, "api_responses")
+    recorded = _responses(spark, data_dir)
     requests = expected_requests(read_table(spark, data_dir, "poll_requests"), recorded)
     landed = produce.response_table(spark, new_folder(spark, "responses"))
     produce.fetch_responses(requests, recorded_service(recorded), landed)
-    return responses.read_bodies(landed.read()).select(
+    return responses.read_bodies(landed.read(), RESPONSE_LINK).select(
         "poll_id", "request_no", "category", "country", "failed", "n_articles"
     )
 
 
 def flatten_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest every distinct response into flat articles, tagged with the requested category."""
-    return responses.fetched_articles(read_table(spark, data_dir, "api_responses")).select(*_MESSAGE_ROW)
+    return responses.fetched_articles(_responses(spark, data_dir)).select(*_MESSAGE_ROW)
 
 
 def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every fetched article to a new topic as JSON, and read the topic back."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    produce.publish_messages(read_table(spark, data_dir, "api_responses"), topic)
+    produce.publish_messages(_responses(spark, data_dir), topic)
     return messages.decode_messages(topic.read()).select(*_MESSAGE_ROW)
 
 
@@ -45,7 +49,7 @@ def stream_publish(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
     folder = new_folder(spark, "publish")
     inbox, topic = f"{folder}/responses", FolderTopic(spark, f"{folder}/topic")
     replay(
-        {inbox: in_deliveries(read_table(spark, data_dir, "api_responses"), "response_id", n_deliveries)},
+        {inbox: in_deliveries(_responses(spark, data_dir), "response_id", n_deliveries)},
         lambda: start_publishing(spark, inbox, topic, f"{folder}/checkpoint", UNTIL_DRAINED),
     )
     return messages.decode_messages(topic.read()).select(*_MESSAGE_ROW)

@@ -25,7 +25,7 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_table(spark: SparkSession, data_dir: str, folder: str) -> ArticleTable:
     table = ArticleTable(spark, f"{folder}/articles")
-    table.upsert(_stored(spark, data_dir))
+    table.replace_all(_stored(spark, data_dir))
     return table
 
 
@@ -45,7 +45,8 @@ def stream_upsert(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
         {inbox: in_deliveries(_writes(spark, data_dir), "write_id", n_deliveries)},
         lambda: start_upserts(spark, inbox, table, f"{folder}/checkpoint", UNTIL_DRAINED),
     )
-    return ArticleTable(spark, table).current().selectExpr(*ARTICLE_COLUMNS, "version", "seq AS write_id")
+    articles = ArticleTable(spark, table).current().withColumnRenamed("seq", "write_id")
+    return articles.select(*ARTICLE_COLUMNS, "version", "write_id")
 
 
 def insert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_old_articles(
     spark: SparkSession, data_dir: str, before: datetime = datetime(2024, 3, 10, tzinfo=UTC)
 ) -> DataFrame:
-    """Move old articles from a copy of the table to a monthly archive, and account for every row."""
+    """Move old articles from a copy of the table to a monthly archive, and count both."""
     folder = new_folder(spark, "archive")
     live = _loaded_table(spark, data_dir, folder)
     archive = maintain.archive_table(spark, f"{folder}/archive")

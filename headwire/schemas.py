@@ -7,10 +7,12 @@ RESPONSE = (
     "country STRING, fetched_at TIMESTAMP, body STRING, error STRING"
 )
 
-RESPONSE_ARTICLES = (
-    "ARRAY<STRUCT<title: STRING, description: STRING, url: STRING, publishedAt: STRING, "
-    "source: STRUCT<name: STRING>>>"
+# An element of a response body's ``articles``, whole and as just its link.
+RESPONSE_ARTICLE = (
+    "STRUCT<title: STRING, description: STRING, url: STRING, publishedAt: STRING, "
+    "source: STRUCT<name: STRING>>"
 )
+RESPONSE_LINK = "STRUCT<url: STRING>"
 
 # The keys of a message on the wire, each with the column that holds it once decoded.
 MESSAGE_FIELDS = {

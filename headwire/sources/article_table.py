@@ -1,10 +1,22 @@
-"""The article table on Parquet: keyed by category, time and id, and partitioned by category."""
+"""The article table on Parquet: keyed by category, time and id, and partitioned by category.
+
+It has two layers. The base holds each key once, and changes are appended beside it. Only the keys
+that have changed need a shuffle when the table is read, and a new base folds the changes in::
+
+    layer=<generation>-base/category=.../
+    layer=<generation>-changes/category=.../
+    _generations/<generation>                   made once that generation's base is complete
+"""
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headwire.operators.skew import split_by_keys
 from headwire.schemas import ARTICLE, ARTICLE_KEY
+from headwire.sources import paths
 from headwire.sources.folders import (
     EXACT_CATEGORY,
     from_category_folders,
@@ -12,7 +24,6 @@ from headwire.sources.folders import (
     to_category_folders,
 )
 from headwire.sources.keyed_table import KeyedTable
-from headwire.workspace import folder_exists, qualified
 
 DEFAULT_NAMESPACE = "headwire"
 
@@ -24,12 +35,14 @@ _PRECEDENCE = ("version DESC", "seq DESC", "deleted DESC")
 # What a deletion needs in order to name the write that it removes.
 WRITE_IDENTITY = (*ARTICLE_KEY, "version", "seq")
 
+_FIRST_GENERATION = "00000000"
+
 
 class ArticleTable(KeyedTable):
-    """The articles at a location. The first write creates the table if it is absent.
+    """The articles at a location. It has any number of readers, but one writer at a time.
 
-    The change log is also registered in the catalog as ``name``, by default one that follows from
-    the location.
+    The first write creates the table if it is absent. Its files are registered in the catalog as
+    ``name``, by default one that follows from the location.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None) -> None:
@@ -41,45 +54,72 @@ class ArticleTable(KeyedTable):
 
     def ensure(self) -> "ArticleTable":
         """Create the namespace and the table if absent. Existing rows are kept."""
-        if self._ensured:
-            return self
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
-            self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        if not self.spark.catalog.tableExists(self.name):
-            has_files = folder_exists(self.spark, self.location)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._file_schema}) "
-                "USING parquet PARTITIONED BY (category) LOCATION :location",
-                {"name": self.name, "location": qualified(self.spark, self.location)},
-            )
-            if has_files:
-                self.spark.catalog.recoverPartitions(self.name)
+        if not (self._ensured or self.spark.catalog.tableExists(self.name)):
+            self._create()
         self._ensured = True
         return self
 
-    def log(self, category: str | None = None) -> DataFrame:
-        """Every change so far, read from the files so that other writers' changes show at once."""
-        changes = read_folder(self.spark, self.location, self._file_schema)
-        return from_category_folders(changes, category)
+    def apply(self, changes: DataFrame) -> None:
+        """Write upserts and deletions, told apart by ``deleted``."""
+        self._write(changes, f"{self._generation()}-changes")
+
+    def replace_all(self, articles: DataFrame) -> None:
+        """Make ``articles``, which must hold each key once, the table's whole content.
+
+        Readers switch over only when all of it is written. The folders of earlier generations stay
+        for readers that are still on them, and are never read again after that.
+        """
+        number = int(self._generation().partition("-")[0]) + 1
+        generation = f"{number:08d}-{uuid.uuid4().hex}"
+        self._write(articles.withColumn("deleted", F.lit(False)), f"{generation}-base")
+        paths.make_folder(self.spark, f"{self.location}/_generations/{generation}")
+
+    def consolidate(self) -> None:
+        """Fold the changes into a new base, after which reading the table is a plain scan."""
+        self.replace_all(self.current())
+
+    def log(self) -> DataFrame:
+        """The base and every change since."""
+        base, changes = (self._read(folder) for folder in self._layer_folders())
+        return base.unionByName(changes)
 
     def current(self, category: str | None = None) -> DataFrame:
-        """The current articles. With ``category``, only its partition is read."""
-        return self.resolve(self.log(category))
-
-    def delete(self, rows: DataFrame) -> None:
-        """Remove articles, given as :meth:`current` returned them. Their texts are not copied."""
-        super().delete(rows.select(*WRITE_IDENTITY))
-
-    def rewrite(self, location: str) -> "ArticleTable":
-        """Copy the current rows to a new table, leaving replaced and deleted ones behind."""
-        if folder_exists(self.spark, location):
-            raise FileExistsError(f"{location} already exists.")
-        fresh = ArticleTable(self.spark, location)
-        fresh.upsert(self.current())
-        return fresh
-
-    def _append(self, changes: DataFrame) -> None:
-        # An insert goes by position, and the catalog keeps the partition column last.
-        foldered = to_category_folders(changes).selectExpr("* EXCEPT (category)", "category")
-        foldered.write.insertInto(self.ensure().name)
+        """The current articles. With ``category``, only its partitions are read."""
+        base_folder, changes_folder = self._layer_folders()
+        base, changes = self._read(base_folder, category), self._read(changes_folder, category)
+        if not paths.exists(self.spark, changes_folder):
+            return base.drop("deleted")
+        if not paths.exists(self.spark, base_folder):
+            return self.resolve(changes)
+        changed, unchanged = split_by_keys(base, changes, self.key)
+        return unchanged.drop("deleted").unionByName(self.resolve(changed.unionByName(changes)))
+
+    def _create(self) -> None:
+        namespace = self.name.rpartition(".")[0]
+        if namespace:
+            self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        has_files = paths.exists(self.spark, self.location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._file_schema}, layer STRING) "
+            "USING parquet PARTITIONED BY (layer, category) LOCATION :location",
+            {"name": self.name, "location": paths.qualified(self.spark, self.location)},
+        )
+        if has_files:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _generation(self) -> str:
+        marker = paths.last_match(self.spark, f"{self.location}/_generations/*")
+        return marker.rpartition("/")[2] if marker else _FIRST_GENERATION
+
+    def _layer_folders(self) -> tuple[str, str]:
+        prefix = f"{self.location}/layer={self._generation()}"
+        return f"{prefix}-base", f"{prefix}-changes"
+
+    def _read(self, folder: str, category: str | None = None) -> DataFrame:
+        return from_category_folders(read_folder(self.spark, folder, self._file_schema), category)
+
+    def _write(self, rows: DataFrame, layer: str) -> None:
+        foldered = to_category_folders(self._conformed(rows))
+        # An insert goes by position, and the catalog keeps the partition columns last.
+        values = [column for column in foldered.columns if column != "category"]
+        foldered.select(*values, F.lit(layer), "category").write.insertInto(self.ensure().name)

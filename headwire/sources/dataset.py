@@ -19,3 +19,8 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder, under its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """A glob for one table. A stream can read it in place, even if it is a single file."""
+    return f"{data_dir}/{{{name}.parquet}}"

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.workspace import folder_exists, observed
+from headwire.sources import paths
+from headwire.workspace import observed
 
 # A table partitioned by category keeps the exact text in this column of its files.
 EXACT_CATEGORY = "category_text"
@@ -11,17 +12,22 @@ EXACT_CATEGORY = "category_text"
 _PLAIN_FOLDER_NAME = r"^[a-z0-9][a-z0-9_-]{0,63}\z"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) WHERE false")
+
+
 def read_folder(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The rows at ``location``; none if nothing has been written there yet."""
-    if folder_exists(spark, location):
+    if paths.exists(spark, location):
         return spark.read.schema(schema).parquet(location)
-    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) WHERE false")
+    return no_rows(spark, schema)
 
 
 def stream_folder(
     spark: SparkSession, location: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """The rows at ``location`` as a stream, from the oldest file on.
+    """The rows in a folder, or under a glob pattern, as a stream from the oldest file on.
 
     A file that retention removes before it is read is skipped. ``max_files`` bounds a micro-batch.
     """
@@ -36,6 +42,12 @@ def append(rows: DataFrame, location: str) -> None:
     rows.write.parquet(location, mode="append")
 
 
+def write_new(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Write a folder that must not exist yet, and return its rows, read back."""
+    rows.write.partitionBy(*partition_by).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def category_folder(category: Column) -> Column:
     """The partition value for a category: itself if it is a plain name, else its digest.
 
@@ -47,10 +59,13 @@ def category_folder(category: Column) -> Column:
 
 
 def to_category_folders(rows: DataFrame) -> DataFrame:
-    """Prepare a write by category: large categories are split and small ones share a task."""
+    """Prepare a write by category.
+
+    There is no shuffle. Each task writes its own file for each of the few categories, so a large
+    category is spread over all tasks.
+    """
     category = F.col("category")
-    foldered = rows.withColumns({EXACT_CATEGORY: category, "category": category_folder(category)})
-    return foldered.hint("rebalance", "category")
+    return rows.withColumns({EXACT_CATEGORY: category, "category": category_folder(category)})
 
 
 def from_category_folders(rows: DataFrame, category: str | None = None) -> DataFrame:
@@ -58,14 +73,13 @@ def from_category_folders(rows: DataFrame, category: str | None = None) -> DataF
     if category is not None:
         in_folder = F.col("category") == category_folder(F.lit(category))
         rows = rows.where(in_folder & (F.col(EXACT_CATEGORY) == category))
-    return rows.selectExpr(f"{EXACT_CATEGORY} AS category", f"* EXCEPT (category, {EXACT_CATEGORY})")
+    others = [column for column in rows.columns if column not in ("category", EXACT_CATEGORY)]
+    return rows.select(F.col(EXACT_CATEGORY).alias("category"), *others)
 
 
 def write_by_category(rows: DataFrame, location: str) -> DataFrame:
-    """Write a new table partitioned by category and return it, read back. It must not exist yet."""
-    foldered = to_category_folders(rows)
-    foldered.write.parquet(location, partitionBy="category")
-    written = rows.sparkSession.read.schema(foldered.schema).parquet(location)
+    """Write a new table partitioned by category, and return its rows, read back."""
+    written = write_new(to_category_folders(rows), location, "category")
     return from_category_folders(written).select(*rows.columns)
 
 
@@ -88,14 +102,14 @@ class NumberedFolder:
         first = self._first_unused() if self._next is None else self._next
         # After a failed write the folder is asked again, as some files may have been committed.
         self._next = None
-        numbered, written = observed(
-            rows.selectExpr(f"{first} + monotonically_increasing_id() AS {self._number}", "*"),
-            following=f"coalesce(max({self._number}) + 1, {first})",
-        )
+        number = (F.monotonically_increasing_id() + first).alias(self._number)
+        numbered, written = observed(rows.select(number, "*"), last=F.max(self._number))
         append(numbered, self.location)
-        self._next = written.get["following"]
+        last = written.get["last"]
+        self._next = first if last is None else last + 1
 
     def _first_unused(self) -> int:
-        if not folder_exists(self.spark, self.location):
+        if not paths.exists(self.spark, self.location):
             return 0
-        return self.read().selectExpr(f"coalesce(max({self._number}) + 1, 0)").first()[0]
+        last = self.read().agg(F.max(self._number)).first()[0]
+        return 0 if last is None else last + 1

@@ -8,6 +8,7 @@ and writing the same change twice is harmless, which is what makes retries and r
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headwire.operators.ranking import first_per
@@ -15,7 +16,10 @@ from headwire.sources.folders import read_folder
 
 
 class KeyedTable:
-    """A table with a primary key. Of a key's changes, the first in ``precedence`` order wins."""
+    """A table with a primary key. Of a key's changes, the first in ``precedence`` order wins.
+
+    ``partition_by`` names leading columns of the key that get a folder per value.
+    """
 
     def __init__(
         self,
@@ -32,24 +36,18 @@ class KeyedTable:
         self._precedence = tuple(precedence)
         self._partition_by = list(partition_by)
         self._log_schema = f"{schema}, deleted BOOLEAN"
-        self._fields = StructType.fromDDL(self._log_schema).fields
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows by key."""
-        self.apply(rows.selectExpr("*", "false AS deleted"))
-
-    def delete(self, rows: DataFrame) -> None:
-        """Remove rows, given as :meth:`current` returned them."""
-        self.apply(rows.selectExpr("*", "true AS deleted"))
+        self.apply(rows.withColumn("deleted", F.lit(False)))
 
     def apply(self, changes: DataFrame) -> None:
-        """Write upserts and deletions, told apart by ``deleted``. Absent columns become null."""
-        given = set(changes.columns)
-        columns = [
-            f"CAST({f.name if f.name in given else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in self._fields
-        ]
-        self._append(changes.selectExpr(*columns))
+        """Write upserts and deletions, told apart by ``deleted``."""
+        changes = self._conformed(changes)
+        if self._partition_by:
+            # Ranges of the key spread a large folder over many tasks and give a small one one file.
+            changes = changes.repartitionByRange(*self.key)
+        changes.write.partitionBy(self._partition_by).parquet(self.location, mode="append")
 
     def log(self) -> DataFrame:
         """Every change written so far."""
@@ -57,37 +55,37 @@ class KeyedTable:
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The rows that result from a part of the log that holds whole keys."""
-        return first_per(changes, self.key, self._precedence).where("deleted IS NOT TRUE").drop("deleted")
+        return first_per(changes, self.key, self._precedence).where("NOT deleted").drop("deleted")
 
     def current(self) -> DataFrame:
         """One row per key. A filter on key columns reaches the scan."""
         return self.resolve(self.log())
 
-    def _append(self, changes: DataFrame) -> None:
-        if self._partition_by:
-            changes = changes.hint("rebalance", *self._partition_by)
-        changes.write.partitionBy(self._partition_by).parquet(self.location, mode="append")
+    def _conformed(self, changes: DataFrame) -> DataFrame:
+        """``changes`` with exactly the log's columns. Those that it lacks are null."""
+        return changes.to(StructType.fromDDL(self._log_schema))
 
 
 class StreamTable(KeyedTable):
     """A keyed table that one stream maintains; the latest delivery's row wins."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, location, f"{schema}, delivery BIGINT", key, ("delivery DESC", "deleted"))
+        precedence = ("delivery DESC", "deleted")
+        super().__init__(spark, location, f"{schema}, delivery BIGINT", key, precedence)
 
-    def write(self, delivery: int, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, delivery: int) -> None:
         """Upsert ``rows`` as part of a delivery."""
-        self.upsert(rows.selectExpr("*", f"{delivery} AS delivery"))
+        self.upsert(rows.withColumn("delivery", F.lit(delivery)))
 
-    def replace(self, delivery: int, old: DataFrame, new: DataFrame) -> None:
+    def replace(self, old: DataFrame, new: DataFrame, delivery: int) -> None:
         """Swap the rows ``old`` for ``new``, writing only the difference."""
-        both = old.selectExpr("*", "-1 AS sign").unionByName(new.selectExpr("*", "1 AS sign"))
-        net = both.groupBy(*old.columns).sum("sign").toDF(*old.columns, "sign").where("sign != 0")
-        self.apply(net.selectExpr("*", "sign < 0 AS deleted", f"{delivery} AS delivery"))
+        both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        net = both.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        self.apply(net.withColumns({"deleted": F.col("sign") < 0, "delivery": F.lit(delivery)}))
 
     def log_before(self, delivery: int) -> DataFrame:
-        """The changes of earlier deliveries, so that a retried delivery starts where it first did."""
-        return self.log().where(f"delivery < {delivery}")
+        """The changes of earlier deliveries, so that a retried one starts where it first did."""
+        return self.log().where(F.col("delivery") < delivery)
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The resulting rows, without their delivery numbers."""

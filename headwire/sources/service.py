@@ -11,6 +11,7 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from headwire.operators.ranking import first_per
@@ -48,12 +49,12 @@ def request_list(
 def recorded_service(responses: DataFrame) -> Service:
     """A service that replays the first recorded answer to each ``poll_id`` and ``request_no``."""
     keys = ["poll_id", "request_no"]
-    answers = first_per(responses.select(*keys, "response_id", "body", "error"), keys, ["response_id"])
+    recorded = responses.select(*keys, "response_id", "body", "error")
+    answers = first_per(recorded, keys, ["response_id"])
+    error = F.when(F.isnull("response_id"), "no answer").otherwise(F.col("error")).alias("error")
 
     def answer(requests: DataFrame) -> DataFrame:
-        return requests.join(answers, keys, "left").selectExpr(
-            *requests.columns, "body", "IF(response_id IS NULL, 'no answer', error) AS error"
-        )
+        return requests.join(answers, keys, "left").select(*requests.columns, "body", error)
 
     return answer
 
@@ -96,7 +97,12 @@ def http_fetch(endpoint: str, api_key: str, timeout_seconds: float = 30) -> Fetc
 
     def fetch(category: str, country: str, page_size: int) -> str:
         # The service's parameter names.
-        wanted = {"apiKey": api_key, "category": category, "country": country, "pageSize": page_size}
+        wanted = {
+            "apiKey": api_key,
+            "category": category,
+            "country": country,
+            "pageSize": page_size,
+        }
         query = urllib.parse.urlencode([*urllib.parse.parse_qsl(address.query), *wanted.items()])
         url = address._replace(query=query).geturl()
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:

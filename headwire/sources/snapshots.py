@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.sources.folders import read_folder
-from headwire.workspace import last_match
+from headwire.sources import paths
+from headwire.sources.folders import no_rows, read_folder
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -23,12 +23,15 @@ class Snapshots:
 
     def newest(self) -> str | None:
         """The name of the newest complete snapshot, if there is one."""
-        marker = last_match(self.spark, f"{self.location}/[0-9]*-*/_SUCCESS")
+        marker = paths.last_match(self.spark, f"{self.location}/[0-9]*-*/_SUCCESS")
         return marker.split("/")[-2] if marker else None
 
     def current(self) -> DataFrame:
         """The rows of the newest complete snapshot; none before the first."""
-        return read_folder(self.spark, f"{self.location}/{self.newest() or 'none'}", self.schema)
+        newest = self.newest()
+        if newest is None:
+            return no_rows(self.spark, self.schema)
+        return read_folder(self.spark, f"{self.location}/{newest}", self.schema)
 
     def publish(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next snapshot. Every attempt has a folder of its own."""

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwire.schemas import TOPIC_RECORD
+from headwire.sources import paths
 from headwire.sources.folders import NumberedFolder, stream_folder
-from headwire.workspace import folder_exists
 
 # ``seq`` interleaves a broker's partitions as ``offset * PARTITION_STRIDE + partition``.
 PARTITION_STRIDE = 65_536
@@ -28,17 +29,14 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages in their own order. The messages of one poll form one batch."""
-        self._records.append(
-            messages.selectExpr(
-                "poll_id AS batch_id", "current_timestamp() AS sent_at", "value", "response_id", "pos"
-            )
-        )
+        batch, now = F.col("poll_id").alias("batch_id"), F.current_timestamp().alias("sent_at")
+        self._records.append(messages.select(batch, now, "value", "response_id", "pos"))
 
     def unpublished(self, responses: DataFrame) -> DataFrame:
         """The responses that have no message here yet. Only their range of ids is looked up."""
-        if not folder_exists(self.spark, self.location):
+        if not paths.exists(self.spark, self.location):
             return responses
-        low, high = responses.selectExpr("min(response_id)", "max(response_id)").first()
+        low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
         if low is None:
             return responses
         published = self.read().where(f"pos = 1 AND response_id BETWEEN {low} AND {high}")
@@ -87,7 +85,8 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         """The records as a stream from the earliest offset, carrying on over lost offsets."""
-        return _as_records(self.spark.readStream.load(format=self._connector, **self._read_options()))
+        stream = self.spark.readStream.load(format=self._connector, **self._read_options())
+        return _as_records(stream)
 
     def _read_options(self) -> dict[str, str]:
         reading = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}

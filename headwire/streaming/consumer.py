@@ -5,16 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.jobs.consume import Consumer
+from headwire.jobs.consume import Consumer, Receipt
 from headwire.operators.feed import FEED_COLUMNS, FEED_SIZE, latest_feed
+from headwire.sources.cassandra import CassandraArticles
 from headwire.sources.snapshots import Snapshots
-from headwire.sources.topics import Topic, open_topic
+from headwire.sources.topics import KafkaTopic, Topic, open_topic
 from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start, with_batch_id
 
 _FEED = (
     "category STRING, pos BIGINT, seq BIGINT, publishedat TIMESTAMP, title STRING, "
     "description STRING, source STRING, url STRING"
 )
+_LATER_RECORD_FIRST = ("publishedat DESC", "seq DESC")
 
 
 def _consumer_of(spark: SparkSession, table: str | Consumer) -> Consumer:
@@ -27,21 +29,35 @@ def start_ingest(
     table: str | Consumer,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
-    after_write: Callable[[DataFrame], None] | None = None,
+    after_write: Callable[[Receipt], None] | None = None,
 ) -> StreamingQuery:
     """Consume the topic from its start into the article table, creating that if absent.
 
-    ``after_write`` gets each delivery's changes once they are written and before the delivery's
-    progress is recorded. A crash at any point, or even a lost checkpoint, doubles no article.
+    ``after_write`` is called once a delivery is written and before its progress is recorded. A
+    crash at any point, or even a lost checkpoint, stores no record twice.
     """
-    consumer = _consumer_of(spark, table)
+    topic, consumer = open_topic(spark, topic), _consumer_of(spark, table)
 
     def ingest(records: DataFrame, delivery: int) -> None:
-        changes = consumer.consume(with_batch_id(records, delivery))
-        if after_write and changes is not None:
-            after_write(changes)
+        # What a broker delivers at once is a batch by definition.
+        is_one_batch = isinstance(topic, KafkaTopic)
+        receipt = consumer.consume(with_batch_id(records, delivery), whole_batches=is_one_batch)
+        if after_write and receipt:
+            after_write(receipt)
+
+    return start(topic.read_stream(), ingest, checkpoint, trigger)
 
-    return start(open_topic(spark, topic).read_stream(), ingest, checkpoint, trigger)
+
+def start_broker_to_database(
+    topic: KafkaTopic, table: CassandraArticles, folder: str, trigger: Trigger = EVERY_TEN_SECONDS
+) -> StreamingQuery:
+    """Consume a Kafka topic into a Cassandra table, from the earliest offset and over lost ones.
+
+    The keyspace and table are created if absent. ``folder`` holds the checkpoint, the rejected
+    records and the log of batch sizes.
+    """
+    consumer = Consumer(topic.spark, table, audit=f"{folder}/audit")
+    return start_ingest(topic.spark, topic, consumer, f"{folder}/checkpoint", trigger)
 
 
 def feed_snapshots(spark: SparkSession, location: str) -> Snapshots:
@@ -68,14 +84,17 @@ def start_feed(
     had_articles = snapshots.newest() is None and not consumer.articles.log().isEmpty()
     columns = ["seq", *FEED_COLUMNS]
 
-    def refresh(changes: DataFrame) -> None:
+    def needs_table(shown: DataFrame, displaced: DataFrame | None) -> bool:
+        if had_articles and snapshots.newest() is None:
+            return True
+        return displaced is not None and not displaced.join(shown, "seq", "left_semi").isEmpty()
+
+    def refresh(receipt: Receipt) -> None:
         shown = snapshots.current()
-        displaced = changes.where("deleted").join(shown.select("seq"), "seq", "left_semi")
-        if (had_articles and snapshots.newest() is None) or not displaced.isEmpty():
+        if needs_table(shown, receipt.displaced):
             candidates = consumer.articles.current().select(*columns)
         else:
-            stored = changes.where("reason IS NULL AND NOT deleted")
-            candidates = shown.select(*columns).unionByName(stored.select(*columns))
-        snapshots.publish(latest_feed(candidates, size, tie_breaker="seq"))
+            candidates = shown.select(*columns).unionByName(receipt.stored.select(*columns))
+        snapshots.publish(latest_feed(candidates, size, order=_LATER_RECORD_FIRST))
 
     return start_ingest(spark, topic, consumer, checkpoint, trigger, after_write=refresh)

@@ -1,14 +1,20 @@
 """Live counts over the topic, kept in Spark's state store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.times import HOUR, period_start
-from headwire.operators.ingest import STORABLE
+from headwire.operators.ingest import is_storable
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
-from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, message_stream, start_updates
+from headwire.streaming.runtime import (
+    EVERY_TEN_SECONDS,
+    Trigger,
+    message_stream,
+    require_own_checkpoint,
+    start_stateful,
+)
 
 
 def hourly_volume_table(spark: SparkSession, location: str) -> StreamTable:
@@ -17,7 +23,7 @@ def hourly_volume_table(spark: SparkSession, location: str) -> StreamTable:
         "category STRING, hour_start TIMESTAMP, n_messages BIGINT, n_urls BIGINT, "
         "last_sent_at TIMESTAMP"
     )
-    return StreamTable(spark, location, schema, key=["category", "hour_start"])
+    return StreamTable(spark, location, schema, key=["hour_start", "category"])
 
 
 def start_hourly_volume(
@@ -29,27 +35,43 @@ def start_hourly_volume(
 ) -> StreamingQuery:
     """Keep :func:`hourly_volume_table` current, with exact distinct counts.
 
-    An hour's URLs are never gathered in one state value. A deduplication with one state row per
-    URL lets each through once, and the aggregate just adds those up.
+    An hour's URLs are never gathered in one state value. The state has a row for each of them and
+    one, under a null URL, for the hour's totals. A URL's row comes out only in the micro-batch
+    that first saw it, and then adds one to the hour's count.
     """
     table = hourly_volume_table(spark, location)
-    messages = (
+    require_own_checkpoint(table, checkpoint)
+
+    def add(tallies: DataFrame, delivery: int) -> None:
+        earlier = table.resolve(table.log_before(delivery))
+        hours = (
+            tallies.withColumn("n_urls", F.isnotnull("url").cast("bigint"))
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(
+                F.max("n_messages").alias("n_messages"),
+                F.sum("n_urls").alias("n_urls"),
+                F.max("last_sent_at").alias("last_sent_at"),
+                F.count("first_arrival").alias("n_changes"),
+            )
+        )
+        table.write(hours.where("n_changes > 0"), delivery)
+
+    now = F.current_timestamp()
+    tallies = (
         message_stream(spark, topic)
-        .where(STORABLE)
-        .withColumn("hour_start", period_start("publishedat", HOUR))
-    )
-    first_sightings = messages.where("url IS NOT NULL").select(*table.key, "url").dropDuplicates()
-    volume = (
-        messages.select(*table.key, "sent_at")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*table.key)
+        .where(is_storable())
+        .withColumns({"hour_start": period_start("publishedat", HOUR), "arrived_at": now})
+        .withColumn("url", F.explode(F.array_distinct(F.array(F.lit(None), F.col("url")))))
+        .groupBy(*table.key, "url")
         .agg(
-            F.expr("count(sent_at) AS n_messages"),
-            F.expr("count(url) AS n_urls"),
-            F.expr("max(sent_at) AS last_sent_at"),
+            F.count("*").alias("n_messages"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.min("arrived_at").alias("first_arrival"),
         )
+        .where(F.isnull("url") | (F.col("first_arrival") == now))
     )
-    return start_updates(volume, table, checkpoint, trigger)
+    return start_stateful(tallies, add, checkpoint, trigger)
 
 
 def source_activity_table(spark: SparkSession, location: str) -> StreamTable:
@@ -58,7 +80,7 @@ def source_activity_table(spark: SparkSession, location: str) -> StreamTable:
         "source STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_messages BIGINT, "
         "n_invalid BIGINT"
     )
-    return StreamTable(spark, location, schema, key=["source", "window_start"])
+    return StreamTable(spark, location, schema, key=["window_start", "source"])
 
 
 def start_source_activity(
@@ -70,12 +92,14 @@ def start_source_activity(
     length: str = "60 minutes",
     every: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep :func:`source_activity_table` current, by each record's time of sending."""
+    """Keep :func:`source_activity_table` current, writing only the windows that change."""
+    table = source_activity_table(spark, location)
+    require_own_checkpoint(table, checkpoint)
     activity = (
         message_stream(spark, topic)
         .where("source IS NOT NULL")
         .groupBy("source", F.window("sent_at", length, every))
-        .agg(F.expr("count(*) AS n_messages"), F.expr(f"count_if(NOT {STORABLE}) AS n_invalid"))
-        .selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
+        .agg(F.count("*").alias("n_messages"), F.count_if(~is_storable()).alias("n_invalid"))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return start_updates(activity, source_activity_table(spark, location), checkpoint, trigger)
+    return start_stateful(activity, table.write, checkpoint, trigger)

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.text import fingerprint
 from headwire.functions.times import MINUTE, micros
-from headwire.operators.ordered import OrderedGroups
+from headwire.operators.ordered import OrderedGroups, following, running_sum
 from headwire.operators.responses import flatten_articles, unnest_articles
 from headwire.schemas import MESSAGE_COLUMNS, RESPONSE
 from headwire.sources.folders import stream_folder
-from headwire.sources.keyed_table import KeyedTable, StreamTable
+from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
     EVERY_TEN_SECONDS,
@@ -23,11 +23,15 @@ from headwire.streaming.runtime import (
     start_deliveries,
 )
 
-_FETCH_COLUMNS = ["response_id", "pos", "category", "url"]
+_FETCH_COLUMNS = ("response_id", "pos", "category", "url")
 _FETCH = "response_id BIGINT, pos BIGINT, category STRING, url STRING"
 
 # A send has a ``seq``; a fetched article has the columns of ``_FETCH`` instead.
 _EVENT = f"content BINARY, at BIGINT, seq BIGINT, {_FETCH}"
+_EVENT_KEY = ("seq", "response_id", "pos")
+
+# The kinds of mark on a timeline, in the order in which they count at one instant.
+_OPENS, _SEND, _CLOSES = range(3)
 
 
 def match_table(spark: SparkSession, location: str) -> StreamTable:
@@ -53,46 +57,49 @@ def start_delivery_match(
     """
     matches = match_table(spark, location)
     require_own_checkpoint(matches, checkpoint)
-    history = KeyedTable(spark, f"{checkpoint}/events", _EVENT, key=["seq", "response_id", "pos"])
+    history = StreamTable(spark, f"{checkpoint}/events", _EVENT, _EVENT_KEY)
     reach = micros(within)
 
     def match(delivery: Delivery) -> None:
-        history.upsert(delivery.rows)
-        nearby = history.log().where(
-            f"at BETWEEN {delivery.low - reach} AND {delivery.high + reach} "
-            f"AND (seq IS NOT NULL OR at <= {delivery.high})"
+        nearby = history.log_before(delivery.number).where(
+            F.col("at").between(delivery.low - reach, delivery.high + reach)
+            & (F.isnotnull("seq") | (F.col("at") <= delivery.high))
         )
-        events = history.resolve(delivery.touching(nearby, ["content"]))
-        matches.write(delivery.number, _count_sends(events, reach))
+        events = delivery.rows.unionByName(history.resolve(delivery.touching(nearby, ["content"])))
+        matches.write(_count_sends(events, reach), delivery.number)
+        history.write(delivery.rows, delivery.number)
 
     content = fingerprint(*MESSAGE_COLUMNS).alias("content")
     articles = flatten_articles(unnest_articles(stream_folder(spark, responses_location, RESPONSE)))
-    fetches = articles.select(content, F.expr("unix_micros(fetched_at) AS at"), *_FETCH_COLUMNS)
-    sends = message_stream(spark, topic).select(content, F.expr("unix_micros(sent_at) AS at"), "seq")
+    fetches = articles.select(content, F.unix_micros("fetched_at").alias("at"), *_FETCH_COLUMNS)
+    messages = message_stream(spark, topic)
+    sends = messages.select(content, F.unix_micros("sent_at").alias("at"), "seq")
     both = fetches.unionByName(sends, allowMissingColumns=True)
-    return start_deliveries(both, match, checkpoint, trigger, "at")
+    return start_deliveries(both, match, checkpoint, trigger, span="at")
 
 
 def _count_sends(events: DataFrame, reach: int) -> DataFrame:
     """Count each article's sends without pairing them, which for a popular one would be quadratic.
 
     On a timeline per content, an article marks where its period opens and closes. Its matches are
-    the difference between the running counts of sends at those two marks.
+    the difference between the running counts of sends at those two marks. An article whose
+    response landed twice just sets the same marks twice.
     """
-    opens, send, closes = -1, 0, 1
-    marks = events.selectExpr(
-        "*", f"explode(IF(seq IS NULL, array({opens}, {closes}), array({send}))) AS mark"
-    ).withColumn("at", F.expr(f"IF(mark = {closes}, at + {reach}, at)"))
-    timeline = OrderedGroups.of(marks, ["content"], ["at", "mark", "seq", "response_id", "pos"]).scan(
-        running={"n_sent": f"IF(mark = {send}, 1, 0)"},
-        following={"next_send": f"IF(mark = {send}, at, NULL)"},
+    at, mark = F.col("at"), F.col("mark")
+    kinds = F.when(F.isnull("seq"), F.lit([_OPENS, _CLOSES])).otherwise(F.lit([_SEND]))
+    marks = events.withColumn("mark", F.explode(kinds)).withColumn(
+        "at", F.when(mark == _CLOSES, at + reach).otherwise(at)
+    )
+    timeline = OrderedGroups.of(marks, ["content"], ["at", "mark", *_EVENT_KEY]).scan(
+        n_sent=running_sum((mark == _SEND).cast("int")),
+        next_send=following(F.when(mark == _SEND, at)),
     )
-    first_in_period = f"IF(mark = {opens} AND next_send <= at + {reach}, next_send, NULL)"
+    in_period = F.when((mark == _OPENS) & (F.col("next_send") <= at + reach), F.col("next_send"))
     return (
-        timeline.rows.where(f"mark != {send}")
+        timeline.rows.where(mark != _SEND)
         .groupBy(*_FETCH_COLUMNS)
         .agg(
-            F.expr("sum(mark * n_sent) AS n_matches"),
-            F.expr(f"timestamp_micros(min({first_in_period})) AS first_sent_at"),
+            (F.max("n_sent") - F.min("n_sent")).alias("n_matches"),
+            F.timestamp_micros(F.min(in_period)).alias("first_sent_at"),
         )
     )

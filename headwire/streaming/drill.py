@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.jobs.consume import Consumer
+from headwire.jobs.consume import Consumer, Receipt
 from headwire.sources.folders import append
 from headwire.streaming.consumer import start_ingest
 from headwire.streaming.runtime import UNTIL_DRAINED
@@ -15,28 +15,38 @@ class PlannedCrash(RuntimeError):
     """The failure that the drill causes on purpose."""
 
 
-def _crash(_changes: DataFrame) -> None:
+def _crash(_receipt: Receipt) -> None:
     raise PlannedCrash("The recovery drill stops the consumer between a write and its commit.")
 
 
-def run_recovery_drill(spark: SparkSession, deliveries: Sequence[DataFrame], folder: str) -> Consumer:
+def _ingest_until_crash(spark: SparkSession, topic: str, table: str, checkpoint: str) -> bool:
+    """Fail right after the next write. Returns False if there was nothing to write."""
+    try:
+        start_ingest(spark, topic, table, checkpoint, UNTIL_DRAINED, _crash).awaitTermination()
+    except StreamingQueryException as failure:
+        if PlannedCrash.__name__ not in str(failure):
+            raise
+        return True
+    return False
+
+
+def run_recovery_drill(
+    spark: SparkSession, deliveries: Sequence[DataFrame], folder: str
+) -> Consumer:
     """Ingest ``deliveries`` into a new table under ``folder``, with two interruptions.
 
-    The middle delivery fails after it is written but before its progress is recorded, and is
+    The second delivery fails after it is written but before its progress is recorded, and is
     delivered again on restart. At the end the whole topic is replayed from an empty checkpoint.
     Returns the last consumer, whose tables should equal those of an uninterrupted run.
     """
     topic, table, checkpoint = (f"{folder}/{name}" for name in ("topic", "articles", "checkpoint"))
+    has_crashed = False
     for number, records in enumerate(deliveries):
         append(records, topic)
-        if number == len(deliveries) // 2:
-            try:
-                start_ingest(spark, topic, table, checkpoint, UNTIL_DRAINED, _crash).awaitTermination()
-            except StreamingQueryException as failure:
-                if PlannedCrash.__name__ not in str(failure):
-                    raise
+        if number > 0 and not has_crashed:
+            has_crashed = _ingest_until_crash(spark, topic, table, checkpoint)
         start_ingest(spark, topic, table, checkpoint, UNTIL_DRAINED).awaitTermination()
 
-    consumer = Consumer(spark, table)
-    start_ingest(spark, topic, consumer, f"{folder}/empty_checkpoint", UNTIL_DRAINED).awaitTermination()
+    consumer, empty_checkpoint = Consumer(spark, table), f"{folder}/empty_checkpoint"
+    start_ingest(spark, topic, consumer, empty_checkpoint, UNTIL_DRAINED).awaitTermination()
     return consumer

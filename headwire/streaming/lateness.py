@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.functions.times import DAY, micros
-from headwire.operators.ordered import OrderedGroups
+from headwire.functions.times import DAY, micros, micros_between
+from headwire.operators.ordered import OrderedGroups, max_before
 from headwire.operators.skew import dimension_join
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
@@ -20,6 +20,7 @@ from headwire.streaming.runtime import (
     start_deliveries,
     with_batch_id,
 )
+from headwire.workspace import materialize_counted
 
 
 def late_arrival_table(spark: SparkSession, location: str) -> StreamTable:
@@ -57,28 +58,31 @@ def start_late_arrivals(
     def account(delivery: Delivery) -> None:
         lowest = delivery.number if delivery.low is None else delivery.low
         records = with_batch_id(delivery.rows, delivery.number)
-        times.write(delivery.number, records.groupBy("batch_id", "publishedat").count())
-        counts = times.resolve(times.log().where(f"batch_id >= {lowest}"))
-        settled = report.log_before(delivery.number).where(f"batch_id < {lowest}")
-        report.write(delivery.number, _lateness(counts, settled, allowance))
+        times.write(records.groupBy("batch_id", "publishedat").count(), delivery.number)
+        counts = times.resolve(times.log().where(F.col("batch_id") >= lowest))
+        settled = report.log_before(delivery.number).where(F.col("batch_id") < lowest)
+        report.write(_lateness(counts, settled, allowance), delivery.number)
 
     records = message_stream(spark, topic).select("batch_id", "publishedat")
-    return start_deliveries(records, account, checkpoint, trigger, "batch_id")
+    return start_deliveries(records, account, checkpoint, trigger, span="batch_id")
 
 
 def _lateness(counts: DataFrame, settled: DataFrame, allowance: timedelta) -> DataFrame:
     """Report rows for the batches of ``counts``, given the report of all batches before them."""
-    newest = counts.groupBy("batch_id").agg(F.expr("max(publishedat) AS newest"))
-    so_far = settled.selectExpr("max(batch_id) AS batch_id", "max(newest) AS newest")
-    batches = OrderedGroups.of(newest.unionByName(so_far), by=[], order=["batch_id"])
-    bars = batches.scan(max_before={"newest_before": "newest"}).rows
-    is_late = f"unix_micros(newest_before) - unix_micros(publishedat) > {micros(allowance)}"
+    newest = counts.groupBy("batch_id").agg(F.max("publishedat").alias("newest"))
+    so_far = settled.agg(F.max("batch_id").alias("batch_id"), F.max("newest").alias("newest"))
+    batches, n_batches = materialize_counted(newest.unionByName(so_far))
+    in_order = OrderedGroups.of_stored(batches, [], ["batch_id"], n_batches)
+    bars = in_order.scan(newest_before=max_before("newest")).rows
+
+    n, time = F.col("count"), F.col("publishedat")
+    is_late = micros_between(time, "newest_before") > micros(allowance)
     return (
-        dimension_join(counts, bars, ["batch_id"])
+        dimension_join(counts, bars, ["batch_id"], n_entries=n_batches)
         .groupBy("batch_id", "newest", "newest_before")
         .agg(
-            F.expr("sum(IF(publishedat IS NULL, 0, count)) AS n_timed"),
-            F.expr(f"sum(IF({is_late}, count, 0)) AS n_late"),
-            F.expr(f"min(IF({is_late}, publishedat, NULL)) AS oldest_late"),
+            F.sum(F.when(time.isNotNull(), n).otherwise(0)).alias("n_timed"),
+            F.sum(F.when(is_late, n).otherwise(0)).alias("n_late"),
+            F.min(F.when(is_late, time)).alias("oldest_late"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.text import fingerprint
-from headwire.operators.ingest import STORABLE
+from headwire.operators.ingest import is_storable
 from headwire.operators.skew import HotKeys
 from headwire.sources.keyed_table import KeyedTable
 from headwire.sources.topics import Topic
@@ -14,17 +14,17 @@ from headwire.streaming.runtime import (
     Delivery,
     Trigger,
     message_stream,
-    start,
     start_deliveries,
+    start_stateful,
 )
 from headwire.workspace import materialize
 
-_ARTICLE = ["category", "url"]
-_WORDING = [*_ARTICLE, "publishedat", "wording"]
+_ARTICLE = ("category", "url")
+_VERSION = ("publishedat", "wording", *_ARTICLE)
 
 
 def _articles_on(spark: SparkSession, topic: str | Topic) -> DataFrame:
-    return message_stream(spark, topic).where(f"{STORABLE} AND url IS NOT NULL")
+    return message_stream(spark, topic).where(is_storable() & F.isnotnull("url"))
 
 
 def first_seen_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -48,23 +48,25 @@ def start_first_seen(
     The state keeps each article's earliest record along with the time of the micro-batch that
     brought it. A row is written only by that micro-batch, so a mere repeat writes nothing.
     """
-    record = "struct(batch_id, seq, arrived_at, publishedat, title, source)"
+    now = F.current_timestamp()
+    record = F.struct("batch_id", "seq", "arrived_at", "publishedat", "title", "source")
     sightings = (
         _articles_on(spark, topic)
-        .withColumn("arrived_at", F.current_timestamp())
+        .withColumn("arrived_at", now)
         .groupBy(*_ARTICLE)
-        .agg(F.expr(f"min({record}) AS earliest"))
-        .where("earliest.arrived_at = current_timestamp()")
+        .agg(F.min(record).alias("earliest"))
+        .where(F.col("earliest.arrived_at") == now)
         .select(*_ARTICLE, "earliest.*")
     )
     table = first_seen_table(spark, location)
-    return start(sightings, lambda rows, _: table.upsert(rows), checkpoint, trigger, "update")
+    return start_stateful(sightings, lambda rows, _: table.upsert(rows), checkpoint, trigger)
 
 
 def unstored_table(spark: SparkSession, location: str) -> KeyedTable:
     """The records that brought a ``new`` or ``changed`` article."""
     schema = (
-        "seq BIGINT, category STRING, url STRING, publishedat TIMESTAMP, title STRING, status STRING"
+        "seq BIGINT, category STRING, url STRING, publishedat TIMESTAMP, title STRING, "
+        "status STRING"
     )
     return KeyedTable(spark, location, schema, key=["seq"])
 
@@ -72,27 +74,27 @@ def unstored_table(spark: SparkSession, location: str) -> KeyedTable:
 def start_unstored(
     spark: SparkSession,
     topic: str | Topic,
+    stored: DataFrame,
     location: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
-    *,
-    stored: DataFrame,
 ) -> StreamingQuery:
-    """Pass on the records whose article is not in ``stored``, or is there in another wording.
+    """Pass on the records whose article is not in ``stored``, or is there in another version.
 
     ``stored`` is reduced once, at the start, to fingerprints of its texts.
     """
     wording = fingerprint("title", "description")
-    known = materialize(stored.withColumn("wording", wording).select(*_WORDING).distinct())
+    known = materialize(stored.withColumn("wording", wording).select(*_VERSION).distinct())
     table = unstored_table(spark, location)
 
     def screen(delivery: Delivery) -> None:
-        wordings = delivery.touching(known, _ARTICLE)
-        articles = wordings.select(*_ARTICLE).distinct().selectExpr("*", "'changed' AS status")
-        by_wording = HotKeys.find(delivery.rows, _WORDING, delivery.n_rows)
+        versions = delivery.touching(known, _ARTICLE)
+        articles = versions.select(*_ARTICLE).distinct().withColumn("status", F.lit("changed"))
+        by_version = HotKeys.find(delivery.rows, _VERSION, delivery.n_rows)
         by_article = HotKeys.find(delivery.rows, _ARTICLE, delivery.n_rows)
-        unknown = by_wording.join(delivery.rows, wordings, "left_anti")
+        unknown = by_version.join(delivery.rows, versions, "left_anti")
         table.upsert(by_article.join(unknown, articles).fillna({"status": "new"}))
 
-    records = _articles_on(spark, topic).withColumn("wording", wording)
-    return start_deliveries(records.select("seq", "title", *_WORDING), screen, checkpoint, trigger, "seq")
+    messages = _articles_on(spark, topic).withColumn("wording", wording)
+    records = messages.select("seq", "title", *_VERSION)
+    return start_deliveries(records, screen, checkpoint, trigger, span="seq")

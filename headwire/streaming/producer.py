@@ -3,14 +3,17 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.jobs.produce import fetch_responses, publish_messages, response_table
 from headwire.schemas import RESPONSE
+from headwire.sources import paths
 from headwire.sources.folders import stream_folder
 from headwire.sources.service import Service
 from headwire.sources.topics import KafkaTopic, Topic, open_topic
-from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start
+from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start, start_stateful
+from headwire.workspace import materialize
 
 EVERY_POLL_CYCLE: Trigger = {"processingTime": "8 minutes"}
 
@@ -24,11 +27,12 @@ def start_polling(
 ) -> StreamingQuery:
     """Send all ``requests`` at every trigger, without end, and land the answers."""
     spark = requests.sparkSession
+    paths.make_folder(spark, responses_location)
     responses = response_table(spark, responses_location)
     run_id = time.time_ns() // 1_000_000
 
     def poll(_tick: DataFrame, number: int) -> None:
-        fetch_responses(requests.selectExpr("*", f"{number}L AS poll_id"), service, responses, run_id)
+        fetch_responses(requests.withColumn("poll_id", F.lit(number)), service, responses, run_id)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return start(ticks, poll, checkpoint, trigger)
@@ -44,10 +48,36 @@ def start_publishing(
     """Publish the articles of responses as they land, each response once.
 
     A folder topic knows which responses it holds, so neither a second landing nor a retried
-    micro-batch doubles a message. For a broker, the stream's state remembers the responses.
+    micro-batch doubles a message. A broker does not: there the stream's state remembers the
+    responses, and only a micro-batch that fails while sending is sent again.
     """
     topic = open_topic(spark, topic)
     responses = stream_folder(spark, responses_location, RESPONSE)
-    if isinstance(topic, KafkaTopic):
-        responses = responses.dropDuplicates(["response_id"])
-    return start(responses, lambda batch, _: publish_messages(batch, topic), checkpoint, trigger)
+    if not isinstance(topic, KafkaTopic):
+        return start(responses, lambda new, _: publish_messages(new, topic), checkpoint, trigger)
+
+    def send(unseen: DataFrame, _delivery: int) -> None:
+        publish_messages(materialize(unseen), topic)
+
+    return start_stateful(responses.dropDuplicates(["response_id"]), send, checkpoint, trigger)
+
+
+def start_live_producer(
+    requests: DataFrame,
+    service: Service,
+    topic: str | Topic,
+    folder: str,
+    poll_trigger: Trigger = EVERY_POLL_CYCLE,
+    publish_trigger: Trigger = EVERY_TEN_SECONDS,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Poll the service without end and send each article to the topic.
+
+    ``folder`` holds the landed answers and both checkpoints. Answers land before they are
+    published, so an outage of the broker costs no article and no second request.
+    """
+    landed = f"{folder}/responses"
+    polling = start_polling(requests, service, landed, f"{folder}/polling", poll_trigger)
+    publishing = start_publishing(
+        requests.sparkSession, landed, topic, f"{folder}/publishing", publish_trigger
+    )
+    return polling, publishing

@@ -1,9 +1,10 @@
 """Running a streaming job over recorded rows, to backfill its table or to rehearse a restart."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise, zip_longest
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.sources.folders import append
@@ -12,16 +13,16 @@ from headwire.sources.folders import append
 def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` deliveries of similar size, by a non-null integer column."""
     shares = [number / count for number in range(1, count)]
-    cuts = [int(cut) for cut in rows.approxQuantile(arrival, shares, 0.01)] or [0] * len(shares)
-    return [
-        rows.where("true" if low is None else f"{arrival} > {low}").where(
-            "true" if high is None else f"{arrival} <= {high}"
-        )
-        for low, high in pairwise([None, *cuts, None])
-    ]
+    deliveries = []
+    for cut in rows.approxQuantile(arrival, shares, 0.01):
+        deliveries.append(rows.where(F.col(arrival) <= int(cut)))
+        rows = rows.where(F.col(arrival) > int(cut))
+    return [*deliveries, rows]
 
 
-def replay(deliveries: Mapping[str, Sequence[DataFrame]], drain: Callable[[], StreamingQuery]) -> None:
+def replay(
+    deliveries: Mapping[str, Sequence[DataFrame]], drain: Callable[[], StreamingQuery]
+) -> None:
     """Land each input folder's deliveries in turn, running the job after each.
 
     ``drain`` starts the job with the ``UNTIL_DRAINED`` trigger, so every delivery but the first

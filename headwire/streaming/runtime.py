@@ -8,21 +8,25 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.operators.messages import decode_messages
-from headwire.operators.skew import max_broadcast_rows
+from headwire.operators.skew import split_by_keys
+from headwire.sources import paths
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic, open_topic
-from headwire.workspace import folder_exists, materialize_measured
+from headwire.workspace import materialize_measured
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def message_stream(spark: SparkSession, topic: str | Topic) -> DataFrame:
     """The topic from its start, decoded."""
@@ -31,7 +35,7 @@ def message_stream(spark: SparkSession, topic: str | Topic) -> DataFrame:
 
 def with_batch_id(records: DataFrame, delivery: int) -> DataFrame:
     """Give records that name no batch the number of the delivery that brought them."""
-    return records.withColumn("batch_id", F.expr(f"coalesce(batch_id, {delivery})"))
+    return records.fillna({"batch_id": delivery})
 
 
 def start(
@@ -46,24 +50,34 @@ def start(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def start_stateful(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Like :func:`start`, handing over the changed rows of a stream with large state.
+
+    Spark's default state store lives on the heap, which a row per article would outgrow. So unless
+    the session names a store, this one stream gets RocksDB.
+    """
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE_SETTING, None):
+        return start(stream, handle, checkpoint, trigger, "update")
+    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        return start(stream, handle, checkpoint, trigger, "update")
+    finally:
+        settings.unset(_STATE_STORE_SETTING)
+
+
 def require_own_checkpoint(table: StreamTable, checkpoint: str) -> None:
     """Refuse to restart delivery numbers over a table whose old rows would outrank the new ones."""
     spark = table.spark
-    if folder_exists(spark, table.location) and not folder_exists(spark, f"{checkpoint}/offsets"):
+    if paths.exists(spark, table.location) and not paths.exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(
             f"{table.location} was written under another checkpoint. "
             "Restore that checkpoint, or rebuild the table in a new location."
         )
 
 
-def start_updates(
-    aggregate: DataFrame, table: StreamTable, checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing only the groups that change."""
-    require_own_checkpoint(table, checkpoint)
-    return start(aggregate, lambda rows, number: table.write(number, rows), checkpoint, trigger, "update")
-
-
 @dataclass(frozen=True)
 class Delivery:
     """A non-empty micro-batch, with the least and greatest value of the job's ``span``."""
@@ -75,15 +89,9 @@ class Delivery:
     high: int
 
     def touching(self, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``history`` narrowed, where that is cheap, to whole keys that include all of this delivery's.
-
-        A small delivery's key hashes are broadcast. A large one leaves ``history`` as it is.
-        """
-        if self.n_rows > max_broadcast_rows(history.sparkSession):
-            return history
-        key_hash = f"xxhash64({', '.join(keys)})"
-        touched = F.broadcast(self.rows.selectExpr(f"{key_hash} AS _touched"))
-        return history.join(touched, F.expr(f"{key_hash} = _touched"), "left_semi")
+        """``history`` narrowed, where that is cheap, to whole keys that include this delivery's."""
+        touched, _ = split_by_keys(history, self.rows, keys, self.n_rows)
+        return touched
 
 
 def start_deliveries(
@@ -91,18 +99,18 @@ def start_deliveries(
     handle: Callable[[Delivery], None],
     checkpoint: str,
     trigger: Trigger,
-    span: str,
+    span: Column | str,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Like :func:`start`, for handlers that use a micro-batch several times.
 
-    ``span`` is an integer SQL expression, usually a time. Its range in a delivery tells the handler
-    how much history can be affected.
+    ``span`` is an integer, usually a time. Its range in a delivery tells the handler how much
+    history can be affected.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
         rows, facts = materialize_measured(
-            batch, n_rows="count(*)", low=f"min({span})", high=f"max({span})"
+            batch, n_rows=F.count("*"), low=F.min(span), high=F.max(span)
         )
         if facts["n_rows"]:
             handle(Delivery(number, rows, **facts))

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.functions.times import micros
+from headwire.functions.times import instant, micros
 from headwire.operators.sessions import activity_slots, merge_sessions, session_pieces, silences
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.snapshots import Snapshots
@@ -29,7 +30,7 @@ def url_session_table(spark: SparkSession, location: str) -> StreamTable:
         "url STRING, first_sent_at TIMESTAMP, last_sent_at TIMESTAMP, n_messages BIGINT, "
         "categories ARRAY<STRING>"
     )
-    return StreamTable(spark, location, schema, key=["url", "first_sent_at"])
+    return StreamTable(spark, location, schema, key=["first_sent_at", "url"])
 
 
 def start_url_sessions(
@@ -50,15 +51,14 @@ def start_url_sessions(
 
     def merge(delivery: Delivery) -> None:
         # A session's end only ever grows, so this filter never uncovers an outdated version.
-        recent = table.log_before(delivery.number).where(
-            f"last_sent_at >= timestamp_micros({delivery.low - micros(gap)})"
-        )
+        in_reach = F.col("last_sent_at") >= instant(delivery.low - micros(gap))
+        recent = table.log_before(delivery.number).where(in_reach)
         old = table.resolve(delivery.touching(recent, ["url"]))
         new = merge_sessions(session_pieces(delivery.rows, gap).unionByName(old), gap)
-        table.replace(delivery.number, old, new)
+        table.replace(old, new, delivery.number)
 
     records = message_stream(spark, topic).where("url != ''").select("url", "category", "sent_at")
-    return start_deliveries(records, merge, checkpoint, trigger, "unix_micros(sent_at)")
+    return start_deliveries(records, merge, checkpoint, trigger, F.unix_micros("sent_at"))
 
 
 def silence_table(spark: SparkSession, location: str) -> Snapshots:
@@ -83,9 +83,8 @@ def start_category_silences(
     alerts = silence_table(spark, location)
 
     def publish(slots: Delivery) -> None:
-        alerts.publish(silences(slots.rows.where("category != ''"), gap, end_micros=slots.high))
+        alerts.publish(silences(slots.rows.where("category != ''"), gap, instant(slots.high)))
 
     activity = activity_slots(message_stream(spark, topic), "category", gap)
-    return start_deliveries(
-        activity, publish, checkpoint, trigger, "unix_micros(last_sent_at)", "complete"
-    )
+    span = F.unix_micros("last_sent_at")
+    return start_deliveries(activity, publish, checkpoint, trigger, span, "complete")

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.functions.times import micros
+from headwire.functions.times import instant, micros
 from headwire.operators.throttle import throttle
-from headwire.sources.keyed_table import KeyedTable, StreamTable
+from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
     EVERY_TEN_SECONDS,
@@ -20,7 +21,7 @@ from headwire.streaming.runtime import (
 
 RESEND_INTERVAL = timedelta(minutes=30)
 
-_ARTICLE = ["category", "url"]
+_ARTICLE = ("category", "url")
 _SEND = "seq BIGINT, category STRING, url STRING, sent_at TIMESTAMP"
 
 
@@ -45,22 +46,23 @@ def start_resend_throttle(
     """
     passed = passed_table(spark, location)
     require_own_checkpoint(passed, checkpoint)
-    sends = KeyedTable(spark, f"{checkpoint}/sends", _SEND, key=["seq"])
+    sends = StreamTable(spark, f"{checkpoint}/sends", _SEND, key=["seq"])
 
     def decide(delivery: Delivery) -> None:
-        def recent(changes: DataFrame, n_intervals: int) -> DataFrame:
-            since = delivery.low - n_intervals * micros(interval)
-            return delivery.touching(changes.where(f"sent_at > timestamp_micros({since})"), _ARTICLE)
+        def within(n_intervals: int) -> Column:
+            return F.col("sent_at") > instant(delivery.low - n_intervals * micros(interval))
 
-        sends.upsert(delivery.rows)
-        is_open = f"sent_at > timestamp_micros({delivery.low - micros(interval)})"
-        old = passed.resolve(recent(passed.log_before(delivery.number), n_intervals=2))
-        in_force = old.where(f"NOT ({is_open})").drop("n_held")
-        contenders = sends.resolve(recent(sends.log(), n_intervals=1)).unionByName(in_force)
+        def recent(table: StreamTable, n_intervals: int) -> DataFrame:
+            changes = table.log_before(delivery.number).where(within(n_intervals))
+            return table.resolve(delivery.touching(changes, _ARTICLE))
+
+        is_open, old = within(1), recent(passed, 2)
+        in_force = old.where(~is_open).drop("n_held")
+        contenders = delivery.rows.unionByName(recent(sends, 1)).unionByName(in_force)
         new = throttle(contenders, _ARTICLE, interval)
-        passed.replace(delivery.number, old.where(is_open), new.where(is_open))
+        passed.replace(old.where(is_open), new.where(is_open), delivery.number)
+        sends.write(delivery.rows, delivery.number)
 
-    records = message_stream(spark, topic).where("category != '' AND url IS NOT NULL")
-    return start_deliveries(
-        records.select("seq", *_ARTICLE, "sent_at"), decide, checkpoint, trigger, "unix_micros(sent_at)"
-    )
+    messages = message_stream(spark, topic).where("category != '' AND url IS NOT NULL")
+    records = messages.select("seq", *_ARTICLE, "sent_at")
+    return start_deliveries(records, decide, checkpoint, trigger, F.unix_micros("sent_at"))

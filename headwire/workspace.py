@@ -2,11 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,35 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _on_file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def folder_exists(spark: SparkSession, location: str) -> bool:
-    """Whether ``location`` exists, on any file system that Spark can read."""
-    files, path = _on_file_system(spark, location)
-    return files.exists(path)
-
-
-def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` as an absolute path with its file system's scheme."""
-    files, path = _on_file_system(spark, location)
-    return files.makeQualified(path).toString()
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any does."""
-    files, path = _on_file_system(spark, pattern)
-    matches = files.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
-def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action on the returned rows computes in passing."""
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that the next action on the returned rows computes in passing."""
     observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]
-    return rows.observe(observation, *columns), observation
+    named = (aggregate.alias(name) for name, aggregate in metrics.items())
+    return rows.observe(observation, *named), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,23 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning SQL aggregates computed in the same pass."""
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also returning aggregates computed in the same pass."""
     rows, observation = observed(rows, **metrics)
     return materialize(rows), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
-    rows, metrics = materialize_measured(rows, n_rows="count(*)")
+    rows, metrics = materialize_measured(rows, n_rows=F.count("*"))
     return rows, metrics["n_rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions use them. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

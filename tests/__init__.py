@@ -1 +1,5 @@
 """Tests of the Headwire library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -2,21 +2,32 @@
 
 import json
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from headwire.plans.sql import definition
 from headwire.sources.dataset import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 12, tzinfo=UTC)
 
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "BINARY": pa.binary(),
+    "BOOLEAN": pa.bool_(),
+    "INT": pa.int32(),
+    "STRING": pa.string(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
+
 
 def data_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -28,7 +39,8 @@ def at(minutes: float = 0, **more: float) -> datetime:
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """A table from tuples, or from dicts whose missing columns are null."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = (column.split() for column in schema.split(","))
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     records = [r if isinstance(r, dict) else dict(zip(fields.names, r, strict=True)) for r in rows]
     return pa.Table.from_pylist(records, fields)
 
@@ -37,6 +49,33 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, **tables: list) -> str:
+    """Fill a data folder. Tables that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as shown:
+        result.explain("formatted")
+    return shown.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples with nulls first. Times are zone-aware."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -48,9 +87,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -61,7 +98,7 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows, strict=False):
         close = tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)
-        assert got == close, f"{got} != {wanted}"
+        assert got == close
     assert len(actual_rows) == len(expected_rows)
 
 
