@@ -14,6 +14,10 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The statement for the result called ``name``, with the statements it builds on filled in."""
-    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
+    """The complete statement for the result called ``name``."""
+    return expand(files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """``statement`` with the files that it names filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", statement)

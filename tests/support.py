@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.plans.sql import definition
+from headwire.plans.sql import definition, expand
 from headwire.sources.dataset import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 12, tzinfo=UTC)
@@ -88,7 +88,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return database.sql(statement).to_arrow_table()
+        return database.sql(expand(statement)).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
