@@ -7,7 +7,7 @@ from headwire.functions.text import has_words, headline
 from headwire.functions.times import elapsed
 from headwire.operators.graphs import connected_components, pagerank
 from headwire.operators.ranking import top_k
-from headwire.operators.skew import salted_join
+from headwire.operators.skew import dimension_join, salted_join
 from headwire.workspace import materialize, materialize_counted
 
 
@@ -79,19 +79,16 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     bridges = urls.where("is_bridge").select("url", "node")
     links = salted_join(anchored, bridges, ["url"], "inner", n_anchored).select("anchor", "node")
 
-    nodes, n_nodes = materialize_counted(
-        urls.groupBy("node")
-        .agg(F.count("*").alias("n_members"), F.min("since").alias("since"))
-        .join(connected_components(links), "node", "left")
-        .select("node", "n_members", "since", F.coalesce("root", "node").alias("story_url"))
-    )
-    stories = nodes.groupBy("story_url").agg(
-        F.sum("n_members").alias("n_urls"), F.min("since").alias("story_started")
+    members = materialize(
+        dimension_join(urls, connected_components(links), ["node"]).select(
+            "url", "since", F.coalesce("root", "node").alias("story_url")
+        )
     )
-    described = salted_join(nodes, stories, ["story_url"], "inner", n_nodes)
-    return salted_join(urls.select("url", "node"), described, ["node"], "inner", n_urls).select(
-        "url", *stories.columns
+    stories = members.groupBy("story_url").agg(
+        F.count("*").alias("n_urls"), F.min("since").alias("story_started")
     )
+    described = salted_join(members.drop("since"), stories, ["story_url"], "inner", n_urls)
+    return described.select("url", *stories.columns)
 
 
 def _anchored_titles(articles: DataFrame) -> tuple[DataFrame, int]:

@@ -20,6 +20,9 @@ from headwire.workspace import materialize_counted, materialize_measured
 SUBJECTS = ("sports", "business", "entertainment", "health", "science", "technology")
 N_FEATURES = 2**16
 
+# In training, each task sends sums as large as the model to a few others that add them up.
+_MAX_TRAINING_TASKS = 2_048
+
 
 def _documents(articles: DataFrame) -> DataFrame:
     """One row per URL with its ``words``: its first row under a ``subject``, or else its first."""
@@ -50,7 +53,7 @@ def suggest_categories(
     later = documents.where(~is_earlier)
     if found["subjects"]:
         subjects = F.lit(list(found["subjects"]))
-        examples = documents.where(is_earlier & actual.isNotNull())
+        examples = documents.where(is_earlier & actual.isNotNull()).coalesce(_MAX_TRAINING_TASKS)
         labelled = examples.withColumn("label", F.array_position(subjects, actual) - 1)
         later = NaiveBayes(featuresCol="counts").fit(labelled).transform(later)
         predicted = F.get(subjects, F.col("prediction").cast("int"))
@@ -80,7 +83,7 @@ def discover_topics(
         statistics = documents.select("counts").union(_hashed(wordless, n_features))
         weighted = IDF(inputCol="counts", outputCol="features").fit(statistics).transform(documents)
         k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=n_iterations, seed=0)
-        assigned = k_means.fit(weighted).transform(weighted)
+        assigned = k_means.fit(weighted.coalesce(_MAX_TRAINING_TASKS)).transform(weighted)
     else:
         assigned = documents.withColumn("prediction", F.lit(0))
     topics = assigned.select("url", "subject", F.col("prediction").cast("bigint"))

@@ -131,9 +131,9 @@ def message_key_drift(records: DataFrame) -> DataFrame:
 
     Records are counted by their shape first, so only the few distinct shapes are taken apart.
     """
-    # Read as text, "7" and 7 look alike. A space after every quote changes nothing between tokens,
-    # but makes each key and string value, and no other value, start with a space.
-    spaced = F.replace(value_text(), F.lit('"'), F.lit('" '))
+    # Read as text, "7" and 7 look alike. A quote after a colon opens a value or closes a string,
+    # so a space behind it changes no key, and makes each string value start with a space.
+    spaced = F.regexp_replace(value_text(), r':\s*"', "$0 ")
     initials = F.transform(F.map_values("entries"), lambda value: value.substr(1, 1))
     shapes = (
         with_json_object(records, "entries", spaced, "MAP<STRING, STRING>")
@@ -145,12 +145,11 @@ def message_key_drift(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.min("seq").alias("seq"))
     )
     # The entries are reversed, so of a repeated key this finds the last value.
-    initial = F.element_at("initials", F.array_position("keys", F.col("key")).cast("int"))
-    json_key = F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"'))
+    initial = F.element_at("initials", F.array_position("keys", F.col("json_key")).cast("int"))
     expected = F.col("json_key").isin(*MESSAGE_FIELDS) & F.col("json_type").isin("string", "null")
     return (
-        shapes.withColumn("key", F.explode(F.array_distinct("keys")))
-        .groupBy("sent_date", json_key.alias("json_key"), _json_type(initial).alias("json_type"))
+        shapes.withColumn("json_key", F.explode(F.array_distinct("keys")))
+        .groupBy("sent_date", "json_key", _json_type(initial).alias("json_type"))
         .agg(F.sum("n_records").alias("n_records"), F.min("seq").alias("first_seq"))
         .withColumn("expected", expected)
     )

@@ -115,7 +115,8 @@ def _load(args: Namespace) -> None:
     """Load Parquet files into the article table: keyed writes, or imports to insert or merge."""
     spark = build_session()
     job, schema = _LOADS[args.mode]
-    job(spark.read.schema(schema).parquet(args.input), ArticleTable(spark, args.table), args.rejects)
+    rows = spark.read.schema(schema).parquet(args.input)
+    job(rows, ArticleTable(spark, args.table), args.rejects)
 
 
 def _archive(args: Namespace) -> None:

@@ -98,14 +98,16 @@ class Consumer:
             if self.strict:
                 require_none(invalid.where("pending AND NOT deleted"))
             self.rejects.apply(invalid.where("pending"))
-        if seen["n_articles"]:
+        if seen["n_displaced"]:
             self.articles.apply(valid.where("pending"))
+        elif seen["n_articles"]:
+            self.articles.add(valid.where("pending"))
         log.info("Wrote %(n_articles)d changes to articles and %(n_rejects)d to rejects.", seen)
         displaced = valid.where("deleted") if seen["n_displaced"] else None
         return Receipt(valid.where("NOT deleted"), displaced)
 
     def _log_batches(self, kept: DataFrame, last_batch: int) -> None:
-        """Log each batch's size ahead of its articles, so that the log covers all that is stored."""
+        """Log each batch's size ahead of its articles, so that the log covers all stored ones."""
         sizes = kept.groupBy("batch_id").agg(F.sum("n_copies").alias("n_records"))
         append(sizes.withColumn("received_at", F.current_timestamp()), self._batch_log)
         if self._newest_batch is None or last_batch > self._newest_batch:
@@ -122,7 +124,7 @@ def _change_counts() -> dict[str, Column]:
     return {
         "n_articles": F.count_if(F.expr("pending AND reason IS NULL")),
         "n_rejects": F.count_if(F.expr("pending AND reason IS NOT NULL")),
-        "n_displaced": F.count_if("deleted"),
+        "n_displaced": F.count_if(F.expr("deleted AND reason IS NULL")),
     }
 
 

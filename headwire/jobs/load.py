@@ -36,7 +36,7 @@ def insert_articles(
     """Add every storable import under a fresh id, repeats included. A second load adds it again."""
     valid, invalid = split_invalid(with_random_ids(imports))
     append(invalid.drop("new_id"), rejects_location)
-    table.upsert(valid)
+    table.ensure().add(valid)
 
 
 def merge_imports(imports: DataFrame, table: ArticleTable, rejects_location: str) -> None:

@@ -1,5 +1,7 @@
 """The producer: land the service's answers, then publish their articles to the topic."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from headwire.schemas import RESPONSE
 from headwire.sources.folders import NumberedFolder
 from headwire.sources.service import Service
 from headwire.sources.topics import Topic
+from headwire.workspace import observed
+
+log = logging.getLogger(__name__)
 
 
 def response_table(spark: SparkSession, location: str) -> NumberedFolder:
@@ -33,7 +38,9 @@ def fetch_responses(
         "body",
         "error",
     )
+    answers, landed = observed(answers, n_answers=F.count("*"), n_errors=F.count("error"))
     responses.append(answers)
+    log.info("Landed %(n_answers)d answers, %(n_errors)d of them errors.", landed.get)
 
 
 def publish_messages(responses: DataFrame, topic: Topic) -> None:

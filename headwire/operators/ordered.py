@@ -17,6 +17,11 @@ from headwire.functions.reuse import evaluated_once
 from headwire.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, skew_sample
 from headwire.workspace import materialize_counted, materialize_measured
 
+# Pieces are a quarter of a slice, so that hashing them to tasks loads the tasks evenly. The bound
+# on cuts is twice their expected number.
+_SAMPLES_PER_PIECE = SAMPLES_PER_SLICE // 4
+_MAX_CUTS = 8 * MAX_SLICES
+
 
 class Measure(NamedTuple):
     """A window value that can be computed piece by piece."""
@@ -152,7 +157,7 @@ class OrderedGroups:
         return replace(self, _rows=scanned.select(*self._rows.columns, *measures))
 
     def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
-        """What each piece takes from its group's other pieces; at most ``2 * MAX_SLICES`` rows."""
+        """What each piece takes from its group's other pieces; at most ``2 * _MAX_CUTS`` rows."""
         place, pieces = F.struct(*self.order), Window.partitionBy(*self.by).orderBy("_piece")
         summaries = (measure.summary(place).alias(name) for name, measure in measures.items())
         carried = (
@@ -169,10 +174,12 @@ class OrderedGroups:
         """Number each row's piece in ascending order; rows of uncut groups get null."""
         group = F.struct(*self.by) if self.by else F.lit(0)
         point = F.struct(group.alias("owner"), *self.order)
-        number = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
-        points = sample.withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0).where("_is_cut")
+        in_group = Window.partitionBy(*self.by)
+        is_large = F.count("*").over(in_group) > SAMPLES_PER_SLICE
+        is_due = F.row_number().over(in_group.orderBy(*self.order)) % _SAMPLES_PER_PIECE == 0
+        points = sample.withColumn("_is_cut", is_large & is_due).where("_is_cut")
         stored, found = materialize_measured(
-            points.limit(MAX_SLICES).agg(F.sort_array(F.collect_list(point)).alias("cuts")),
+            points.limit(_MAX_CUTS).agg(F.sort_array(F.collect_list(point)).alias("cuts")),
             n_cuts=F.max(F.size("cuts")),
         )
         if not found["n_cuts"]:

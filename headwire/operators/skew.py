@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 # A group is only split when it has more rows than this setting allows one task to handle.
 MIN_SLICE_ROWS_SETTING = "spark.headwire.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 250_000
 
 # A table is only broadcast when it is known to have at most this many rows.
 MAX_BROADCAST_ROWS_SETTING = "spark.headwire.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-MAX_SLICES = 8_192
+# A slice is as much of one group as a task should handle.
+MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _MAX_SALTS = 2_048
@@ -26,11 +27,16 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows of one group that any task can handle."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def slice_rows(spark: SparkSession, n_rows: int) -> int:
     """How many rows of one group a task should handle when the input has ``n_rows`` in all."""
-    floor = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, math.ceil(n_rows / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)))
+    n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    return max(min_slice_rows(spark), math.ceil(n_rows / n_slices))
 
 
 def skew_sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame | None:

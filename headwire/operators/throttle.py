@@ -1,7 +1,7 @@
 """Rate limiting per key: a record passes if the key's last passed record is old enough.
 
 Each decision depends on the one before, so a key's records must be walked in order. To keep that
-walk short for a hot key, its records are first thinned out in parallel. The result is the same.
+walk short for a busy key, its records are first thinned out in parallel. The result is the same.
 """
 
 import math
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.times import floor_div, micros
-from headwire.operators.skew import HotKeys
-from headwire.workspace import materialize_counted
+from headwire.operators.skew import dimension_join, min_slice_rows
+from headwire.workspace import materialize_counted, materialize_measured
 
 # How many bands of one thinning step meet in a band of the next.
 _FAN_IN = 32
@@ -29,14 +29,9 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
             F.min("seq").alias("seq"), F.count("*").alias("n")
         )
     )
-    hot = HotKeys.find(instants, keys, n_instants)
-    if hot.hashes:
-        crowded, n_bands = instants.where(hot.condition), max(hot.n_salts, _FAN_IN)
-        while n_bands > 1:
-            crowded = _possible_passes(crowded, keys, wait, n_bands)
-            n_bands = math.ceil(n_bands / _FAN_IN)
-        instants = instants.where(~hot.condition).unionByName(crowded)
-
+    longest_walk = min_slice_rows(records.sparkSession)
+    if n_instants > longest_walk:
+        instants = _thin_busy_keys(instants, keys, wait, longest_walk)
     return (
         instants.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("at", "seq", "n"))).alias("sends"))
@@ -47,24 +42,50 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
 
 
 def _passes(sends: Column, wait: int) -> Column:
-    """Those of the sorted ``sends`` that pass, newest first; ``n`` includes the ones held."""
+    """Those of the sorted ``sends`` that pass, each counting the ones held after it in ``n``."""
 
-    def decide(passed: Column, send: Column) -> Column:
-        last, earlier = passed[0], F.slice(passed, 2, F.size(passed))
-        holding = last.withField("n", last["n"] + send["n"])
-        return F.when(send["at"] >= last["at"] + wait, F.concat(F.array(send), passed)).otherwise(
-            F.concat(F.array(holding), earlier)
-        )
+    def walked(earlier: Column, last: Column) -> Column:
+        return F.struct(earlier.alias("earlier"), last.alias("last"))
+
+    def all_passes(walk: Column) -> Column:
+        return F.array_append(walk["earlier"], walk["last"])
+
+    def step(walk: Column, send: Column) -> Column:
+        last = walk["last"]
+        held = walked(walk["earlier"], last.withField("n", last["n"] + send["n"]))
+        passed = walked(all_passes(walk), send)
+        return F.when(send["at"] >= last["at"] + wait, passed).otherwise(held)
 
-    return F.aggregate(F.slice(sends, 2, F.size(sends)), F.slice(sends, 1, 1), decide)
+    first = walked(F.slice(sends, 1, 0), sends[0])
+    return F.aggregate(F.slice(sends, 2, F.size(sends)), first, step, all_passes)
+
+
+def _thin_busy_keys(instants: DataFrame, keys: Sequence[str], wait: int, limit: int) -> DataFrame:
+    """Thin out the keys with more than ``limit`` instants, in ever fewer bands."""
+    busy, found = materialize_measured(
+        instants.groupBy(*keys).count().where(F.col("count") > limit),
+        n_keys=F.count("*"),
+        most=F.max("count"),
+    )
+    if not found["n_keys"]:
+        return instants
+    crowded, calm = (
+        dimension_join(instants, busy, keys, how, found["n_keys"])
+        for how in ("left_semi", "left_anti")
+    )
+    n_bands = max(math.ceil(found["most"] / limit), _FAN_IN)
+    while n_bands > 1:
+        crowded = _possible_passes(crowded, keys, wait, n_bands)
+        n_bands = math.ceil(n_bands / _FAN_IN)
+    return calm.unionByName(crowded)
 
 
 def _possible_passes(
     instants: DataFrame, keys: Sequence[str], wait: int, n_bands: int
 ) -> DataFrame:
-    """Fold the instants that cannot pass into the count ``n`` of the nearest earlier one that can.
+    """Fold each instant that cannot pass into the count ``n`` of the nearest earlier one that can.
 
-    Wind time round a dial with one lap per ``wait`` and cut the dial into bands. A wait ends where
+    Wind time onto a dial with one lap per ``wait`` and cut the dial into bands. A wait ends where
     on the dial it began, so a pass is either a band's first instant in some lap, or the next one
     allowed after a pass in the same band. Each band can follow those chains on its own, and what
     is left depends on the number of laps rather than on the traffic.

@@ -4,7 +4,7 @@ Views are never paired with all articles of their feed. Both are put on one time
 where a running count says how many articles each view could see.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions.times import MINUTE, elapsed, floor_div
@@ -14,31 +14,40 @@ from headwire.operators.skew import salted_join
 from headwire.schemas import ARTICLE_KEY
 from headwire.workspace import materialize_measured
 
-# Within a category, ``feed`` is ``*`` for the unfiltered feed and ``=<source>`` for a publisher's.
 _FEED = ("category", "feed")
-_EVENT_ORDER = ("at", "is_view", "new_id", "view_id")
-
-
-def _timeline(views: DataFrame, articles: DataFrame, carried: str) -> DataFrame:
-    """Articles and views per feed, each with the number of articles up to it in ``n_visible``."""
-    unfiltered, filtered = F.lit("*"), F.concat(F.lit("="), "source")
-    published = dedup_feed(articles.select(*ARTICLE_KEY, "url", "source")).withColumns(
-        {
-            "feed": F.explode(F.array(unfiltered, filtered)),
-            "at": F.col("publishedat"),
-            "is_view": F.lit(False),
-        }
-    )
-    viewed = views.withColumns(
-        {"feed": F.coalesce(filtered, unfiltered), "at": F.col("viewed_at"), "is_view": F.lit(True)}
+
+
+def _feed_names() -> tuple[Column, Column]:
+    """The names of the unfiltered feed and, for a row with a ``source``, of that publisher's."""
+    return F.lit("*"), F.concat(F.lit("="), "source")
+
+
+def _publications(articles: DataFrame) -> DataFrame:
+    """Each article's first row, once for every feed that it shows in."""
+    return (
+        dedup_feed(articles.select(*ARTICLE_KEY, "url", "source"))
+        .withColumn("feed", F.explode(F.array(*_feed_names())))
+        .where("feed IS NOT NULL")
+        .select(*_FEED, F.col("publishedat").alias("at"), "new_id", "url")
     )
-    events = (
-        published.unionByName(viewed, allowMissingColumns=True)
-        .dropna(subset=_FEED)
-        .select(*_FEED, *_EVENT_ORDER, carried)
+
+
+def _visits(views: DataFrame) -> DataFrame:
+    """Each view that names a category, with the feed that it asks for."""
+    unfiltered, filtered = _feed_names()
+    return (
+        views.where("category IS NOT NULL")
+        .withColumn("feed", F.coalesce(filtered, unfiltered))
+        .select(*_FEED, F.col("viewed_at").alias("at"), "view_id", "session_id")
     )
-    is_article = (~F.col("is_view")).cast("int")
-    return OrderedGroups.of(events, _FEED, _EVENT_ORDER).scan(n_visible=running_sum(is_article)).rows
+
+
+def _timeline(visits: DataFrame, published: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Both kinds of row per feed, each with the ``count`` of articles up to it in ``n_visible``."""
+    events = published.unionByName(visits, allowMissingColumns=True)
+    # An article has no ``view_id``, so it comes before the views of the same instant.
+    in_order = OrderedGroups.of(events, _FEED, ["at", "view_id", *tie_breakers])
+    return in_order.scan(n_visible=running_sum(F.zeroifnull("count"))).rows.drop("count")
 
 
 def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
@@ -47,19 +56,21 @@ def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) ->
     A feed's articles are packed into blocks of ``size``, of which a view needs at most two. So the
     result, many times the size of the log, is never shuffled.
     """
+    published = _publications(articles).withColumn("count", F.lit(1))
     timeline, counts = materialize_measured(
-        _timeline(views, articles, "url"), n_views=F.count_if("is_view")
+        _timeline(_visits(views).drop("session_id"), published, "new_id").drop("new_id"),
+        n_views=F.count("view_id"),
     )
     newest_no = F.col("n_visible")
     oldest_no = F.greatest(newest_no - size + 1, F.lit(1))
     article = F.struct(newest_no.alias("article_no"), F.col("at").alias("publishedat"), "url")
     blocks = (
-        timeline.where("NOT is_view")
+        timeline.where("view_id IS NULL")
         .groupBy(floor_div(newest_no, size).alias("block"), *_FEED)
         .agg(F.collect_list(article).alias("articles"))
     )
     needed = F.sequence(floor_div(oldest_no, size), floor_div(newest_no, size))
-    requests = timeline.where("is_view AND n_visible > 0").select(
+    requests = timeline.where("view_id IS NOT NULL AND n_visible > 0").select(
         *_FEED, "view_id", "at", "n_visible", F.explode(needed).alias("block")
     )
     return (
@@ -74,8 +85,9 @@ def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) ->
 
 def new_since_last_view(views: DataFrame, articles: DataFrame) -> DataFrame:
     """For each view in a session, how many articles came since the session last saw that feed."""
-    timeline = _timeline(views.where("session_id IS NOT NULL"), articles, "session_id")
-    counted = timeline.where("is_view").drop("is_view", "new_id")
+    published = _publications(articles).groupBy(*_FEED, "at").count()
+    timeline = _timeline(_visits(views).where("session_id IS NOT NULL"), published)
+    counted = timeline.where("view_id IS NOT NULL")
     visits = OrderedGroups.of(counted, ["session_id", *_FEED], ["at", "view_id"]).scan(
         previous_at=previous("at"), n_seen=previous("n_visible")
     )

@@ -25,7 +25,7 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_table(spark: SparkSession, data_dir: str, folder: str) -> ArticleTable:
     table = ArticleTable(spark, f"{folder}/articles")
-    table.replace_all(_stored(spark, data_dir))
+    table.add(_stored(spark, data_dir))
     return table
 
 

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark drops a checkpointed DataFrame's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch uploads only its changes to the state, not a snapshot of all of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording call sites makes every micro-batch's plan several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -63,6 +63,13 @@ class ArticleTable(KeyedTable):
         """Write upserts and deletions, told apart by ``deleted``."""
         self._write(changes, f"{self._generation()}-changes")
 
+    def add(self, articles: DataFrame) -> None:
+        """Upsert articles that hold each key once. In a table without rows, they form the base."""
+        if any(paths.exists(self.spark, folder) for folder in self._layer_folders()):
+            self.upsert(articles)
+        else:
+            self.replace_all(articles)
+
     def replace_all(self, articles: DataFrame) -> None:
         """Make ``articles``, which must hold each key once, the table's whole content.
 
@@ -108,8 +115,8 @@ class ArticleTable(KeyedTable):
             self.spark.catalog.recoverPartitions(self.name)
 
     def _generation(self) -> str:
-        marker = paths.last_match(self.spark, f"{self.location}/_generations/*")
-        return marker.rpartition("/")[2] if marker else _FIRST_GENERATION
+        markers = paths.matches_from_last(self.spark, f"{self.location}/_generations/*")
+        return next(markers, _FIRST_GENERATION).rpartition("/")[2]
 
     def _layer_folders(self) -> tuple[str, str]:
         prefix = f"{self.location}/layer={self._generation()}"

@@ -40,14 +40,10 @@ class CassandraArticles:
         )
         return self
 
-    def upsert(self, articles: DataFrame) -> None:
-        """Add or replace articles by key."""
+    def add(self, articles: DataFrame) -> None:
+        """Write articles; each replaces any row under its key."""
         articles.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Write changes. The connector has no row deletion, so a ``deleted`` row is an error."""
-        self.upsert(changes.where("assert_true(NOT deleted, 'Rows cannot be deleted.') IS NULL"))
-
     def current(self, category: str | None = None) -> DataFrame:
         """The current articles. A ``category`` is pushed down to the partition key."""
         return filter_category(self.spark.table(self.name), category).select(*ARTICLE_COLUMNS)

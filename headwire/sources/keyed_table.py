@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headwire.operators.ranking import first_per
-from headwire.sources.folders import read_folder
+from headwire.sources import paths
+from headwire.sources.folders import append, read_folder
+
+DELIVERIES_PER_ERA = 256
 
 
 class KeyedTable:
@@ -50,38 +53,52 @@ class KeyedTable:
         changes.write.partitionBy(self._partition_by).parquet(self.location, mode="append")
 
     def log(self) -> DataFrame:
-        """Every change written so far."""
+        """The changes written so far."""
         return read_folder(self.spark, self.location, self._log_schema)
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The rows that result from a part of the log that holds whole keys."""
-        return first_per(changes, self.key, self._precedence).where("NOT deleted").drop("deleted")
+        return self._winners(changes).where("NOT deleted").drop("deleted")
 
     def current(self) -> DataFrame:
         """One row per key. A filter on key columns reaches the scan."""
         return self.resolve(self.log())
 
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return first_per(changes, self.key, self._precedence)
+
     def _conformed(self, changes: DataFrame) -> DataFrame:
         """``changes`` with exactly the log's columns. Those that it lacks are null."""
         return changes.to(StructType.fromDDL(self._log_schema))
 
 
 class StreamTable(KeyedTable):
-    """A keyed table that one stream maintains; the latest delivery's row wins."""
+    """A keyed table that one stream maintains; the latest delivery's row wins.
+
+    Deliveries leave many small files, so they go to one folder per era. Before the next era begins,
+    their winning changes are copied to ``folded``, and the era's folder is never read again.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         precedence = ("delivery DESC", "deleted")
-        super().__init__(spark, location, f"{schema}, delivery BIGINT", key, precedence)
+        super().__init__(spark, f"{folder}/folded", f"{schema}, delivery BIGINT", key, precedence)
+        self.folder = folder
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Upsert ``rows`` as part of a delivery."""
-        self.upsert(rows.withColumn("delivery", F.lit(delivery)))
+        self._deliver(rows.withColumn("deleted", F.lit(False)), delivery)
 
     def replace(self, old: DataFrame, new: DataFrame, delivery: int) -> None:
         """Swap the rows ``old`` for ``new``, writing only the difference."""
         both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
         net = both.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        self.apply(net.withColumns({"deleted": F.col("sign") < 0, "delivery": F.lit(delivery)}))
+        self._deliver(net.withColumn("deleted", F.col("sign") < 0), delivery)
+
+    def log(self) -> DataFrame:
+        """The changes of the open era, and those that won in each earlier one."""
+        era = self._open_era()
+        closed = super().log()
+        return closed.unionByName(read_folder(self.spark, era, self._log_schema)) if era else closed
 
     def log_before(self, delivery: int) -> DataFrame:
         """The changes of earlier deliveries, so that a retried one starts where it first did."""
@@ -90,3 +107,13 @@ class StreamTable(KeyedTable):
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The resulting rows, without their delivery numbers."""
         return super().resolve(changes).drop("delivery")
+
+    def _open_era(self) -> str | None:
+        return next(paths.matches_from_last(self.spark, f"{self.folder}/era-*"), None)
+
+    def _deliver(self, changes: DataFrame, delivery: int) -> None:
+        era, open_era = f"era-{delivery // DELIVERIES_PER_ERA:010d}", self._open_era()
+        if open_era and not open_era.endswith(era):
+            self.apply(self._winners(read_folder(self.spark, open_era, self._log_schema)))
+        numbered = changes.withColumn("delivery", F.lit(delivery))
+        append(self._conformed(numbered), f"{self.folder}/{era}")

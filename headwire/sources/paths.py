@@ -1,5 +1,6 @@
 """Looking at paths on any file system that Spark can read: local, HDFS or an object store."""
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,8 @@ def make_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"Cannot create {location}.")
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any does."""
+def matches_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in reverse alphabetical order."""
     files, path = _on_file_system(spark, pattern)
-    matches = files.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    for match in reversed(files.globStatus(path) or ()):
+        yield match.getPath().toString()

@@ -23,8 +23,10 @@ class Snapshots:
 
     def newest(self) -> str | None:
         """The name of the newest complete snapshot, if there is one."""
-        marker = paths.last_match(self.spark, f"{self.location}/[0-9]*-*/_SUCCESS")
-        return marker.split("/")[-2] if marker else None
+        for folder in paths.matches_from_last(self.spark, f"{self.location}/[0-9]*-*"):
+            if paths.exists(self.spark, f"{folder}/_SUCCESS"):
+                return folder.rpartition("/")[2]
+        return None
 
     def current(self) -> DataFrame:
         """The rows of the newest complete snapshot; none before the first."""

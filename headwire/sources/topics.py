@@ -4,7 +4,7 @@ Both yield ``TOPIC_RECORD`` rows, in which ``seq`` is the record's unique positi
 """
 
 from collections.abc import Mapping
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,10 +109,11 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, topic: str | Topic) -> Topic:
-    """The topic at a folder or at ``kafka://host:port/name``. An open topic is returned as is."""
+    """The topic at a folder or at ``kafka://host:port/name?option=value``, unless it is open."""
     if not isinstance(topic, str):
         return topic
     address = urlsplit(topic)
     if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+        options = dict(parse_qsl(address.query))
+        return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
     return FolderTopic(spark, topic)

@@ -80,6 +80,8 @@ def start_feed(
     first snapshot over existing articles, or when a delivery displaces an article that is on show.
     """
     consumer = _consumer_of(spark, table)
+    if isinstance(consumer.articles, CassandraArticles):
+        raise ValueError("The live feed needs topic positions, which a database table lacks.")
     snapshots = feed_snapshots(spark, feed_location)
     had_articles = snapshots.newest() is None and not consumer.articles.log().isEmpty()
     columns = ["seq", *FEED_COLUMNS]

@@ -71,9 +71,9 @@ def start_stateful(
 def require_own_checkpoint(table: StreamTable, checkpoint: str) -> None:
     """Refuse to restart delivery numbers over a table whose old rows would outrank the new ones."""
     spark = table.spark
-    if paths.exists(spark, table.location) and not paths.exists(spark, f"{checkpoint}/offsets"):
+    if paths.exists(spark, table.folder) and not paths.exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(
-            f"{table.location} was written under another checkpoint. "
+            f"{table.folder} was written under another checkpoint. "
             "Restore that checkpoint, or rebuild the table in a new location."
         )
 

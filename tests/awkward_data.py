@@ -82,6 +82,7 @@ BROKEN_VALUES = (
     b'{"url": "a"}, {"url": "b"}',
     b"{'url': 'a'}",
     b'{"title": 7, "source": {"name": "N"}, "category": true, "URL": [1], "a \\"b\\" ": "7"}',
+    b'{"key: " :\t"", ":": -1.5, "\\u0022 ": false, "": "null", "x": "\\":\\"", "y": "{}"}',
 )
 BROKEN_BODIES = (
     None,

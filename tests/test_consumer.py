@@ -101,7 +101,7 @@ def test_the_stream_carries_on_when_retention_takes_unread_records(spark, tmp_pa
     assert stored_seqs(Consumer(spark, table)) == [2]
 
 
-def test_the_live_feed_starts_from_the_table_and_refills_from_it(spark, tmp_path, consumer, records):
+def test_the_live_feed_starts_and_refills_from_the_table(spark, tmp_path, consumer, records):
     def deliver(seq, url, day):
         value = message(url=url, publishedAt=f"2024-03-{day}")
         append(records(record(seq, value, batch_id=1)), f"{tmp_path}/topic")

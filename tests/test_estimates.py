@@ -125,9 +125,9 @@ def test_every_newer_url_gets_a_subject(spark, folder):
 
 def test_the_classifier_beats_the_commonest_subject(spark):
     suggestions = estimates.category_classifier(spark, data_dir("sf0.1"))
-    judged = rows_of(suggestions.where("actual IS NOT NULL"), "actual", "predicted")
-    accuracy = sum(actual == predicted for actual, predicted in judged) / len(judged)
-    assert accuracy >= commonest_share([actual for actual, _ in judged]) + 0.3
+    labelled = rows_of(suggestions.where("actual IS NOT NULL"), "actual", "predicted")
+    accuracy = sum(actual == predicted for actual, predicted in labelled) / len(labelled)
+    assert accuracy >= commonest_share([actual for actual, _ in labelled]) + 0.3
 
 
 def test_every_subject_url_gets_a_topic_that_follows_from_its_text(spark, folder):

@@ -100,7 +100,7 @@ def test_splitting_by_keys_loses_no_row_and_misses_no_key(lopsided, lookup, any_
 def test_the_throttle_equals_a_walk_through_all_records(spark, any_size):
     dice, interval = Random(1), timedelta(minutes=30)
     sends = [
-        (seq, dice.choice(["hot", f"k{dice.randrange(40)}"]), at(seconds=10 * dice.randrange(6_000)))
+        (seq, dice.choice(["hot", f"k{dice.randrange(40)}"]), at(dice.randrange(6_000) / 6))
         for seq in range(2_000)
     ]
     passes = {}

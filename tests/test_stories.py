@@ -79,7 +79,7 @@ def test_source_influence_on_awkward_data(spark, awkward_dir, as_if_huge):
 
 def test_pagerank_over_several_blocks(spark):
     dice = Random(0)
-    weights = Counter((dice.randrange(30), dice.choice([0, dice.randrange(40)])) for _ in range(400))
-    edges = [(src, dst, weight) for (src, dst), weight in weights.items()]
+    votes = [(dice.randrange(30), dice.choice([0, dice.randrange(40)])) for _ in range(400)]
+    edges = [(src, dst, weight) for (src, dst), weight in Counter(votes).items()]
     table = frame(spark, "src BIGINT, dst BIGINT, weight BIGINT", edges)
     assert_is_pagerank(pagerank(table, edges_per_block=80), edges)

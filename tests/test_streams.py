@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from headwire.plans import all_plans, consumer, monitors, producer, tables
 from headwire.schemas import TOPIC_RECORD
+from headwire.sources import keyed_table
 from headwire.sources.folders import append
 from headwire.streaming import counters, novelty
 from headwire.streaming.replay import in_deliveries, replay
@@ -60,6 +61,7 @@ def unruly_streams(monkeypatch):
 
         replay(deliveries, drain_or_restart)
 
+    monkeypatch.setattr(keyed_table, "DELIVERIES_PER_ERA", 2)
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_one_crash)
     for module in (consumer, monitors, producer, tables):
         monkeypatch.setattr(module, "in_deliveries", scattered)

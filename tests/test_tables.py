@@ -12,6 +12,7 @@ from headwire.plans import tables
 from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_IMPORT, ARTICLE_WRITE
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import NumberedFolder
+from headwire.sources.keyed_table import DELIVERIES_PER_ERA, StreamTable
 from headwire.sources.snapshots import Snapshots
 from tests.awkward_data import CATEGORIES
 from tests.support import article, at, frame, physical_plan, rows_of, run_sql
@@ -58,7 +59,8 @@ def test_the_last_write_wins_in_any_order_of_arrival(spark, table, rejects, any_
     keyless = article(0, "c", new_id=None, version=3, write_id=3)
     for batch in ([newer, keyless], [older], [newer, keyless]):
         load.upsert_articles(frame(spark, ARTICLE_WRITE, batch), table, rejects)
-    assert rows_of(table.current(), "url", "title", "version") == [("a", None, 2), ("b", None, None)]
+    current = rows_of(table.current(), "url", "title", "version")
+    assert current == [("a", None, 2), ("b", None, None)]
     rejected = load.rejected_writes(spark, rejects).current()
     assert rows_of(rejected, "write_id", "reason") == [(3, "no_id")]
 
@@ -142,6 +144,22 @@ def test_compacting_is_final_and_never_overwrites(spark, tmp_path):
         maintain.compact_articles(articles, f"{tmp_path}/once")
 
 
+def test_a_stream_table_folds_each_era_and_lets_its_last_delivery_be_retried(spark, tmp_path):
+    def rows(*values):
+        return frame(spark, "key STRING, n BIGINT", list(values))
+
+    table = StreamTable(spark, f"{tmp_path}/counts", "key STRING, n BIGINT", key=["key"])
+    table.write(rows(("a", 1), ("b", 1)), delivery=0)
+    table.write(rows(("a", 2)), delivery=1)
+    for _attempt in range(2):
+        before = table.resolve(table.log_before(DELIVERIES_PER_ERA))
+        assert rows_of(before) == [("a", 2), ("b", 1)]
+        table.replace(before, rows(("a", 2), ("c", 1)), DELIVERIES_PER_ERA)
+    table.write(rows(("c", 2)), delivery=9 * DELIVERIES_PER_ERA)
+    assert rows_of(table.current()) == [("a", 2), ("c", 2)]
+    assert rows_of(table.log().where("key = 'a'"), "n") == [(2,)]
+
+
 def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), "id BIGINT")
     assert snapshots.current().collect() == []
