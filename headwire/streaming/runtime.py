@@ -17,7 +17,7 @@ from headwire.operators.skew import split_by_keys
 from headwire.sources import paths
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic, open_topic
-from headwire.workspace import materialize_measured
+from headwire.workspace import is_cluster, materialize_measured
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
@@ -55,11 +55,11 @@ def start_stateful(
 ) -> StreamingQuery:
     """Like :func:`start`, handing over the changed rows of a stream with large state.
 
-    Spark's default state store lives on the heap, which a row per article would outgrow. So unless
-    the session names a store, this one stream gets RocksDB.
+    Spark's default state store lives on the heap, which a row per article would outgrow at scale.
+    So on a cluster whose session names no store, this one stream gets RocksDB.
     """
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    if settings.get(_STATE_STORE_SETTING, None) or not is_cluster(stream.sparkSession):
         return start(stream, handle, checkpoint, trigger, "update")
     settings.set(_STATE_STORE_SETTING, _ROCKSDB)
     try:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether the session may span several machines."""
+    return not spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if is_cluster(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="headwire-")
     if not in_use:

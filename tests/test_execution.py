@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from headwire.plans import audits, consumer, dashboard, estimates, reports
+from headwire.streaming.runtime import UNTIL_DRAINED, start_stateful
 from headwire.workspace import new_folder, shared_folder
 from tests.support import data_dir, physical_plan
 
@@ -55,9 +56,21 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def session_without_settings(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_settings("yarn"))
+
+
+@pytest.mark.parametrize(("master", "on_disk"), [("yarn", True), ("local[8]", False)])
+def test_large_state_goes_to_disk_on_a_cluster_and_the_session_is_restored(master, on_disk):
+    session = session_without_settings(master)
+    start_stateful(Mock(sparkSession=session), Mock(), "checkpoint", UNTIL_DRAINED)
+    assert ("RocksDB" in str(session.conf.set.call_args)) == on_disk
+    assert session.conf.unset.called == on_disk

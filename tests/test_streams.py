@@ -94,8 +94,6 @@ def test_a_repeat_after_a_restart_is_not_written_again(spark, tmp_path):
         lambda: novelty.start_first_seen(spark, topic, table, checkpoint, UNTIL_DRAINED),
     )
     assert rows_of(novelty.first_seen_table(spark, table).log(), "seq") == [(0,)]
-    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_table_is_not_continued_under_a_new_checkpoint(spark, tmp_path):
