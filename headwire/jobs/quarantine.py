@@ -1,7 +1,7 @@
 """Sorting out the topic records that the article table cannot hold.
 
-Each job decodes the topic once and fills both of its folders in a single write, so that a record
-lands in exactly one of them, or the job fails and neither appears.
+Each job fills both of its folders in a single write, so that a record is decoded once and lands in
+exactly one of them.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from headwire.sources.folders import write_new
 def quarantine_invalid(records: DataFrame, location: str, strict: bool = False) -> DataFrame:
     """Sort records into ``verdict=valid`` and ``verdict=quarantine`` under a new ``location``.
 
-    Returns the quarantined ones, which keep their raw value and a ``reason``. With ``strict``, an
-    invalid record raises instead and nothing is written.
+    Returns the quarantined ones, which keep their raw value and a ``reason``. With ``strict``, a
+    pass ahead of the write raises at the first invalid record, so that nothing is written.
     """
     checked = check_records(records)
     if strict:

@@ -1,18 +1,15 @@
-"""Connected components and PageRank on edge tables. Every iteration is checkpointed."""
+"""Connected components and PageRank on edge tables. Each iteration goes to the shared folder."""
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.operators.skew import HotKeys, salted_join
-from headwire.workspace import materialize_counted, materialize_measured
+from headwire.operators.skew import dimension_join, salted_join
+from headwire.sources.folders import write_new
+from headwire.workspace import materialize, materialize_measured, new_folder, observed
 
 DAMPING = 0.85
-EDGES_PER_BLOCK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,95 +42,68 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _pointing_down(links: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct edges from their greater end, ``node``, to their lesser end, ``root``."""
+    """Distinct edges from their greater end, ``node``, to their lesser, ``root``; and how many.
+
+    They go to a table, whose size Spark knows. A checkpoint would keep the estimate, which every
+    join squares, until merely computing with that number stalls the planner.
+    """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    return materialize_counted(edges.distinct())
+    distinct, found = observed(edges.distinct(), n_edges=F.count("*"))
+    return write_new(distinct, new_folder(links.sparkSession, "edges")), found.get["n_edges"]
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-11,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node``'s ``in_weight``, ``out_weight`` and ``rank`` over ``src``, ``dst``, ``weight``.
 
-    Ranks sum to 1, and a node without outgoing edges spreads its rank evenly. They are the
-    normalised solution of ``score = 1 + damping * inflow``, found by block Jacobi iteration: nodes
-    are hashed into blocks of bounded size, each task settles the flow inside its block, and a join
-    passes on the flow between blocks. The fewer the blocks, the fewer the iterations.
+    Ranks sum to 1, and a node without outgoing edges spreads its rank evenly. The iteration stops
+    when the ranks change by less than ``tolerance`` in all.
     """
-    edges, n_edges = materialize_counted(edges)
-    n_blocks = max(1, math.ceil(n_edges / edges_per_block))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), n_blocks)
-
-    inner = edges.where(block("src") == block("dst")).withColumn("block", block("src"))
-    crossing = edges.where(block("src") != block("dst"))
-    busy_sources = HotKeys.find(edges, ["src"], n_edges)
-    nodes = _weighted_nodes(edges).withColumns(
-        {"block": block("node"), "inflow": F.lit(0.0), "score": F.lit(0.0)}
+    rank, is_sink = F.col("rank"), F.col("out_weight") == 0
+    links, found = materialize_measured(
+        _flow_links(materialize(edges)), n_nodes=F.count("out_weight"), n_sinks=F.count_if(is_sink)
     )
-    score, sends = F.col("score"), F.col("out_weight") > 0
-    for _ in range(_iteration_limit(damping, tolerance)):
-        nodes, sums = materialize_measured(
-            _settle_blocks(nodes, inner, damping, tolerance),
-            n_nodes=F.count("*"),
-            total=F.sum(score),
-            passed_on=F.sum(F.when(sends, score)),
-            change=F.sum("change"),
+    n_nodes, is_own_link = max(found["n_nodes"], 1), F.isnotnull("out_weight")
+    nodes = links.where(is_own_link).withColumn("rank", F.lit(1 / n_nodes))
+    in_sinks = found["n_sinks"] / n_nodes
+
+    received = damping * F.sum(rank * F.col("share"))
+    weights = [F.max(column).alias(column) for column in ("in_weight", "out_weight")]
+    before = F.max(F.when(is_own_link, rank)).alias("before")
+    progress = {
+        "change": F.zeroifnull(F.sum(F.abs(rank - F.col("before")))),
+        "in_sinks": F.zeroifnull(F.sum(F.when(is_sink, rank))),
+    }
+    # The error starts below 2 and shrinks by at least ``damping`` in each step.
+    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
+        senders = nodes.selectExpr("node AS src", "rank")
+        even_share = (1 - damping + damping * in_sinks) / n_nodes
+        nodes, step = materialize_measured(
+            dimension_join(links, senders, ["src"], "inner", n_nodes)
+            .groupBy("node")
+            .agg(*weights, (received + even_share).alias("rank"), before),
+            **progress,
         )
-        if n_blocks == 1 or sums["change"] <= tolerance * sums["total"]:
-            rank = (score / sums["total"]).alias("rank")
-            return nodes.select("node", "in_weight", "out_weight", rank)
-
-        # Scaling the scores to the total that the solution must have removes the slowest error.
-        scale = sums["n_nodes"] / (sums["total"] - damping * sums["passed_on"])
-        senders = nodes.where(sends).select(
-            F.col("node").alias("src"), (scale * score / F.col("out_weight")).alias("unit")
-        )
-        inflows = (
-            busy_sources.join(crossing, senders, "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("unit") * F.col("weight")).alias("inflow"))
-        )
-        nodes = nodes.drop("change").join(inflows, "node", "left").fillna({"inflow": 0.0})
-    raise RuntimeError(f"PageRank did not settle to within {tolerance}.")
+        in_sinks = step["in_sinks"]
+        if step["change"] < tolerance:
+            break
+    return nodes.drop("before")
 
 
-def _weighted_nodes(edges: DataFrame) -> DataFrame:
-    ends = "stack(2, dst, weight, 0L, src, 0L, weight) AS (node, incoming, outgoing)"
-    return (
+def _flow_links(edges: DataFrame) -> DataFrame:
+    """The ``share`` of each ``src``'s rank that flows to a ``node``.
+
+    Every node also has a link to itself. It carries no rank, only the node's total weights, and
+    keeps a node that nothing points at in every iteration.
+    """
+    ends = "stack(2, dst, weight, 0L, src, 0L, weight) AS (src, incoming, outgoing)"
+    totals = (
         edges.selectExpr(ends)
-        .groupBy("node")
+        .groupBy("src")
         .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"))
     )
-
-
-def _iteration_limit(damping: float, tolerance: float) -> int:
-    """Twice the steps in which an error that shrinks by ``damping`` falls below ``tolerance``."""
-    return 2 * math.ceil(math.log(tolerance) / math.log(damping))
-
-
-def _settle_blocks(
-    nodes: DataFrame, inner: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """Solve each block's scores for the ``inflow`` that it gets from the other blocks."""
-    n_steps = _iteration_limit(damping, tolerance)
-    kept = ["node", "in_weight", "out_weight", "block"]
-
-    def settle(members: pa.Table, links: pa.Table) -> pa.Table:
-        names = members["node"].combine_chunks()
-        src, dst = (pc.index_in(links[end], names).to_numpy() for end in ("src", "dst"))
-        share = damping * links["weight"].to_numpy() / members["out_weight"].to_numpy()[src]
-        score = base = 1 + damping * members["inflow"].to_numpy()
-        for _ in range(n_steps):
-            score = base + np.bincount(dst, score[src] * share, minlength=base.size)
-        change = np.abs(score - members["score"].to_numpy())
-        scored = members.select(kept).append_column("score", [score])
-        return scored.append_column("change", [change])
-
-    schema = nodes.select(*kept, "score", F.col("score").alias("change")).schema.toNullable()
-    return nodes.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(settle, schema)
+    flows = salted_join(edges, totals, ["src"], "inner").selectExpr(
+        "src", "dst AS node", "weight / out_weight AS share"
+    )
+    own_links = totals.withColumns({"node": F.col("src"), "share": F.lit(0.0)})
+    return flows.unionByName(own_links, allowMissingColumns=True)

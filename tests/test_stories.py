@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 import regex
 
+from headwire.analytics.stories import story_clusters
 from headwire.operators.graphs import DAMPING, connected_components, pagerank
 from headwire.plans import reports
 from headwire.plans.sql import definition
-from tests.support import data_dir, frame, rows_of, run_sql
+from headwire.schemas import ARTICLE
+from tests.support import article, at, data_dir, frame, rows_of, run_sql
 
 
 def expected_stories(folder):
@@ -59,6 +61,26 @@ def test_story_clusters_on_awkward_data(spark, awkward_dir, as_if_huge):
     assert rows_of(reports.story_clusters(spark, awkward_dir)) == expected_stories(awkward_dir)
 
 
+def test_edits_chain_reprints_together_and_empty_headlines_link_nothing(spark):
+    titles = [
+        ("d", "Storm closes port"),
+        ("c", "STORM closes  port!"),
+        ("c", "Port reopens"),
+        ("b", "port reopens"),
+        ("b", "Ships return"),
+        ("e", "Ships return"),
+        ("x", "?!"),
+        ("y", "?!"),
+        ("z", None),
+        ("", "Ships return"),
+    ]
+    rows = [article(minute, url, title=title) for minute, (url, title) in enumerate(titles)]
+    assert rows_of(story_clusters(frame(spark, ARTICLE, rows))) == [
+        *((url, "b", 4, at(0)) for url in "bcde"),
+        *((url, url, 1, at(minute)) for minute, url in enumerate("xyz", start=6)),
+    ]
+
+
 def test_long_chains_are_followed_to_their_end(spark):
     shuffled, rising = Random(0).sample(range(150), 150), range(200, 350)
     links = frame(spark, "a BIGINT, b BIGINT", [*pairwise(shuffled), *pairwise(rising), (999, 999)])
@@ -77,9 +99,9 @@ def test_source_influence_on_awkward_data(spark, awkward_dir, as_if_huge):
     assert_is_pagerank(reports.source_influence(spark, awkward_dir), votes)
 
 
-def test_pagerank_over_several_blocks(spark):
+def test_pagerank_with_a_hub_sinks_and_loops(spark):
     dice = Random(0)
     votes = [(dice.randrange(30), dice.choice([0, dice.randrange(40)])) for _ in range(400)]
     edges = [(src, dst, weight) for (src, dst), weight in Counter(votes).items()]
     table = frame(spark, "src BIGINT, dst BIGINT, weight BIGINT", edges)
-    assert_is_pagerank(pagerank(table, edges_per_block=80), edges)
+    assert_is_pagerank(pagerank(table), edges)
