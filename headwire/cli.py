@@ -1,8 +1,8 @@
 """Collect, store and serve news headlines with Apache Spark.
 
-A TOPIC is a folder or kafka://host:port/name. A TABLE is a folder or, where a command says so,
-cassandra://host/keyspace.table. Secrets come from the environment: HEADWIRE_API_KEY for the
-headline service, HEADWIRE_DATABASE_USER and HEADWIRE_DATABASE_PASSWORD for the database.
+A TOPIC is a folder or kafka://host:port/name. An article TABLE is a folder or, except for load,
+archive and consolidate, cassandra://host/keyspace.table. Secrets come from the environment:
+HEADWIRE_API_KEY, HEADWIRE_DATABASE_USER and HEADWIRE_DATABASE_PASSWORD.
 """
 
 import inspect
@@ -20,24 +20,27 @@ from headwire.jobs import load, maintain, serve
 from headwire.jobs.consume import Articles, Consumer
 from headwire.plans import all_plans
 from headwire.session import build_session
-from headwire.sources import service
+from headwire.sources import paths, service
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.cassandra import CassandraArticles, catalog_settings
-from headwire.streaming import counters, lateness, novelty, sessions, throttle
+from headwire.streaming import counters, delivery_match, lateness, novelty, sessions, throttle
 from headwire.streaming.consumer import start_feed, start_ingest
 from headwire.streaming.producer import start_live_producer
 from headwire.streaming.runtime import EVERY_TEN_SECONDS, UNTIL_DRAINED
 
 DATABASE_CATALOG = "headwire_database"
 
+# Each monitor, with the table that it keeps.
 _MONITORS = {
-    "first-seen": novelty.start_first_seen,
-    "resend-throttle": throttle.start_resend_throttle,
-    "hourly-volume": counters.start_hourly_volume,
-    "source-activity": counters.start_source_activity,
-    "url-sessions": sessions.start_url_sessions,
-    "category-silences": sessions.start_category_silences,
-    "late-arrivals": lateness.start_late_arrivals,
+    "first-seen": (novelty.start_first_seen, novelty.first_seen_table),
+    "unstored": (novelty.start_unstored, novelty.unstored_table),
+    "resend-throttle": (throttle.start_resend_throttle, throttle.passed_table),
+    "hourly-volume": (counters.start_hourly_volume, counters.hourly_volume_table),
+    "source-activity": (counters.start_source_activity, counters.source_activity_table),
+    "url-sessions": (sessions.start_url_sessions, sessions.url_session_table),
+    "category-silences": (sessions.start_category_silences, sessions.silence_table),
+    "late-arrivals": (lateness.start_late_arrivals, lateness.late_arrival_table),
+    "delivery-match": (delivery_match.start_delivery_match, delivery_match.match_table),
 }
 
 # Each way of loading, with the schema of its input.
@@ -59,6 +62,13 @@ def open_articles(spark: SparkSession, table: str) -> Articles:
     return CassandraArticles(spark, f"{DATABASE_CATALOG}.{address.path.strip('/')}")
 
 
+def _existing(table: str) -> str:
+    """``table``, unless it is a folder that does not exist and would just read as empty."""
+    if urlsplit(table).scheme != "cassandra" and not paths.exists(build_session(), table):
+        raise SystemExit(f"There is no table at {table}.")
+    return table
+
+
 def _list(_args: Namespace) -> None:
     """List the ready-made plans."""
     for name, plan in all_plans().items():
@@ -99,13 +109,26 @@ def _consume(args: Namespace) -> None:
 
 def _monitor(args: Namespace) -> None:
     """Keep one of the topic's monitoring tables current."""
-    start = _MONITORS[args.monitor]
-    start(build_session(), args.topic, args.table, args.checkpoint, args.trigger).awaitTermination()
+    spark, (start, _) = build_session(), _MONITORS[args.monitor]
+    if bool(args.against) != (args.monitor in ("unstored", "delivery-match")):
+        raise SystemExit("The monitors unstored and delivery-match need --against; no others do.")
+    inputs = [args.topic]
+    if args.monitor == "unstored":
+        inputs.append(open_articles(spark, _existing(args.against)).current())
+    elif args.against:
+        inputs.append(args.against)
+    start(spark, *inputs, args.table, args.checkpoint, args.trigger).awaitTermination()
+
+
+def _export(args: Namespace) -> None:
+    """Write the current rows of the article table, or of a monitor's, as plain Parquet."""
+    open_table = _MONITORS[args.monitor][1] if args.monitor else open_articles
+    open_table(build_session(), _existing(args.table)).current().write.parquet(args.output)
 
 
 def _feed(args: Namespace) -> None:
     """Print a category's latest cards as JSON lines, from a folder or a database."""
-    articles = open_articles(build_session(), args.table).current(args.category)
+    articles = open_articles(build_session(), _existing(args.table)).current(args.category)
     cards = serve.latest_cards(articles, args.as_of, args.source)
     for card in cards.orderBy("pos").toJSON().collect():
         print(card)
@@ -122,14 +145,21 @@ def _load(args: Namespace) -> None:
 def _archive(args: Namespace) -> None:
     """Move old articles from the article table to a monthly archive."""
     spark = build_session()
+    live = ArticleTable(spark, _existing(args.table))
     archive = maintain.archive_table(spark, args.archive)
-    n_moved = maintain.archive_articles(ArticleTable(spark, args.table), archive, args.before)
+    n_moved = maintain.archive_articles(live, archive, args.before)
     print(f"Archived {n_moved} articles.")
 
 
+def _compact(args: Namespace) -> None:
+    """Copy the article table to a new folder, keeping the first row per category and URL."""
+    articles = open_articles(build_session(), _existing(args.table)).current()
+    maintain.compact_articles(articles, args.output)
+
+
 def _consolidate(args: Namespace) -> None:
     """Fold the article table's changes into a new base, so that reading it is a plain scan."""
-    ArticleTable(build_session(), args.table).consolidate()
+    ArticleTable(build_session(), _existing(args.table)).consolidate()
 
 
 def _utc_time(text: str) -> datetime:
@@ -180,7 +210,12 @@ def _parser() -> ArgumentParser:
     consume.add_argument("--feed", help="also publish snapshots of the latest feed here")
     consume.add_argument("--strict", action="store_true", help="fail instead of rejecting")
 
-    stream_command("monitor", _monitor).add_argument("monitor", choices=_MONITORS)
+    monitor = stream_command("monitor", _monitor)
+    monitor.add_argument("monitor", choices=_MONITORS)
+    monitor.add_argument("--against", help="the article table or the landed answers to compare to")
+
+    export = command("export", _export, "--table", "--output")
+    export.add_argument("--monitor", choices=_MONITORS, help="the monitor that keeps the table")
 
     feed = command("feed", _feed, "--table", "--category")
     feed.add_argument("--source", help="show this publisher only")
@@ -191,6 +226,7 @@ def _parser() -> ArgumentParser:
     archive = command("archive", _archive, "--table", "--archive")
     archive.add_argument("--before", type=_utc_time, required=True)
 
+    command("compact", _compact, "--table", "--output")
     command("consolidate", _consolidate, "--table")
     return parser
 

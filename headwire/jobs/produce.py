@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headwire.operators.messages import encode_messages
 from headwire.operators.responses import distinct_responses, flatten_articles, unnest_articles
+from headwire.operators.skew import without_mass_copies
 from headwire.schemas import RESPONSE
 from headwire.sources.folders import NumberedFolder
 from headwire.sources.service import Service
@@ -48,9 +49,8 @@ def publish_messages(responses: DataFrame, topic: Topic) -> None:
 
     There is no cursor: a headline that a later poll returns again is sent again.
     """
-    answered = responses.where("error IS NULL").select(
-        "response_id", "poll_id", "category", "body", "error"
-    )
+    needed = responses.select("response_id", "poll_id", "category", "body", "error")
+    answered = without_mass_copies(needed, ["response_id"]).where("error IS NULL")
     # One shuffle by range both orders the responses and brings a response's copies together.
     ranged = topic.unpublished(answered).repartitionByRange("response_id")
     in_order = distinct_responses(ranged).sortWithinPartitions("response_id")

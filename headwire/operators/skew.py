@@ -90,6 +90,17 @@ class HotKeys:
         return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def without_mass_copies(
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
+    """Keep one of the copies that share a hot key. Only those are shuffled; other copies stay."""
+    hot = HotKeys.find(rows, keys, n_rows)
+    if not hot.hashes:
+        return rows
+    originals = rows.where(hot.condition).dropDuplicates(list(keys))
+    return rows.where(~hot.condition).unionByName(originals)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -93,7 +93,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         {inbox: responses, topic: _topic_deliveries(spark, data_dir)},
         lambda: delivery_match.start_delivery_match(
-            spark, inbox, topic, table, f"{folder}/checkpoint", UNTIL_DRAINED
+            spark, topic, inbox, table, f"{folder}/checkpoint", UNTIL_DRAINED
         ),
     )
     return delivery_match.match_table(spark, table).current()

@@ -106,6 +106,7 @@ class ArticleTable(KeyedTable):
         if namespace:
             self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
         has_files = paths.exists(self.spark, self.location)
+        paths.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._file_schema}, layer STRING) "
             "USING parquet PARTITIONED BY (layer, category) LOCATION :location",

@@ -10,6 +10,7 @@ from headwire.functions.text import fingerprint
 from headwire.functions.times import MINUTE, micros
 from headwire.operators.ordered import OrderedGroups, following, running_sum
 from headwire.operators.responses import flatten_articles, unnest_articles
+from headwire.operators.skew import without_mass_copies
 from headwire.schemas import MESSAGE_COLUMNS, RESPONSE
 from headwire.sources.folders import stream_folder
 from headwire.sources.keyed_table import StreamTable
@@ -42,8 +43,8 @@ def match_table(spark: SparkSession, location: str) -> StreamTable:
 
 def start_delivery_match(
     spark: SparkSession,
-    responses_location: str,
     topic: str | Topic,
+    responses_location: str,
     location: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
@@ -65,7 +66,8 @@ def start_delivery_match(
             F.col("at").between(delivery.low - reach, delivery.high + reach)
             & (F.isnotnull("seq") | (F.col("at") <= delivery.high))
         )
-        events = delivery.rows.unionByName(history.resolve(delivery.touching(nearby, ["content"])))
+        arrived = without_mass_copies(delivery.rows, _EVENT_KEY, delivery.n_rows)
+        events = arrived.unionByName(history.resolve(delivery.touching(nearby, ["content"])))
         matches.write(_count_sends(events, reach), delivery.number)
         history.write(delivery.rows, delivery.number)
 

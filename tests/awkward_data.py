@@ -128,7 +128,7 @@ class _Dice(Random):
         return self.texts() | {"publishedAt": published}
 
     def with_repeats(self, rows: list) -> list:
-        return rows + self.sample(rows, len(rows) // 8)
+        return rows + self.sample(rows, len(rows) // 8) + [rows[1]] * (len(rows) // 2)
 
 
 def _responses_and_sends(dice: _Dice, requests: list[tuple]) -> tuple[list, list]:
@@ -140,7 +140,7 @@ def _responses_and_sends(dice: _Dice, requests: list[tuple]) -> tuple[list, list
         odd = BROKEN_BODIES[number // 4 % len(BROKEN_BODIES)]
         body = json.dumps({"articles": nested}) if number % 4 else odd
         ids = (2**40 + number, dice.skewed([1, 2, 3]), dice.randrange(12), request_no)
-        error = dice.sometimes(["timeout", ""], None)
+        error = dice.choice(["timeout", ""]) if number % 5 == 3 else None
         responses.append((*ids, category, country, fetched_at, body, error))
         for fields in page:
             sent_at = dice.choice([fetched_at, fetched_at + (at(1) - at()), dice.send_time()])

@@ -6,10 +6,10 @@ import pytest
 
 from headwire.cli import main
 from headwire.plans import all_plans
-from headwire.schemas import ARTICLE_IMPORT, TOPIC_RECORD
+from headwire.schemas import ARTICLE, ARTICLE_IMPORT, TOPIC_RECORD
+from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import append
-from headwire.streaming.counters import hourly_volume_table
-from tests.support import at, data_dir, frame, message, record, rows_of
+from tests.support import article, at, data_dir, frame, message, record, rows_of
 
 
 @pytest.fixture
@@ -40,12 +40,29 @@ def test_the_life_of_a_table(spark, tmp_path, run):
     archived = run("archive --table @articles --archive @archive --before 2024-01-01")
     assert archived == ["Archived 1 articles."]
     assert shown() == [("c", "0h 5m ago"), ("a", "14h 30m ago")]
+    for command in ("export", "compact"):
+        run(f"{command} --table @articles --output @{command}")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{command}"), "url") == [("a",), ("c",)]
 
 
 def test_a_monitor_fills_its_table(spark, tmp_path, run):
     run("monitor hourly-volume --topic @topic --table @volume --checkpoint @progress --once")
-    volume = hourly_volume_table(spark, f"{tmp_path}/volume").current()
-    assert rows_of(volume, "n_messages", "n_urls") == [(1, 1), (1, 1)]
+    run("export --monitor hourly-volume --table @volume --output @rows")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows"), "n_messages", "n_urls") == [(1, 1)] * 2
+
+
+def test_a_comparing_monitor_needs_its_second_input(spark, tmp_path, run):
+    monitor = "monitor unstored --topic @topic --table @unstored --checkpoint @progress --once"
+    with pytest.raises(SystemExit, match="--against"):
+        run(monitor)
+    with pytest.raises(SystemExit, match="no table"):
+        run(f"{monitor} --against @articles")
+
+    stored = frame(spark, ARTICLE, [article(0, "a", category="business")])
+    ArticleTable(spark, f"{tmp_path}/articles").add(stored)
+    run(f"{monitor} --against @articles")
+    run("export --monitor unstored --table @unstored --output @rows")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows"), "status") == [("changed",), ("new",)]
 
 
 def test_plans_are_listed_and_run(spark, tmp_path, run):

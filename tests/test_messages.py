@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,46 @@ def test_decoding_undoes_encoding_and_nulls_are_written_out(spark):
     assert all(list(json.loads(value)) == list(MESSAGE_FIELDS) for (value,) in rows_of(encoded))
 
 
+def damaged_copies(text, count):
+    """Copies of ``text`` with up to three random cuts, insertions and replacements each."""
+    dice, pieces = Random(0), ["", *'{}[]",:\\ \n0-.e', "null", "true", "{}", '"a":', "\\u00e9"]
+    for _ in range(count):
+        copy = text
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randint(0, len(copy))
+            copy = copy[:place] + dice.choice(pieces) + copy[place + dice.randint(0, 3) :]
+        yield copy
+
+
+def object_in(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_damaged_messages_are_corrupt_exactly_when_python_finds_no_object(spark):
+    whole = '{"title": "t", "x": [1, {"y": null}], "url": 2, "source": {"n": "s"}, "z": "\\n"}'
+    texts = list(damaged_copies(whole, 30_000))
+    decoded = decode_messages(records_of(spark, [text.encode() for text in texts]))
+    verdicts = zip(texts, rows_of(decoded, "seq", "corrupt"), strict=True)
+    assert [text for text, (_, corrupt) in verdicts if corrupt != (object_in(text) is None)] == []
+
+
+def test_damaged_bodies_have_as_many_articles_as_python_finds(spark):
+    def outcome(text):
+        page = object_in(text)
+        listed = (page or {}).get("articles")
+        return page is None, len(listed) if isinstance(listed, list) else 0
+
+    whole = '{"n": 1, "articles": [{"url": "u", "source": {"name": "s"}}, {"source": {}}, {}]}'
+    texts = list(damaged_copies(whole, 30_000))
+    read = read_bodies(frame(spark, RESPONSE, [response(*pair) for pair in enumerate(texts)]))
+    verdicts = zip(texts, rows_of(read, "response_id", "failed", "n_articles"), strict=True)
+    assert [(text, row) for text, row in verdicts if row[1:] != outcome(text)] == []
+
+
 def test_the_first_reject_reason_applies(spark):
     cases = [
         (b"{bad", "corrupt"),

@@ -1,5 +1,6 @@
 """Splitting large groups spreads the work and never changes a result."""
 
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from headwire.operators import ordered
 from headwire.operators.ordered import OrderedGroups
-from headwire.operators.skew import HotKeys, dimension_join, salted_join, split_by_keys
+from headwire.operators.skew import (
+    HotKeys,
+    dimension_join,
+    salted_join,
+    split_by_keys,
+    without_mass_copies,
+)
 from headwire.operators.throttle import throttle
 from tests.support import at, frame, physical_plan, rows_of, settings
 
@@ -97,6 +104,13 @@ def test_splitting_by_keys_loses_no_row_and_misses_no_key(lopsided, lookup, any_
     assert not {key for (key,) in rows_of(untouched, "key")} & {"hot", "k1", None}
 
 
+def test_only_the_copies_of_hot_keys_are_dropped(lopsided, as_if_huge):
+    keys = lopsided.select("key")
+    expected = Counter(rows_of(keys))
+    expected[("hot",)] = expected[(None,)] = 1
+    assert Counter(rows_of(without_mass_copies(keys, ["key"]))) == expected
+
+
 def test_the_throttle_equals_a_walk_through_all_records(spark, any_size):
     dice, interval = Random(1), timedelta(minutes=30)
     sends = [
