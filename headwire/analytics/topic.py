@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions.json_text import with_json_object
+from headwire.functions.text import fingerprint
 from headwire.functions.times import elapsed, utc_date
 from headwire.operators.ingest import BATCH_SCOPE, is_storable
 from headwire.operators.messages import decode_messages, value_text
@@ -178,10 +179,11 @@ def pickup_delay(records: DataFrame) -> DataFrame:
 
 def headline_revisions(records: DataFrame) -> DataFrame:
     """Each URL's successive wordings, with the period in which each was current."""
+    texts = ("title", "description")
     messages = (
         decode_messages(records)
         .where("url != ''")
-        .select("url", "sent_at", "seq", F.struct("title", "description").alias("wording"))
+        .select("url", "sent_at", "seq", *texts, fingerprint(*texts).alias("wording"))
     )
     revisions = (
         OrderedGroups.of(messages, ["url"], ["sent_at", "seq"])
@@ -196,7 +198,7 @@ def headline_revisions(records: DataFrame) -> DataFrame:
     return revisions.rows.selectExpr(
         "url",
         "revision_no",
-        "wording.*",
+        *texts,
         "sent_at AS valid_from",
         "valid_to",
         "coalesce(next_no, n_all + 1) - message_no AS n_messages",

@@ -149,15 +149,19 @@ class OrderedGroups:
             name: measure.combined(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
+        own = (F.col("_piece") == F.col("_to_piece")) & (self._group() == F.col("_to_group"))
         scanned = (
             self._rows.withColumns(within)
-            .join(F.broadcast(self._carried(measures)), "_piece", "left")
+            .join(F.broadcast(self._carried(measures)), own, "left")
             .withColumns(combined)
         )
         return replace(self, _rows=scanned.select(*self._rows.columns, *measures))
 
+    def _group(self) -> Column:
+        return F.struct(*self.by) if self.by else F.lit(0)
+
     def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
-        """What each piece takes from its group's other pieces; at most ``2 * _MAX_CUTS`` rows."""
+        """What each piece takes from its group's other pieces; two rows per cut at most."""
         place, pieces = F.struct(*self.order), Window.partitionBy(*self.by).orderBy("_piece")
         summaries = (measure.summary(place).alias(name) for name, measure in measures.items())
         carried = (
@@ -167,13 +171,14 @@ class OrderedGroups:
             self._rows.where("_piece IS NOT NULL")
             .groupBy("_piece", *self.by)
             .agg(*summaries)
-            .select("_piece", F.struct(*carried).alias("_carried"))
+            .select("_piece", self._group(), F.struct(*carried))
+            .toDF("_to_piece", "_to_group", "_carried")
         )
 
     def _cut_at(self, sample: DataFrame) -> "OrderedGroups":
         """Number each row's piece in ascending order; rows of uncut groups get null."""
-        group = F.struct(*self.by) if self.by else F.lit(0)
-        point = F.struct(group.alias("owner"), *self.order)
+        # Two groups with one hash would only share their cuts, never their sums.
+        point = F.struct(F.xxhash64(self._group()).alias("owner"), *self.order)
         in_group = Window.partitionBy(*self.by)
         is_large = F.count("*").over(in_group) > SAMPLES_PER_SLICE
         is_due = F.row_number().over(in_group.orderBy(*self.order)) % _SAMPLES_PER_PIECE == 0
@@ -186,14 +191,14 @@ class OrderedGroups:
             return self
 
         # A binary search, one projection per step, for the number of cuts at or before the row.
-        cuts, passed = stored.scalar(), F.col("_passed")
-        rows = self._rows.withColumn("_passed", F.lit(0))
+        rows = self._rows.withColumns({"_point": point, "_passed": F.lit(0)})
+        cuts, point, passed = stored.scalar(), F.col("_point"), F.col("_passed")
         for bit in reversed(range(found["n_cuts"].bit_length())):
             reached = F.try_element_at(cuts, passed + 2**bit) <= point
             rows = rows.withColumn("_passed", passed + F.when(reached, 2**bit).otherwise(0))
-        after_own_cut = F.get(cuts, passed - 1)["owner"] == group
-        before_own_cut = F.get(cuts, passed)["owner"] == group
+        after_own_cut = F.get(cuts, passed - 1)["owner"] == point["owner"]
+        before_own_cut = F.get(cuts, passed)["owner"] == point["owner"]
         piece = F.when(after_own_cut, 2 * passed).when(before_own_cut, 2 * passed + 1)
         # A filter that got past the piece would double in size with every step of the search.
-        rows = rows.withColumn("_piece", evaluated_once(piece)).drop("_passed")
+        rows = rows.withColumn("_piece", evaluated_once(piece)).drop("_point", "_passed")
         return replace(self, _rows=rows, is_cut=True)

@@ -7,63 +7,103 @@ from headwire.sources.dataset import read_table
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the daily outcome of requests by country and category."""
+    """Count errors, unreadable answers, empty pages and good pages per day and request.
+
+    A rising ``failure_rate`` points to trouble at the service or an exhausted quota.
+    """
     return polling.poll_health(read_table(spark, data_dir, "api_responses"))
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a producer's requests failed one after another."""
+    """List each period in which a producer got nothing but failures.
+
+    An outage has at least two failures in a row. ``recovered_at`` is null if the run never got out
+    of it.
+    """
     return polling.poll_outages(read_table(spark, data_dir, "api_responses"))
 
 
 def poll_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fetched page with those before it."""
+    """Show how much each request was worth, as a guide to how often to poll.
+
+    Per page: the URLs that came and went since the page before, and those that its run had never
+    seen.
+    """
     return polling.poll_novelty(read_table(spark, data_dir, "api_responses"))
 
 
 def headline_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how long each article stayed among a category's top headlines."""
+    """Follow articles through the service's top lists: when they entered, left and peaked.
+
+    One row per unbroken stay. Failed and empty answers do not end a stay.
+    """
     return polling.headline_spells(read_table(spark, data_dir, "api_responses"))
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the records of every batch."""
+    """Balance the consumer's books: what became of the records of each batch.
+
+    Repeats, rejects and stored rows add up to the records received.
+    """
     return topic.batch_counts(read_table(spark, data_dir, "topic_records"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets that the topic has lost."""
+    """List the holes in each partition's offsets.
+
+    The consumer is set to carry on over lost records, so this is the only place where they show.
+    """
     return topic.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def cross_listing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often dropping a batch's repeats costs a story one of its categories."""
+    """Count the listings that are lost because a batch keeps each URL only once.
+
+    One row per category that lost and category that won. ``n_never_stored`` counts the URLs that no
+    other batch made up for.
+    """
     return topic.cross_listing_losses(read_table(spark, data_dir, "topic_records"))
 
 
 def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which JSON keys and value types arrive each day."""
+    """Watch for changes in the message format, which decoding would pass over in silence.
+
+    One row per day, top-level key and JSON type, marked ``expected`` if the schema has it.
+    """
     return topic.message_key_drift(read_table(spark, data_dir, "topic_records"))
 
 
 def pickup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long articles take from publication to the topic."""
+    """Measure how fresh the news is when it first reaches the topic.
+
+    Exact percentiles per category, in seconds. ``n_future`` counts articles dated after their first
+    message.
+    """
     return topic.pickup_delay(read_table(spark, data_dir, "topic_records"))
 
 
 def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each article's edit history from its repeated messages."""
+    """Recover how titles and descriptions were edited, from the copies that polling sends.
+
+    One row per URL and unbroken run of one wording, valid until the next begins.
+    """
     return topic.headline_revisions(read_table(spark, data_dir, "topic_records"))
 
 
 def empty_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each category for which a poll brought no articles, and why."""
+    """List the categories that a poll left without articles.
+
+    ``reason`` tells an answer that never landed from one that failed or was merely empty.
+    """
     requests = read_table(spark, data_dir, "poll_requests")
     return polling.empty_polls(requests, read_table(spark, data_dir, "api_responses"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every article through responses, topic and table."""
+    """Count each article at three stages, fetched, sent and stored, to find the leaks.
+
+    ``status`` names the first stage that lacks it.
+    """
     return topic.delivery_reconciliation(
         read_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "topic_records"),

@@ -24,38 +24,58 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every record into the six message fields and a publish time, marking corrupt ones."""
+    """Turn the topic's bytes into columns, for anyone who needs to see what was sent.
+
+    One row per record. Broken ones stay in the result, with null fields and ``corrupt`` set.
+    """
     decoded = messages.decode_messages(_records(spark, data_dir))
     return decoded.select("seq", *MESSAGE_COLUMNS, "publishedat", "corrupt")
 
 
 def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the consumer without writing: each batch's survivors, with ids and reasons."""
+    """Show what the consumer would keep, without writing anything.
+
+    One row per batch and URL, with the id that it would be stored under and any ``reason`` to
+    reject it.
+    """
     kept = ingest.survivors(_records(spark, data_dir))
     return kept.select("seq", "batch_id", "new_id", "category", "publishedat", "url", "reason")
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that the article table cannot hold, each with its reason."""
+    """Set aside the records that lack a category or a usable time, and list them.
+
+    Either would fail a write to the article table. Repeats are not dropped first, so the rows show
+    how much of the traffic is affected, and ``reason`` says by what.
+    """
     invalid = quarantine_invalid(_records(spark, data_dir), new_folder(spark, "validation"))
     return invalid.select("seq", "batch_id", "reason", "category", "published_raw", "url")
 
 
 def repair_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the records whose publish time is a mail-style date or an epoch number."""
+    """Give records that were refused only for their time format a second chance.
+
+    ``time_form`` says whether the text was a mail date, epoch seconds or still unreadable.
+    """
     retried = recover_times(_records(spark, data_dir), new_folder(spark, "repair"))
     return retried.select("seq", "category", "url", "published_raw", "time_form", "publishedat")
 
 
 def backlog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole topic into a new article table as one batch."""
+    """Catch up with everything that the topic retains, in a single batch.
+
+    As repeats are dropped across that whole batch, the new table holds each URL at most once.
+    """
     consumer = Consumer(spark, f"{new_folder(spark, 'backlog')}/articles")
     load_backlog(_records(spark, data_dir), consumer)
     return ingest.project_stored(consumer.articles.current())
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new article table, dropping repeated URLs within each batch."""
+    """Run the consumer as a stream over the recorded topic, and read its table.
+
+    Repeats are only dropped within a batch, so a URL is stored once for each batch that brought it.
+    """
     folder = new_folder(spark, "ingest")
     topic, table = table_pattern(data_dir, "topic_records"), f"{folder}/articles"
     start_ingest(spark, topic, table, f"{folder}/checkpoint", UNTIL_DRAINED).awaitTermination()
@@ -63,7 +83,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-    """Ingest through a crash and a lost checkpoint, and list what was stored and rejected."""
+    """Rehearse the consumer's recovery from a crash and from the loss of its checkpoint.
+
+    One row per surviving record, ``stored`` or ``rejected``, exactly as an undisturbed run would
+    leave it.
+    """
     deliveries = in_deliveries(_records(spark, data_dir), "batch_id", n_deliveries)
     consumer = run_recovery_drill(spark, deliveries, new_folder(spark, "drill"))
     stored = consumer.articles.current().withColumn("outcome", F.lit("stored"))
@@ -73,7 +97,10 @@ def stream_resume(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
 
 
 def stream_feed(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-    """Keep the latest feed current while the topic is delivered, and read the last snapshot."""
+    """Refresh the latest feed after every delivery, and return the final snapshot.
+
+    A dashboard can then read a few hundred rows instead of the article table.
+    """
     folder = new_folder(spark, "feed")
     topic, table, feed = f"{folder}/topic", f"{folder}/articles", f"{folder}/feed"
     replay(
@@ -86,7 +113,11 @@ def stream_feed(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> Da
 def responses_to_cards(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 18, tzinfo=UTC)
 ) -> DataFrame:
-    """Run the whole system: from responses through topic and table to the newest cards."""
+    """Pass recorded responses through producer, topic, consumer and table to cards.
+
+    This shows that the stages fit together. The result is each category's latest feed, aged at
+    ``as_of``.
+    """
     folder = new_folder(spark, "end-to-end")
     responses = read_table(spark, data_dir, "api_responses")
     return serve.responses_to_cards(responses, f"{folder}/topic", f"{folder}/articles", as_of)

@@ -25,62 +25,82 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories for the selector."""
+    """Name the categories that a reader can choose from.
+
+    Each spelling that has an article is a category of its own.
+    """
     return feed.distinct_categories(_articles(spark, data_dir))
 
 
 def empty_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the categories that are polled or asked for but have nothing to show."""
+    """Find where readers or the producer expect articles and the table has none.
+
+    ``n_views`` says how often a reader met the empty page, and ``polled`` whether anything tries to
+    fill it.
+    """
     requests = read_table(spark, data_dir, "poll_requests")
     return views.empty_categories(requests, _views(spark, data_dir), _articles(spark, data_dir))
 
 
 def category_articles(spark: SparkSession, data_dir: str, category: str = "health") -> DataFrame:
-    """Read all articles of one category."""
+    """Read one category in full, with repeats and in no particular order."""
     return feed.filter_category(_articles(spark, data_dir), category).select(*feed.FEED_COLUMNS)
 
 
 def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 20 newest distinct articles of every category."""
+    """Build the feed that readers want: 20 different URLs per category, newest first.
+
+    Each URL appears as its newest row, so an edited article shows its latest version.
+    """
     return feed.latest_feed(_articles(spark, data_dir)).select(*_FEED_ROW)
 
 
 def source_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 20 newest distinct articles of every pair of category and publisher."""
+    """Build the latest feed for every choice of the publisher filter.
+
+    The filter comes first, so a small publisher's feed is as full as its own articles allow.
+    """
     return feed.source_feed(_articles(spark, data_dir)).select(
         "category", "source", "pos", "publishedat", "title", "description", "url"
     )
 
 
 def first_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the first 20 stored rows of every category, which are its oldest."""
+    """Read what a plain ``LIMIT 20`` per category returns from a table in key order.
+
+    These are the category's oldest rows.
+    """
     return feed.first_page(_articles(spark, data_dir)).select(*_FEED_ROW)
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the 20 newest stored rows of every category, repeats included."""
+    """Read each category's 20 newest rows, before any repeats are dropped."""
     return feed.newest_first(_articles(spark, data_dir)).select(*_FEED_ROW)
 
 
 def first_page_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every category's first page without repeated URLs, newest first."""
+    """Tidy each category's first page: drop its repeated URLs and put the newest on top."""
     return feed.first_page_feed(_articles(spark, data_dir)).select(*_FEED_ROW)
 
 
 def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the articles that every category's first page shows."""
+    """Count what is left on each category's first page once its repeats are gone."""
     return feed.feed_counts(feed.first_page_feed(_articles(spark, data_dir)))
 
 
 def dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every category's whole history with the first stored row per URL."""
+    """Read the whole table as if each article had been stored only the first time."""
     return feed.dedup_feed(_articles(spark, data_dir)).select(*feed.FEED_COLUMNS)
 
 
 def dashboard_page(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Show every category's first page as cards, with their count."""
+    """Render each category's first page as cards, with the number shown.
+
+    The limit applies before the sort, so the page sticks to the oldest articles.
+    :func:`feed_staleness` measures the effect, and :func:`latest_feed` avoids it.
+    """
     page = feed.with_feed_count(feed.first_page_feed(_articles(spark, data_dir)))
     return cards.as_cards(page, as_of).select(
         "category", "pos", "n_shown", "publishedat", *cards.CARD_COLUMNS
@@ -88,41 +108,67 @@ def dashboard_page(
 
 
 def feed_cards(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Build the serving table, with a card for every stored article."""
+    """Precompute how every stored article is displayed, so that a front end only reads.
+
+    The cards go to a table partitioned by category, with their ages as at ``as_of``.
+    """
     return publish_cards(_articles(spark, data_dir), new_folder(spark, "cards"), as_of)
 
 
 def styled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every article its colour and shade from the user's own style table."""
+    """Colour all articles from a custom palette instead of the built-in one.
+
+    ``styled`` is false where the palette has no entry, and ``shade`` is null where its colour is
+    not RGB.
+    """
     styles = read_table(spark, data_dir, "category_styles")
     return cards.with_category_style(_articles(spark, data_dir).select(*ARTICLE_KEY), styles)
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page through every category's history, 20 distinct articles to a page."""
+    """Number every category's distinct articles by page and position, for browsing back in time.
+
+    Page 1 is the latest feed.
+    """
     return feed.feed_pages(_articles(spark, data_dir))
 
 
 def front_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each day's front page across all categories."""
+    """Pick 20 articles for each day, the newest of any category.
+
+    A story that is listed in several categories takes one place and names them all.
+    """
     return feed.front_page(_articles(spark, data_dir))
 
 
 def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each category's first page has fallen behind its latest feed."""
+    """Show what readers miss when they get the first page instead of the latest feed.
+
+    Per category: how many URLs the two have in common, and how many rows are newer than anything
+    shown.
+    """
     return feeds.feed_staleness(_articles(spark, data_dir))
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest three articles with similar titles for each card of the latest feed."""
+    """Offer further reading: three articles with like titles for each card of the latest feed.
+
+    They come from the card's category and may be of any age.
+    """
     return feeds.related_articles(_articles(spark, data_dir))
 
 
 def serve_feed_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged feed request as of its time."""
+    """Reconstruct what each logged request should have shown when it was made.
+
+    Up to 20 rows per view, with each article's age at that moment.
+    """
     return views.serve_views(_views(spark, data_dir), _articles(spark, data_dir))
 
 
 def new_since_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every refresh the articles that are new to its session."""
+    """Tell whether refreshing pays: count what appeared between a session's looks at a feed.
+
+    A first look counts everything published until then.
+    """
     return views.new_since_last_view(_views(spark, data_dir), _articles(spark, data_dir))

@@ -10,24 +10,36 @@ from headwire.workspace import new_folder
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how old each publisher's articles are when they are sent."""
+    """Estimate the median and tail age of each publisher's messages, in one pass.
+
+    The estimates are well within one percent in rank.
+    """
     return sketches.age_quantiles(read_table(spark, data_dir, "topic_records"))
 
 
 def approx_most_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few URLs that flood the topic."""
+    """Name the URLs that make up a large part of the traffic, without counting all URLs.
+
+    Every URL in at least 0.2 percent of the messages is reported.
+    """
     return sketches.most_resent(read_table(spark, data_dir, "topic_records"))
 
 
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct articles per day, per category and overall from written daily sketches."""
+    """Count distinct URLs cheaply, from a written sketch per category and day.
+
+    The sketches merge into the totals, so those need no second pass over the table.
+    """
     location = new_folder(spark, "url-sketches")
     sketches.write_url_sketches(read_table(spark, data_dir, "stored_articles"), location)
     return sketches.distinct_urls(spark, location)
 
 
 def approx_known_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the imports against a written Bloom filter of all stored URLs."""
+    """Sort imported URLs into certainly new and probably stored, using a written Bloom filter.
+
+    Only the second kind needs a look at the article table.
+    """
     location = new_folder(spark, "url-filter")
     sketches.write_url_filter(read_table(spark, data_dir, "stored_articles"), location)
     return sketches.screen_urls(read_table(spark, data_dir, "article_imports"), location)
@@ -36,17 +48,28 @@ def approx_known_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 15, tzinfo=UTC)
 ) -> DataFrame:
-    """Forecast one day's new articles per category and hour from the history before it."""
+    """Predict a day's hourly volume per category, for planning capacity and setting alerts.
+
+    ``actual`` and a flat ``baseline`` stand next to the ``forecast``, so that its error can be
+    checked.
+    """
     return trends.volume_forecast(read_table(spark, data_dir, "stored_articles"), start)
 
 
 def category_classifier(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 14, tzinfo=UTC)
 ) -> DataFrame:
-    """Suggest a subject for each newer article, learned from the older ones."""
+    """Predict the subject of each article from ``since`` on, from its title and description.
+
+    This places articles that are only listed as general news. ``actual`` is the known subject, if
+    there is one.
+    """
     return text_models.suggest_categories(read_table(spark, data_dir, "stored_articles"), since)
 
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover topics finer than the polled categories from the articles' own words."""
+    """Cluster the subject articles into at most twelve topics by their words alone.
+
+    Topics give readers a finer way to browse than the polled categories.
+    """
     return text_models.discover_topics(read_table(spark, data_dir, "stored_articles"))

@@ -31,13 +31,20 @@ def _backfill(spark: SparkSession, data_dir: str, start_job: Callable[..., Strea
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each article once per category, across all batches."""
+    """Remember every article for good, and let only its first record per category through.
+
+    Unlike the consumer's rule, this reaches across batches and spares cross-listings.
+    """
     location = _backfill(spark, data_dir, novelty.start_first_seen)
     return novelty.first_seen_table(spark, location).current()
 
 
 def stream_unstored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on the messages that bring an article that is new to the table, or changed."""
+    """Filter the topic down to what the article table does not know yet.
+
+    ``status`` is ``new`` for an unknown URL, and ``changed`` for another time, title or
+    description.
+    """
     folder = new_folder(spark, "monitor")
     topic, table = table_pattern(data_dir, "topic_records"), f"{folder}/table"
     stored = read_table(spark, data_dir, "stored_articles")
@@ -48,44 +55,66 @@ def stream_unstored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resend_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each article on at most once every 30 minutes."""
+    """Cut the traffic of repeats: after an article passes, hold it back for half an hour.
+
+    One row per record that passed, with the number held back in its wake.
+    """
     location = _backfill(spark, data_dir, throttle.start_resend_throttle)
     return throttle.passed_table(spark, location).current()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages and distinct articles per category and hour of publication."""
+    """Track how much each category publishes per hour, in messages and in distinct URLs.
+
+    An article counts in the hour of its publication, however late it arrives.
+    """
     location = _backfill(spark, data_dir, counters.start_hourly_volume)
     return counters.hourly_volume_table(spark, location).current()
 
 
 def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each publisher's messages over the past hour, every quarter of an hour."""
+    """Spot publishers that surge or start sending unusable messages.
+
+    The counts are over windows of an hour that slide by a quarter of an hour.
+    """
     location = _backfill(spark, data_dir, counters.start_source_activity)
     return counters.source_activity_table(spark, location).current()
 
 
 def stream_url_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the periods in which each article keeps circulating."""
+    """Measure how long articles stay in circulation.
+
+    A URL's session lasts as long as it is sent again within half an hour, by any producer in any
+    category.
+    """
     location = _backfill(spark, data_dir, sessions.start_url_sessions)
     found = sessions.url_session_table(spark, location).current()
     return found.withColumn("n_categories", F.size("categories").cast("bigint")).drop("categories")
 
 
 def stream_category_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each stretch of over 15 minutes in which a category gets no message."""
+    """Alert when a category goes quiet, the first sign of a stalled producer.
+
+    One row per pause of over a quarter of an hour; ``resumed_at`` is null while it lasts.
+    """
     location = _backfill(spark, data_dir, sessions.start_category_silences)
     return sessions.silence_table(spark, location).current()
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per batch the articles that are over a day behind the newest one seen before."""
+    """Show what a one-day watermark on publish time would throw away.
+
+    Per batch, the records that are more than a day older than the newest of all earlier batches.
+    """
     location = _backfill(spark, data_dir, lateness.start_late_arrivals)
     return lateness.late_arrival_table(spark, location).current().drop("newest")
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match fetched articles with the topic to see which sends were dropped or doubled."""
+    """Check that every fetched article reached the topic within a minute.
+
+    ``n_matches`` is 0 for a dropped send and above 1 for a retried one.
+    """
     folder = new_folder(spark, "monitor")
     inbox, topic, table = f"{folder}/responses", f"{folder}/topic", f"{folder}/table"
     recorded = read_table(spark, data_dir, "api_responses")

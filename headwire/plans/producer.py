@@ -22,7 +22,11 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat every recorded poll against the recorded service, and report each landed answer."""
+    """Run the poller against recorded answers, with no network.
+
+    Every poll asks for all requests of its countries. One row per request says whether it failed
+    and how many articles it brought; a request that was never answered counts as failed.
+    """
     recorded = _responses(spark, data_dir)
     requests = expected_requests(read_table(spark, data_dir, "poll_requests"), recorded)
     landed = produce.response_table(spark, new_folder(spark, "responses"))
@@ -33,19 +37,28 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest every distinct response into flat articles, tagged with the requested category."""
+    """Show the articles that the producer would send, without publishing them.
+
+    One row per response and position on its page.
+    """
     return responses.fetched_articles(_responses(spark, data_dir)).select(*_MESSAGE_ROW)
 
 
 def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every fetched article to a new topic as JSON, and read the topic back."""
+    """Run the producer over all landed responses, into a new topic.
+
+    The topic is read back and decoded, so the rows are what a consumer would get.
+    """
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     produce.publish_messages(_responses(spark, data_dir), topic)
     return messages.decode_messages(topic.read()).select(*_MESSAGE_ROW)
 
 
 def stream_publish(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-    """Publish responses as they land, restarting between deliveries, and read the topic back."""
+    """Run the producer as a stream that is stopped and restarted between deliveries.
+
+    The topic ends up the same as after :func:`produce_messages`, with no message lost or doubled.
+    """
     folder = new_folder(spark, "publish")
     inbox, topic = f"{folder}/responses", FolderTopic(spark, f"{folder}/topic")
     replay(

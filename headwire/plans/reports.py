@@ -7,50 +7,83 @@ from headwire.sources.dataset import read_table
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows and articles by category, day and publisher, with subtotals."""
+    """Size up the table at four levels, from a publisher's day in a category to the whole.
+
+    The gap between ``n_rows`` and ``n_urls`` is what repeats cost.
+    """
     return inventory.volume_rollup(read_table(spark, data_dir, "stored_articles"))
 
 
 def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each publisher's rows for missing titles, descriptions and links."""
+    """Rate the data that each publisher delivers.
+
+    A card needs a title, a description and a link; the counts show who leaves them out.
+    """
     return inventory.source_completeness(read_table(spark, data_dir, "stored_articles"))
 
 
 def top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten publishers with the most articles in each category."""
+    """Show how far each category depends on a few publishers.
+
+    The ten with the most distinct URLs, with their single and cumulative shares.
+    """
     return inventory.top_sources(read_table(spark, data_dir, "stored_articles"))
 
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many articles each pair of categories has in common."""
+    """Show which categories cover the same ground.
+
+    One row per pair with URLs in common; ``overlap`` is their Jaccard index.
+    """
     return inventory.category_overlap(read_table(spark, data_dir, "stored_articles"))
 
 
 def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the addresses that are stored under several spellings."""
+    """Find repeats that deduplication misses, because their URLs differ only in form.
+
+    Spellings count as one if they differ in scheme, host case, tracking parameters, trailing
+    slashes or fragment.
+    """
     return inventory.url_variants(read_table(spark, data_dir, "stored_articles"))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a category gets far more articles than in the day before."""
+    """Detect breaking news by volume.
+
+    An hour is listed if a category got five or more new articles, and over three times its hourly
+    average of the past day.
+    """
     return trends.volume_spikes(read_table(spark, data_dir, "stored_articles"))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's five rising title words per category."""
+    """Name what each category started talking about on each day.
+
+    The five title words whose count stands highest against their count over the seven days before.
+    """
     return trends.trending_words(read_table(spark, data_dir, "stored_articles"))
 
 
 def first_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find who first ran each shared headline, and by how much."""
+    """Credit the scoop: each shared headline's first publisher, and its lead over the second.
+
+    Headlines match regardless of case, punctuation and spacing.
+    """
     return stories.first_to_publish(read_table(spark, data_dir, "stored_articles"))
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group URLs into stories by following shared headlines."""
+    """Collect reprints and edited versions under one story, so that a feed can show it once.
+
+    One row per URL. A story is named after its least URL.
+    """
     return stories.story_clusters(read_table(spark, data_dir, "stored_articles"))
 
 
 def source_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank publishers by how often others run their headlines after them."""
+    """Score publishers as originators of news.
+
+    Reprinting a headline is a vote for its first publisher, and ``influence`` is the PageRank over
+    those votes.
+    """
     return stories.source_influence(read_table(spark, data_dir, "stored_articles"))

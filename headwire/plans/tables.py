@@ -30,7 +30,10 @@ def _loaded_table(spark: SparkSession, data_dir: str, folder: str) -> ArticleTab
 
 
 def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the writes into a copy of the article table; the last write to a key wins."""
+    """Apply the pending writes to a copy of the article table, and read the outcome.
+
+    One row per key. ``version`` is that of the write that won, and null where none came.
+    """
     folder = new_folder(spark, "upsert")
     table = _loaded_table(spark, data_dir, folder)
     load.upsert_articles(_writes(spark, data_dir), table, f"{folder}/rejects")
@@ -38,7 +41,10 @@ def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-    """Build an article table from the writes as a stream, restarting between deliveries."""
+    """Fill an empty article table from the writes, delivered as a stream with restarts.
+
+    Each key ends up with its newest write, whenever that arrived and however often.
+    """
     folder = new_folder(spark, "stream-upsert")
     inbox, table = f"{folder}/writes", f"{folder}/articles"
     replay(
@@ -50,7 +56,10 @@ def stream_upsert(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
 
 
 def insert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the imports into a new article table, each under a fresh random id."""
+    """Add the imports to a new article table as they are, repeats and all.
+
+    Each row gets a random id, so none can replace another.
+    """
     folder = new_folder(spark, "insert")
     table = ArticleTable(spark, f"{folder}/articles")
     load.insert_articles(read_table(spark, data_dir, "article_imports"), table, f"{folder}/rejects")
@@ -58,7 +67,11 @@ def insert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the imports into a copy of the article table by category and URL."""
+    """Bring a copy of the article table up to date from the imports.
+
+    An import only counts if its URL is unknown in its category or newer than every stored copy.
+    ``origin`` tells the ``added`` and ``replaced`` rows from the ``kept`` ones.
+    """
     folder = new_folder(spark, "merge")
     table = _loaded_table(spark, data_dir, folder)
     load.merge_imports(read_table(spark, data_dir, "article_imports"), table, f"{folder}/rejects")
@@ -66,14 +79,20 @@ def merge_new_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the article table with one row per category and URL."""
+    """Shrink the article table to one row per category and URL, in a new folder.
+
+    Polling stores an article again and again; ``n_copies`` says how many rows each one had.
+    """
     return maintain.compact_articles(_stored(spark, data_dir), new_folder(spark, "compacted"))
 
 
 def archive_old_articles(
     spark: SparkSession, data_dir: str, before: datetime = datetime(2024, 3, 10, tzinfo=UTC)
 ) -> DataFrame:
-    """Move old articles from a copy of the table to a monthly archive, and count both."""
+    """Split a copy of the article table into a live part and a monthly archive.
+
+    The result counts the rows of both by category and month, to show that none went missing.
+    """
     folder = new_folder(spark, "archive")
     live = _loaded_table(spark, data_dir, folder)
     archive = maintain.archive_table(spark, f"{folder}/archive")
@@ -82,15 +101,26 @@ def archive_old_articles(
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what each write does to the article table."""
+    """Explain the pending writes one by one, before anyone applies them.
+
+    ``effect`` is insert, update, same or rejected, next to the title and URL that the key held
+    before.
+    """
     return writes.change_log(_stored(spark, data_dir), _writes(spark, data_dir))
 
 
 def table_version_diff(spark: SparkSession, data_dir: str, since_version: int = 12) -> DataFrame:
-    """Compare the article table at an earlier version with its current state."""
+    """List the net changes after ``since_version``, for readers that keep their own copy.
+
+    A row that was edited and then restored is left out.
+    """
     return writes.version_diff(_stored(spark, data_dir), _writes(spark, data_dir), since_version)
 
 
 def overwritten_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the articles that vanish because another write reuses their key."""
+    """Find the articles that the pending writes would wipe out.
+
+    Where ids repeat, unrelated articles can share a key. A URL is lost to a category once all of
+    its keys hold something else.
+    """
     return writes.overwritten_articles(_stored(spark, data_dir), _writes(spark, data_dir))
