@@ -1,7 +1,7 @@
 """Collect, store and serve news headlines with Apache Spark.
 
-A TOPIC is a folder or kafka://host:port/name. An article TABLE is a folder or, except for load,
-archive and consolidate, cassandra://host/keyspace.table. Secrets come from the environment:
+A TOPIC is a folder or kafka://host:port/name. An article TABLE is a folder or, for reading,
+consuming and inserting, cassandra://host/keyspace.table. Secrets come from the environment:
 HEADWIRE_API_KEY, HEADWIRE_DATABASE_USER and HEADWIRE_DATABASE_PASSWORD.
 """
 
@@ -62,6 +62,13 @@ def open_articles(spark: SparkSession, table: str) -> Articles:
     return CassandraArticles(spark, f"{DATABASE_CATALOG}.{address.path.strip('/')}")
 
 
+def _in_folder(spark: SparkSession, table: str) -> ArticleTable:
+    articles = open_articles(spark, table)
+    if not isinstance(articles, ArticleTable):
+        raise SystemExit("This command needs a table in a folder.")
+    return articles
+
+
 def _existing(table: str) -> str:
     """``table``, unless it is a folder that does not exist and would just read as empty."""
     if urlsplit(table).scheme != "cassandra" and not paths.exists(build_session(), table):
@@ -139,13 +146,14 @@ def _load(args: Namespace) -> None:
     spark = build_session()
     job, schema = _LOADS[args.mode]
     rows = spark.read.schema(schema).parquet(args.input)
-    job(rows, ArticleTable(spark, args.table), args.rejects)
+    open_table = open_articles if args.mode == "insert" else _in_folder
+    job(rows, open_table(spark, args.table), args.rejects)
 
 
 def _archive(args: Namespace) -> None:
     """Move old articles from the article table to a monthly archive."""
     spark = build_session()
-    live = ArticleTable(spark, _existing(args.table))
+    live = _in_folder(spark, _existing(args.table))
     archive = maintain.archive_table(spark, args.archive)
     n_moved = maintain.archive_articles(live, archive, args.before)
     print(f"Archived {n_moved} articles.")
@@ -159,7 +167,7 @@ def _compact(args: Namespace) -> None:
 
 def _consolidate(args: Namespace) -> None:
     """Fold the article table's changes into a new base, so that reading it is a plain scan."""
-    ArticleTable(build_session(), _existing(args.table)).consolidate()
+    _in_folder(build_session(), _existing(args.table)).consolidate()
 
 
 def _utc_time(text: str) -> datetime:

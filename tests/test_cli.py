@@ -71,6 +71,11 @@ def test_plans_are_listed_and_run(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/result").count() > 0
 
 
+def test_a_database_table_is_not_archived(run):
+    with pytest.raises(SystemExit, match="in a folder"):
+        run("archive --table cassandra://db.example/wire.articles --archive @a --before 2024-01-01")
+
+
 def test_the_producer_needs_a_key(run, monkeypatch):
     monkeypatch.delenv("HEADWIRE_API_KEY", raising=False)
     with pytest.raises(SystemExit, match="HEADWIRE_API_KEY"):
