@@ -8,7 +8,7 @@ from headwire.functions.times import elapsed
 from headwire.operators.graphs import connected_components, pagerank
 from headwire.operators.ranking import top_k
 from headwire.operators.skew import dimension_join, salted_join
-from headwire.workspace import materialize, materialize_counted
+from headwire.workspace import materialize, materialize_counted, materialize_measured
 
 
 def _headline_runs(articles: DataFrame) -> DataFrame:
@@ -64,41 +64,48 @@ def source_influence(articles: DataFrame) -> DataFrame:
 def story_clusters(articles: DataFrame) -> DataFrame:
     """Each URL's story: all URLs that it is connected to by chains of shared headlines.
 
-    The URLs of a headline are linked to the least of them, its anchor, rather than to each other.
+    The URLs that share a headline are linked to the least of them, its anchor, not to each other.
     Only a URL with several anchors, an edited article, joins headlines together, so the graph that
     has to be iterated is far smaller than the table.
     """
-    anchored, n_anchored = _anchored_titles(articles)
-    urls, n_urls = materialize_counted(
+    anchored = _anchored_titles(articles)
+    urls, found = materialize_measured(
         anchored.groupBy("url").agg(
-            F.min("anchor").alias("node"),
+            F.coalesce(F.min("anchor"), "url").alias("node"),
             (F.min("anchor") != F.max("anchor")).alias("is_bridge"),
             F.min("since").alias("since"),
-        )
+        ),
+        n_urls=F.count("*"),
+        n_bridges=F.count_if("is_bridge"),
     )
     bridges = urls.where("is_bridge").select("url", "node")
-    links = salted_join(anchored, bridges, ["url"], "inner", n_anchored).select("anchor", "node")
+    links = dimension_join(anchored, bridges, ["url"], "inner", found["n_bridges"])
+    roots = connected_components(links.select("anchor", "node"))
 
     members = materialize(
-        dimension_join(urls, connected_components(links), ["node"]).select(
+        dimension_join(urls, roots, ["node"]).select(
             "url", "since", F.coalesce("root", "node").alias("story_url")
         )
     )
     stories = members.groupBy("story_url").agg(
         F.count("*").alias("n_urls"), F.min("since").alias("story_started")
     )
-    described = salted_join(members.drop("since"), stories, ["story_url"], "inner", n_urls)
+    described = salted_join(members.drop("since"), stories, ["story_url"], "inner", found["n_urls"])
     return described.select("url", *stories.columns)
 
 
-def _anchored_titles(articles: DataFrame) -> tuple[DataFrame, int]:
-    """A row with the ``anchor`` of each of a URL's headlines, and the number of such rows."""
+def _anchored_titles(articles: DataFrame) -> DataFrame:
+    """One row for each of a URL's headlines, with its ``anchor`` if other URLs share it."""
     titles, n_titles = materialize_counted(
         articles.where("url != ''")
         .groupBy("url", headline("title").alias("headline"))
         .agg(F.min("publishedat").alias("since"))
     )
-    anchors = titles.where("headline != ''").groupBy("headline").agg(F.min("url").alias("anchor"))
+    anchors = (
+        titles.where("headline != ''")
+        .groupBy("headline")
+        .agg(F.min("url").alias("anchor"), F.count("*").alias("n_urls"))
+        .where("n_urls > 1")
+    )
     joined = salted_join(titles, anchors, ["headline"], "left", n_titles)
-    anchored = joined.select("url", "since", F.coalesce("anchor", "url").alias("anchor"))
-    return materialize(anchored), n_titles
+    return materialize(joined.select("url", "since", "anchor"))
