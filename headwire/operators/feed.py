@@ -62,6 +62,13 @@ def first_page_feed(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     return newest_first(dedup_feed(first_page(articles, size).drop("pos")), size)
 
 
+def top_distinct(
+    articles: DataFrame, size: int, order: Sequence[str], by: Sequence[str] = PER_CATEGORY
+) -> DataFrame:
+    """The first ``size`` distinct URLs of each feed in ``order``, each as its first row."""
+    return top_k(dedup_feed(articles, order, by), by, order, size)
+
+
 def latest_feed(
     articles: DataFrame,
     size: int = FEED_SIZE,
@@ -74,7 +81,7 @@ def latest_feed(
     """
     if size <= _MAX_SIZE_FOR_CUTOFF:
         articles = _recent_enough(articles, size, by)
-    return top_k(dedup_feed(articles, order, by), by, order, size)
+    return top_distinct(articles, size, order, by)
 
 
 def _recent_enough(articles: DataFrame, size: int, by: Sequence[str]) -> DataFrame:

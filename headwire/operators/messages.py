@@ -32,10 +32,10 @@ def decode_messages(records: DataFrame) -> DataFrame:
     its JSON text. A null or blank record gives six nulls. So does anything else that is no
     complete JSON object, and that is what ``corrupt`` marks.
     """
-    fields = {column: F.col(f"_message.{key}") for key, column in MESSAGE_FIELDS.items()}
-    has_content = F.isnotnull("value") & F.col("value").cast("string").rlike(r"\S")
-    return parse_published(
-        with_json_object(records, "_message", value_text(), MESSAGE)
-        .withColumns({**fields, "corrupt": F.isnull("_message") & has_content})
-        .drop("_message")
+    parsed = with_json_object(records, "_message", value_text(), MESSAGE)
+    messages = parsed.selectExpr(
+        "* EXCEPT (_message)",
+        *(f"_message.{key} AS {column}" for key, column in MESSAGE_FIELDS.items()),
+        r"_message IS NULL AND value IS NOT NULL AND CAST(value AS STRING) RLIKE r'\S' AS corrupt",
     )
+    return parse_published(messages)

@@ -7,18 +7,19 @@ the table sends only ``k`` rows from each task.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str = "pos"
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1. ``order`` holds SQL sort terms."""
+def _numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
-    return ranked.where(f"{rank} <= {k}").withColumn(rank, F.expr(f"CAST({rank} AS BIGINT)"))
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
+
+
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with ``pos`` from 1. ``order`` holds SQL sort terms."""
+    kept = _numbered(rows, by, order).where(f"_rank <= {k}")
+    return kept.selectExpr("* EXCEPT (_rank)", "CAST(_rank AS BIGINT) AS pos")
 
 
 def first_per(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group. Nulls in ``by`` are equal to each other."""
-    return top_k(rows, by, order, 1, rank="_rank").drop("_rank")
+    return _numbered(rows, by, order).where("_rank = 1").drop("_rank")

@@ -102,10 +102,11 @@ def stream_feed(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> Da
     A dashboard can then read a few hundred rows instead of the article table.
     """
     folder = new_folder(spark, "feed")
-    topic, table, feed = f"{folder}/topic", f"{folder}/articles", f"{folder}/feed"
+    topic, feed = f"{folder}/topic", f"{folder}/feed"
+    consumer = Consumer(spark, f"{folder}/articles")
     replay(
         {topic: in_deliveries(_records(spark, data_dir), "batch_id", n_deliveries)},
-        lambda: start_feed(spark, topic, table, feed, f"{folder}/checkpoint", UNTIL_DRAINED),
+        lambda: start_feed(spark, topic, consumer, feed, f"{folder}/checkpoint", UNTIL_DRAINED),
     )
     return feed_snapshots(spark, feed).current()
 

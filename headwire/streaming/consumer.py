@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.jobs.consume import Consumer, Receipt
-from headwire.operators.feed import FEED_COLUMNS, FEED_SIZE, latest_feed
+from headwire.operators.feed import FEED_COLUMNS, FEED_SIZE, latest_feed, top_distinct
 from headwire.sources.cassandra import CassandraArticles
 from headwire.sources.snapshots import Snapshots
 from headwire.sources.topics import KafkaTopic, Topic, open_topic
@@ -94,9 +94,10 @@ def start_feed(
     def refresh(receipt: Receipt) -> None:
         shown = snapshots.current()
         if needs_table(shown, receipt.displaced):
-            candidates = consumer.articles.current().select(*columns)
+            articles = consumer.articles.current().select(*columns)
+            snapshots.publish(latest_feed(articles, size, order=_LATER_RECORD_FIRST))
         else:
             candidates = shown.select(*columns).unionByName(receipt.stored.select(*columns))
-        snapshots.publish(latest_feed(candidates, size, order=_LATER_RECORD_FIRST))
+            snapshots.publish(top_distinct(candidates, size, _LATER_RECORD_FIRST))
 
     return start_ingest(spark, topic, consumer, checkpoint, trigger, after_write=refresh)

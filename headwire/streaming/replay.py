@@ -12,11 +12,12 @@ from headwire.sources.folders import append
 
 def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` deliveries of similar size, by a non-null integer column."""
-    shares = [number / count for number in range(1, count)]
+    shares = [number / count for number in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     deliveries = []
-    for cut in rows.approxQuantile(arrival, shares, 0.01):
-        deliveries.append(rows.where(F.col(arrival) <= int(cut)))
-        rows = rows.where(F.col(arrival) > int(cut))
+    for cut in ends[:-1]:
+        deliveries.append(rows.where(F.col(arrival) <= cut))
+        rows = rows.where(F.col(arrival) > cut)
     return [*deliveries, rows]
 
 
