@@ -79,7 +79,7 @@ class ArticleTable(KeyedTable):
         number = int(self._generation().partition("-")[0]) + 1
         generation = f"{number:08d}-{uuid.uuid4().hex}"
         self._write(articles.withColumn("deleted", F.lit(False)), f"{generation}-base")
-        paths.make_folder(self.spark, f"{self.location}/_generations/{generation}")
+        paths.make_marker(self.spark, f"{self.location}/_generations/{generation}")
 
     def consolidate(self) -> None:
         """Fold the changes into a new base, after which reading the table is a plain scan."""

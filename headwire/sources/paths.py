@@ -1,4 +1,4 @@
-"""Looking at paths on any file system that Spark can read: local, HDFS or an object store."""
+"""Paths on any file system that Spark can read: local, HDFS or an object store."""
 
 from collections.abc import Iterator
 from typing import Any
@@ -30,6 +30,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"Cannot create {location}.")
 
 
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    files, path = _on_file_system(spark, location)
+    if not files.createNewFile(path):
+        raise FileExistsError(location)
+
+
 def matches_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, in reverse alphabetical order."""
     files, path = _on_file_system(spark, pattern)

@@ -10,10 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from headwire.sources.folders import append
 
 
+def _quantiles(rows: DataFrame, column: str, count: int) -> list[int]:
+    shares = [number / count for number in range(1, count + 1)]
+    return rows.agg(F.percentile_approx(column, shares, accuracy=100)).first()[0] or []
+
+
 def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut ``rows`` into ``count`` deliveries of similar size, by a non-null integer column."""
-    shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    ends = _quantiles(rows, arrival, count)
+    if len(set(ends)) < count:
+        # One value holds so many rows that a delivery would stay empty.
+        ends = _quantiles(rows.select(arrival).distinct(), arrival, count)
     deliveries = []
     for cut in ends[:-1]:
         deliveries.append(rows.where(F.col(arrival) <= cut))

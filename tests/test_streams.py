@@ -87,6 +87,11 @@ def test_deliveries_hold_every_row_once_and_in_order(spark):
     assert all(25 <= len(rows) <= 35 for rows in deliveries)
 
 
+def test_a_huge_batch_leaves_no_delivery_empty(spark):
+    rows = frame(spark, "batch_id BIGINT", [(1,), *[(2,)] * 50, (3,)])
+    assert [part.count() for part in in_deliveries(rows, "batch_id", 3)] == [1, 50, 1]
+
+
 def test_a_repeat_after_a_restart_is_not_written_again(spark, tmp_path):
     topic, table, checkpoint = (f"{tmp_path}/{name}" for name in ("topic", "table", "checkpoint"))
     replay(
