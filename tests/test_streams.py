@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from headwire.plans import all_plans, consumer, monitors, producer, tables
 from headwire.schemas import TOPIC_RECORD
 from headwire.sources import keyed_table
+from headwire.sources.dataset import read_table
 from headwire.sources.folders import append
-from headwire.streaming import counters, novelty
+from headwire.sources.topics import FolderTopic
+from headwire.streaming import counters, novelty, throttle
 from headwire.streaming.replay import in_deliveries, replay
 from headwire.streaming.runtime import UNTIL_DRAINED
 from tests.support import assert_matches_definition, frame, message, record, rows_of
@@ -75,6 +77,30 @@ def test_scattered_deliveries_and_a_crash_change_nothing(spark, awkward_dir, unr
     assert_matches_definition(all_plans()[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "start_job", "open_table"),
+    [
+        ("stream_first_seen", novelty.start_first_seen, novelty.first_seen_table),
+        ("stream_hourly_volume", counters.start_hourly_volume, counters.hourly_volume_table),
+        ("stream_resend_throttle", throttle.start_resend_throttle, throttle.passed_table),
+    ],
+)
+def test_a_job_that_is_left_running(spark, awkward_dir, tmp_path, name, start_job, open_table):
+    topic, table = FolderTopic(spark, f"{tmp_path}/topic", max_files=1), f"{tmp_path}/table"
+    *waiting, last = scattered(read_table(spark, awkward_dir, "topic_records"), "seq", 3)
+    for records in waiting:
+        append(records, topic.location)
+    query = start_job(spark, topic, table, f"{tmp_path}/progress", {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        append(last, topic.location)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (tmp_path / "progress/commits/2").exists()
+    assert_matches_definition(open_table(spark, table).current(), name, awkward_dir)
+
+
 def test_the_drill_holds_when_batches_are_spread_over_deliveries(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(consumer, "in_deliveries", scattered)
     outcomes = consumer.stream_resume(spark, awkward_dir)
