@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from headwire.llm.arrays import chunks
 from headwire.llm.columns import let, shuffle_partitions, with_total_before
-from headwire.llm.tokens import TOKEN_TYPE, Encoder, read_tokenizer, splits_before_space
+from headwire.llm.tokens import TOKEN_TYPE, Encoder, encoder_type, read_tokenizer
 from headwire.workspace import materialize
 
 CONTEXT_SIZES = (512, 1024, 2048)
@@ -146,17 +146,18 @@ def pack_sequences(
     if min(context_sizes) < 1:
         raise ValueError("A context holds at least one token.")
     definition = read_tokenizer(tokenizer_path)
-    by_words = splits_before_space(definition)
+    new_encoder = encoder_type(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(batches, Encoder(shared.value, by_words), end_id, pool_tokens):
+        for pool in _pools(batches, new_encoder(shared.value), end_id, pool_tokens):
             windows = list(pack_tiers((len(document.ids) for document in pool), context_sizes))
             for first in range(0, len(windows), _SEQUENCES_PER_BATCH):
                 some = windows[first : first + _SEQUENCES_PER_BATCH]
                 yield pa.RecordBatch.from_pylist([_sequence(pool, *w) for w in some], _SEQUENCE)
 
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    text = F.make_valid_utf8("text").alias("text")
+    rows = docs.select("doc_id", text, F.monotonically_increasing_id().alias("row_id"))
     sequences = rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
     return materialize(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
 

@@ -2,19 +2,21 @@
 
 import json
 import os
+import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from headwire.llm.arrays import Texts, bounds_of, expand
+from headwire.llm.arrays import Texts, bounds_of, chunks, expand
 
 TOKEN_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_WORDS = 400_000
-_CACHED_BYTES = 16 << 20
-_WORDS_PER_CALL = 10_000
+_REMEMBERED_BYTES = 10 << 20
+_WORDS_PER_STRING = 64
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -23,69 +25,100 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
-def splits_before_space(definition: str) -> bool:
-    """Whether the tokenizer surely starts afresh wherever white space follows anything else."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in settings.get("added_tokens", [])
-        )
-    )
-
-
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
-
-    With ``by_words`` (see :func:`splits_before_space`) it remembers the ids of recent words, which
-    is several times faster.
-    """
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for valid UTF-8."""
 
-    def __init__(self, definition: str, by_words: bool):
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = by_words
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text's ids among them."""
-        cuts = self._cuts(texts)
+        encode = self.tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.strings()]
+        return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))
+
+
+class WordEncoder(Encoder):
+    """The same ids several times faster, for byte-level tokenizers with the standard word pattern.
+
+    These start afresh where white space follows anything else, and where punctuation follows a
+    letter. Texts are cut there, and only the words that were not met lately are encoded.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        added = {n: token.content for n, token in self.tokenizer.get_added_tokens_decoder().items()}
+        spelled = {n: len(token) for token, n in self.tokenizer.get_vocab().items()}
+        spelled |= {n: len(content.encode()) for n, content in added.items()}
+        self.token_bytes = np.bincount(list(spelled), list(spelled.values())).astype(np.int64)
+
+        def table(characters: str) -> np.ndarray:
+            return np.isin(np.arange(256), list(characters.encode()))
+
+        in_no_added_token = ~table("".join(added.values()))
+        self.is_letter = table(string.ascii_letters)
+        self.is_space = table(" \n") & in_no_added_token
+        self.is_mark = table(string.punctuation) & in_no_added_token
+        self._forget()
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        if self.words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        is_cut = self._fresh_starts(texts.data)
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_pylist())
-        entries = bounds_of([len(ids) for ids in encoded]) // TOKEN_TYPE.itemsize
-        used = words.indices.to_numpy()
-        counts = np.diff(entries)[used]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+        n_known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.words = numbered.dictionary
+        for unseen in chunks(self.words[n_known:]):
+            self._learn(unseen)
+
+        used = numbered.indices.to_numpy()[n_known:]
+        counts = self.counts[used]
         word, place = expand(counts)
-        ids = np.frombuffer(b"".join(encoded), TOKEN_TYPE)[entries[used][word] + place]
+        ids = self.ids[bounds_of(self.counts)[used][word] + place]
         return ids, bounds_of(counts)[np.searchsorted(cuts, texts.bounds)]
 
-    def _cuts(self, texts: Texts) -> np.ndarray:
-        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
-        if self.by_words:
-            # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
-            after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-            after_pair = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[1:-1] >= 0x80)
-            is_cut[2:-1] = (after_ascii | after_pair) & ((data[2:] == 0x20) | (data[2:] == 0x0A))
-        is_cut[texts.bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS or self.known_bytes > _CACHED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        unseen = [word for word in words if word not in self.known]
-        self.known_bytes += sum(map(len, unseen))
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            strings = [word.decode(errors="replace") for word in some]
-            results = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(r.ids, TOKEN_TYPE).tobytes() for r in results)))
-        return [self.known[word] for word in words]
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_binary())
+        self.ids, self.counts = np.zeros(0, TOKEN_TYPE), np.zeros(0, np.int64)
+
+    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
+        lead, last, following = data[:-2], data[1:-1], data[2:]
+        # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
+        is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+        starts = np.zeros(len(data) + 1, bool)
+        starts[2:-1] = is_visible & self.is_space.take(following)
+        starts[2:-1] |= self.is_letter.take(last) & self.is_mark.take(following)
+        return starts
+
+    def _learn(self, words: Texts) -> None:
+        """Encode words in strings of many, and tell their ids apart by the bytes that they spell."""
+        is_break = ~self._fresh_starts(words.data)[words.bounds]
+        is_break[::_WORDS_PER_STRING] = True
+        ids, _ = super().encode(Texts(words.data, words.bounds[is_break]))
+        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), words.bounds)
+        self.ids = np.concatenate([self.ids, ids])
+        self.counts = np.concatenate([self.counts, np.diff(bounds)])
+
+
+def encoder_type(definition: str) -> type[Encoder]:
+    """The fastest encoder that is exact for this tokenizer."""
+    settings = json.loads(definition)
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    affixes = ("continuing_subword_prefix", "end_of_word_suffix", "unk_token", "dropout")
+    is_plain_byte_level = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and not any(model.get(name) for name in affixes)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+    )
+    return WordEncoder if is_plain_byte_level else Encoder
