@@ -28,10 +28,8 @@ def whole_row() -> Column:
 def restored(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by ``results``, which replace columns of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    computed = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

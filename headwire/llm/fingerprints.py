@@ -85,14 +85,16 @@ class Fingerprinter:
         """Every bin's value.
 
         After some direct probes a sequence goes on through all bins in an order of its own, so its
-        first filled bin is found from the few filled ones, without walking it.
+        first filled bin is found from the few filled ones, without walking it. A copy is hashed
+        with its new bin, or else all copies of a value would agree by chance at once.
         """
 
         def value_of(bins: Column, own: Column, number: Column) -> Column:
             probes = (self._bin_of(F.xxhash64(number, F.lit(n))) for n in range(_DIRECT_PROBES))
             turns = F.transform(minima, lambda value: F.xxhash64(self._bin_of(value), -1 - number))
             first_met = let(turns, lambda t: F.array_position(t, F.array_min(t)).cast("int") - 1)
-            return F.coalesce(own, *(bins[probe] for probe in probes), minima[first_met])
+            copied = F.coalesce(*(bins[probe] for probe in probes), minima[first_met])
+            return F.coalesce(own, F.xxhash64(copied, number))
 
         def filled(bins: Column) -> Column:
             return F.transform(bins, lambda own, number: value_of(bins, own, number))

@@ -196,7 +196,7 @@ def keep_languages(
     docs: DataFrame,
     automata: Sequence[Automaton],
     languages: Collection[str] | None = None,
-    min_score: float = 0.8,
+    min_score: float = 0.5,
     max_entropy: float = 5.0,
 ) -> DataFrame:
     """The documents, unchanged, that are clearly in one of ``languages`` (default: any learned).
