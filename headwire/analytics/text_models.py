@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions.text import keywords
+from headwire.functions import text
 from headwire.functions.times import instant
 from headwire.operators.ranking import first_per
 from headwire.workspace import materialize_counted, materialize_measured
@@ -29,7 +29,7 @@ def _documents(articles: DataFrame) -> DataFrame:
     subject = F.when(F.col("category").isin(*SUBJECTS), F.col("category"))
     listed = articles.where("url != ''").withColumn("subject", subject)
     firsts = first_per(listed, ["url"], ["subject IS NULL", "publishedat", "new_id", "category"])
-    words = keywords(F.concat_ws(" ", "title", "description"))
+    words = text.words(F.concat_ws(" ", "title", "description"))
     return firsts.select("url", "subject", "publishedat", words.alias("words"))
 
 

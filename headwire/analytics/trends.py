@@ -69,11 +69,12 @@ def trending_words(
 
 
 def volume_forecast(
-    articles: DataFrame, start: datetime, history_weeks: int = 4, prior_articles: int = 2_000
+    articles: DataFrame, start: datetime, half_life_weeks: int = 4, prior_articles: int = 2_000
 ) -> DataFrame:
     """Forecast each category's new articles for the 24 hours from ``start``, next to the outcome.
 
-    The forecast is the last week's hourly average, ``baseline``, times a daily rhythm. A category's
+    The forecast is the last week's hourly average, ``baseline``, times a daily rhythm. The rhythm
+    is learned from all history, with weights that halve every ``half_life_weeks``. A category's
     own rhythm is blended with that of all categories, which counts like ``prior_articles`` of its
     own, so that a small category does not chase noise. Nothing from ``start`` on informs it.
     """
@@ -83,12 +84,13 @@ def volume_forecast(
     def articles_in(begin: int, end: int) -> Column:
         return F.sum(F.when(offset.between(begin, end - 1), F.col("n_articles")).otherwise(0))
 
+    fading = F.pow(2, F.floor(offset / _DAY_HOURS) * _DAY_HOURS / (half_life_weeks * _WEEK_HOURS))
     by_clock, pooled = materialize_measured(
         hourly_articles(articles)
         .groupBy("category", F.pmod(offset, _DAY_HOURS).alias("clock"))
         .agg(
             F.bool_or(offset < 0).alias("has_past"),
-            articles_in(-history_weeks * _WEEK_HOURS, 0).alias("n_history"),
+            F.sum(F.when(offset < 0, F.col("n_articles") * fading).otherwise(0)).alias("n_history"),
             articles_in(-_WEEK_HOURS, 0).alias("n_week"),
             articles_in(0, _DAY_HOURS).alias("actual"),
         ),

@@ -1,11 +1,15 @@
 """Strict parsing of JSON objects.
 
 ``from_json`` stops after the first value, so on its own it accepts ``{"a": 1} junk``. Here the text
-is parsed inside an envelope, whose end is only reached if the text is exactly one value.
+is parsed as the first element of an array whose second is a seal. The seal is read in that place
+only if the text is exactly one value, and as it is random, no text can bring its own.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from headwire.functions.reuse import evaluated_once
 
@@ -14,15 +18,45 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_SEAL = f"seal{secrets.token_hex(12)}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add ``name``: ``text`` read with ``schema``, or null unless it is one object that fits."""
+    """Add ``name``: ``text`` read with ``schema``, or null unless it is one object that fits.
+
+    ``schema`` is a ``STRUCT<...>`` or a ``MAP<STRING, STRING>``.
+    """
+    is_struct = schema.startswith("STRUCT")
+    element = f"{schema.removesuffix('>')}, {_SEAL}: STRING>" if is_struct else schema
     envelope = F.from_json(
-        F.concat(F.lit('{"held":['), text, F.lit('],"envelope_closed":true}')),
-        f"held ARRAY<{schema}>, envelope_closed BOOLEAN, broken STRING",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')),
+        f"{_SEAL} ARRAY<{element}>, broken STRING",
         _STRICT,
     )
-    intact = f"{name}.broken IS NULL AND {name}.envelope_closed AND size({name}.held) = 1"
-    parsed = rows.withColumn(name, evaluated_once(envelope))
-    return parsed.withColumn(name, F.expr(f"IF({intact}, {name}.held[0], NULL)"))
+    held = F.col(name)[_SEAL]
+    intact = F.isnull(f"{name}.broken") & F.isnotnull(F.get(held, 1)[_SEAL])
+    value = held[0].dropFields(_SEAL) if is_struct else held[0]
+    return rows.withColumn(name, evaluated_once(envelope)).withColumn(name, F.when(intact, value))
+
+
+def lenient_elements(text: Column, key: str, element: str) -> Column:
+    """The array under ``key`` of a valid object, with null for any part not of the type ``element``.
+
+    Each level is read as raw text and parsed on its own. As a string could itself spell an object,
+    types are taken from a copy without escapes, in which only true objects still hold quotes.
+    """
+
+    def parsed(raw: Column, bare: Column, kind: DataType) -> Column:
+        if not isinstance(kind, StructType):
+            return raw
+        as_text = ", ".join(f"{field} STRING" for field in kind.names)
+        values, bare_values = F.from_json(raw, as_text), F.from_json(bare, as_text)
+        fields = (parsed(values[f.name], bare_values[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(F.coalesce(bare, raw).rlike(r'^\{\s*"'), F.struct(*fields))
+
+    raws, bares = (
+        F.from_json(copy, f"{key} ARRAY<STRING>")[key]
+        for copy in (text, F.regexp_replace(text, r"\\.", "_"))
+    )
+    kind = DataType.fromDDL(element)
+    return F.zip_with(raws, F.coalesce(bares, raws), lambda raw, bare: parsed(raw, bare, kind))

@@ -12,9 +12,14 @@ def _runs(text: Column | str, min_length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_LETTER_OR_DIGIT}{{{min_length},}}"), 0)
 
 
+def words(text: Column | str, min_length: int = 1) -> Column:
+    """The distinct lower-case runs of letters and digits."""
+    return F.array_distinct(F.transform(_runs(text, min_length), F.lower))
+
+
 def keywords(text: Column | str) -> Column:
-    """The distinct lower-case runs of letters and digits that are long enough to carry meaning."""
-    return F.array_distinct(F.transform(_runs(text, KEYWORD_LENGTH), F.lower))
+    """The :func:`words` that are long enough to link two titles."""
+    return words(text, KEYWORD_LENGTH)
 
 
 def headline(title: str) -> Column:

@@ -1,6 +1,6 @@
 """Parsing and arithmetic of times. Everything is in UTC, whatever the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,17 @@ def utc_date(time: str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY))
 
 
+def utc_week(time: str) -> Column:
+    """The Monday of the UTC week of ``time``."""
+    return F.trunc(utc_date(time), "week")
+
+
+def week_of(time: datetime) -> date:
+    """:func:`utc_week` for one zone-aware time."""
+    day = time.astimezone(UTC).date()
+    return day - timedelta(days=day.weekday())
+
+
 def utc_month(time: str) -> Column:
     """The first day of the UTC month of ``time``."""
     return F.trunc(utc_date(time), "month")

@@ -27,14 +27,17 @@ def with_category_style(articles: DataFrame, styles: DataFrame | None = None) ->
 
     ``styles`` replaces the built-in palette. Its categories are matched as written.
     """
-    n_styles = len(CATEGORY_COLORS) if styles is None else styles.count()
-    styles = built_in_styles(articles.sparkSession) if styles is None else styles
-    shaded = styles.select(
+    palette = built_in_styles(articles.sparkSession) if styles is None else styles
+    shaded = palette.select(
         F.col("category").alias("_style"), "color", shade(F.col("color")).alias("shade")
     )
     keyed = articles.withColumn("_style", F.lower("category"))
+    if styles is None:
+        joined = keyed.join(F.broadcast(shaded), "_style", "left")
+    else:
+        joined = dimension_join(keyed, shaded, ["_style"])
     styled, default = F.isnotnull("color"), F.lit(DEFAULT_COLOR)
-    return dimension_join(keyed, shaded, ["_style"], n_entries=n_styles).select(
+    return joined.select(
         *articles.columns,
         styled.alias("styled"),
         F.coalesce("color", default).alias("color"),

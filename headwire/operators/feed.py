@@ -1,11 +1,13 @@
 """Feeds: which stored articles a reader sees, and in what order."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwire.functions.times import utc_date
+from headwire.functions.times import instant, utc_date
 from headwire.operators.ordered import OrderedGroups, group_sum, running_sum
 from headwire.operators.ranking import first_per, top_k
 from headwire.operators.skew import max_broadcast_rows
@@ -20,6 +22,10 @@ NEWEST_FIRST = ("publishedat DESC", "new_id DESC")
 # Finding a cut-off takes one aggregate per place in the feed, which only pays for short feeds.
 _MAX_SIZE_FOR_CUTOFF = 64
 
+# The largest feeds get a cut-off, and the very largest get theirs as a filter in the scan.
+_MAX_CUTOFFS = 50_000
+_MAX_PUSHED_CUTOFFS = 24
+
 
 def filter_category(articles: DataFrame, category: str | None) -> DataFrame:
     """The articles of exactly this category; all of them for None."""
@@ -45,12 +51,14 @@ def dedup_feed(
 
 def first_page(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """Each category's first rows in stored order, which are its oldest."""
-    return top_k(articles, PER_CATEGORY, STORED_ORDER, size)
+    oldest = _within_reach(articles, size, PER_CATEGORY, STORED_ORDER, newest=False)
+    return top_k(oldest, PER_CATEGORY, STORED_ORDER, size)
 
 
 def newest_first(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """Each category's newest rows, repeats included."""
-    return top_k(articles, PER_CATEGORY, NEWEST_FIRST, size)
+    recent = _within_reach(articles, size, PER_CATEGORY, STORED_ORDER, newest=True)
+    return top_k(recent, PER_CATEGORY, NEWEST_FIRST, size)
 
 
 def first_page_feed(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
@@ -59,7 +67,8 @@ def first_page_feed(articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     The limit applies first and the page is not refilled, so it can be short although more articles
     exist. :func:`latest_feed` is the feed that most readers want.
     """
-    return newest_first(dedup_feed(first_page(articles, size).drop("pos")), size)
+    distinct = dedup_feed(first_page(articles, size).drop("pos"))
+    return top_k(distinct, PER_CATEGORY, NEWEST_FIRST, size)
 
 
 def top_distinct(
@@ -79,32 +88,50 @@ def latest_feed(
 
     ``order`` may break ties in another way, but must start with the newest ``publishedat``.
     """
-    if size <= _MAX_SIZE_FOR_CUTOFF:
-        articles = _recent_enough(articles, size, by)
-    return top_distinct(articles, size, order, by)
+    return top_distinct(_within_reach(articles, size, by, ["url"], newest=True), size, order, by)
 
 
-def _recent_enough(articles: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
-    """Drop rows that are provably too old for their feed, so that no archive is shuffled.
+def _within_reach(
+    articles: DataFrame, size: int, by: Sequence[str], identity: Sequence[str], newest: bool
+) -> DataFrame:
+    """Drop rows that provably lie beyond their feed's ``size`` newest, or oldest, identities.
 
-    URLs are hashed into ``size`` classes. If every class has a row at or after some time, then
-    ``size`` distinct URLs are that new and nothing older can show. Only so many cut-offs are
-    broadcast, those of the largest feeds; a feed that gets none keeps all its rows.
+    Identities are hashed into ``size`` classes. If every class has a row on the near side of some
+    time, so have ``size`` distinct identities, and nothing beyond it can show. These cut-offs come
+    from the narrow columns alone and reach the scan of the texts as constants, where they skip
+    files and row groups. A feed that gets no cut-off keeps all its rows.
     """
-    classed = articles.select(*by, "publishedat", F.pmod(F.xxhash64("url"), size).alias("class"))
-    newest = (F.expr(f"max(publishedat) FILTER (WHERE class = {n})") for n in range(size))
+    if size > _MAX_SIZE_FOR_CUTOFF:
+        return articles
+    spark, time, extreme = articles.sparkSession, F.col("publishedat"), "max" if newest else "min"
+    classed = articles.select(*by, time, F.pmod(F.xxhash64(*identity), size).alias("class"))
+    per_class = ", ".join(f"{extreme}(publishedat) FILTER (WHERE class = {n})" for n in range(size))
+    cutoff = F.unix_micros((F.array_min if newest else F.array_max)("times"))
     cutoffs = (
         classed.groupBy(*by)
-        # The null of a class without rows sorts first.
-        .agg(F.sort_array(F.array(*newest))[0].alias("_cutoff"), F.count("*").alias("n_rows"))
-        .where("_cutoff IS NOT NULL")
+        .agg(F.expr(f"array_compact(array({per_class})) AS times"), F.count("*").alias("n_rows"))
+        .where(F.size("times") == size)
+        .dropna(subset=list(by))
         .orderBy(F.desc("n_rows"))
-        .limit(max_broadcast_rows(articles.sparkSession))
-        .drop("n_rows")
+        .limit(min(_MAX_CUTOFFS, max_broadcast_rows(spark)))
+        .select(*by, cutoff.alias("_cutoff"))
+        .toArrow()
     )
+
+    def is_near(bound: Column) -> Column:
+        return time >= bound if newest else time <= bound
+
+    def spares(feed: dict) -> Column:
+        elsewhere = (~F.col(name).eqNullSafe(feed[name]) for name in by)
+        return reduce(operator.or_, elsewhere) | is_near(instant(feed["_cutoff"]))
+
+    pushed = map(spares, cutoffs.slice(0, _MAX_PUSHED_CUTOFFS).to_pylist())
+    articles = articles.where(reduce(operator.and_, pushed, F.lit(True)))
+    if len(cutoffs) <= _MAX_PUSHED_CUTOFFS:
+        return articles
     return (
-        articles.join(F.broadcast(cutoffs), list(by), "left")
-        .where("_cutoff IS NULL OR publishedat >= _cutoff")
+        articles.join(F.broadcast(spark.createDataFrame(cutoffs)), list(by), "left")
+        .where(F.isnull("_cutoff") | is_near(F.timestamp_micros("_cutoff")))
         .drop("_cutoff")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions.json_text import with_json_object
+from headwire.functions.json_text import lenient_elements, with_json_object
 from headwire.schemas import RESPONSE_ARTICLE, RESPONSE_LINK
 
 
@@ -16,7 +16,7 @@ def read_bodies(responses: DataFrame, element: str = RESPONSE_ARTICLE) -> DataFr
     """Replace ``body`` with ``failed``, ``n_articles`` and ``articles`` of the type ``element``.
 
     A response has failed if it has an error or its body is no complete JSON object. Nearly every
-    body fits the declared schema and is parsed once. One that does not is read again as a variant,
+    body fits the declared schema and is parsed once. One that does not is read again by element,
     so that an element or source of the wrong type costs only its own values.
     """
     body = F.when(F.isnull("error"), F.col("body"))
@@ -24,7 +24,7 @@ def read_bodies(responses: DataFrame, element: str = RESPONSE_ARTICLE) -> DataFr
     unread = F.when(F.isnull("_page"), body)
     pages = with_json_object(pages, "_misfit", unread, "STRUCT<articles: STRING>")
 
-    salvaged = F.try_variant_get(F.try_parse_json("body"), "$.articles", f"ARRAY<{element}>")
+    salvaged = lenient_elements(F.col("body"), "articles", element)
     articles = F.when(F.isnull("_misfit"), F.col("_page.articles")).otherwise(salvaged)
     return (
         pages.withColumns({"failed": F.isnull("_page") & F.isnull("_misfit"), "articles": articles})

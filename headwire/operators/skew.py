@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 # A group is only split when it has more rows than this setting allows one task to handle.
 MIN_SLICE_ROWS_SETTING = "spark.headwire.minSliceRows"
@@ -15,6 +16,14 @@ DEFAULT_MIN_SLICE_ROWS = 250_000
 MAX_BROADCAST_ROWS_SETTING = "spark.headwire.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+# If its rows vary in length, it must also be measured to have at most this many bytes.
+MAX_BROADCAST_BYTES = 64 << 20
+
+# A Bloom filter is a table of 64-bit words. As its rows are tiny, it may have more of them.
+_FILTER_WORDS_PER_ROW = 8
+_FILTER_BITS_PER_KEY = 16
+_FILTER_PROBES = 5
+
 # A slice is as much of one group as a task should handle.
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 20
@@ -124,22 +133,38 @@ def dimension_join(
     Pass ``n_entries``, the number of rows of ``dimension``, where it is known.
     """
     n_entries = dimension.count() if n_entries is None else n_entries
-    if n_entries <= max_broadcast_rows(rows.sparkSession):
+    if fits_broadcast(dimension, n_entries):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return salted_join(rows, dimension, keys, how)
 
 
+def fits_broadcast(rows: DataFrame, n_rows: int) -> bool:
+    """Whether a table of ``n_rows`` is within both limits for sending it to every executor."""
+    if n_rows > max_broadcast_rows(rows.sparkSession):
+        return False
+    fixed_width = (BooleanType, DatetimeType, NumericType)
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
+    n_bytes = 8 * len(rows.columns) * n_rows
+    if varying and n_rows:
+        n_bytes += rows.agg(F.sum(F.octet_length(F.struct(*varying).cast("string")))).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def split_by_keys(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], n_changes: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the ``rows`` whose key may be in ``changes``, and the others.
+    """Without shuffling them, the ``rows`` whose key may be in ``changes``, and the others.
 
-    Few changes are broadcast, as eight bytes each. Against many, every row counts as touched.
+    The changed keys are broadcast as a Bloom filter of bounded size. It lets about one in 200 other
+    keys through, and only gradually more once the changes outgrow that bound.
     """
     n_changes = changes.count() if n_changes is None else n_changes
-    if n_changes > max_broadcast_rows(rows.sparkSession):
-        return rows, rows.limit(0)
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(changes.select(key_hash.alias("_changed")))
-    among = key_hash == F.col("_changed")
-    return rows.join(hashes, among, "left_semi"), rows.join(hashes, among, "left_anti")
+    most_words = _FILTER_WORDS_PER_ROW * max_broadcast_rows(rows.sparkSession)
+    n_words = min(n_changes * _FILTER_BITS_PER_KEY // 64, most_words) + 1
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, {6 * _FILTER_PROBES}) % {n_words}")
+    probes = (f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_FILTER_PROBES))
+    mask = F.expr(" | ".join(probes))
+    bloom = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    among = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(bloom, among, "left_semi"), rows.join(bloom, among, "left_anti")

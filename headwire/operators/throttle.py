@@ -5,12 +5,13 @@ walk short for a busy key, its records are first thinned out in parallel. The re
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions.times import floor_div, micros
@@ -32,32 +33,34 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
     longest_walk = min_slice_rows(records.sparkSession)
     if n_instants > longest_walk:
         instants = _thin_busy_keys(instants, keys, wait, longest_walk)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("at")) == 1
+    in_order = instants.withColumn("is_first", is_first).sortWithinPartitions(*keys, "at")
     return (
-        instants.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "seq", "n"))).alias("sends"))
-        .select(*keys, F.inline(_passes(F.col("sends"), wait)))
+        in_order.mapInArrow(partial(_passes, wait=wait), in_order.schema.toNullable())
         .withColumns({"sent_at": F.timestamp_micros("at"), "n_held": F.col("n") - 1})
         .select("seq", *keys, "sent_at", "n_held")
     )
 
 
-def _passes(sends: Column, wait: int) -> Column:
-    """Those of the sorted ``sends`` that pass, each counting the ones held after it in ``n``."""
+def _passes(batches: Iterator[pa.RecordBatch], wait: int) -> Iterator[pa.RecordBatch]:
+    """Those of the sorted instants that pass, each counting the ones held after it in ``n``.
 
-    def walked(earlier: Column, last: Column) -> Column:
-        return F.struct(earlier.alias("earlier"), last.alias("last"))
-
-    def all_passes(walk: Column) -> Column:
-        return F.array_append(walk["earlier"], walk["last"])
-
-    def step(walk: Column, send: Column) -> Column:
-        last = walk["last"]
-        held = walked(walk["earlier"], last.withField("n", last["n"] + send["n"]))
-        passed = walked(all_passes(walk), send)
-        return F.when(send["at"] >= last["at"] + wait, passed).otherwise(held)
-
-    first = walked(F.slice(sends, 1, 0), sends[0])
-    return F.aggregate(F.slice(sends, 2, F.size(sends)), first, step, all_passes)
+    Only the latest pass is carried from batch to batch, so a key's history may be of any length.
+    """
+    carried: list[pa.RecordBatch] = []
+    for batch in batches:
+        batch, places, allowed = pa.concat_batches([*carried, batch]), [], -math.inf
+        marks = zip(np.asarray(batch["is_first"]).tolist(), batch["at"].to_numpy().tolist())
+        for place, (is_first, at) in enumerate(marks):
+            if is_first or at >= allowed:
+                places.append(place)
+                allowed = at + wait
+        counts = pa.array(np.add.reduceat(batch["n"].to_numpy(), places))
+        column = batch.schema.get_field_index("n")
+        passes = batch.take(places).set_column(column, batch.field(column), counts)
+        yield passes[:-1]
+        carried = [passes[-1:]]
+    yield from carried
 
 
 def _thin_busy_keys(instants: DataFrame, keys: Sequence[str], wait: int, limit: int) -> DataFrame:

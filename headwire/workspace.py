@@ -61,3 +61,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     rows, metrics = materialize_measured(rows, n_rows=F.count("*"))
     return rows, metrics["n_rows"]
+
+
+def bucketed_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows, stored in buckets: a join on all columns shuffles only the other side."""
+    spark, name = keys.sparkSession, f"headwire_keys_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = keys.distinct().write.bucketBy(n_buckets, *keys.columns)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "keys"))
+    return spark.table(name)
