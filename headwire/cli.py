@@ -6,6 +6,7 @@ HEADWIRE_API_KEY, HEADWIRE_DATABASE_USER and HEADWIRE_DATABASE_PASSWORD.
 """
 
 import inspect
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -23,6 +24,7 @@ from headwire.session import build_session
 from headwire.sources import paths, service
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.cassandra import CassandraArticles, catalog_settings
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.streaming import counters, delivery_match, lateness, novelty, sessions, throttle
 from headwire.streaming.consumer import start_feed, start_ingest
 from headwire.streaming.producer import start_live_producer
@@ -48,6 +50,7 @@ _LOADS = {
     "upsert": (load.upsert_articles, schemas.ARTICLE_WRITE),
     "insert": (load.insert_articles, schemas.ARTICLE_IMPORT),
     "merge": (load.merge_imports, schemas.ARTICLE_IMPORT),
+    "redeliver": (load.redeliver_missing, schemas.RESPONSE),
 }
 
 
@@ -76,10 +79,14 @@ def _existing(table: str) -> str:
     return table
 
 
+def _pace(args: Namespace) -> dict:
+    return {"trigger": args.trigger, "delivery_bytes": args.delivery_bytes}
+
+
 def _list(_args: Namespace) -> None:
     """List the ready-made plans."""
     for name, plan in all_plans().items():
-        print(f"{name:26}{inspect.getdoc(plan).splitlines()[0]}")
+        print(f"{name:27} {inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _run(args: Namespace) -> None:
@@ -99,7 +106,10 @@ def _produce(args: Namespace) -> None:
     spark = build_session()
     requests = service.request_list(spark, args.categories, args.countries, args.page_size)
     live = service.calling_service(service.http_fetch(args.endpoint, api_key), args.concurrency)
-    start_live_producer(requests, live, args.topic, args.folder, {"processingTime": args.every})
+    cycle = {"processingTime": args.every}
+    start_live_producer(
+        requests, live, args.topic, args.folder, cycle, delivery_bytes=args.delivery_bytes
+    )
     spark.streams.awaitAnyTermination()
 
 
@@ -108,9 +118,9 @@ def _consume(args: Namespace) -> None:
     spark = build_session()
     consumer = Consumer(spark, open_articles(spark, args.table), args.audit, args.strict)
     if args.feed:
-        query = start_feed(spark, args.topic, consumer, args.feed, args.checkpoint, args.trigger)
+        query = start_feed(spark, args.topic, consumer, args.feed, args.checkpoint, **_pace(args))
     else:
-        query = start_ingest(spark, args.topic, consumer, args.checkpoint, args.trigger)
+        query = start_ingest(spark, args.topic, consumer, args.checkpoint, **_pace(args))
     query.awaitTermination()
 
 
@@ -124,7 +134,7 @@ def _monitor(args: Namespace) -> None:
         inputs.append(open_articles(spark, _existing(args.against)).current())
     elif args.against:
         inputs.append(args.against)
-    start(spark, *inputs, args.table, args.checkpoint, args.trigger).awaitTermination()
+    start(spark, *inputs, args.table, args.checkpoint, **_pace(args)).awaitTermination()
 
 
 def _export(args: Namespace) -> None:
@@ -141,8 +151,13 @@ def _feed(args: Namespace) -> None:
         print(card)
 
 
+def _categories(args: Namespace) -> None:
+    """Print the categories that have articles, as a JSON list."""
+    print(json.dumps(open_articles(build_session(), _existing(args.table)).categories()))
+
+
 def _load(args: Namespace) -> None:
-    """Load Parquet files into the article table: keyed writes, or imports to insert or merge."""
+    """Load Parquet files into the article table: keyed writes, imports or landed responses."""
     spark = build_session()
     job, schema = _LOADS[args.mode]
     rows = spark.read.schema(schema).parquet(args.input)
@@ -166,7 +181,7 @@ def _compact(args: Namespace) -> None:
 
 
 def _consolidate(args: Namespace) -> None:
-    """Fold the article table's changes into a new base, so that reading it is a plain scan."""
+    """Rewrite the article table's weeks that have changes, so that reading it is a plain scan."""
     _in_folder(build_session(), _existing(args.table)).consolidate()
 
 
@@ -186,8 +201,14 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, required=True)
         return added
 
+    def in_deliveries(added: ArgumentParser) -> ArgumentParser:
+        added.add_argument(
+            "--delivery-bytes", type=int, default=DELIVERY_BYTES, help="the size of a micro-batch"
+        )
+        return added
+
     def stream_command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
-        added = command(name, action, "--topic", "--table", "--checkpoint")
+        added = in_deliveries(command(name, action, "--topic", "--table", "--checkpoint"))
         added.add_argument(
             "--once",
             dest="trigger",
@@ -205,7 +226,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 
-    produce = command("produce", _produce, "--endpoint", "--topic")
+    produce = in_deliveries(command("produce", _produce, "--endpoint", "--topic"))
     produce.add_argument("--folder", required=True, help="for landed answers and checkpoints")
     produce.add_argument("--categories", nargs="+", default=service.DEFAULT_CATEGORIES)
     produce.add_argument("--countries", nargs="+", default=service.DEFAULT_COUNTRIES)
@@ -229,6 +250,7 @@ def _parser() -> ArgumentParser:
     feed.add_argument("--source", help="show this publisher only")
     feed.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC))
 
+    command("categories", _categories, "--table")
     command("load", _load, "--input", "--table", "--rejects").add_argument("mode", choices=_LOADS)
 
     archive = command("archive", _archive, "--table", "--archive")

@@ -23,7 +23,9 @@ _REJECT = (
     "seq BIGINT, batch_id BIGINT, reason STRING, category STRING, published_raw STRING, "
     "publishedat TIMESTAMP, url STRING, value BINARY"
 )
-_BATCH_LOG = "batch_id BIGINT, n_records BIGINT, received_at TIMESTAMP"
+_BATCH_LOG = (
+    "batch_id BIGINT, partition_no BIGINT, n_records BIGINT, last_seq BIGINT, received_at TIMESTAMP"
+)
 
 Articles = ArticleTable | CassandraArticles
 
@@ -61,12 +63,15 @@ class Consumer:
         self.rejects = KeyedTable(spark, f"{audit}/rejects", _REJECT, key=["seq"])
         self._batch_log = f"{audit}/batches"
         self._newest_batch: int | None = None
+        # For each of the broker's partitions, the last position that may have been stored.
+        self._positions: dict[int | None, int] = {}
         if paths.exists(spark, self._batch_log):
-            self._newest_batch = self.batch_log().agg(F.max("batch_id")).first()[0]
+            self._advance(read_folder(spark, self._batch_log, _BATCH_LOG), "last_seq")
 
     def batch_log(self) -> DataFrame:
         """One line for each batch of each delivery, replays included."""
-        return read_folder(self.spark, self._batch_log, _BATCH_LOG)
+        lines = read_folder(self.spark, self._batch_log, _BATCH_LOG)
+        return lines.groupBy("batch_id", "received_at").agg(F.sum("n_records").alias("n_records"))
 
     def consume(self, records: DataFrame, whole_batches: bool = False) -> Receipt | None:
         """Process one delivery, which may hold several batches, or part of one, or a replay.
@@ -74,6 +79,9 @@ class Consumer:
         The records are read once. Unless they are known to be ``whole_batches``, a batch that may
         have been seen before is settled against what it stored then. A database cannot take a row
         back, so there each part counts as a batch. An empty delivery writes nothing.
+
+        A delivery that lies wholly past the logged positions has only new keys, which the table
+        can take without ever resolving them. Any other is upserted.
         """
         changes, seen = materialize_measured(
             survivors(records).withColumns({"deleted": F.lit(False), "pending": F.lit(True)}),
@@ -88,8 +96,9 @@ class Consumer:
         log.info("Received %(n_records)d records in batches %(first)d to %(last)d.", seen)
 
         may_be_known = self._newest_batch is not None and seen["first"] <= self._newest_batch
-        self._log_batches(changes, seen["last"])
-        if may_be_known and not whole_batches and isinstance(self.articles, ArticleTable):
+        in_folder, is_new = isinstance(self.articles, ArticleTable), self._advance(changes, "seq")
+        self._log_batches(changes)
+        if may_be_known and not whole_batches and in_folder:
             earlier = self._earlier_survivors(seen["first"], seen["last"])
             changes, seen = materialize_measured(_settle(changes, earlier), **_change_counts())
 
@@ -98,7 +107,7 @@ class Consumer:
             if self.strict:
                 require_none(invalid.where("pending AND NOT deleted"))
             self.rejects.apply(invalid.where("pending"))
-        if seen["n_displaced"]:
+        if seen["n_displaced"] or (seen["n_articles"] and in_folder and not is_new):
             self.articles.apply(valid.where("pending"))
         elif seen["n_articles"]:
             self.articles.add(valid.where("pending"))
@@ -106,12 +115,24 @@ class Consumer:
         displaced = valid.where("deleted") if seen["n_displaced"] else None
         return Receipt(valid.where("NOT deleted"), displaced)
 
-    def _log_batches(self, kept: DataFrame, last_batch: int) -> None:
-        """Log each batch's size ahead of its articles, so that the log covers all stored ones."""
-        sizes = kept.groupBy("batch_id").agg(F.sum("n_copies").alias("n_records"))
-        append(sizes.withColumn("received_at", F.current_timestamp()), self._batch_log)
-        if self._newest_batch is None or last_batch > self._newest_batch:
-            self._newest_batch = last_batch
+    def _advance(self, rows: DataFrame, seq: str) -> bool:
+        """Note how far ``rows`` reach, and tell whether all of them lie past what was noted before."""
+        spans = rows.groupBy("partition_no").agg(F.min(seq), F.max(seq), F.max("batch_id"))
+        is_new = True
+        for partition, first, last, batch in spans.collect():
+            noted = self._positions.get(partition, first - 1)
+            is_new &= first > noted
+            self._positions[partition] = max(noted, last)
+            if self._newest_batch is None or batch > self._newest_batch:
+                self._newest_batch = batch
+        return is_new
+
+    def _log_batches(self, kept: DataFrame) -> None:
+        """Log each batch ahead of its articles, so that the log covers all stored ones."""
+        lines = kept.groupBy("batch_id", "partition_no").agg(
+            F.sum("n_copies").alias("n_records"), F.max("seq").alias("last_seq")
+        )
+        append(lines.withColumn("received_at", F.current_timestamp()), self._batch_log)
 
     def _earlier_survivors(self, first_batch: int, last_batch: int) -> DataFrame:
         in_range = F.col("batch_id").between(first_batch, last_batch) & ~F.col("deleted")

@@ -1,18 +1,21 @@
-"""Bulk changes to the article table: keyed writes, plain inserts and merged imports."""
+"""Bulk changes to the article table: keyed writes, inserts, merges and redeliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.operators.imports import newer_imports, with_random_ids, with_url_ids
-from headwire.operators.ingest import split_invalid
-from headwire.operators.skew import dimension_join
+from headwire.operators.ingest import split_invalid, with_reject_reason
+from headwire.operators.messages import parse_published
+from headwire.operators.ranking import first_per
+from headwire.operators.responses import flatten_articles, unnest_articles
+from headwire.operators.skew import dimension_join, salted_join
 from headwire.operators.writes import check_keys
-from headwire.schemas import ARTICLE_WRITE
+from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_WRITE, MESSAGE_COLUMNS
 from headwire.sources.article_table import WRITE_IDENTITY, ArticleTable
 from headwire.sources.cassandra import CassandraArticles
 from headwire.sources.folders import append
 from headwire.sources.keyed_table import KeyedTable
-from headwire.workspace import materialize_measured
+from headwire.workspace import materialize, materialize_counted, materialize_measured
 
 
 def rejected_writes(spark: SparkSession, location: str) -> KeyedTable:
@@ -20,6 +23,19 @@ def rejected_writes(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, f"{ARTICLE_WRITE}, reason STRING", key=["write_id"])
 
 
+def rejected_imports(spark: SparkSession, location: str) -> KeyedTable:
+    """The imports that a merge could not use, each with its ``reason`` and ``n_copies``."""
+    schema = f"{ARTICLE}, reason STRING, n_copies BIGINT"
+    return KeyedTable(spark, location, schema, key=ARTICLE_COLUMNS, precedence=["n_copies DESC"])
+
+
+def rejected_articles(spark: SparkSession, location: str) -> KeyedTable:
+    """The fetched articles that a redelivery could not store, with their raw publish times."""
+    fields = ", ".join(f"{column} STRING" for column in (*MESSAGE_COLUMNS, "reason"))
+    schema = f"response_id BIGINT, pos BIGINT, {fields}"
+    return KeyedTable(spark, location, schema, key=["response_id", "pos"])
+
+
 def upsert_articles(writes: DataFrame, table: ArticleTable, rejects_location: str) -> None:
     """Apply keyed writes. The highest ``version`` and ``write_id`` win, in any order of arrival.
 
@@ -43,10 +59,11 @@ def merge_imports(imports: DataFrame, table: ArticleTable, rejects_location: str
     """Merge by category and URL: add unknown articles, replace outdated ones and skip the rest.
 
     Only the table's keys and URLs are read. New rows and the removal of the copies that they
-    outdate go out in a single write. Merging the same imports again changes no article.
+    outdate go out in a single write. Merging the same imports again adds no article and no reject.
     """
     valid, invalid = split_invalid(with_url_ids(imports))
-    append(invalid.drop("new_id"), rejects_location)
+    counted = invalid.groupBy(invalid.columns).agg(F.count("*").alias("n_copies"))
+    rejected_imports(table.spark, rejects_location).add_absent(counted)
 
     stored = table.current().select(*WRITE_IDENTITY, "url")
     replaces, article = F.col("origin") == "replaced", ["category", "url"]
@@ -58,3 +75,23 @@ def merge_imports(imports: DataFrame, table: ArticleTable, rejects_location: str
     removals = outdated.select(*WRITE_IDENTITY, F.lit(True).alias("deleted"))
     additions = accepted.withColumn("deleted", F.lit(False))
     table.apply(additions.unionByName(removals, allowMissingColumns=True))
+
+
+def redeliver_missing(responses: DataFrame, table: ArticleTable, rejects_location: str) -> None:
+    """Store the fetched articles whose category and URL the table lacks, each as last fetched.
+
+    They get the ``origin`` ``redelivered``. A second run adds no article and no reject.
+    """
+    article, last_fetched = ["category", "url"], ["fetched_at DESC", "response_id DESC", "pos DESC"]
+    fetched = flatten_articles(unnest_articles(responses)).where("url IS NOT NULL")
+    checked = with_reject_reason(parse_published(fetched).withColumn("corrupt", F.lit(False)))
+    # A reject is a group of its own, so each stays, while usable repeats fall away in every task.
+    place = F.when(F.isnotnull("reason"), F.struct("response_id", "pos"))
+    candidates, n_candidates = materialize_counted(
+        first_per(checked.withColumn("place", place), [*article, "place"], last_fetched)
+    )
+    stored = table.current().select(*article).distinct()
+    missing = materialize(salted_join(candidates, stored, article, "left_anti", n_candidates))
+    valid, invalid = split_invalid(missing)
+    rejected_articles(table.spark, rejects_location).add_absent(invalid)
+    table.add(valid.withColumns({"new_id": F.uuid(), "origin": F.lit("redelivered")}))

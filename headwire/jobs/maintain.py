@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.functions.times import instant, utc_month
@@ -40,17 +40,31 @@ def archive_table(spark: SparkSession, location: str) -> KeyedTable:
 def archive_articles(live: ArticleTable, archive: KeyedTable, before: datetime) -> int:
     """Move the articles published before an instant to the archive, and return their number.
 
-    The live table is rewritten without them only once they are archived. A run that dies in
-    between loses nothing, and the next one finishes the move without doubling a row.
+    The weeks that held them are rewritten only once they are archived, and no later week is
+    touched. A run that dies in between loses nothing, and the next one finishes the move without
+    doubling a row.
     """
-    articles, is_old = live.current(), F.col("publishedat") < instant(before)
-    n_old = articles.where(is_old).count()
-    if n_old:
-        archive.upsert(articles.where(is_old).withColumn("publish_month", utc_month("publishedat")))
-        live.replace_all(articles.where(~is_old))
+    old = live.published_before(before)
+    if n_old := old.count():
+        archive.upsert(old.withColumn("publish_month", utc_month("publishedat")))
+        live.remove_before(before)
     return n_old
 
 
+def _holdings() -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.count_distinct("url").alias("n_urls"),
+        F.min("publishedat").alias("first_published"),
+        F.max("publishedat").alias("last_published"),
+    ]
+
+
+def category_holdings(spark: SparkSession, name: str) -> DataFrame:
+    """What a SQL reader finds in each category under the article table's public name."""
+    return spark.table(name).groupBy("category").agg(*_holdings())
+
+
 def manifest(live: ArticleTable, archive: KeyedTable) -> DataFrame:
     """What each tier holds, by category and month."""
     live_rows, archived_rows = (
@@ -60,10 +74,5 @@ def manifest(live: ArticleTable, archive: KeyedTable) -> DataFrame:
     return (
         live_rows.unionByName(archived_rows)
         .groupBy("tier", "category", utc_month("publishedat").alias("publish_month"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("url").alias("n_urls"),
-            F.min("publishedat").alias("first_published"),
-            F.max("publishedat").alias("last_published"),
-        )
+        .agg(*_holdings())
     )

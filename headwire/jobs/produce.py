@@ -1,21 +1,42 @@
 """The producer: land the service's answers, then publish their articles to the topic."""
 
 import logging
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headwire.operators.messages import encode_messages
-from headwire.operators.responses import distinct_responses, flatten_articles, unnest_articles
+from headwire.operators.responses import flatten_articles, unnest_articles
 from headwire.operators.skew import without_mass_copies
 from headwire.schemas import RESPONSE
 from headwire.sources.folders import NumberedFolder
+from headwire.sources.keyed_table import KeyedTable
 from headwire.sources.service import Service
 from headwire.sources.topics import Topic
-from headwire.workspace import observed
+from headwire.workspace import materialize_measured, observed
 
 log = logging.getLogger(__name__)
 
+# Just under what a Kafka broker and its clients accept by default.
+MAX_MESSAGE_BYTES = 1_000_000
+_FEWEST_RESPONSES_PER_TASK = 2_000
+
+
+class SizeLimit(NamedTuple):
+    """The topic refuses messages over ``max_bytes``; they go to the table at ``failed_location``."""
+
+    failed_location: str
+    max_bytes: int = MAX_MESSAGE_BYTES
+
+
+def failed_sends(spark: SparkSession, location: str) -> KeyedTable:
+    """The messages that were set aside instead of sent, whole and with the ``reason``."""
+    schema = "response_id BIGINT, pos BIGINT, value BINARY, reason STRING"
+    return KeyedTable(spark, location, schema, key=["response_id", "pos"])
+
 
 def response_table(spark: SparkSession, location: str) -> NumberedFolder:
     """The landed answers at ``location``."""
@@ -44,14 +65,53 @@ def fetch_responses(
     log.info("Landed %(n_answers)d answers, %(n_errors)d of them errors.", landed.get)
 
 
-def publish_messages(responses: DataFrame, topic: Topic) -> None:
+def publish_messages(responses: DataFrame, topic: Topic, limit: SizeLimit | None = None) -> None:
     """Publish one message per article, in the order of responses and of their pages.
 
-    There is no cursor: a headline that a later poll returns again is sent again.
+    There is no cursor: a headline that a later poll returns again is sent again. With a ``limit``,
+    a message that is too large is set aside and stops no other. The bodies are read once.
     """
+    n_tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids, shares = F.col("response_id"), [n / n_tasks for n in range(1, n_tasks + 1)]
+    n_rows, low, high, quantiles = responses.agg(
+        F.count("*"), F.min(ids), F.max(ids), F.percentile_approx(ids, shares, 10 * n_tasks)
+    ).first()
+    if not n_rows:
+        return
+    id_range = range(low, high + 1)
+    step = math.ceil(n_tasks * _FEWEST_RESPONSES_PER_TASK / n_rows)
+    cuts = sorted(set(quantiles[step - 1 : -1 : step]))
+
     needed = responses.select("response_id", "poll_id", "category", "body", "error")
-    answered = without_mass_copies(needed, ["response_id"]).where("error IS NULL")
+    answered = without_mass_copies(needed, ["response_id"], n_rows).where("error IS NULL")
     # One shuffle by range both orders the responses and brings a response's copies together.
-    ranged = topic.unpublished(answered).repartitionByRange("response_id")
-    in_order = distinct_responses(ranged).sortWithinPartitions("response_id")
-    topic.publish(encode_messages(flatten_articles(unnest_articles(in_order))))
+    is_copy = F.lag(ids).over(Window.partitionBy("part").orderBy(ids)).eqNullSafe(ids)
+    in_order = (
+        topic.unpublished(answered, id_range)
+        .withColumn("part", _n_below(cuts, ids))
+        .repartitionById(len(cuts) + 1, "part")
+        .withColumn("is_copy", is_copy)
+        .where("NOT is_copy")
+    )
+    messages = encode_messages(flatten_articles(unnest_articles(in_order)))
+    topic.publish(_within(messages, limit) if limit else messages, id_range)
+
+
+def _n_below(cuts: Sequence[int], value: Column) -> Column:
+    """By binary search, how many of the ascending ``cuts`` are below ``value``."""
+    listed = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length() + 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: n + F.when(F.get(listed, n + step - 1) < value, step).otherwise(0)
+    )
+
+
+def _within(messages: DataFrame, limit: SizeLimit) -> DataFrame:
+    """The messages that the topic accepts. The others are written first, so a crash loses none."""
+    is_refused = F.length("value") > limit.max_bytes
+    messages, found = materialize_measured(messages, n_refused=F.count_if(is_refused))
+    if found["n_refused"]:
+        refused = messages.where(is_refused).withColumn("reason", F.lit("too_large"))
+        failed_sends(messages.sparkSession, limit.failed_location).upsert(refused)
+        log.warning("Set aside %d messages over %d bytes.", found["n_refused"], limit.max_bytes)
+    return messages.where(~is_refused)

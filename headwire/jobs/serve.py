@@ -4,10 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from headwire.jobs.consume import Consumer
+from headwire.jobs.consume import Articles, Consumer
 from headwire.jobs.produce import publish_messages
 from headwire.operators.cards import CARD_COLUMNS, as_cards
-from headwire.operators.feed import FEED_SIZE, filter_source, latest_feed
+from headwire.operators.feed import (
+    FEED_SIZE,
+    filter_source,
+    first_page_feed,
+    latest_feed,
+    with_feed_count,
+)
 from headwire.schemas import ARTICLE_COLUMNS, ARTICLE_KEY
 from headwire.sources.folders import write_by_category
 from headwire.sources.topics import FolderTopic
@@ -29,6 +35,14 @@ def latest_cards(
     return as_cards(feed, as_of).select("category", "pos", "publishedat", *CARD_COLUMNS)
 
 
+def requested_page(
+    table: Articles, category: str, source: str | None = None, size: int = FEED_SIZE
+) -> DataFrame:
+    """One category's first page, optionally of one publisher. No other category is read."""
+    articles = filter_source(table.current(category).select(*ARTICLE_COLUMNS), source)
+    return with_feed_count(first_page_feed(articles, size))
+
+
 def responses_to_cards(
     responses: DataFrame, topic_location: str, table_location: str, as_of: datetime
 ) -> DataFrame:

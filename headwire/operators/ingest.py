@@ -86,7 +86,8 @@ def survivors(records: DataFrame, scope: Sequence[str] = BATCH_SCOPE) -> DataFra
 
     Repeats go first, so no other record takes the place of a survivor that is then rejected.
     """
-    return assign_ids(dedup_batch(check_records(records.select("seq", "batch_id", "value")), scope))
+    needed = records.select("seq", "batch_id", "partition_no", "value")
+    return assign_ids(dedup_batch(check_records(needed), scope))
 
 
 def repair_times(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.analytics import polling, topic
+from headwire.analytics import lag, polling, topic
 from headwire.sources.dataset import read_table
 
 
@@ -109,3 +109,13 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "topic_records"),
         read_table(spark, data_dir, "stored_articles"),
     )
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far behind the consumer was after each batch, in each partition.
+
+    ``max_lag_seconds`` is the longest wait of a record in the batch, and ``lag_records`` the number
+    that were still waiting when it was done.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    return lag.consumer_lag(records, read_table(spark, data_dir, "topic_receipts"))

@@ -1,6 +1,7 @@
 """From requests to messages on the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwire.analytics.polling import expected_requests
 from headwire.jobs import produce
@@ -59,10 +60,37 @@ def stream_publish(spark: SparkSession, data_dir: str, n_deliveries: int = 3) ->
 
     The topic ends up the same as after :func:`produce_messages`, with no message lost or doubled.
     """
+    topic = _publish_in_deliveries(_responses(spark, data_dir), n_deliveries)
+    return messages.decode_messages(topic.read()).select(*_MESSAGE_ROW)
+
+
+def publish_past_failed_sends(
+    spark: SparkSession, data_dir: str, max_bytes: int = 450, n_deliveries: int = 3
+) -> DataFrame:
+    """Run the streaming producer against a topic that refuses messages over ``max_bytes``.
+
+    One row per message, ``sent`` or ``refused``. A refused one is kept whole and holds up no other.
+    """
+    limit = produce.SizeLimit(new_folder(spark, "failed-sends"), max_bytes)
+    topic = _publish_in_deliveries(_responses(spark, data_dir), n_deliveries, limit)
+    outputs = {"sent": topic.read(), "refused": produce.failed_sends(spark, limit.failed_location).current()}
+    sent, refused = (
+        rows.select("response_id", "pos", F.lit(outcome).alias("outcome"), "value")
+        for outcome, rows in outputs.items()
+    )
+    n_bytes = F.length("value").cast("bigint").alias("n_bytes")
+    decoded = messages.decode_messages(sent.unionByName(refused))
+    return decoded.select("response_id", "pos", "outcome", n_bytes, *MESSAGE_COLUMNS)
+
+
+def _publish_in_deliveries(
+    recorded: DataFrame, n_deliveries: int, limit: produce.SizeLimit | None = None
+) -> FolderTopic:
+    spark = recorded.sparkSession
     folder = new_folder(spark, "publish")
     inbox, topic = f"{folder}/responses", FolderTopic(spark, f"{folder}/topic")
     replay(
-        {inbox: in_deliveries(_responses(spark, data_dir), "response_id", n_deliveries)},
-        lambda: start_publishing(spark, inbox, topic, f"{folder}/checkpoint", UNTIL_DRAINED),
+        {inbox: in_deliveries(recorded, "response_id", n_deliveries)},
+        lambda: start_publishing(spark, inbox, topic, f"{folder}/checkpoint", UNTIL_DRAINED, limit),
     )
-    return messages.decode_messages(topic.read()).select(*_MESSAGE_ROW)
+    return topic

@@ -1,10 +1,13 @@
 """Changing and maintaining the article table."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from headwire.jobs import load, maintain
+from headwire.jobs import load, maintain, serve
 from headwire.operators import writes
 from headwire.schemas import ARTICLE_COLUMNS
 from headwire.sources.article_table import ArticleTable
@@ -14,6 +17,17 @@ from headwire.streaming.runtime import UNTIL_DRAINED
 from headwire.streaming.upsert import start_upserts
 from headwire.workspace import new_folder
 
+ARCHIVE_BEFORE = datetime(2024, 3, 10, tzinfo=UTC)
+
+# A category and, optionally, a publisher.
+EXAMPLE_REQUESTS = (
+    ("health", None),
+    ("entertainment", None),
+    ("health", "Sewuv Wire"),
+    ("Sports", None),
+    ("travel", None),
+)
+
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_articles")
@@ -29,14 +43,18 @@ def _loaded_table(spark: SparkSession, data_dir: str, folder: str) -> ArticleTab
     return table
 
 
+def _upserted_table(spark: SparkSession, data_dir: str, folder: str) -> ArticleTable:
+    table = _loaded_table(spark, data_dir, folder)
+    load.upsert_articles(_writes(spark, data_dir), table, f"{folder}/rejected_writes")
+    return table
+
+
 def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending writes to a copy of the article table, and read the outcome.
 
     One row per key. ``version`` is that of the write that won, and null where none came.
     """
-    folder = new_folder(spark, "upsert")
-    table = _loaded_table(spark, data_dir, folder)
-    load.upsert_articles(_writes(spark, data_dir), table, f"{folder}/rejects")
+    table = _upserted_table(spark, data_dir, new_folder(spark, "upsert"))
     return table.current().select(*ARTICLE_COLUMNS, "version")
 
 
@@ -87,7 +105,7 @@ def compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_old_articles(
-    spark: SparkSession, data_dir: str, before: datetime = datetime(2024, 3, 10, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE
 ) -> DataFrame:
     """Split a copy of the article table into a live part and a monthly archive.
 
@@ -100,6 +118,54 @@ def archive_old_articles(
     return maintain.manifest(live, archive)
 
 
+def redeliver_missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the article table from the landed responses, and list what was added.
+
+    These are the articles that were fetched but got lost on the topic or in the consumer.
+    """
+    folder = new_folder(spark, "redeliver")
+    table = _loaded_table(spark, data_dir, folder)
+    load.redeliver_missing(read_table(spark, data_dir, "api_responses"), table, f"{folder}/rejects")
+    return table.current().where("origin = 'redelivered'").select(*ARTICLE_COLUMNS)
+
+
+def serve_dashboard_request(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[tuple[str, str | None]] = EXAMPLE_REQUESTS,
+) -> DataFrame:
+    """Answer requests for single categories from a written table with pending changes.
+
+    Each page reads only its category's folders, and ``selector`` lists all categories from the
+    folders' names.
+    """
+    table = _upserted_table(spark, data_dir, new_folder(spark, "serve"))
+    selector = F.lit(",".join(table.categories())).alias("selector")
+    shown = ("category", "pos", "n_shown", "publishedat", "title", "description", "source", "url")
+    pages = (
+        serve.requested_page(table, *request).select(
+            F.lit(number).cast("bigint").alias("request_no"), *shown, selector
+        )
+        for number, request in enumerate(requests, start=1)
+    )
+    return reduce(DataFrame.unionByName, pages)
+
+
+def verify_article_table(
+    spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE
+) -> DataFrame:
+    """Upsert, merge and archive on one table, then count what its public name shows.
+
+    One row per category, as anyone would find it with SQL.
+    """
+    folder = new_folder(spark, "verify")
+    table = _upserted_table(spark, data_dir, folder)
+    imports = read_table(spark, data_dir, "article_imports")
+    load.merge_imports(imports, table, f"{folder}/rejected_imports")
+    maintain.archive_articles(table, maintain.archive_table(spark, f"{folder}/archive"), before)
+    return maintain.category_holdings(spark, table.name)
+
+
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the pending writes one by one, before anyone applies them.
 

@@ -31,6 +31,8 @@ TOPIC_RECORD = (
     "value BINARY"
 )
 
+TOPIC_RECEIPT = "seq BIGINT, received_at TIMESTAMP"
+
 ARTICLE = (
     "category STRING, publishedat TIMESTAMP, new_id STRING, title STRING, description STRING, "
     "url STRING, source STRING"

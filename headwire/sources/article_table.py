@@ -1,24 +1,30 @@
-"""The article table on Parquet: keyed by category, time and id, and partitioned by category.
+"""The article table on Parquet: keyed by category, time and id, in folders by category and week::
 
-It has two layers. The base holds each key once, and changes are appended beside it. Only the keys
-that have changed need a shuffle when the table is read, and a new base folds the changes in::
+    generation=<id>/layer=<base|upserts|deletions>/category=.../publish_week=.../
+    _layout/<number>
 
-    layer=<generation>-base/category=.../
-    layer=<generation>-changes/category=.../
-    _generations/<generation>                   made once that generation's base is complete
+Rows with new keys go to ``base`` and are read by a plain scan. Only keys that also appear in the
+other two layers are resolved by a shuffle. Rewriting some weeks starts a generation, which readers
+see once a new layout file names it; the files of all other weeks stay in use as they are.
 """
 
 import hashlib
+import json
 import uuid
+from collections.abc import Collection
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwire.functions.times import instant, utc_week, week_of
 from headwire.operators.skew import split_by_keys
-from headwire.schemas import ARTICLE, ARTICLE_KEY
+from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_KEY
 from headwire.sources import paths
 from headwire.sources.folders import (
     EXACT_CATEGORY,
+    category_of_folder,
     from_category_folders,
     read_folder,
     to_category_folders,
@@ -28,28 +34,73 @@ from headwire.sources.keyed_table import KeyedTable
 DEFAULT_NAMESPACE = "headwire"
 
 # ``version`` and then ``seq`` order the writes to a key; a row without them loses to any write.
-# ``batch_id`` marks the consumer's rows, and ``origin`` those of a merged import.
+# ``batch_id`` marks the consumer's rows, and ``origin`` those of a merge or a redelivery.
 _BOOKKEEPING = "version BIGINT, seq BIGINT, batch_id BIGINT, origin STRING"
 _PRECEDENCE = ("version DESC", "seq DESC", "deleted DESC")
+_FOLDERS = ("generation", "layer", "category", "publish_week")
 
 # What a deletion needs in order to name the write that it removes.
 WRITE_IDENTITY = (*ARTICLE_KEY, "version", "seq")
 
-_FIRST_GENERATION = "00000000"
+_CURRENT_ROWS = """
+    WITH live AS (SELECT * FROM {files} WHERE {is_live}),
+    changed AS (SELECT DISTINCT category, publish_week FROM live WHERE layer != 'base'),
+    contested AS (
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {precedence}) AS age
+        FROM live SEMI JOIN changed USING (category, publish_week)
+    )
+    SELECT {columns} FROM live ANTI JOIN changed USING (category, publish_week)
+    UNION ALL
+    SELECT {columns} FROM contested WHERE age = 1 AND NOT deleted
+"""
+
+
+class _Folder(NamedTuple):
+    generation: str
+    layer: str
+    category: str
+    publish_week: str
+
+
+class _Layout(NamedTuple):
+    """Which folders count: those of ``generations``, except where a week was ``rewritten`` later.
+
+    Articles from before ``first_week`` share that week's folder. The table's first write sets it,
+    so that stray old dates do not each make a tiny file.
+    """
+
+    first_week: str | None
+    generations: list[str]
+    rewritten: dict[str, str]
+
+    def counts(self, folder: _Folder) -> bool:
+        since = self.rewritten.get(folder.publish_week, "")
+        return folder.generation in self.generations and folder.generation >= since
+
+    @property
+    def condition(self) -> str:
+        """:meth:`counts` in SQL."""
+        generations = ", ".join(map(repr, self.generations))
+        pairs = ", ".join(f"{week!r}, {since!r}" for week, since in self.rewritten.items())
+        since = f"coalesce(map({pairs})[publish_week], '')" if pairs else "''"
+        return f"generation IN ({generations}) AND generation >= {since}"
 
 
 class ArticleTable(KeyedTable):
     """The articles at a location. It has any number of readers, but one writer at a time.
 
-    The first write creates the table if it is absent. Its files are registered in the catalog as
-    ``name``, by default one that follows from the location.
+    The first write creates the table if it is absent. In the catalog, ``name`` is a view of exactly
+    the current articles; by default it follows from the location.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None) -> None:
         super().__init__(spark, location, f"{ARTICLE}, {_BOOKKEEPING}", ARTICLE_KEY, _PRECEDENCE)
-        digest = hashlib.sha256(self.location.encode()).hexdigest()[:16]
+        digest = hashlib.sha256(paths.qualified(spark, location).encode()).hexdigest()[:16]
         self.name = name or f"{DEFAULT_NAMESPACE}.articles_{digest}"
-        self._file_schema = f"{self._log_schema}, {EXACT_CATEGORY} STRING"
+        self.files_name = f"{DEFAULT_NAMESPACE}.article_files_{digest}"
+        self._current_name = f"{DEFAULT_NAMESPACE}.articles_{digest}"
+        extra = (EXACT_CATEGORY, "generation", "layer", "publish_week")
+        self._file_schema = ", ".join([self._log_schema, *(f"{c} STRING" for c in extra)])
         self._ensured = False
 
     def ensure(self) -> "ArticleTable":
@@ -61,73 +112,171 @@ class ArticleTable(KeyedTable):
 
     def apply(self, changes: DataFrame) -> None:
         """Write upserts and deletions, told apart by ``deleted``."""
-        self._write(changes, f"{self._generation()}-changes")
+        layer = F.when(F.col("deleted"), "deletions").otherwise("upserts")
+        self._write(changes, layer, self._layout_for(changes))
 
     def add(self, articles: DataFrame) -> None:
-        """Upsert articles that hold each key once. In a table without rows, they form the base."""
-        if any(paths.exists(self.spark, folder) for folder in self._layer_folders()):
-            self.upsert(articles)
-        else:
-            self.replace_all(articles)
+        """Append articles whose keys differ from each other and from all that the table has held."""
+        rows = articles.withColumn("deleted", F.lit(False))
+        self._write(rows, F.lit("base"), self._layout_for(rows))
 
-    def replace_all(self, articles: DataFrame) -> None:
-        """Make ``articles``, which must hold each key once, the table's whole content.
+    def consolidate(self) -> None:
+        """Rewrite the weeks that have changes, after which reading the table is a plain scan."""
+        folders = self._folders(self._layout())
+        self._rewrite({each.publish_week for each in folders if each.layer != "base"}, F.lit(True))
 
-        Readers switch over only when all of it is written. The folders of earlier generations stay
-        for readers that are still on them, and are never read again after that.
-        """
-        number = int(self._generation().partition("-")[0]) + 1
-        generation = f"{number:08d}-{uuid.uuid4().hex}"
-        self._write(articles.withColumn("deleted", F.lit(False)), f"{generation}-base")
-        paths.make_marker(self.spark, f"{self.location}/_generations/{generation}")
+    def published_before(self, time: datetime) -> DataFrame:
+        """The current articles published before ``time``. Later weeks are not read."""
+        return self.current(weeks=self._weeks_before(time)).where(_is_before(time))
 
-    def consolidate(self) -> None:
-        """Fold the changes into a new base, after which reading the table is a plain scan."""
-        self.replace_all(self.current())
+    def remove_before(self, time: datetime) -> None:
+        """Drop the articles published before ``time``. Later weeks are neither read nor written."""
+        self._rewrite(self._weeks_before(time), ~_is_before(time))
 
     def log(self) -> DataFrame:
         """The base and every change since."""
-        base, changes = (self._read(folder) for folder in self._layer_folders())
-        return base.unionByName(changes)
-
-    def current(self, category: str | None = None) -> DataFrame:
-        """The current articles. With ``category``, only its partitions are read."""
-        base_folder, changes_folder = self._layer_folders()
-        base, changes = self._read(base_folder, category), self._read(changes_folder, category)
-        if not paths.exists(self.spark, changes_folder):
-            return base.drop("deleted")
-        if not paths.exists(self.spark, base_folder):
-            return self.resolve(changes)
-        changed, unchanged = split_by_keys(base, changes, self.key)
-        return unchanged.drop("deleted").unionByName(self.resolve(changed.unionByName(changes)))
+        return self._read(self._files(self._layout()))
+
+    def current(
+        self, category: str | None = None, weeks: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current articles. With ``category`` or ``weeks``, only those partitions are read."""
+        layout = self._layout()
+        files = self._files(layout)
+        changed_folders = {
+            f"{folder.category}/{folder.publish_week}"
+            for folder in self._folders(layout, layer="{upserts,deletions}")
+            if weeks is None or folder.publish_week in weeks
+            if category is None or category_of_folder(folder.category) in (category, None)
+        }
+        if weeks is not None:
+            files = files.where(F.col("publish_week").isin(*weeks))
+        base, changes = files.where("layer = 'base'"), files.where("layer != 'base'")
+        if not changed_folders:
+            return self._read(base, category).drop("deleted")
+
+        is_near_change = F.concat_ws("/", "category", "publish_week").isin(*changed_folders)
+        changes = self._read(changes, category)
+        nearby = self._read(base.where(is_near_change), category)
+        changed, unchanged = split_by_keys(nearby, changes, self.key)
+        settled = self._read(base.where(~is_near_change), category).unionByName(unchanged)
+        return settled.drop("deleted").unionByName(self.resolve(changed.unionByName(changes)))
+
+    def categories(self) -> list[str]:
+        """The categories that have articles, in order, from the names of their folders.
+
+        Rows are only looked at for a category that is too long for a folder's name, or that has
+        pending deletions in every one of its weeks.
+        """
+        layout = self._layout()
+        folders = self._folders(layout)
+        thinned = {(f.category, f.publish_week) for f in folders if f.layer == "deletions"}
+        filled = {f.category for f in folders if (f.category, f.publish_week) not in thinned}
+        found = []
+        for name in {folder.category for folder in folders}:
+            if (category := category_of_folder(name)) is None:
+                own_files = self._files(layout).where(F.col("category") == name)
+                category = own_files.select(EXACT_CATEGORY).first()[0]
+            if name in filled or not self.current(category).isEmpty():
+                found.append(category)
+        return sorted(found)
 
     def _create(self) -> None:
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
+        for namespace in {DEFAULT_NAMESPACE, self.name.rpartition(".")[0]} - {""}:
             self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
         has_files = paths.exists(self.spark, self.location)
         paths.make_folder(self.spark, self.location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._file_schema}, layer STRING) "
-            "USING parquet PARTITIONED BY (layer, category) LOCATION :location",
-            {"name": self.name, "location": paths.qualified(self.spark, self.location)},
+            f"CREATE TABLE IF NOT EXISTS {self.files_name} ({self._file_schema}) "
+            f"USING parquet PARTITIONED BY ({', '.join(_FOLDERS)}) LOCATION :location",
+            {"location": paths.qualified(self.spark, self.location)},
         )
         if has_files:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self.files_name)
+        self._publish_view(self._layout())
+        if self.name != self._current_name:
+            quoted = ".".join(f"`{part}`" for part in self.name.replace("`", "").split("."))
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted} AS TABLE {self._current_name}")
+
+    def _publish_view(self, layout: _Layout) -> None:
+        def exact(columns: tuple[str, ...]) -> str:
+            return ", ".join(EXACT_CATEGORY if name == "category" else name for name in columns)
+
+        rows = _CURRENT_ROWS.format(
+            files=self.files_name,
+            is_live=layout.condition,
+            key=exact(self.key),
+            precedence=", ".join(_PRECEDENCE),
+            columns=exact(ARTICLE_COLUMNS),
+        )
+        names = ", ".join(ARTICLE_COLUMNS)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._current_name} ({names}) AS {rows}")
+
+    def _layout(self) -> _Layout:
+        newest = next(paths.matches_from_last(self.spark, f"{self.location}/_layout/[0-9]*"), None)
+        if newest is None:
+            return _Layout(None, ["00000000"], {})
+        return _Layout(**json.loads(paths.read_text(self.spark, newest)))
+
+    def _commit(self, layout: _Layout) -> None:
+        location = f"{self.location}/_layout/{len(layout.generations):08d}"
+        paths.publish_text(self.spark, location, json.dumps(layout._asdict()))
+
+    def _layout_for(self, rows: DataFrame) -> _Layout:
+        layout = self.ensure()._layout()
+        if layout.first_week is None:
+            early = F.percentile_approx(utc_week("publishedat"), 0.1, accuracy=100)
+            layout = layout._replace(first_week=rows.agg(early.cast("string")).first()[0])
+            if layout.first_week:
+                self._commit(layout)
+        return layout
 
-    def _generation(self) -> str:
-        markers = paths.matches_from_last(self.spark, f"{self.location}/_generations/*")
-        return next(markers, _FIRST_GENERATION).rpartition("/")[2]
+    def _folders(self, layout: _Layout, layer: str = "*") -> list[_Folder]:
+        pattern = f"{self.location}/generation=*/layer={layer}/category=*/publish_week=*"
+        found = (
+            _Folder(*(part.partition("=")[2] for part in path.split("/")[-len(_FOLDERS) :]))
+            for path in paths.matches_from_last(self.spark, pattern)
+        )
+        return list(filter(layout.counts, found))
+
+    def _weeks_before(self, time: datetime) -> set[str]:
+        layout = self._layout()
+        last = max(week_of(time - timedelta.resolution).isoformat(), layout.first_week or "")
+        return {f.publish_week for f in self._folders(layout) if f.publish_week <= last}
+
+    def _rewrite(self, weeks: set[str], is_kept: Column) -> None:
+        """Replace whole weeks by those of their current rows that are kept, in one step.
+
+        The replaced folders stay for readers that are still on them, and are never read after that.
+        """
+        if not weeks:
+            return
+        old = self._layout()
+        generation = f"{len(old.generations):08d}-{uuid.uuid4().hex}"
+        layout = old._replace(
+            generations=[*old.generations, generation],
+            rewritten=old.rewritten | dict.fromkeys(weeks, generation),
+        )
+        kept = self.current(weeks=weeks).where(is_kept).withColumn("deleted", F.lit(False))
+        self._write(kept, F.lit("base"), layout)
+        self._commit(layout)
+        self._publish_view(layout)
 
-    def _layer_folders(self) -> tuple[str, str]:
-        prefix = f"{self.location}/layer={self._generation()}"
-        return f"{prefix}-base", f"{prefix}-changes"
+    def _files(self, layout: _Layout) -> DataFrame:
+        return read_folder(self.spark, self.location, self._file_schema).where(layout.condition)
 
-    def _read(self, folder: str, category: str | None = None) -> DataFrame:
-        return from_category_folders(read_folder(self.spark, folder, self._file_schema), category)
+    def _read(self, files: DataFrame, category: str | None = None) -> DataFrame:
+        return from_category_folders(files, category).drop("generation", "layer", "publish_week")
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
+    def _write(self, rows: DataFrame, layer: Column, layout: _Layout) -> None:
+        week = F.greatest(utc_week("publishedat"), F.lit(layout.first_week).cast("date"))
         foldered = to_category_folders(self._conformed(rows))
         # An insert goes by position, and the catalog keeps the partition columns last.
         values = [column for column in foldered.columns if column != "category"]
-        foldered.select(*values, F.lit(layer), "category").write.insertInto(self.ensure().name)
+        folders = F.lit(layout.generations[-1]), layer, "category", week.cast("string")
+        foldered.select(*values, *folders).write.insertInto(self.ensure().files_name)
+        self.spark.catalog.refreshTable(self.files_name)
+
+
+def _is_before(time: datetime) -> Column:
+    return F.col("publishedat") < instant(time)

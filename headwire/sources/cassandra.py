@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.operators.feed import filter_category
+from headwire.operators.feed import distinct_categories, filter_category
 from headwire.schemas import ARTICLE, ARTICLE_COLUMNS
 
 CONNECTOR_CATALOG = "com.datastax.spark.connector.datasource.CassandraCatalog"
@@ -44,6 +44,10 @@ class CassandraArticles:
         """Write articles; each replaces any row under its key."""
         articles.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
+    def categories(self) -> list[str]:
+        """The categories that have articles, in order."""
+        return sorted(row.category for row in distinct_categories(self.current()).collect())
+
     def current(self, category: str | None = None) -> DataFrame:
         """The current articles. A ``category`` is pushed down to the partition key."""
         return filter_category(self.spark.table(self.name), category).select(*ARTICLE_COLUMNS)

@@ -8,6 +8,7 @@ TABLE_SCHEMAS = {
     "poll_requests": schemas.POLL_REQUEST,
     "api_responses": schemas.RESPONSE,
     "topic_records": schemas.TOPIC_RECORD,
+    "topic_receipts": schemas.TOPIC_RECEIPT,
     "stored_articles": schemas.ARTICLE,
     "article_writes": schemas.ARTICLE_WRITE,
     "article_imports": schemas.ARTICLE_IMPORT,

@@ -1,5 +1,8 @@
 """Reading and writing Parquet folders. Nothing here overwrites or deletes a file."""
 
+import json
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,14 @@ from headwire.workspace import observed
 EXACT_CATEGORY = "category_text"
 
 _PLAIN_FOLDER_NAME = r"^[a-z0-9][a-z0-9_-]{0,63}\z"
+_LONGEST_SPELLED_CATEGORY = 100
+_SPELLED, _DIGESTED = "~", "~~"
+
+# How much of a backlog one micro-batch takes, unless the caller says otherwise.
+DELIVERY_BYTES = 32 << 30
+
+# By default Spark skips a file that is dated a week before the newest, as a restored one can be.
+_ANY_FILE_AGE = "36500d"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -25,18 +36,47 @@ def read_folder(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def stream_folder(
-    spark: SparkSession, location: str, schema: str, max_files: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    delivery_bytes: int = DELIVERY_BYTES,
+    may_expire: bool = False,
 ) -> DataFrame:
-    """The rows in a folder, or under a glob pattern, as a stream from the oldest file on.
+    """The rows below a folder, or under a glob pattern, as a stream from the oldest file on.
 
-    A file that retention removes before it is read is skipped. ``max_files`` bounds a micro-batch.
+    A micro-batch takes whole files up to ``delivery_bytes``, and at least one. A file that vanishes
+    during its micro-batch fails the stream, unless the files ``may_expire``.
     """
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=delivery_bytes,
+        maxFileAge=_ANY_FILE_AGE,
+        ignoreMissingFiles=may_expire,
+        recursiveFileLookup=True,
+    )
     return reader.parquet(location)
 
 
+def require_delivered_files(spark: SparkSession, checkpoint: str, delivery: int) -> None:
+    """Raise if a file is gone that the stream's first source assigned to this micro-batch.
+
+    Spark skips one that vanished before the micro-batch began, as between a crash and the restart.
+    """
+
+    def log_offset(number: int) -> int:
+        line = paths.read_text(spark, f"{checkpoint}/offsets/{number}").splitlines()[2]
+        return -1 if line == "-" else json.loads(line)["logOffset"]
+
+    offset = log_offset(delivery)
+    if offset == (log_offset(delivery - 1) if delivery else -1):
+        return
+    logged = spark.read.schema("path STRING, batchId BIGINT").json(
+        f"{checkpoint}/sources/0/{{{offset},{offset}.compact}}"
+    )
+    for path, _ in logged.where(F.col("batchId") == offset).collect():
+        if not paths.exists(spark, unquote(path)):
+            raise FileNotFoundError(f"{path} vanished before it was read.")
+
+
 def append(rows: DataFrame, location: str) -> None:
     """Add ``rows`` to the folder, creating it if need be."""
     rows.write.parquet(location, mode="append")
@@ -49,13 +89,24 @@ def write_new(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
 
 
 def category_folder(category: Column) -> Column:
-    """The partition value for a category: itself if it is a plain name, else its digest.
+    """The partition value for a category: a plain name, or else its bytes or their digest.
 
     Categories come from messages, so they can be too long for a file name, differ only in case or
     spell the marker that Spark reads back as null.
     """
-    digest = F.concat(F.lit("~"), F.md5(category))
-    return F.when(category.rlike(_PLAIN_FOLDER_NAME), category).otherwise(digest)
+    is_short = F.octet_length(category) <= _LONGEST_SPELLED_CATEGORY
+    return (
+        F.when(category.rlike(_PLAIN_FOLDER_NAME), category)
+        .when(is_short, F.concat(F.lit(_SPELLED), F.hex(category)))
+        .otherwise(F.concat(F.lit(_DIGESTED), F.md5(category)))
+    )
+
+
+def category_of_folder(name: str) -> str | None:
+    """The category with this partition value; None if that is a digest."""
+    if name.startswith(_DIGESTED):
+        return None
+    return bytes.fromhex(name[1:]).decode(errors="replace") if name[0] == _SPELLED else name
 
 
 def to_category_folders(rows: DataFrame) -> DataFrame:
@@ -93,18 +144,21 @@ class NumberedFolder:
         self._number = number
         self._next: int | None = None
 
-    def read(self) -> DataFrame:
-        """All rows written so far."""
-        return read_folder(self.spark, self.location, self.schema)
+    def read(self, *subfolders: str) -> DataFrame:
+        """All rows written so far, or those in some subfolders."""
+        if not paths.exists(self.spark, self.location):
+            return no_rows(self.spark, self.schema)
+        folders = [f"{self.location}/{name}" for name in subfolders] or [self.location]
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, subfolder: str = "") -> None:
         """Add ``rows``, numbered in their own order. The numbers have gaps between tasks."""
         first = self._first_unused() if self._next is None else self._next
         # After a failed write the folder is asked again, as some files may have been committed.
         self._next = None
         number = (F.monotonically_increasing_id() + first).alias(self._number)
         numbered, written = observed(rows.select(number, "*"), last=F.max(self._number))
-        append(numbered, self.location)
+        append(numbered, f"{self.location}/{subfolder}")
         last = written.get["last"]
         self._next = first if last is None else last + 1
 

@@ -44,6 +44,11 @@ class KeyedTable:
         """Add or replace rows by key."""
         self.apply(rows.withColumn("deleted", F.lit(False)))
 
+    def add_absent(self, rows: DataFrame) -> None:
+        """Write only the rows whose keys were never written. Nulls in a key equal each other."""
+        written = self.log().select(F.struct(*self.key).alias("_written"))
+        self.upsert(rows.join(written, F.struct(*self.key) == F.col("_written"), "left_anti"))
+
     def apply(self, changes: DataFrame) -> None:
         """Write upserts and deletions, told apart by ``deleted``."""
         changes = self._conformed(changes)

@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can read: local, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterator
 from typing import Any
 
@@ -30,13 +31,29 @@ def make_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"Cannot create {location}.")
 
 
-def make_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which must not exist yet. Readers see all of it or nothing."""
     files, path = _on_file_system(spark, location)
-    if not files.createNewFile(path):
+    _, draft = _on_file_system(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if files.exists(path) or not files.rename(draft, path):
         raise FileExistsError(location)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    files, path = _on_file_system(spark, location)
+    stream = files.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def matches_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, in reverse alphabetical order."""
     files, path = _on_file_system(spark, pattern)

@@ -11,44 +11,68 @@ from pyspark.sql import functions as F
 
 from headwire.schemas import TOPIC_RECORD
 from headwire.sources import paths
-from headwire.sources.folders import NumberedFolder, stream_folder
+from headwire.sources.folders import DELIVERY_BYTES, NumberedFolder, stream_folder
 
 # ``seq`` interleaves a broker's partitions as ``offset * PARTITION_STRIDE + partition``.
 PARTITION_STRIDE = 65_536
 
+# A broker bounds a delivery in records, so its size is converted at this many bytes for each.
+_RECORD_BYTES = 512
+
 
 class FolderTopic:
-    """A topic in a folder. Each record also names the response and position that it came from."""
+    """A topic in a folder. Each record also names the response and position that it came from.
+
+    Messages go to subfolders named after their range of response ids, so that asking for a range
+    opens only the files that can hold it.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, max_files: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.max_files = max_files
         schema = f"{TOPIC_RECORD}, response_id BIGINT, pos BIGINT"
         self._records = NumberedFolder(spark, location, schema, number="seq")
+        self._ranges: set[range] | None = None
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, response_ids: range) -> None:
         """Append messages in their own order. The messages of one poll form one batch."""
         batch, now = F.col("poll_id").alias("batch_id"), F.current_timestamp().alias("sent_at")
-        self._records.append(messages.select(batch, now, "value", "response_id", "pos"))
-
-    def unpublished(self, responses: DataFrame) -> DataFrame:
-        """The responses that have no message here yet. Only their range of ids is looked up."""
-        if not paths.exists(self.spark, self.location):
+        paths.make_folder(self.spark, f"{self.location}/{_subfolder(response_ids)}")
+        self._known_ranges().add(response_ids)
+        records = messages.select(batch, now, "value", "response_id", "pos")
+        self._records.append(records, _subfolder(response_ids))
+
+    def unpublished(self, responses: DataFrame, response_ids: range) -> DataFrame:
+        """Those of ``responses``, whose ids lie in this range, that have no message here yet."""
+        overlapping = [
+            _subfolder(known)
+            for known in self._known_ranges()
+            if known.start < response_ids.stop and response_ids.start < known.stop
+        ]
+        if not overlapping:
             return responses
-        low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
-        if low is None:
-            return responses
-        published = self.read().where(f"pos = 1 AND response_id BETWEEN {low} AND {high}")
-        return responses.join(published.select("response_id"), "response_id", "left_anti")
+        in_range = F.col("response_id").between(response_ids.start, response_ids[-1])
+        published = self._records.read(*overlapping).where(in_range).select("response_id")
+        return responses.join(published.distinct(), "response_id", "left_anti")
 
     def read(self) -> DataFrame:
         """All retained records."""
         return self._records.read()
 
-    def read_stream(self) -> DataFrame:
-        """The records as a stream, from the start."""
-        return stream_folder(self.spark, self.location, TOPIC_RECORD, self.max_files)
+    def read_stream(self, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
+        """The records as a stream from the start, carrying on over files that retention took."""
+        return stream_folder(self.spark, self.location, TOPIC_RECORD, delivery_bytes, may_expire=True)
+
+    def _known_ranges(self) -> set[range]:
+        """Listed once, as the topic has one writer at a time."""
+        if self._ranges is None:
+            found = paths.matches_from_last(self.spark, f"{self.location}/responses_*_*")
+            self._ranges = {range(*map(int, path.split("_")[-2:])) for path in found}
+        return self._ranges
+
+
+def _subfolder(response_ids: range) -> str:
+    return f"responses_{response_ids.start}_{response_ids.stop}"
 
 
 class KafkaTopic:
@@ -70,12 +94,12 @@ class KafkaTopic:
         self._connector = connector
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, response_ids: range) -> None:
         """Send messages without a key, so that the broker spreads them evenly."""
         writer = messages.select("value").write.format(self._connector).mode("append")
         writer.options(topic=self.name, **self._options).save()
 
-    def unpublished(self, responses: DataFrame) -> DataFrame:
+    def unpublished(self, responses: DataFrame, response_ids: range) -> DataFrame:
         """All of ``responses``: a broker cannot say what it holds, so sends are at least once."""
         return responses
 
@@ -83,10 +107,11 @@ class KafkaTopic:
         """All retained records."""
         return _as_records(self.spark.read.load(format=self._connector, **self._read_options()))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
         """The records as a stream from the earliest offset, carrying on over lost offsets."""
-        stream = self.spark.readStream.load(format=self._connector, **self._read_options())
-        return _as_records(stream)
+        bound = {"maxOffsetsPerTrigger": max(1, delivery_bytes // _RECORD_BYTES)}
+        options = bound | self._read_options()
+        return _as_records(self.spark.readStream.load(format=self._connector, **options))
 
     def _read_options(self) -> dict[str, str]:
         reading = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}

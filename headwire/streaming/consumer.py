@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headwire.jobs.consume import Consumer, Receipt
 from headwire.operators.feed import FEED_COLUMNS, FEED_SIZE, latest_feed, top_distinct
 from headwire.sources.cassandra import CassandraArticles
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.snapshots import Snapshots
 from headwire.sources.topics import KafkaTopic, Topic, open_topic
 from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start, with_batch_id
@@ -30,6 +31,7 @@ def start_ingest(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     after_write: Callable[[Receipt], None] | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Consume the topic from its start into the article table, creating that if absent.
 
@@ -45,11 +47,15 @@ def start_ingest(
         if after_write and receipt:
             after_write(receipt)
 
-    return start(topic.read_stream(), ingest, checkpoint, trigger)
+    return start(topic.read_stream(delivery_bytes), ingest, checkpoint, trigger)
 
 
 def start_broker_to_database(
-    topic: KafkaTopic, table: CassandraArticles, folder: str, trigger: Trigger = EVERY_TEN_SECONDS
+    topic: KafkaTopic,
+    table: CassandraArticles,
+    folder: str,
+    trigger: Trigger = EVERY_TEN_SECONDS,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Consume a Kafka topic into a Cassandra table, from the earliest offset and over lost ones.
 
@@ -57,7 +63,9 @@ def start_broker_to_database(
     records and the log of batch sizes.
     """
     consumer = Consumer(topic.spark, table, audit=f"{folder}/audit")
-    return start_ingest(topic.spark, topic, consumer, f"{folder}/checkpoint", trigger)
+    return start_ingest(
+        topic.spark, topic, consumer, f"{folder}/checkpoint", trigger, delivery_bytes=delivery_bytes
+    )
 
 
 def feed_snapshots(spark: SparkSession, location: str) -> Snapshots:
@@ -73,6 +81,7 @@ def start_feed(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     size: int = FEED_SIZE,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Run the consumer into a Parquet table and publish the latest feed after each delivery.
 
@@ -100,4 +109,4 @@ def start_feed(
             candidates = shown.select(*columns).unionByName(receipt.stored.select(*columns))
             snapshots.publish(top_distinct(candidates, size, _LATER_RECORD_FIRST))
 
-    return start_ingest(spark, topic, consumer, checkpoint, trigger, after_write=refresh)
+    return start_ingest(spark, topic, consumer, checkpoint, trigger, refresh, delivery_bytes)

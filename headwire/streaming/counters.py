@@ -1,20 +1,24 @@
 """Live counts over the topic, kept in Spark's state store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.times import HOUR, period_start
 from headwire.operators.ingest import is_storable
+from headwire.operators.skew import split_by_keys
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
     EVERY_TEN_SECONDS,
     Trigger,
+    delivery_number,
     message_stream,
     require_own_checkpoint,
     start_stateful,
 )
+from headwire.workspace import materialize_counted
 
 
 def hourly_volume_table(spark: SparkSession, location: str) -> StreamTable:
@@ -32,44 +36,44 @@ def start_hourly_volume(
     location: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`hourly_volume_table` current, with exact distinct counts.
 
     An hour's URLs are never gathered in one state value. The state has a row for each of them and
-    one, under a null URL, for the hour's totals. A URL's row comes out only in the micro-batch
-    that first saw it, and then adds one to the hour's count.
+    one, under a null URL, for the hour's totals. A URL's row holds the number of the micro-batch
+    that first saw it, and only in that one does it add to the hour's count.
     """
     table = hourly_volume_table(spark, location)
     require_own_checkpoint(table, checkpoint)
 
+    def per_hour(rows: DataFrame, *more: Column) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("n_messages", "last_sent_at"))
+        return rows.groupBy(*table.key).agg(*latest, F.sum("n_urls").alias("n_urls"), *more)
+
     def add(tallies: DataFrame, delivery: int) -> None:
-        earlier = table.resolve(table.log_before(delivery))
-        hours = (
-            tallies.withColumn("n_urls", F.isnotnull("url").cast("bigint"))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(
-                F.max("n_messages").alias("n_messages"),
-                F.sum("n_urls").alias("n_urls"),
-                F.max("last_sent_at").alias("last_sent_at"),
-                F.count("first_arrival").alias("n_changes"),
-            )
+        is_new_url = F.isnotnull("url") & (F.col("first_delivery") == delivery)
+        changed, n_hours = materialize_counted(
+            per_hour(tallies.withColumn("n_urls", is_new_url.cast("bigint")))
+        )
+        touched, _ = split_by_keys(table.log_before(delivery), changed, table.key, n_hours)
+        both = changed.withColumn("is_changed", F.lit(True)).unionByName(
+            table.resolve(touched), allowMissingColumns=True
         )
-        table.write(hours.where("n_changes > 0"), delivery)
+        table.write(per_hour(both, F.max("is_changed").alias("due")).where("due"), delivery)
 
-    now = F.current_timestamp()
     tallies = (
-        message_stream(spark, topic)
+        message_stream(spark, topic, delivery_bytes)
         .where(is_storable())
-        .withColumns({"hour_start": period_start("publishedat", HOUR), "arrived_at": now})
+        .select("*", period_start("publishedat", HOUR).alias("hour_start"))
+        .withColumn("delivery", delivery_number("seq"))
         .withColumn("url", F.explode(F.array_distinct(F.array(F.lit(None), F.col("url")))))
         .groupBy(*table.key, "url")
         .agg(
             F.count("*").alias("n_messages"),
             F.max("sent_at").alias("last_sent_at"),
-            F.min("arrived_at").alias("first_arrival"),
+            F.min("delivery").alias("first_delivery"),
         )
-        .where(F.isnull("url") | (F.col("first_arrival") == now))
     )
     return start_stateful(tallies, add, checkpoint, trigger)
 
@@ -91,12 +95,13 @@ def start_source_activity(
     trigger: Trigger = EVERY_TEN_SECONDS,
     length: str = "60 minutes",
     every: str = "15 minutes",
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`source_activity_table` current, writing only the windows that change."""
     table = source_activity_table(spark, location)
     require_own_checkpoint(table, checkpoint)
     activity = (
-        message_stream(spark, topic)
+        message_stream(spark, topic, delivery_bytes)
         .where("source IS NOT NULL")
         .groupBy("source", F.window("sent_at", length, every))
         .agg(F.count("*").alias("n_messages"), F.count_if(~is_storable()).alias("n_invalid"))

@@ -12,7 +12,7 @@ from headwire.operators.ordered import OrderedGroups, following, running_sum
 from headwire.operators.responses import flatten_articles, unnest_articles
 from headwire.operators.skew import without_mass_copies
 from headwire.schemas import MESSAGE_COLUMNS, RESPONSE
-from headwire.sources.folders import stream_folder
+from headwire.sources.folders import DELIVERY_BYTES, require_delivered_files, stream_folder
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
@@ -49,35 +49,37 @@ def start_delivery_match(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     within: timedelta = MINUTE,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`match_table` current. Either stream may run behind the other by any amount.
 
     A record matches an article if all six fields are equal and it was sent ``within`` the given
-    time after the fetch. Both sides are kept with the checkpoint as fingerprints, and a delivery
-    is matched against the stretch of time that it can affect.
+    time after the fetch. Both sides are kept with the checkpoint as fingerprints, and each
+    content of a delivery is matched against the stretch of time that it can affect.
     """
     matches = match_table(spark, location)
     require_own_checkpoint(matches, checkpoint)
     history = StreamTable(spark, f"{checkpoint}/events", _EVENT, _EVENT_KEY)
     reach = micros(within)
+    is_affected = F.expr(f"at BETWEEN low - {reach} AND IF(seq IS NULL, high, high + {reach})")
 
     def match(delivery: Delivery) -> None:
-        nearby = history.log_before(delivery.number).where(
-            F.col("at").between(delivery.low - reach, delivery.high + reach)
-            & (F.isnotnull("seq") | (F.col("at") <= delivery.high))
-        )
+        earlier = history.log_before(delivery.number)
+        nearby = earlier.where(F.col("at").between(delivery.low - reach, delivery.high + reach))
+        affected = delivery.reach(["content"])(nearby).where(is_affected)
         arrived = without_mass_copies(delivery.rows, _EVENT_KEY, delivery.n_rows)
-        events = arrived.unionByName(history.resolve(delivery.touching(nearby, ["content"])))
+        events = arrived.unionByName(history.resolve(affected.drop("low", "high")))
         matches.write(_count_sends(events, reach), delivery.number)
         history.write(delivery.rows, delivery.number)
 
     content = fingerprint(*MESSAGE_COLUMNS).alias("content")
-    articles = flatten_articles(unnest_articles(stream_folder(spark, responses_location, RESPONSE)))
+    responses = stream_folder(spark, responses_location, RESPONSE, delivery_bytes)
+    articles = flatten_articles(unnest_articles(responses))
     fetches = articles.select(content, F.unix_micros("fetched_at").alias("at"), *_FETCH_COLUMNS)
-    messages = message_stream(spark, topic)
+    messages = message_stream(spark, topic, delivery_bytes)
     sends = messages.select(content, F.unix_micros("sent_at").alias("at"), "seq")
     both = fetches.unionByName(sends, allowMissingColumns=True)
-    return start_deliveries(both, match, checkpoint, trigger, span="at")
+    return start_deliveries(both, match, checkpoint, trigger, span="at", needs_all_files=True)
 
 
 def _count_sends(events: DataFrame, reach: int) -> DataFrame:

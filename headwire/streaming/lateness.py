@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headwire.functions.times import DAY, micros, micros_between
 from headwire.operators.ordered import OrderedGroups, max_before
 from headwire.operators.skew import dimension_join
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
@@ -39,6 +40,7 @@ def start_late_arrivals(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     allowance: timedelta = DAY,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`late_arrival_table` current.
 
@@ -63,7 +65,7 @@ def start_late_arrivals(
         settled = report.log_before(delivery.number).where(F.col("batch_id") < lowest)
         report.write(_lateness(counts, settled, allowance), delivery.number)
 
-    records = message_stream(spark, topic).select("batch_id", "publishedat")
+    records = message_stream(spark, topic, delivery_bytes).select("batch_id", "publishedat")
     return start_deliveries(records, account, checkpoint, trigger, span="batch_id")
 
 

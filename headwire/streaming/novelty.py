@@ -7,24 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from headwire.functions.text import fingerprint
 from headwire.operators.ingest import is_storable
 from headwire.operators.skew import HotKeys
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import KeyedTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
     EVERY_TEN_SECONDS,
     Delivery,
     Trigger,
+    delivery_number,
     message_stream,
     start_deliveries,
     start_stateful,
 )
-from headwire.workspace import materialize
+from headwire.workspace import bucketed_keys
 
 _ARTICLE = ("category", "url")
 _VERSION = ("publishedat", "wording", *_ARTICLE)
 
 
-def _articles_on(spark: SparkSession, topic: str | Topic) -> DataFrame:
-    return message_stream(spark, topic).where(is_storable() & F.isnotnull("url"))
+def _articles_on(spark: SparkSession, topic: str | Topic, delivery_bytes: int) -> DataFrame:
+    return message_stream(spark, topic, delivery_bytes).where(is_storable() & F.isnotnull("url"))
 
 
 def first_seen_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -42,24 +44,27 @@ def start_first_seen(
     location: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Store each article once per category, dropping its repeats across all batches.
 
-    The state keeps each article's earliest record along with the time of the micro-batch that
+    The state keeps each article's earliest record along with the number of the micro-batch that
     brought it. A row is written only by that micro-batch, so a mere repeat writes nothing.
     """
-    now = F.current_timestamp()
-    record = F.struct("batch_id", "seq", "arrived_at", "publishedat", "title", "source")
+    table = first_seen_table(spark, location)
+
+    def store(updated: DataFrame, delivery: int) -> None:
+        table.upsert(updated.where(F.col("delivery") == delivery))
+
+    record = F.struct("batch_id", "seq", "delivery", "publishedat", "title", "source")
     sightings = (
-        _articles_on(spark, topic)
-        .withColumn("arrived_at", now)
+        _articles_on(spark, topic, delivery_bytes)
+        .withColumn("delivery", delivery_number("seq"))
         .groupBy(*_ARTICLE)
         .agg(F.min(record).alias("earliest"))
-        .where(F.col("earliest.arrived_at") == now)
         .select(*_ARTICLE, "earliest.*")
     )
-    table = first_seen_table(spark, location)
-    return start_stateful(sightings, lambda rows, _: table.upsert(rows), checkpoint, trigger)
+    return start_stateful(sightings, store, checkpoint, trigger)
 
 
 def unstored_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -78,23 +83,29 @@ def start_unstored(
     location: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Pass on the records whose article is not in ``stored``, or is there in another version.
 
-    ``stored`` is reduced once, at the start, to fingerprints of its texts.
+    ``stored`` is reduced once, at the start, to fingerprints of its texts. They are bucketed,
+    so that no delivery has to shuffle them.
     """
     wording = fingerprint("title", "description")
-    known = materialize(stored.withColumn("wording", wording).select(*_VERSION).distinct())
+    known_versions = bucketed_keys(stored.withColumn("wording", wording).select(*_VERSION))
+    known_articles = bucketed_keys(known_versions.select(*_ARTICLE))
     table = unstored_table(spark, location)
 
     def screen(delivery: Delivery) -> None:
-        versions = delivery.touching(known, _ARTICLE)
-        articles = versions.select(*_ARTICLE).distinct().withColumn("status", F.lit("changed"))
+        versions, articles = (
+            rows.join(delivery.rows.select(rows.columns).distinct().hint("shuffle_hash"), rows.columns)
+            for rows in (known_versions, known_articles)
+        )
+        articles = articles.withColumn("status", F.lit("changed"))
         by_version = HotKeys.find(delivery.rows, _VERSION, delivery.n_rows)
         by_article = HotKeys.find(delivery.rows, _ARTICLE, delivery.n_rows)
         unknown = by_version.join(delivery.rows, versions, "left_anti")
         table.upsert(by_article.join(unknown, articles).fillna({"status": "new"}))
 
-    messages = _articles_on(spark, topic).withColumn("wording", wording)
+    messages = _articles_on(spark, topic, delivery_bytes).withColumn("wording", wording)
     records = messages.select("seq", "title", *_VERSION)
     return start_deliveries(records, screen, checkpoint, trigger, span="seq")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.jobs.produce import fetch_responses, publish_messages, response_table
+from headwire.jobs.produce import SizeLimit, fetch_responses, publish_messages, response_table
 from headwire.schemas import RESPONSE
 from headwire.sources import paths
-from headwire.sources.folders import stream_folder
+from headwire.sources.folders import DELIVERY_BYTES, require_delivered_files, stream_folder
 from headwire.sources.service import Service
 from headwire.sources.topics import KafkaTopic, Topic, open_topic
 from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start, start_stateful
@@ -44,22 +44,27 @@ def start_publishing(
     topic: str | Topic,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
+    limit: SizeLimit | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Publish the articles of responses as they land, each response once.
 
     A folder topic knows which responses it holds, so neither a second landing nor a retried
     micro-batch doubles a message. A broker does not: there the stream's state remembers the
-    responses, and only a micro-batch that fails while sending is sent again.
+    responses, and only a micro-batch that fails while sending is sent again. With a ``limit``,
+    messages that the topic would refuse are set aside and the stream goes on.
     """
     topic = open_topic(spark, topic)
-    responses = stream_folder(spark, responses_location, RESPONSE)
-    if not isinstance(topic, KafkaTopic):
-        return start(responses, lambda new, _: publish_messages(new, topic), checkpoint, trigger)
+    responses = stream_folder(spark, responses_location, RESPONSE, delivery_bytes)
+    is_broker = isinstance(topic, KafkaTopic)
 
-    def send(unseen: DataFrame, _delivery: int) -> None:
-        publish_messages(materialize(unseen), topic)
+    def send(landed: DataFrame, delivery: int) -> None:
+        require_delivered_files(spark, checkpoint, delivery)
+        publish_messages(materialize(landed) if is_broker else landed, topic, limit)
 
-    return start_stateful(responses.dropDuplicates(["response_id"]), send, checkpoint, trigger)
+    if is_broker:
+        return start_stateful(responses.dropDuplicates(["response_id"]), send, checkpoint, trigger)
+    return start(responses, send, checkpoint, trigger)
 
 
 def start_live_producer(
@@ -69,15 +74,17 @@ def start_live_producer(
     folder: str,
     poll_trigger: Trigger = EVERY_POLL_CYCLE,
     publish_trigger: Trigger = EVERY_TEN_SECONDS,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Poll the service without end and send each article to the topic.
 
-    ``folder`` holds the landed answers and both checkpoints. Answers land before they are
-    published, so an outage of the broker costs no article and no second request.
+    ``folder`` holds the landed answers, the failed sends and both checkpoints. Answers land before
+    they are published, so an outage of the broker costs no article and no second request.
     """
     landed = f"{folder}/responses"
     polling = start_polling(requests, service, landed, f"{folder}/polling", poll_trigger)
+    checkpoint, limit = f"{folder}/publishing", SizeLimit(f"{folder}/failed_sends")
     publishing = start_publishing(
-        requests.sparkSession, landed, topic, f"{folder}/publishing", publish_trigger
+        requests.sparkSession, landed, topic, checkpoint, publish_trigger, limit, delivery_bytes
     )
     return polling, publishing

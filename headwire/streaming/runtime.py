@@ -8,16 +8,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.operators.messages import decode_messages
-from headwire.operators.skew import split_by_keys
+from headwire.operators.skew import fits_broadcast, salted_join, split_by_keys
 from headwire.sources import paths
+from headwire.sources.folders import require_delivered_files
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic, open_topic
-from headwire.workspace import is_cluster, materialize_measured
+from headwire.workspace import is_cluster, materialize_counted, materialize_measured
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
@@ -28,9 +31,20 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def message_stream(spark: SparkSession, topic: str | Topic) -> DataFrame:
+def message_stream(spark: SparkSession, topic: str | Topic, delivery_bytes: int) -> DataFrame:
     """The topic from its start, decoded."""
-    return decode_messages(open_topic(spark, topic).read_stream())
+    return decode_messages(open_topic(spark, topic).read_stream(delivery_bytes))
+
+
+def delivery_number(of_column: str) -> Column:
+    """The number of the micro-batch that brings a row. It only rises, whatever any clock does."""
+
+    @F.arrow_udf("long")
+    def micro_batch_number(values: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(values))
+
+    return micro_batch_number(of_column)
 
 
 def with_batch_id(records: DataFrame, delivery: int) -> DataFrame:
@@ -87,11 +101,21 @@ class Delivery:
     n_rows: int
     low: int
     high: int
+    span: Column | str
+
+    def reach(self, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows with this delivery's keys, adding the ``low`` and ``high``
+        of each key's own span. So one late record reopens the history of its key alone."""
+        low, high = F.min(self.span).alias("low"), F.max(self.span).alias("high")
+        spans, n_keys = materialize_counted(self.rows.groupBy(*keys).agg(low, high))
+        if fits_broadcast(spans, n_keys):
+            return lambda rows: rows.join(F.broadcast(spans), list(keys))
+
+        def screen_and_join(rows: DataFrame) -> DataFrame:
+            touched, _ = split_by_keys(rows, spans, keys, n_keys)
+            return salted_join(touched, spans, keys, "inner")
 
-    def touching(self, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``history`` narrowed, where that is cheap, to whole keys that include this delivery's."""
-        touched, _ = split_by_keys(history, self.rows, keys, self.n_rows)
-        return touched
+        return screen_and_join
 
 
 def start_deliveries(
@@ -101,18 +125,21 @@ def start_deliveries(
     trigger: Trigger,
     span: Column | str,
     output_mode: str = "append",
+    needs_all_files: bool = False,
 ) -> StreamingQuery:
     """Like :func:`start`, for handlers that use a micro-batch several times.
 
     ``span`` is an integer, usually a time. Its range in a delivery tells the handler how much
-    history can be affected.
+    history can be affected. With ``needs_all_files``, a lost file of the first source is an error.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
+        if needs_all_files:
+            require_delivered_files(batch.sparkSession, checkpoint, number)
         rows, facts = materialize_measured(
             batch, n_rows=F.count("*"), low=F.min(span), high=F.max(span)
         )
         if facts["n_rows"]:
-            handle(Delivery(number, rows, **facts))
+            handle(Delivery(number, rows, span=span, **facts))
 
     return start(stream, deliver, checkpoint, trigger, output_mode)

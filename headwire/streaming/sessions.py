@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.times import instant, micros
 from headwire.operators.sessions import activity_slots, merge_sessions, session_pieces, silences
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.snapshots import Snapshots
 from headwire.sources.topics import Topic
@@ -40,6 +41,7 @@ def start_url_sessions(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     gap: timedelta = SESSION_GAP,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`url_session_table` current. A late record may extend or unite sessions.
 
@@ -50,14 +52,15 @@ def start_url_sessions(
     require_own_checkpoint(table, checkpoint)
 
     def merge(delivery: Delivery) -> None:
-        # A session's end only ever grows, so this filter never uncovers an outdated version.
+        # A session's end only ever grows, so these filters never uncover an outdated version.
         in_reach = F.col("last_sent_at") >= instant(delivery.low - micros(gap))
-        recent = table.log_before(delivery.number).where(in_reach)
-        old = table.resolve(delivery.touching(recent, ["url"]))
+        recent = delivery.reach(["url"])(table.log_before(delivery.number).where(in_reach))
+        reached = recent.where(F.unix_micros("last_sent_at") >= F.col("low") - micros(gap))
+        old = table.resolve(reached.drop("low", "high"))
         new = merge_sessions(session_pieces(delivery.rows, gap).unionByName(old), gap)
         table.replace(old, new, delivery.number)
 
-    records = message_stream(spark, topic).where("url != ''").select("url", "category", "sent_at")
+    records = message_stream(spark, topic, delivery_bytes).where("url != ''").select("url", "category", "sent_at")
     return start_deliveries(records, merge, checkpoint, trigger, F.unix_micros("sent_at"))
 
 
@@ -74,6 +77,7 @@ def start_category_silences(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     gap: timedelta = SILENCE_GAP,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Keep :func:`silence_table` current. A late record splits or cancels the alert it falls in.
 
@@ -85,6 +89,6 @@ def start_category_silences(
     def publish(slots: Delivery) -> None:
         alerts.publish(silences(slots.rows.where("category != ''"), gap, instant(slots.high)))
 
-    activity = activity_slots(message_stream(spark, topic), "category", gap)
+    activity = activity_slots(message_stream(spark, topic, delivery_bytes), "category", gap)
     span = F.unix_micros("last_sent_at")
     return start_deliveries(activity, publish, checkpoint, trigger, span, "complete")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwire.functions.times import instant, micros
+from headwire.functions.times import micros
 from headwire.operators.throttle import throttle
+from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
@@ -37,32 +38,35 @@ def start_resend_throttle(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     interval: timedelta = RESEND_INTERVAL,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Pass each article on at most once per ``interval``, by time of sending.
 
     A late record can overturn every later decision about its article, so the sends are kept with
-    the checkpoint. A delivery is decided again from one interval before its earliest record,
-    starting from the pass that was in force then.
+    the checkpoint. Each article of a delivery is decided again from one interval before its own
+    earliest record there, starting from the pass that was in force then.
     """
     passed = passed_table(spark, location)
     require_own_checkpoint(passed, checkpoint)
     sends = StreamTable(spark, f"{checkpoint}/sends", _SEND, key=["seq"])
 
     def decide(delivery: Delivery) -> None:
-        def within(n_intervals: int) -> Column:
-            return F.col("sent_at") > instant(delivery.low - n_intervals * micros(interval))
+        reach = delivery.reach(_ARTICLE)
+
+        def within(n_intervals: int, low: Column) -> Column:
+            return F.col("sent_at") > F.timestamp_micros(low - n_intervals * micros(interval))
 
         def recent(table: StreamTable, n_intervals: int) -> DataFrame:
-            changes = table.log_before(delivery.number).where(within(n_intervals))
-            return table.resolve(delivery.touching(changes, _ARTICLE))
+            changes = table.log_before(delivery.number).where(within(n_intervals, F.lit(delivery.low)))
+            return table.resolve(reach(changes).where(within(n_intervals, F.col("low"))))
 
-        is_open, old = within(1), recent(passed, 2)
+        is_open, old = within(1, F.col("low")), recent(passed, 2)
         in_force = old.where(~is_open).drop("n_held")
-        contenders = delivery.rows.unionByName(recent(sends, 1)).unionByName(in_force)
-        new = throttle(contenders, _ARTICLE, interval)
-        passed.replace(old.where(is_open), new.where(is_open), delivery.number)
+        contenders = reach(delivery.rows).unionByName(recent(sends, 1)).unionByName(in_force)
+        new = throttle(contenders, (*_ARTICLE, "low"), interval)
+        passed.replace(old.where(is_open).drop("high"), new.where(is_open), delivery.number)
         sends.write(delivery.rows, delivery.number)
 
-    messages = message_stream(spark, topic).where("category != '' AND url IS NOT NULL")
+    messages = message_stream(spark, topic, delivery_bytes).where("category != '' AND url IS NOT NULL")
     records = messages.select("seq", *_ARTICLE, "sent_at")
     return start_deliveries(records, decide, checkpoint, trigger, F.unix_micros("sent_at"))

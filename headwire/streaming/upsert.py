@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headwire.jobs.load import upsert_articles
 from headwire.schemas import ARTICLE_WRITE
 from headwire.sources.article_table import ArticleTable
-from headwire.sources.folders import stream_folder
+from headwire.sources.folders import DELIVERY_BYTES, require_delivered_files, stream_folder
 from headwire.streaming.runtime import EVERY_TEN_SECONDS, Trigger, start
 
 
@@ -17,6 +17,7 @@ def start_upserts(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     rejects_location: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Merge writes into the table as they land, repeated and out of order as they may be.
 
@@ -25,7 +26,9 @@ def start_upserts(
     table = ArticleTable(spark, table_location).ensure()
     rejects = rejects_location or f"{table.location}_audit/rejected_writes"
 
-    def merge(writes: DataFrame, _delivery: int) -> None:
+    def merge(writes: DataFrame, delivery: int) -> None:
+        require_delivered_files(spark, checkpoint, delivery)
         upsert_articles(writes, table, rejects)
 
-    return start(stream_folder(spark, writes_location, ARTICLE_WRITE), merge, checkpoint, trigger)
+    writes = stream_folder(spark, writes_location, ARTICLE_WRITE, delivery_bytes)
+    return start(writes, merge, checkpoint, trigger)

@@ -8,6 +8,7 @@ fills a third of the rows.
 import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from datetime import timedelta
 from random import Random
 
 from tests.support import at
@@ -158,6 +159,16 @@ def _records(dice: _Dice, sends: list[tuple]) -> list[tuple]:
     ]
 
 
+def _receipts(dice: _Dice, records: list[tuple]) -> list[tuple]:
+    delays = [timedelta(seconds=seconds) for seconds in (0, -0.5, 1.5, 600, -3_600)]
+    receipts = [
+        (seq, dice.sometimes([None], sent_at + dice.choice(delays)))
+        for seq, batch_id, _, _, sent_at, _ in records
+        for _ in range(dice.randrange(3) if batch_id != 6 else 0)
+    ]
+    return dice.with_repeats([*receipts, (1, at())])
+
+
 def _writes(dice: _Dice, stored: list[dict]) -> list[dict]:
     faults = [{"category": None}, {"category": ""}, {"publishedat": None}, {"new_id": None}]
     writes = [
@@ -198,7 +209,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         )
         for view_id in range(200)
     ]
-    return {
+    tables = {
         "poll_requests": [*requests, (99, "travel", "fr", 5)],
         "api_responses": responses,
         "topic_records": _records(dice, sends),
@@ -214,3 +225,4 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         ],
         "feed_views": views,
     }
+    return tables | {"topic_receipts": _receipts(dice, tables["topic_records"])}

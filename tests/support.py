@@ -76,6 +76,21 @@ def physical_plan(result: DataFrame) -> str:
     return shown.getvalue()
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows were shuffled to compute a result that has just been collected."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples with nulls first. Times are zone-aware."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -11,7 +11,7 @@ from headwire.sources.folders import append
 from headwire.streaming.consumer import feed_snapshots, start_feed, start_ingest
 from headwire.streaming.drill import run_recovery_drill
 from headwire.streaming.runtime import UNTIL_DRAINED
-from tests.support import frame, message, record, rows_of
+from tests.support import frame, message, physical_plan, record, rows_of
 
 
 @pytest.fixture
@@ -72,6 +72,21 @@ def test_the_rest_of_a_batch_can_displace_what_its_first_part_stored(consumer, r
     assert (stored_seqs(consumer), rows_of(consumer.rejects.current(), "seq")) == ([1], [])
 
 
+def test_plain_deliveries_are_read_back_without_a_shuffle(spark, consumer, records):
+    for number in range(3):
+        restarted = Consumer(spark, consumer.articles.location)
+        restarted.consume(records(record(number, message(), number)))
+    assert stored_seqs(consumer) == [0, 1, 2]
+    assert "Exchange" not in physical_plan(consumer.articles.current())
+
+
+def test_a_record_that_comes_again_in_another_batch_is_stored_once(spark, consumer, records):
+    consumer.consume(records(record(1, message(url="a"))), whole_batches=True)
+    again = records(record(1, message(url="a"), 5), record(2, message(url="b"), 5))
+    Consumer(spark, consumer.articles.location).consume(again, whole_batches=True)
+    assert stored_seqs(consumer) == [1, 2]
+
+
 def test_loading_a_backlog_again_writes_no_article(consumer, records):
     backlog = records(record(1, message(), batch_id=4), record(2, message(), batch_id=5))
     for _ in range(2):

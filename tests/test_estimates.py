@@ -116,6 +116,20 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_day(spark):
     assert [row[4] for row in blind] == [row[4] for row in rows]
 
 
+def test_the_forecast_learns_its_rhythm_from_all_history(spark):
+    long_ago = [article(-60 * 1_440 + 180, f"u{number}", new_id=str(number)) for number in range(9)]
+    articles = frame(spark, ARTICLE, [*long_ago, article(-1_440, "recent")])
+    forecast = dict(rows_of(trends.volume_forecast(articles, at()), "hour_start", "forecast"))
+    assert forecast[at(180)] > forecast[at(0)] > forecast[at(60)] == 0
+
+
+def test_short_words_inform_the_classifier(spark):
+    cues = [("technology", "AI"), ("health", "flu"), ("business", "tax")] * 3
+    rows = [article(n - 6, f"u{n}", category=c, title=word) for n, (c, word) in enumerate(cues)]
+    suggested = text_models.suggest_categories(frame(spark, ARTICLE, rows), since=at())
+    assert rows_of(suggested, "actual", "predicted") == sorted((c, c) for c, _ in cues[:3])
+
+
 def test_every_newer_url_gets_a_subject(spark, folder):
     newer = f"SELECT url, subject FROM ({FIRST_ROW_PER_URL}) WHERE publishedat >= '2024-03-14'"
     suggestions = rows_of(estimates.category_classifier(spark, folder))

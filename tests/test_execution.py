@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -33,6 +34,23 @@ def test_descriptions_are_only_read_where_they_are_needed(plan_of, plan):
     assert "description" not in plan_of(plan)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        dashboard.latest_feed,
+        dashboard.source_feed,
+        dashboard.first_page,
+        dashboard.newest_first,
+        dashboard.first_page_feed,
+        dashboard.dashboard_page,
+    ],
+)
+def test_a_feed_scans_texts_once_and_with_a_bound_on_time(spark, plan):
+    shown = physical_plan(plan(spark, data_dir("sf0.1")))
+    (pushed,) = re.findall("PushedFilters: .*", shown)
+    assert "ThanOrEqual(publishedat," in pushed
+
+
 def test_the_dashboard_page_shuffles_once_and_only_after_a_limit(plan_of):
     lines = operators(plan_of(dashboard.dashboard_page))
     (shuffle,) = [number for number, line in enumerate(lines) if "- Exchange" in line]

@@ -38,6 +38,10 @@ def test_anything_but_one_complete_object_is_corrupt(spark):
         b'{"title": "a"}{"title": "b"}',
         b'{"title": "a"}, {"title": "b"}',
         b'{"title": "a"}]',
+        b'{"title": "a"}],"x":[1',
+        b'{"title": "a"}],"envelope_closed":true} junk',
+        b'{}],"held":[{"title": "a"}',
+        b'{"title": "a"},{}]} junk',
         b"{'title': 'a'}",
         b'{"title": NaN}',
         b'{"title": "\xff"}',
@@ -178,8 +182,22 @@ def test_an_odd_element_costs_only_its_own_values(spark):
     ]
 
 
+def test_an_odd_page_with_a_repeated_key_keeps_its_articles(spark):
+    body = r"""{"status": "ok", "status": "ok", "articles": [
+        {"title": "a", "source": "x"}, { "title": "\"b\"", "source": {"name": "N"}},
+        "{\"title\": \"only text\"}", {"title": 4, "source": "{\"name\": \"only text\"}"}]}"""
+    articles = fetched_articles(frame(spark, RESPONSE, [response(1, body)]))
+    assert rows_of(articles, "pos", "title", "source") == [
+        (1, "a", None),
+        (2, '"b"', "N"),
+        (3, None, None),
+        (4, "4", None),
+    ]
+
+
 def test_a_response_fails_on_an_error_or_an_unreadable_body_but_not_on_an_empty_page(spark):
     empty = ["{}", '{"articles": null}', '{"articles": []}', '{"articles": {"url": "a"}}']
+    empty.append('{"articles": "[{}]"}')
     unreadable = [None, "", "<html>", "[]", '{"articles": [{"url": "a"}']
     landed = [response(number, body) for number, body in enumerate(empty + unreadable)]
     landed.append(response(99, [{"url": "a"}], error="timeout"))

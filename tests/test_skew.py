@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from headwire.operators import ordered
+from headwire.operators import ordered, skew
 from headwire.operators.ordered import OrderedGroups
 from headwire.operators.skew import (
     HotKeys,
@@ -98,6 +98,12 @@ def test_a_dimension_is_only_broadcast_within_the_limit(lopsided, lookup, as_if_
     assert "Broadcast" in physical_plan(dimension_join(lopsided, lookup.where("y < 3"), ["key"]))
 
 
+def test_few_but_long_rows_are_not_broadcast(lopsided, lookup, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    long_rows = lookup.where("y < 3").withColumn("text", F.repeat("key", 400))
+    assert "Broadcast" not in physical_plan(dimension_join(lopsided, long_rows, ["key"]))
+
+
 def test_splitting_by_keys_loses_no_row_and_misses_no_key(lopsided, lookup, any_size):
     touched, untouched = split_by_keys(lopsided, lookup, ["key"])
     assert rows_of(touched.union(untouched)) == rows_of(lopsided)
@@ -126,4 +132,5 @@ def test_the_throttle_equals_a_walk_through_all_records(spark, any_size):
             own.append([seq, key, sent_at, 0])
     records = frame(spark, "seq BIGINT, key STRING, sent_at TIMESTAMP", sends)
     expected = sorted(tuple(row) for own in passes.values() for row in own)
-    assert rows_of(throttle(records, ["key"], interval)) == expected
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(throttle(records, ["key"], interval)) == expected

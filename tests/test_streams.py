@@ -86,11 +86,12 @@ def test_scattered_deliveries_and_a_crash_change_nothing(spark, awkward_dir, unr
     ],
 )
 def test_a_job_that_is_left_running(spark, awkward_dir, tmp_path, name, start_job, open_table):
-    topic, table = FolderTopic(spark, f"{tmp_path}/topic", max_files=1), f"{tmp_path}/table"
+    topic, table = FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/table"
     *waiting, last = scattered(read_table(spark, awkward_dir, "topic_records"), "seq", 3)
     for records in waiting:
         append(records, topic.location)
-    query = start_job(spark, topic, table, f"{tmp_path}/progress", {"processingTime": "1 second"})
+    every_second = {"processingTime": "1 second"}
+    query = start_job(spark, topic, table, f"{tmp_path}/progress", every_second, delivery_bytes=1)
     try:
         query.processAllAvailable()
         append(last, topic.location)

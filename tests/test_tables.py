@@ -8,14 +8,26 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from headwire.jobs import load, maintain
+from headwire.jobs.serve import requested_page
 from headwire.plans import tables
-from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_IMPORT, ARTICLE_WRITE
+from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_IMPORT, ARTICLE_WRITE, RESPONSE
+from headwire.sources import paths
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import NumberedFolder
 from headwire.sources.keyed_table import DELIVERIES_PER_ERA, StreamTable
 from headwire.sources.snapshots import Snapshots
 from tests.awkward_data import CATEGORIES
-from tests.support import article, at, frame, physical_plan, rows_of, run_sql
+from tests.support import (
+    article,
+    at,
+    data_dir,
+    frame,
+    physical_plan,
+    response,
+    rows_of,
+    rows_shuffled,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -48,12 +60,12 @@ def test_creating_a_table_again_keeps_its_rows(spark, table):
     table.upsert(frame(spark, ARTICLE, [article(0, "a")]))
     again = ArticleTable(spark, table.location, name="newsroom.articles").ensure()
     assert again.current().count() == spark.table("newsroom.articles").count() == 1
-    columns = spark.catalog.listColumns("newsroom.articles")
+    columns = spark.catalog.listColumns(again.files_name)
     assert "category" in [column.name for column in columns if column.isPartition]
 
 
 def test_the_last_write_wins_in_any_order_of_arrival(spark, table, rejects, any_size):
-    table.replace_all(frame(spark, ARTICLE, [article(0, "a", title="stored"), article(1, "b")]))
+    table.add(frame(spark, ARTICLE, [article(0, "a", title="stored"), article(1, "b")]))
     newer = article(0, "a", title=None, version=2, write_id=1)
     older = article(0, "a", title="older", version=1, write_id=9)
     keyless = article(0, "c", new_id=None, version=3, write_id=3)
@@ -76,11 +88,84 @@ def test_a_consolidated_table_is_read_by_a_pruned_scan_and_still_refuses_old_wri
     assert rows_of(table.current(), "url") == [("new",)]
 
 
-def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table, monkeypatch):
     table.upsert(frame(spark, ARTICLE, [article(0, "a")]))
-    with pytest.raises(PySparkException):
-        table.replace_all(failing(table.current()))
-    assert rows_of(table.current(), "url") == [("a",)]
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(paths, "publish_text", lambda *_: failing(table.current()).collect())
+        table.consolidate()
+    for _ in range(2):
+        assert rows_of(table.current(), "url") == rows_of(spark.table(table.name), "url") == [("a",)]
+        table.consolidate()
+
+
+def test_with_many_changes_the_untouched_rows_still_bypass_the_shuffle(spark, table, as_if_huge):
+    table.add(frame(spark, ARTICLE, [article(minute, "stored") for minute in range(3_000)]))
+    table.upsert(frame(spark, ARTICLE_WRITE, [article(n, "new", version=1) for n in range(40)]))
+    current = table.current()
+    assert Counter(row.url for row in current.collect()) == {"stored": 2_960, "new": 40}
+    assert rows_shuffled(current) < 200
+
+
+def test_archiving_and_consolidating_leave_other_weeks_alone(spark, table, tmp_path):
+    def files_of(week):
+        return {path for path in table.log().select(F.input_file_name()).collect() if week in path[0]}
+
+    days = (-14, -13, -7, 0)
+    table.add(frame(spark, ARTICLE, [article(day * 1_440, f"day {day}") for day in days]))
+    table.upsert(frame(spark, ARTICLE_WRITE, [article(0, "edited", version=1)]))
+    middle, latest = files_of("2024-03-04"), files_of("2024-03-11")
+    archive = maintain.archive_table(spark, f"{tmp_path}/archive")
+    assert maintain.archive_articles(table, archive, before=at(days=-13)) == 1
+    assert (files_of("2024-03-04"), files_of("2024-03-11")) == (middle, latest)
+    table.consolidate()
+    assert files_of("2024-03-04") == middle and not files_of("2024-03-11") & latest
+    assert rows_of(table.log(), "url") == [("day -13",), ("day -7",), ("edited",)]
+
+
+def test_the_public_name_shows_the_current_rows_after_every_step(spark, tmp_path, rejects):
+    table = ArticleTable(spark, f"{tmp_path}/articles", name="newsroom.current_articles")
+    stored = [article(-20_000, "old"), article(0, "a", category="Sports"), article(1, "b")]
+    write = article(0, "edited", category="Sports", version=1, write_id=1)
+    archive = maintain.archive_table(spark, f"{tmp_path}/archive")
+    for step in (
+        table.ensure,
+        lambda: table.add(frame(spark, ARTICLE, stored)),
+        lambda: load.upsert_articles(frame(spark, ARTICLE_WRITE, [write]), table, rejects),
+        lambda: load.merge_imports(frame(spark, ARTICLE_IMPORT, [imported(2, "b")]), table, f"{rejects}2"),
+        lambda: maintain.archive_articles(ArticleTable(spark, table.location), archive, at()),
+        table.consolidate,
+    ):
+        step()
+        assert rows_of(spark.table(table.name)) == rows_of(table.current(), *ARTICLE_COLUMNS)
+    assert rows_of(spark.table(table.name), "url", "publishedat") == [("b", at(2)), ("edited", at())]
+    assert spark.sql(f"FROM {table.name} SELECT url WHERE category = 'Sports'").count() == 1
+
+
+def test_categories_come_from_folder_names_and_vanish_with_their_last_row(spark, table, tmp_path):
+    rows = frame(spark, ARTICLE, [article(0, "a", category=name) for name in (*CATEGORIES, "gone")])
+    table.add(rows)
+    table.apply(rows.where("category = 'gone'").withColumn("deleted", F.lit(True)))
+    for file in tmp_path.glob("articles/*/*/category=[hs]*/*/*.parquet"):
+        file.write_text("Spoiled on purpose: listing categories must not read this.")
+    assert table.categories() == sorted(CATEGORIES)
+    assert rows_of(requested_page(table, "Sports"), "category", "n_shown") == [("Sports", 1)]
+
+
+def test_redelivered_articles_are_those_that_the_table_lacks(spark, awkward_dir, any_size):
+    for folder in (awkward_dir, data_dir("sf0.001")):
+        added = tables.redeliver_missing_articles(spark, folder)
+        assert rows_of(added.drop("new_id")) == rows_of(run_sql("FROM {{missing_articles}}", folder))
+        assert 0 < added.count() == added.select("new_id").dropna().distinct().count()
+
+
+def test_a_second_redelivery_doubles_nothing(spark, table, rejects):
+    table.add(frame(spark, ARTICLE, [article(0, "stored")]))
+    page = [{"url": url, "publishedAt": "2024-03-11"} for url in ("stored", "lost", "lost", None)]
+    page += [{"url": url, "publishedAt": "soon"} for url in ("stored", "lost")]
+    for _ in range(2):
+        load.redeliver_missing(frame(spark, RESPONSE, [response(1, page)] * 2), table, rejects)
+        assert rows_of(table.log(), "url", "origin") == [("lost", "redelivered"), ("stored", None)]
+        assert rows_of(spark.read.parquet(rejects), "pos", "published_raw") == [(6, "soon")]
 
 
 def test_inserted_imports_keep_their_values_under_fresh_stable_ids(spark, awkward_dir):
@@ -106,8 +191,8 @@ def test_a_second_insert_adds_all_rows_again(spark, table, rejects):
 
 def test_merging_the_same_imports_again_changes_nothing(spark, table, rejects):
     stored = [article(0, "outdated"), article(1, "outdated"), article(2, "current")]
-    table.replace_all(frame(spark, ARTICLE, stored))
-    imports = [imported(2, url) for url in ("outdated", "current", "unknown", "")]
+    table.add(frame(spark, ARTICLE, stored))
+    imports = [imported(2, url) for url in ("outdated", "current", "unknown", "", "")]
     for _ in range(2):
         load.merge_imports(frame(spark, ARTICLE_IMPORT, imports), table, rejects)
         assert rows_of(table.current(), "url", "publishedat", "origin") == [
@@ -115,7 +200,7 @@ def test_merging_the_same_imports_again_changes_nothing(spark, table, rejects):
             ("outdated", at(2), "replaced"),
             ("unknown", at(2), "added"),
         ]
-    assert set(rows_of(spark.read.parquet(rejects), "reason")) == {("no_url",)}
+    assert rows_of(spark.read.parquet(rejects), "reason", "n_copies") == [("no_url", 2)]
 
 
 def test_an_interrupted_archive_run_is_finished_by_the_next(spark, table, tmp_path, monkeypatch):
@@ -123,7 +208,7 @@ def test_an_interrupted_archive_run_is_finished_by_the_next(spark, table, tmp_pa
     table.upsert(frame(spark, ARTICLE, rows))
     archive = maintain.archive_table(spark, f"{tmp_path}/archive")
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(table, "replace_all", lambda remaining: failing(remaining).collect())
+        patch.setattr(table, "remove_before", lambda _: failing(table.current()).collect())
         maintain.archive_articles(table, archive, before=at())
     assert table.current().count() == 3
 
