@@ -23,8 +23,8 @@ class _Page:
     def __init__(self, seed: int):
         self.random = Random(seed)
         self.main: list[str] = []
-        self.marks_article = seed % 3 > 0
-        self.marks_furniture = self.random.random() < 0.7
+        self.marks_article = seed % 2 == 0
+        self.marks_furniture = self.random.random() < 0.5
 
     def text(self, fewest: int, most: int) -> str:
         n_words = self.random.randint(fewest, most)
@@ -34,8 +34,8 @@ class _Page:
         return f'<a href="/">{self.text(fewest, most)}</a>'
 
     def links(self, fewest: int, most: int) -> str:
-        items = (f"<li>{self.link(fewest, most)}</li>" for _ in range(self.random.randint(1, 5)))
-        return f"<ul>{''.join(items)}</ul>"
+        links = [self.link(fewest, most) for _ in range(self.random.randint(1, 5))]
+        return f"<ul><li>{self.random.choice(['<li>', ' ', ' | ']).join(links)}</ul>"
 
     def furniture(self, tag: str, name: str, inner: str, chance: float = 0.5) -> str:
         if self.random.random() >= chance:
@@ -57,8 +57,8 @@ class _Page:
         return f'<{tag}><a href="/">{linked}</a> {plain}</{tag}>'
 
     def article(self) -> str:
-        parts = [self.content("h1", 1, 14)]
-        if self.marks_article and self.random.random() < 0.3:
+        parts = [self.content("h1", 1, 14)] if self.random.random() < 0.6 else []
+        if parts and self.marks_article and self.random.random() < 0.3:
             parts = [f"<header>{parts[0]}<p>{self.text(2, 8)}</p></header>"]
         for _ in range(self.random.randint(1, 5)):
             if self.random.random() < 0.5:
@@ -77,18 +77,18 @@ class _Page:
         parts = [
             self.prose_furniture("div", "cookie-notice", 50),
             self.furniture("header", "top", f"<{title}>{self.text(1, 4)}</{title}>"),
-            self.furniture("nav", "menu", self.links(1, 3), chance=0.9),
+            self.furniture("nav", "menu", self.links(1, 3), chance=0.7),
             self.prose_furniture("div", "ad", 25),
             self.article(),
             self.prose_furniture("section", "comments", 90),
             self.furniture("aside", "related", f"<h3>{self.text(1, 3)}</h3>{self.links(3, 12)}"),
             self.prose_furniture("aside", "sidebar", 60),
-            self.furniture("footer", "bottom", f"{self.links(1, 2)}<p>{self.text(2, 10)}</p>", 0.9),
+            self.furniture("footer", "bottom", f"{self.links(1, 2)}<p>{self.text(2, 10)}</p>", 0.6),
         ]
         return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def example_pages(spark: SparkSession, seeds: range = range(300)) -> DataFrame:
+def example_pages(spark: SparkSession, seeds: range = range(400)) -> DataFrame:
     """One page per seed: its ``html`` and its main ``text``, a block per line."""
     rows = [{"html": page.html(), "text": "\n".join(page.main)} for page in map(_Page, seeds)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))

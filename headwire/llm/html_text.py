@@ -48,11 +48,13 @@ def _described(blocks: Column) -> Column:
     """Each block's ``text`` and ``features``. Beyond the page's ends, neighbours count as empty."""
 
     def describe(block: Column, place: Column, best_mark: Column) -> Column:
-        nearby = (block, F.get(blocks, place - 1), F.get(blocks, place + 1))
+        nearby, mark = (block, F.get(blocks, place - 1), F.get(blocks, place + 1)), block["article_mark"]
+        is_set_apart = block["in_header"] | block["in_furniture"]
         features = [
             *(each[name] for each in nearby for name in ("n_words", "link_density")),
             *(block[name] for name in ("is_headline", "in_header", "in_furniture", "article_mark")),
-            best_mark - block["article_mark"],
+            best_mark - mark,
+            (mark > 0) & (mark == best_mark) & ~is_set_apart,
         ]
         numbers = F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in features))
         return F.struct(block["text"].alias("text"), numbers.alias("features"))
@@ -74,7 +76,7 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 9) -> Split | bool:
     )
     if not n_examples:
         raise ValueError("The labelled pages have no text to learn from.")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=4, maxBins=64, seed=0)
+    learner = DecisionTreeClassifier(maxDepth=max_depth, impurity="entropy", maxBins=64, seed=0)
     return _read_tree(_TREE_NODE.finditer(learner.fit(examples).toDebugString))
 
 

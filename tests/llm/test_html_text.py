@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 
@@ -63,6 +64,17 @@ def test_unseen_layouts_are_mostly_right(spark, tree):
     assert sum(len(a & b) for a, b in blocks) > 0.97 * sum(len(a | b) for a, b in blocks)
 
 
+def test_a_marked_article_loses_no_block_however_short(spark, tree):
+    sizes = product([0, 1, 4, 9, 30], [1, 3, 8, 15, 60], [1, 5, 40], [0, 2, 12], [MENU, ""])
+    rows = [
+        (f"{menu}<nav>{prose(0, a)}</nav><article><h1>{prose(1, b)}</h1><p>{prose(2, c)}</article>"
+         f"<footer>{prose(3, d)}</footer>{menu}", f"{prose(1, b)}\n{prose(2, c)}")
+        for a, b, c, d, menu in sizes
+    ]
+    found = with_main_text(frame(spark, "html STRING, wanted STRING", rows), tree)
+    assert found.where("text != wanted").count() == 0
+
+
 def test_recorded_pages_give_their_articles(spark):
     folder = data_dir("sf0.01")
     expected = []
