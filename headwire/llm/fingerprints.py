@@ -65,9 +65,11 @@ class Fingerprinter:
 
     def _shingle_hashes(self, text: Column) -> Column:
         def shingles(hashes: Column) -> Column:
-            starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.n_words, F.lit(0)))
-            offsets = range(self.n_words)
-            return F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in offsets)))
+            def shingle_at(start: Column) -> Column:
+                return F.xxhash64(*(F.get(hashes, start + n) for n in range(self.n_words)))
+
+            last = F.greatest(F.size(hashes) - self.n_words, F.lit(0))
+            return F.transform(F.sequence(F.lit(0), last), shingle_at)
 
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
         return let(F.transform(words, lambda word: F.xxhash64(word)), shingles)

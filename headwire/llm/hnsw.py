@@ -16,6 +16,7 @@ DEGREE = 32
 _BUILD_BEAM = 40
 _UPPER_BEAM = 4
 _BATCH = 256
+_NEWCOMERS = 4
 _NO_LINK = -1
 
 
@@ -90,7 +91,8 @@ def _search_layer(
         met[visited[active[:, None], met]] = _NO_LINK
         visited[active[:, None], met] = True
         nodes[active, beam:] = met
-        scores[active, beam:] = waiting[active, beam:] = _similarities(vectors, queries[active], met)
+        nearness = _similarities(vectors, queries[active], met)
+        scores[active, beam:] = waiting[active, beam:] = nearness
         kept = np.argpartition(scores[active], DEGREE, axis=1)[:, DEGREE:] + active[:, None] * width
         for table in (nodes, scores, waiting):
             table[active, :beam] = table.take(kept)
@@ -125,9 +127,9 @@ def _insert(
     targets, counts = np.unique(targets[order], return_counts=True)
     target, turn = expand(counts)
     # A popular node takes its newcomers a few at a time, which keeps the tables narrow.
-    for first in range(0, counts.max(initial=0), _UPPER_BEAM):
-        due = (turn >= first) & (turn < first + _UPPER_BEAM)
-        newcomers = np.full((len(targets), _UPPER_BEAM), _NO_LINK, np.int32)
+    for first in range(0, counts.max(initial=0), _NEWCOMERS):
+        due = (turn >= first) & (turn < first + _NEWCOMERS)
+        newcomers = np.full((len(targets), _NEWCOMERS), _NO_LINK, np.int32)
         newcomers[target[due], turn[due] - first] = sources[order[due]]
         _link_back(vectors, links, targets[counts > first], newcomers[counts > first])
 

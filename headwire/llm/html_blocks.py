@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by their effect on text: none between their neighbours, no content, nothing visible.
@@ -51,17 +52,20 @@ class Block(NamedTuple):
 
 
 class _Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    ``furniture`` numbers the innermost element that looks like furniture, or is 0.
+    """
 
     tag: str = ""
     is_hidden: bool = False
     in_link: bool = False
     is_headline: bool = False
     in_header: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
     article_mark: int = 0
 
-    def entering(self, tag: str, attributes: dict[str, str | None]) -> "_Place":
+    def entering(self, tag: str, attributes: dict[str, str | None], number: int) -> "_Place":
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
         split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
         words = set().union(*(each for each in split if not each & _LAYOUT_WORDS))
@@ -75,7 +79,7 @@ class _Place(NamedTuple):
             self.in_link or (tag == "a" and "href" in attributes),
             tag == "h1" or (self.is_headline and tag in _INLINE),
             self.in_header or tag == "header" or "header" in words,
-            (self.in_furniture or is_furniture) and not is_main,
+            0 if is_main else number if is_furniture else self.furniture,
             max(self.article_mark, mark),
         )
 
@@ -83,7 +87,8 @@ class _Place(NamedTuple):
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[list[str], float, _Place]] = []
+        self.numbers = count(1)
         self.places = [_Place()]
         self.n_open: Counter[str] = Counter()
         self.parts: list[tuple[str, _Place]] = []
@@ -97,7 +102,7 @@ class _Flattener(HTMLParser):
         if tag in _SELF_ENDING | {"p"} and self.places[-1].tag == tag:
             self.handle_endtag(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self.places.append(self.places[-1].entering(tag, dict(attrs)))
+            self.places.append(self.places[-1].entering(tag, dict(attrs), next(self.numbers)))
             self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,9 +125,15 @@ class _Flattener(HTMLParser):
         if words := "".join(text for text, _ in parts).split():
             sized = [(len(text.strip()), place) for text, place in parts]
             linked = sum(n for n, place in sized if place.in_link) / sum(n for n, _ in sized)
-            _, main = max(sized)
-            marks = main.is_headline, main.in_header, main.in_furniture, main.article_mark
-            self.blocks.append(Block(" ".join(words), len(words), linked, *marks))
+            self.blocks.append((words, linked, max(sized)[1]))
+
+    def wrappers(self) -> set[int]:
+        """Seeming furniture that holds a headline and most words, such as a form around a page."""
+        sizes: Counter[int] = Counter()
+        for words, _, place in self.blocks:
+            sizes[place.furniture] += len(words)
+        headed = {place.furniture for *_, place in self.blocks if place.is_headline}
+        return headed & {number for number, n in sizes.most_common(1) if 2 * n > sizes.total()}
 
 
 def flatten(html: str) -> list[Block]:
@@ -132,4 +143,16 @@ def flatten(html: str) -> list[Block]:
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    harmless = {0} | parser.wrappers()
+    return [
+        Block(
+            text=" ".join(words),
+            n_words=len(words),
+            link_density=linked,
+            is_headline=place.is_headline,
+            in_header=place.in_header,
+            in_furniture=place.furniture not in harmless,
+            article_mark=place.article_mark,
+        )
+        for words, linked, place in parser.blocks
+    ]

@@ -48,8 +48,8 @@ def _described(blocks: Column) -> Column:
     """Each block's ``text`` and ``features``. Beyond the page's ends, neighbours count as empty."""
 
     def describe(block: Column, place: Column, best_mark: Column) -> Column:
-        nearby, mark = (block, F.get(blocks, place - 1), F.get(blocks, place + 1)), block["article_mark"]
-        is_set_apart = block["in_header"] | block["in_furniture"]
+        nearby = (block, F.get(blocks, place - 1), F.get(blocks, place + 1))
+        mark, is_set_apart = block["article_mark"], block["in_header"] | block["in_furniture"]
         features = [
             *(each[name] for each in nearby for name in ("n_words", "link_density")),
             *(block[name] for name in ("is_headline", "in_header", "in_furniture", "article_mark")),
@@ -67,7 +67,7 @@ def _described(blocks: Column) -> Column:
 
 def fit_block_tree(labelled: DataFrame, max_depth: int = 9) -> Split | bool:
     """Train on pages with their ``html`` and main ``text``: its lines are the blocks to keep."""
-    pages = labelled.select(_blocks(F.col("html")).alias("blocks"), F.split("text", "\n").alias("main"))
+    pages = labelled.select(_blocks(F.col("html")), F.split("text", "\n")).toDF("blocks", "main")
     is_main = F.coalesce(F.array_contains("main", F.col("text")), F.lit(False))
     examples, n_examples = materialize_counted(
         pages.select("main", F.inline(_described(F.col("blocks")))).select(

@@ -37,7 +37,13 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
-_LEAD_INS = ("", "Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_LEAD_INS = (
+    "",
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "This work is licensed under",
+)
 
 # The opening sentences of the licences' standard headers and texts.
 _GNU_HEADER = (

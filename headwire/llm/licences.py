@@ -19,9 +19,11 @@ from headwire.workspace import materialize, materialize_counted
 
 UNRECOGNISED = "NOASSERTION"
 
-_CUE = "licen[cs]|rights reserved|permission|redistribut|public domain|(?:released|distributed) under"
+_CUE = (
+    "licen[cs]|rights reserved|permission|redistribut|public domain|(released|distributed) under"
+)
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-._][^/]*)?$"
-_TERM = r"\p{N}+(?:\.\p{N}+)+|[\p{L}\p{N}]+"
+_TERM = r"\p{N}++(?:\.\p{N}++)++|[\p{L}\p{N}]+"
 # A line without letters or digits, unless a list item follows; and the end of a line or sentence.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n(?![ \t#/*]*+(?:\d[.)]|-) )"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
@@ -121,7 +123,7 @@ def _idf(n_licences: int, n_using: Column) -> Column:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``term``: how many licences use it, and its ``postings`` in the templates' unit vectors."""
+    """Per ``term``: how many licences use it, and its ``postings`` in the templates' vectors."""
     listed = json.dumps([{"licence": name, "wording": wording} for name, wording in templates])
     parsed = F.from_json(F.lit(listed), "array<struct<licence: string, wording: string>>")
     rows = spark.range(1).select(F.posexplode(parsed).alias("template", "entry"))
@@ -148,7 +150,7 @@ def _match(licence: Column, cosine: Column) -> Column:
 def _best_matches(
     notices: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
 ) -> DataFrame:
-    """The best ``match`` of each ``notice_id`` that has one. The index is as small as the templates."""
+    """Each ``notice_id``'s best ``match``, if any. The index is as small as the templates."""
     index = F.broadcast(_template_index(notices.sparkSession, templates))
     n_licences = len({licence for licence, _ in templates})
     terms = (
@@ -158,9 +160,10 @@ def _best_matches(
         .join(index, "term", "left")
         .withColumn("own_weight", F.col("tf") * _idf(n_licences, F.zeroifnull("n_using")))
     )
+    known = F.when(F.isnotnull("postings"), F.struct("own_weight", "postings"))
     vectors = terms.groupBy("notice_id").agg(
         F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"),
-        F.collect_list(F.when(F.isnotnull("postings"), F.struct("own_weight", "postings"))).alias("known"),
+        F.collect_list(known).alias("known"),
     )
     products = vectors.select("notice_id", "norm", F.inline("known")).select(
         "notice_id", (F.col("own_weight") / F.col("norm")).alias("own_weight"), F.inline("postings")

@@ -69,7 +69,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = with_main_text(pages, fit_block_tree(example_pages(spark)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

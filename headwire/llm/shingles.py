@@ -70,9 +70,11 @@ class Similarity:
 
         @F.arrow_udf("n_shingles long, digest binary, minima array<long>")
         def sketch_set(texts: pa.Array) -> pa.Array:
-            sizes, digests, minima = zip(
-                *((len(s), hashlib.sha256(s).digest()[:16], minima_of(s)) for s in self._sets(texts))
-            )
+            sizes, digests, minima = [], [], []
+            for shingles in self._sets(texts):
+                sizes.append(len(shingles))
+                digests.append(hashlib.sha256(shingles).digest()[:16])
+                minima.append(minima_of(shingles))
             lists = as_lists(np.arange(len(sizes) + 1) * n_hashes, np.concatenate(minima))
             fields = {"n_shingles": pa.array(sizes), "digest": pa.array(digests), "minima": lists}
             return pa.record_batch(fields).to_struct_array()
@@ -93,7 +95,7 @@ class Similarity:
         return are_similar(text, other)
 
     def pairs_between(self, texts: pa.Array, others: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row numbers of the similar pairs of two blocks, from a product of incidence matrices."""
+        """The row numbers of two blocks' similar pairs, from a product of incidence matrices."""
         sides = [list(self._sets(texts)), list(self._sets(others))]
         sizes = [np.array([len(each) for each in side]) for side in sides]
         shingles = [np.concatenate(side) for side in sides]

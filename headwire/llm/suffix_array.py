@@ -105,7 +105,7 @@ class SuffixSorter:
         return order.suffixes
 
     def equal_neighbours(self, bucket: np.ndarray) -> np.ndarray:
-        """The slots of a sorted bucket whose suffix starts with the same ``depth`` bytes as the next.
+        """The slots of a sorted bucket whose suffix shares ``depth`` bytes with the next.
 
         Each suffix must have that many. Both ends are compared as bytes and the middle by ranks.
         """

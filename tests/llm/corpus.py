@@ -23,8 +23,8 @@ CLASHING = (
 
 
 def prose(seed: object, n_words: int, lang: str = "en") -> str:
-    random = Random(str(seed))
-    words = ("".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(n_words))
+    random, syllables = Random(str(seed)), SYLLABLES[lang]
+    words = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
     return " ".join(words)
 
 

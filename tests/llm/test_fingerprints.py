@@ -31,7 +31,8 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, n_shingles, bits
 def test_unrelated_texts_are_unlike_and_the_end_of_a_long_text_counts(spark):
     start = prose("start", 100_000)
     pairs = [(f"{start} {prose(1, 50_000)}", f"{start} {prose(2, 50_000)}"), ("same", "same")]
-    found = estimates(spark, Fingerprinter(), pairs + [(prose(n, n), prose(-n, 90)) for n in range(40)])
+    pairs += [(prose(n, n), prose(-n, 90)) for n in range(40)]
+    found = estimates(spark, Fingerprinter(), pairs)
     assert found[0] == pytest.approx(0.5, abs=0.1) and found[1] == 1
     assert found[2:].min() == 0 and found[2:].max() < 0.2
 

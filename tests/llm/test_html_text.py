@@ -30,9 +30,11 @@ PAGES = {
     ),
     f"<div>{MENU}</div><div><p>{FIRST}</p><h2>More</h2><p>{SECOND}</p></div>"
     f"<div>{MENU}</div><div>&copy; Somebody</div>": f"{FIRST}\nMore\n{SECOND}",
-    f"<p>{ASIDE}</p><article><p><b>{FIRST}<br><p>Cut off in the mid": f"{FIRST}\nCut off in the mid",
+    f"<p>{ASIDE}</p><article><p><b>{FIRST}<br><p>Cut off in mid": f"{FIRST}\nCut off in mid",
     f"<![bogus]></span></p>{'<div>' * 5_000}{FIRST}": FIRST,
     f"<article>{f'<p>{SECOND}</p>' * 5_000}</article>": "\n".join([SECOND] * 5_000),
+    f"<form><nav>{MENU}</nav><div><h1>Head</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
+    f"<footer>{prose(4, 30)}</footer></form>": f"Head\n{FIRST}\n{SECOND}",
     f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",
     "": "",
     None: "",

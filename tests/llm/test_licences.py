@@ -14,6 +14,8 @@ from tests.support import frame, rows_of
 
 FILE = "doc_id BIGINT, path STRING, text STRING"
 
+APACHE_TITLE = "Apache License\nVersion 2.0, January 2004"
+SPDX_HEADER = "// SPDX-License-Identifier: BSD-3-Clause\nfn g() {}"
 GPL_HEADER = """/*
  * Copyright 2001 Somebody. All rights reserved.
  *
@@ -53,7 +55,8 @@ def test_cosines_match_plain_arithmetic(spark):
         "licensed under CC BY-SA 4.0, see the license",
         "use is subject to the apache license 2.0",
     ]
-    found = scan_licences(frame(spark, FILE, [(n, "f", t) for n, t in enumerate(notices)]), min_cosine=0)
+    files = frame(spark, FILE, [(n, "f", text) for n, text in enumerate(notices)])
+    found = scan_licences(files, min_cosine=0)
     for n, cosine, licence in rows_of(found, "doc_id", "cosine", "licence"):
         assert (pytest.approx(cosine), licence) == plain_cosine(notices[n])
 
@@ -68,10 +71,10 @@ def test_files_declare_or_inherit_their_licences(spark, any_size):
         ("src/c.c", GPL_HEADER, "GPL-2.0", "src/c.c"),
         ("src/d.txt", late_notice, "CC-BY-NC-4.0", "src/d.txt"),
         ("src/e.txt", "(c) Somebody. All rights reserved.", ALL_RIGHTS_RESERVED, "src/e.txt"),
-        ("lib/copying.md", "Apache License\nVersion 2.0, January 2004", "Apache-2.0", "lib/copying.md"),
+        ("lib/copying.md", APACHE_TITLE, "Apache-2.0", "lib/copying.md"),
         ("lib/x/y/f.py", "", "Apache-2.0", "lib/copying.md"),
-        ("lib/g.rs", "// SPDX-License-Identifier: BSD-3-Clause\nfn g() {}", "BSD-3-Clause", "lib/g.rs"),
-        ("library/h.py", "", "MIT", "LICENSE"),
+        ("lib/g.rs", SPDX_HEADER, "BSD-3-Clause", "lib/g.rs"),
+        ("library/h.py", f"licence {'1.' * 100_000}", "MIT", "LICENSE"),
         ("own/LICENSE", "Ask us first.", "NOASSERTION", "own/LICENSE"),
         ("own/i.py", "", "NOASSERTION", "own/LICENSE"),
         (None, "nothing", None, None),

@@ -89,7 +89,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_report_matches_brute_force(spark):
     folder = data_dir("sf0.001")
-    texts = [text for _, text in rows_of(read_corpus_table(spark, folder, "documents"), "doc_id", "text")]
+    _, texts = zip(*rows_of(read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
     assert rows_of(document_duplicates(spark, folder)) == plain_groups(texts)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from statistics import stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def assert_near_targets(usage: list) -> None:
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in plain_targets(sizes).items():
         rows = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
 
 
@@ -104,8 +106,8 @@ def test_the_tree_deals_every_block_once_to_even_shards(spark):
         loads[leaf.shard] += leaf["count"]
     assert dealt == Counter(dict(quotas))
     assert set(loads) == set(range(n_shards)) and set(loads.values()) == {1_562, 1_563}
-    spread = math.dist([leaf["count"] for leaf in leaves if leaf.source_no == 3], [264.2] * n_shards)
-    assert spread / math.sqrt(n_shards) == pytest.approx(14.7, rel=0.3)
+    spread = stdev(leaf["count"] for leaf in leaves if leaf.source_no == 3)
+    assert spread == pytest.approx(14.7, rel=0.3)
 
 
 def test_recorded_sources_come_near_their_targets(spark):
