@@ -197,12 +197,13 @@ def keep_languages(
     automata: Sequence[Automaton],
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
-    max_entropy: float = 5.0,
+    max_entropy: float = 7.5,
 ) -> DataFrame:
     """The documents, unchanged, that are clearly in one of ``languages`` (default: any learned).
 
     Texts without letters go, as do those that two languages explain about equally well
-    (``min_score``) and those that no language explains (``max_entropy``).
+    (``min_score``) and those that no language explains (``max_entropy``): by default, those whose
+    phrases are only two bytes long, as in random letters or another script.
     """
     wanted = [each.lang for each in automata] if languages is None else list(languages)
     is_clear = (F.col("score") >= min_score) & (F.col("entropy") <= max_entropy)
