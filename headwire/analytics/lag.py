@@ -8,6 +8,7 @@ from headwire.operators.ordered import OrderedGroups, following, running_sum
 from headwire.workspace import materialize_measured
 
 _READ = ["batch_id", "partition_no"]
+_IN_TIME = ["at", "is_end", "batch_id"]
 
 
 def consumer_lag(records: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -37,10 +38,10 @@ def consumer_lag(records: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _sends_by_next_end(records: DataFrame, ends: DataFrame) -> DataFrame:
-    """The records counted by batch and by their partition's first end of a read after their send."""
+    """The records counted by batch and by the first end of a read that follows their send."""
     sends = records.selectExpr(*_READ, "sent_at AS at", "false AS is_end")
     counted = sends.groupBy(sends.columns).agg(F.count("*").alias("n")).unionByName(ends)
-    timeline = OrderedGroups.of(counted, ["partition_no"], ["at", "is_end", "batch_id"])
+    timeline = OrderedGroups.of(counted, ["partition_no"], _IN_TIME)
     due = timeline.scan(due=following(F.when(F.col("is_end"), F.col("at")))).rows
     return (
         due.where("NOT is_end AND due IS NOT NULL")
@@ -62,6 +63,6 @@ def _count_waiting(events: DataFrame, first: int, last: int) -> DataFrame:
         .where(f"({shifted} & 1) = IF(is_end, 0, 1)")
         .withColumn("prefix", F.expr(f"shiftright({shifted}, 1)"))
     )
-    groups = OrderedGroups.of(by_bit, ["partition_no", "bit", "prefix"], ["at", "is_end", "batch_id"])
+    groups = OrderedGroups.of(by_bit, ["partition_no", "bit", "prefix"], _IN_TIME)
     sums = groups.scan(n_sent=running_sum(F.col("n"))).rows.where("is_end")
     return sums.groupBy(_READ).agg(F.sum("n_sent").alias("lag_records"))

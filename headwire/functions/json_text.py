@@ -40,7 +40,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
 
 
 def lenient_elements(text: Column, key: str, element: str) -> Column:
-    """The array under ``key`` of a valid object, with null for any part not of the type ``element``.
+    """The array under ``key`` of a valid object, with null for parts that misfit ``element``.
 
     Each level is read as raw text and parsed on its own. As a string could itself spell an object,
     types are taken from a copy without escapes, in which only true objects still hold quotes.
@@ -51,7 +51,10 @@ def lenient_elements(text: Column, key: str, element: str) -> Column:
             return raw
         as_text = ", ".join(f"{field} STRING" for field in kind.names)
         values, bare_values = F.from_json(raw, as_text), F.from_json(bare, as_text)
-        fields = (parsed(values[f.name], bare_values[f.name], f.dataType).alias(f.name) for f in kind)
+        fields = (
+            parsed(values[name], bare_values[name], kind[name].dataType).alias(name)
+            for name in kind.names
+        )
         return F.when(F.coalesce(bare, raw).rlike(r'^\{\s*"'), F.struct(*fields))
 
     raws, bares = (

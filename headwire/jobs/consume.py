@@ -116,7 +116,7 @@ class Consumer:
         return Receipt(valid.where("NOT deleted"), displaced)
 
     def _advance(self, rows: DataFrame, seq: str) -> bool:
-        """Note how far ``rows`` reach, and tell whether all of them lie past what was noted before."""
+        """Note how far ``rows`` reach, and tell whether they all lie past what was noted."""
         spans = rows.groupBy("partition_no").agg(F.min(seq), F.max(seq), F.max("batch_id"))
         is_new = True
         for partition, first, last, batch in spans.collect():

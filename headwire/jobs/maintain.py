@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.functions.times import instant, utc_month
+from headwire.functions.times import utc_month
 from headwire.schemas import ARTICLE, ARTICLE_COLUMNS
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import write_by_category

@@ -26,7 +26,7 @@ _FEWEST_RESPONSES_PER_TASK = 2_000
 
 
 class SizeLimit(NamedTuple):
-    """The topic refuses messages over ``max_bytes``; they go to the table at ``failed_location``."""
+    """The topic refuses messages over ``max_bytes``; they are kept at ``failed_location``."""
 
     failed_location: str
     max_bytes: int = MAX_MESSAGE_BYTES
@@ -101,9 +101,11 @@ def _n_below(cuts: Sequence[int], value: Column) -> Column:
     """By binary search, how many of the ascending ``cuts`` are below ``value``."""
     listed = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length() + 1))])
-    return F.aggregate(
-        steps, F.lit(0), lambda n, step: n + F.when(F.get(listed, n + step - 1) < value, step).otherwise(0)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _within(messages: DataFrame, limit: SizeLimit) -> DataFrame:

@@ -146,7 +146,8 @@ def fits_broadcast(rows: DataFrame, n_rows: int) -> bool:
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
     n_bytes = 8 * len(rows.columns) * n_rows
     if varying and n_rows:
-        n_bytes += rows.agg(F.sum(F.octet_length(F.struct(*varying).cast("string")))).first()[0] or 0
+        as_text = F.struct(*varying).cast("string")
+        n_bytes += rows.agg(F.zeroifnull(F.sum(F.octet_length(as_text)))).first()[0]
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
@@ -163,8 +164,8 @@ def split_by_keys(
     n_words = min(n_changes * _FILTER_BITS_PER_KEY // 64, most_words) + 1
     key_hash = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"shiftrightunsigned({key_hash}, {6 * _FILTER_PROBES}) % {n_words}")
-    probes = (f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_FILTER_PROBES))
-    mask = F.expr(" | ".join(probes))
+    bits = (f"int(shiftright({key_hash}, {6 * n}) & 63)" for n in range(_FILTER_PROBES))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in bits))
     bloom = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     among = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return rows.join(bloom, among, "left_semi"), rows.join(bloom, among, "left_anti")

@@ -73,7 +73,8 @@ def publish_past_failed_sends(
     """
     limit = produce.SizeLimit(new_folder(spark, "failed-sends"), max_bytes)
     topic = _publish_in_deliveries(_responses(spark, data_dir), n_deliveries, limit)
-    outputs = {"sent": topic.read(), "refused": produce.failed_sends(spark, limit.failed_location).current()}
+    failed = produce.failed_sends(spark, limit.failed_location)
+    outputs = {"sent": topic.read(), "refused": failed.current()}
     sent, refused = (
         rows.select("response_id", "pos", F.lit(outcome).alias("outcome"), "value")
         for outcome, rows in outputs.items()

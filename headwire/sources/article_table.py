@@ -116,7 +116,7 @@ class ArticleTable(KeyedTable):
         self._write(changes, layer, self._layout_for(changes))
 
     def add(self, articles: DataFrame) -> None:
-        """Append articles whose keys differ from each other and from all that the table has held."""
+        """Append articles whose keys differ from each other and from all that the table holds."""
         rows = articles.withColumn("deleted", F.lit(False))
         self._write(rows, F.lit("base"), self._layout_for(rows))
 

@@ -61,7 +61,9 @@ class FolderTopic:
 
     def read_stream(self, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
         """The records as a stream from the start, carrying on over files that retention took."""
-        return stream_folder(self.spark, self.location, TOPIC_RECORD, delivery_bytes, may_expire=True)
+        return stream_folder(
+            self.spark, self.location, TOPIC_RECORD, delivery_bytes, may_expire=True
+        )
 
     def _known_ranges(self) -> set[range]:
         """Listed once, as the topic has one writer at a time."""

@@ -12,7 +12,7 @@ from headwire.operators.ordered import OrderedGroups, following, running_sum
 from headwire.operators.responses import flatten_articles, unnest_articles
 from headwire.operators.skew import without_mass_copies
 from headwire.schemas import MESSAGE_COLUMNS, RESPONSE
-from headwire.sources.folders import DELIVERY_BYTES, require_delivered_files, stream_folder
+from headwire.sources.folders import DELIVERY_BYTES, stream_folder
 from headwire.sources.keyed_table import StreamTable
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (

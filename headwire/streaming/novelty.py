@@ -96,11 +96,12 @@ def start_unstored(
     table = unstored_table(spark, location)
 
     def screen(delivery: Delivery) -> None:
-        versions, articles = (
-            rows.join(delivery.rows.select(rows.columns).distinct().hint("shuffle_hash"), rows.columns)
-            for rows in (known_versions, known_articles)
-        )
-        articles = articles.withColumn("status", F.lit("changed"))
+        def delivered(known: DataFrame) -> DataFrame:
+            keys = delivery.rows.select(known.columns).distinct()
+            return known.join(keys.hint("shuffle_hash"), known.columns)
+
+        versions = delivered(known_versions)
+        articles = delivered(known_articles).withColumn("status", F.lit("changed"))
         by_version = HotKeys.find(delivery.rows, _VERSION, delivery.n_rows)
         by_article = HotKeys.find(delivery.rows, _ARTICLE, delivery.n_rows)
         unknown = by_version.join(delivery.rows, versions, "left_anti")

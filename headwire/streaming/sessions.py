@@ -60,7 +60,8 @@ def start_url_sessions(
         new = merge_sessions(session_pieces(delivery.rows, gap).unionByName(old), gap)
         table.replace(old, new, delivery.number)
 
-    records = message_stream(spark, topic, delivery_bytes).where("url != ''").select("url", "category", "sent_at")
+    messages = message_stream(spark, topic, delivery_bytes)
+    records = messages.where("url != ''").select("url", "category", "sent_at")
     return start_deliveries(records, merge, checkpoint, trigger, F.unix_micros("sent_at"))
 
 

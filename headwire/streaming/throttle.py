@@ -57,7 +57,8 @@ def start_resend_throttle(
             return F.col("sent_at") > F.timestamp_micros(low - n_intervals * micros(interval))
 
         def recent(table: StreamTable, n_intervals: int) -> DataFrame:
-            changes = table.log_before(delivery.number).where(within(n_intervals, F.lit(delivery.low)))
+            in_any_reach = within(n_intervals, F.lit(delivery.low))
+            changes = table.log_before(delivery.number).where(in_any_reach)
             return table.resolve(reach(changes).where(within(n_intervals, F.col("low"))))
 
         is_open, old = within(1, F.col("low")), recent(passed, 2)
@@ -67,6 +68,6 @@ def start_resend_throttle(
         passed.replace(old.where(is_open).drop("high"), new.where(is_open), delivery.number)
         sends.write(delivery.rows, delivery.number)
 
-    messages = message_stream(spark, topic, delivery_bytes).where("category != '' AND url IS NOT NULL")
-    records = messages.select("seq", *_ARTICLE, "sent_at")
+    messages = message_stream(spark, topic, delivery_bytes).select("seq", *_ARTICLE, "sent_at")
+    records = messages.where("category != '' AND url IS NOT NULL")
     return start_deliveries(records, decide, checkpoint, trigger, F.unix_micros("sent_at"))

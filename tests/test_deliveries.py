@@ -151,7 +151,8 @@ def test_publishing_opens_only_the_files_that_can_hold_its_responses(spark, tmp_
     for first in (0, 10):
         some = landed.where(F.col("response_id").between(first, first + 9))
         publish_messages(some, FolderTopic(spark, str(tmp_path)))
-    fresh = FolderTopic(spark, str(tmp_path)).unpublished(landed.where("response_id > 14"), range(15, 30))
+    reopened = FolderTopic(spark, str(tmp_path))
+    fresh = reopened.unpublished(landed.where("response_id > 14"), range(15, 30))
     assert {Path(file).parent.name for file in fresh.inputFiles()} == {"responses_10_20"}
     assert fresh.count() == 10
 

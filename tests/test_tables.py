@@ -94,7 +94,8 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table, monkeypatch):
         patch.setattr(paths, "publish_text", lambda *_: failing(table.current()).collect())
         table.consolidate()
     for _ in range(2):
-        assert rows_of(table.current(), "url") == rows_of(spark.table(table.name), "url") == [("a",)]
+        assert rows_of(table.current(), "url") == [("a",)]
+        assert rows_of(spark.table(table.name), "url") == [("a",)]
         table.consolidate()
 
 
@@ -108,7 +109,8 @@ def test_with_many_changes_the_untouched_rows_still_bypass_the_shuffle(spark, ta
 
 def test_archiving_and_consolidating_leave_other_weeks_alone(spark, table, tmp_path):
     def files_of(week):
-        return {path for path in table.log().select(F.input_file_name()).collect() if week in path[0]}
+        in_use = table.log().select(F.input_file_name()).collect()
+        return {path for (path,) in in_use if week in path}
 
     days = (-14, -13, -7, 0)
     table.add(frame(spark, ARTICLE, [article(day * 1_440, f"day {day}") for day in days]))
@@ -126,18 +128,20 @@ def test_the_public_name_shows_the_current_rows_after_every_step(spark, tmp_path
     table = ArticleTable(spark, f"{tmp_path}/articles", name="newsroom.current_articles")
     stored = [article(-20_000, "old"), article(0, "a", category="Sports"), article(1, "b")]
     write = article(0, "edited", category="Sports", version=1, write_id=1)
+    imports = frame(spark, ARTICLE_IMPORT, [imported(2, "b")])
     archive = maintain.archive_table(spark, f"{tmp_path}/archive")
     for step in (
         table.ensure,
         lambda: table.add(frame(spark, ARTICLE, stored)),
         lambda: load.upsert_articles(frame(spark, ARTICLE_WRITE, [write]), table, rejects),
-        lambda: load.merge_imports(frame(spark, ARTICLE_IMPORT, [imported(2, "b")]), table, f"{rejects}2"),
+        lambda: load.merge_imports(imports, table, f"{tmp_path}/rejected_imports"),
         lambda: maintain.archive_articles(ArticleTable(spark, table.location), archive, at()),
         table.consolidate,
     ):
         step()
         assert rows_of(spark.table(table.name)) == rows_of(table.current(), *ARTICLE_COLUMNS)
-    assert rows_of(spark.table(table.name), "url", "publishedat") == [("b", at(2)), ("edited", at())]
+    shown = spark.table(table.name)
+    assert rows_of(shown, "url", "publishedat") == [("b", at(2)), ("edited", at())]
     assert spark.sql(f"FROM {table.name} SELECT url WHERE category = 'Sports'").count() == 1
 
 
@@ -154,7 +158,8 @@ def test_categories_come_from_folder_names_and_vanish_with_their_last_row(spark,
 def test_redelivered_articles_are_those_that_the_table_lacks(spark, awkward_dir, any_size):
     for folder in (awkward_dir, data_dir("sf0.001")):
         added = tables.redeliver_missing_articles(spark, folder)
-        assert rows_of(added.drop("new_id")) == rows_of(run_sql("FROM {{missing_articles}}", folder))
+        expected = run_sql("FROM {{missing_articles}}", folder)
+        assert rows_of(added.drop("new_id")) == rows_of(expected)
         assert 0 < added.count() == added.select("new_id").dropna().distinct().count()
 
 

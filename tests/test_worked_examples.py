@@ -116,7 +116,8 @@ def test_an_empty_poll_is_missing_failed_or_empty(run):
 def test_an_error_outranks_a_good_body_in_poll_health(run):
     landed = [response(1, [{}], error="timeout"), response(2, "{"), response(3, [])]
     landed += [response(4, [{}, {}])] * 2
-    assert run("poll_health", api_responses=landed) == [(TODAY, "us", "health", 4, 1, 1, 1, 1, 2, 0.5)]
+    found = run("poll_health", api_responses=landed)
+    assert found == [(TODAY, "us", "health", 4, 1, 1, 1, 1, 2, 0.5)]
 
 
 def test_offsets_are_only_missing_between_records_of_one_partition(run):
@@ -128,7 +129,8 @@ def test_offsets_are_only_missing_between_records_of_one_partition(run):
 def test_lag_counts_later_batches_up_to_the_instant_of_the_read(run):
     sends = [(1, 0, 0), (1, 0, 1), (2, 0, 5), (2, 0, 6), (7, 0, 2), (7, 1, 0)]
     records = [(n, batch, part, n, at(m), None) for n, (batch, part, m) in enumerate(sends)]
-    receipts = [(0, at(3)), (0, at(50)), (1, at(5)), (2, None), (4, at(2, seconds=-0.5)), (99, at())]
+    receipts = [(0, at(3)), (0, at(50)), (1, at(5)), (2, None), (4, at(2, seconds=-0.5))]
+    receipts.append((99, at()))
     assert run("consumer_lag", topic_records=records, topic_receipts=receipts) == [
         (1, 0, 0, 1, 2, at(5), 240, 2),
         (2, 0, 2, 3, 2, None, None, None),
@@ -145,7 +147,8 @@ def test_pickup_percentiles_are_actual_delays_of_first_records(run):
 
 def test_a_cross_listing_is_lost_for_good_unless_another_batch_stores_it(run):
     listings = [(0, "a", "x"), (0, "a", "y"), (0, "a", "y"), (1, "a", "y")]
-    listings += [(0, "b", "x"), (0, "b", "y"), (1, "b", "x"), (1, "b", "y"), (0, "c", ""), (0, "c", "y")]
+    listings += [(0, "b", "x"), (0, "b", "y"), (1, "b", "x"), (1, "b", "y")]
+    listings += [(0, "c", ""), (0, "c", "y")]
     records = [record(n, message(url=u, category=c), b) for n, (b, u, c) in enumerate(listings)]
     assert run("cross_listing_losses", topic_records=records) == [("y", "x", 3, 2, 1)]
 
@@ -201,7 +204,8 @@ def test_overlap_is_by_distinct_urls(run):
 
 
 def test_trending_words_look_back_seven_days(run):
-    titles = [(-8 * DAY, "storm"), (-7 * DAY, "coast"), (0, "STORM on coast"), (1, "Coast: storm on")]
+    titles = [(-8 * DAY, "storm"), (-7 * DAY, "coast")]
+    titles += [(0, "STORM on coast"), (1, "Coast: storm on")]
     rows = [article(minutes, f"u{minutes}", title=title) for minutes, title in titles]
     assert run("trending_words", stored_articles=[*rows, article(2, "u1", title="storm")]) == [
         ("health", TODAY, 1, "storm", 2, 0, 2.0),
@@ -210,7 +214,8 @@ def test_trending_words_look_back_seven_days(run):
 
 
 def test_the_first_publisher_leads_by_its_earliest_copy(run):
-    copies = [(9, "Big news!", "a"), (1, "big  NEWS", "b"), (2.5, "Big, news", "a"), (0, "Big news", "")]
+    copies = [(9, "Big news!", "a"), (1, "big  NEWS", "b"), (2.5, "Big, news", "a")]
+    copies.append((0, "Big news", ""))
     rows = [article(minutes, None, title=title, source=source) for minutes, title, source in copies]
     assert run("first_to_publish", stored_articles=rows) == [("big news", 2, "b", at(1), "a", 90)]
 
@@ -226,7 +231,8 @@ def test_hourly_volume_counts_a_url_once_across_deliveries(run):
 
 def test_a_window_includes_its_start_but_not_its_end(run):
     records = [record(1, message(), 0, at(15)), record(2, message(category=""), 1, at(14))]
-    found = run("stream_source_activity", "window_start", "n_messages", "n_invalid", topic_records=records)
+    columns = ("window_start", "n_messages", "n_invalid")
+    found = run("stream_source_activity", *columns, topic_records=records)
     assert found == [(at(-45), 1, 1), *((at(m), 2, 1) for m in (-30, -15, 0)), (at(15), 1, 0)]
 
 
