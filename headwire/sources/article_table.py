@@ -26,7 +26,7 @@ from headwire.sources.folders import (
     EXACT_CATEGORY,
     category_of_folder,
     from_category_folders,
-    read_folder,
+    no_rows,
     to_category_folders,
 )
 from headwire.sources.keyed_table import KeyedTable
@@ -37,7 +37,6 @@ DEFAULT_NAMESPACE = "headwire"
 # ``batch_id`` marks the consumer's rows, and ``origin`` those of a merge or a redelivery.
 _BOOKKEEPING = "version BIGINT, seq BIGINT, batch_id BIGINT, origin STRING"
 _PRECEDENCE = ("version DESC", "seq DESC", "deleted DESC")
-_FOLDERS = ("generation", "layer", "category", "publish_week")
 
 # What a deletion needs in order to name the write that it removes.
 WRITE_IDENTITY = (*ARTICLE_KEY, "version", "seq")
@@ -61,6 +60,18 @@ class _Folder(NamedTuple):
     category: str
     publish_week: str
 
+    @property
+    def layer_path(self) -> str:
+        return f"generation={self.generation}/layer={self.layer}"
+
+    @property
+    def category_path(self) -> str:
+        return f"{self.layer_path}/category={self.category}"
+
+    def may_hold(self, category: str | None, weeks: Collection[str] | None) -> bool:
+        is_own = category is None or category_of_folder(self.category) in (category, None)
+        return is_own and (weeks is None or self.publish_week in weeks)
+
 
 class _Layout(NamedTuple):
     """Which folders count: those of ``generations``, except where a week was ``rewritten`` later.
@@ -105,8 +116,8 @@ class ArticleTable(KeyedTable):
 
     def ensure(self) -> "ArticleTable":
         """Create the namespace and the table if absent. Existing rows are kept."""
-        if not (self._ensured or self.spark.catalog.tableExists(self.name)):
-            self._create()
+        if not self._ensured:
+            self._register()
         self._ensured = True
         return self
 
@@ -135,20 +146,18 @@ class ArticleTable(KeyedTable):
 
     def log(self) -> DataFrame:
         """The base and every change since."""
-        return self._read(self._files(self._layout()))
+        layout = self._layout()
+        return self._read(self._files(layout, {f.layer_path for f in self._folders(layout)}))
 
     def current(
         self, category: str | None = None, weeks: Collection[str] | None = None
     ) -> DataFrame:
         """The current articles. With ``category`` or ``weeks``, only those partitions are read."""
         layout = self._layout()
-        files = self._files(layout)
-        changed_folders = {
-            f"{folder.category}/{folder.publish_week}"
-            for folder in self._folders(layout, layer="{upserts,deletions}")
-            if weeks is None or folder.publish_week in weeks
-            if category is None or category_of_folder(folder.category) in (category, None)
-        }
+        folders = [folder for folder in self._folders(layout) if folder.may_hold(category, weeks)]
+        changed_folders = {f"{f.category}/{f.publish_week}" for f in folders if f.layer != "base"}
+        parents = {f.layer_path if category is None else f.category_path for f in folders}
+        files = self._files(layout, parents)
         if weeks is not None:
             files = files.where(F.col("publish_week").isin(*weeks))
         base, changes = files.where("layer = 'base'"), files.where("layer != 'base'")
@@ -175,25 +184,27 @@ class ArticleTable(KeyedTable):
         found = []
         for name in {folder.category for folder in folders}:
             if (category := category_of_folder(name)) is None:
-                own_files = self._files(layout).where(F.col("category") == name)
-                category = own_files.select(EXACT_CATEGORY).first()[0]
+                parents = {f.category_path for f in folders if f.category == name}
+                category = self._files(layout, parents).select(EXACT_CATEGORY).first()[0]
             if name in filled or not self.current(category).isEmpty():
                 found.append(category)
         return sorted(found)
 
-    def _create(self) -> None:
+    def _register(self) -> None:
+        """Bring the catalog up to date, also after a rewrite that died just after its commit."""
         for namespace in {DEFAULT_NAMESPACE, self.name.rpartition(".")[0]} - {""}:
             self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        has_files = paths.exists(self.spark, self.location)
-        paths.make_folder(self.spark, self.location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.files_name} ({self._file_schema}) "
-            f"USING parquet PARTITIONED BY ({', '.join(_FOLDERS)}) LOCATION :location",
-            {"location": paths.qualified(self.spark, self.location)},
-        )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.files_name)
-        self._publish_view(self._layout())
+        layout = self._layout()
+        if not self.spark.catalog.tableExists(self.files_name):
+            paths.make_folder(self.spark, self.location)
+            self.spark.sql(
+                f"CREATE TABLE {self.files_name} ({self._file_schema}) "
+                f"USING parquet PARTITIONED BY ({', '.join(_Folder._fields)}) LOCATION :location",
+                {"location": paths.qualified(self.spark, self.location)},
+            )
+            if layout.first_week:
+                self.spark.catalog.recoverPartitions(self.files_name)
+        self._publish_view(layout)
         if self.name != self._current_name:
             quoted = ".".join(f"`{part}`" for part in self.name.replace("`", "").split("."))
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {quoted} AS TABLE {self._current_name}")
@@ -234,7 +245,7 @@ class ArticleTable(KeyedTable):
     def _folders(self, layout: _Layout, layer: str = "*") -> list[_Folder]:
         pattern = f"{self.location}/generation=*/layer={layer}/category=*/publish_week=*"
         found = (
-            _Folder(*(part.partition("=")[2] for part in path.split("/")[-len(_FOLDERS) :]))
+            _Folder(*(part.partition("=")[2] for part in path.split("/")[-4:]))
             for path in paths.matches_from_last(self.spark, pattern)
         )
         return list(filter(layout.counts, found))
@@ -262,8 +273,13 @@ class ArticleTable(KeyedTable):
         self._commit(layout)
         self._publish_view(layout)
 
-    def _files(self, layout: _Layout) -> DataFrame:
-        return read_folder(self.spark, self.location, self._file_schema).where(layout.condition)
+    def _files(self, layout: _Layout, parents: set[str]) -> DataFrame:
+        """The rows that count below these paths of the table. No others are even listed."""
+        if not parents:
+            return no_rows(self.spark, self._file_schema)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.location)
+        locations = (f"{self.location}/{parent}" for parent in sorted(parents))
+        return reader.parquet(*locations).where(layout.condition)
 
     def _read(self, files: DataFrame, category: str | None = None) -> DataFrame:
         return from_category_folders(files, category).drop("generation", "layer", "publish_week")

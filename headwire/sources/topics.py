@@ -48,6 +48,7 @@ class FolderTopic:
             _subfolder(known)
             for known in self._known_ranges()
             if known.start < response_ids.stop and response_ids.start < known.stop
+            if paths.exists(self.spark, f"{self.location}/{_subfolder(known)}")
         ]
         if not overlapping:
             return responses
