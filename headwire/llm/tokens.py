@@ -11,12 +11,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from headwire.llm.arrays import Texts, bounds_of, chunks, expand
+from headwire.llm.arrays import Texts, as_lists, bounds_of, chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 10 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_STRING = 64
+_OTHER, _LETTER, _SPACE, _MARK = range(4)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -55,13 +56,10 @@ class WordEncoder(Encoder):
         spelled |= {n: len(content.encode()) for n, content in added.items()}
         self.token_bytes = np.bincount(list(spelled), list(spelled.values())).astype(np.int64)
 
-        def table(characters: str) -> np.ndarray:
-            return np.isin(np.arange(256), list(characters.encode()))
-
-        in_no_added_token = ~table("".join(added.values()))
-        self.is_letter = table(string.ascii_letters)
-        self.is_space = table(" \n") & in_no_added_token
-        self.is_mark = table(string.punctuation) & in_no_added_token
+        kinds = dict.fromkeys(" \n", _SPACE) | dict.fromkeys(string.punctuation, _MARK)
+        kinds |= dict.fromkeys("".join(added.values()), _OTHER)
+        kinds |= dict.fromkeys(string.ascii_letters, _LETTER)
+        self.byte_kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -71,35 +69,35 @@ class WordEncoder(Encoder):
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
+        return encoded.values.to_numpy(), bounds
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         n_known = len(self.words)
         numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = numbered.dictionary
         for unseen in chunks(self.words[n_known:]):
             self._learn(unseen)
-
-        used = numbered.indices.to_numpy()[n_known:]
-        counts = self.counts[used]
-        word, place = expand(counts)
-        ids = self.ids[bounds_of(self.counts)[used][word] + place]
-        return ids, bounds_of(counts)[np.searchsorted(cuts, texts.bounds)]
+        return as_lists(bounds_of(self.counts), self.ids).take(numbered.indices[n_known:])
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.large_binary())
         self.ids, self.counts = np.zeros(0, TOKEN_TYPE), np.zeros(0, np.int64)
 
     def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
-        lead, last, following = data[:-2], data[1:-1], data[2:]
+        kinds = np.frombuffer(data.tobytes().translate(self.byte_kinds), np.uint8)
+        lead, last = data[:-2], data[1:-1]
         # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
         is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
         starts = np.zeros(len(data) + 1, bool)
-        starts[2:-1] = is_visible & self.is_space.take(following)
-        starts[2:-1] |= self.is_letter.take(last) & self.is_mark.take(following)
+        starts[2:-1] = is_visible & (kinds[2:] == _SPACE)
+        starts[2:-1] |= (kinds[1:-1] == _LETTER) & (kinds[2:] == _MARK)
         return starts
 
     def _learn(self, words: Texts) -> None:
-        """Encode words in strings of many, and tell their ids apart by the bytes that they spell."""
+        """Encode words in strings of many, and tell their ids apart by the bytes they spell."""
         is_break = ~self._fresh_starts(words.data)[words.bounds]
         is_break[::_WORDS_PER_STRING] = True
         ids, _ = super().encode(Texts(words.data, words.bounds[is_break]))
