@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 LEAST_LONG = -(2**63)
+_SLICES_PER_RANGE = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Together these identify a document even where ids are null or repeated. Neither is ever null.
 ROW_KEY = ["id_key", "content_key"]
@@ -52,16 +54,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a bound of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def with_total_before(
     rows: DataFrame, group: str, order: Sequence[str], amount: Column
 ) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the group's earlier rows, by ``slice``, ``order``.
 
-    Each slice of a group is summed by a task of its own, so a group may be of any size.
+    Each slice of a group is summed by a task of its own, and the slices' sums in turn by ranges of
+    them, so a group may be of any size.
     """
     slices = rows.groupBy(group, "slice").agg(F.sum(amount).alias("in_slice"))
-    up_to_slice = F.sum("in_slice").over(Window.partitionBy(group).orderBy("slice"))
-    offsets = slices.select(group, "slice", (up_to_slice - F.col("in_slice")).alias("before"))
-    so_far = Window.partitionBy(group, "slice").orderBy(*order)
-    within = F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - amount
+    slices = slices.withColumn("slice_range", F.floor(F.col("slice") / _SLICES_PER_RANGE))
+    ranges = slices.groupBy(group, "slice_range").agg(F.sum("in_slice").alias("in_range"))
+    ranges = ranges.withColumn("before", _sum_before(F.col("in_range"), [group], ["slice_range"]))
+    in_range = _sum_before(F.col("in_slice"), [group, "slice_range"], ["slice"])
+    offsets = slices.join(ranges, [group, "slice_range"]).select(
+        group, "slice", (F.col("before") + in_range).alias("before")
+    )
+    within = _sum_before(amount, [group, "slice"], order)
     return rows.join(offsets, [group, "slice"]).withColumn("before", F.col("before") + within)
+
+
+def _sum_before(amount: Column, by: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(so_far) - amount

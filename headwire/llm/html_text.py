@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from headwire.llm.arrays import chunks
-from headwire.llm.columns import let, restored, whole_row
+from headwire.llm.columns import bound_batches, let, restored, whole_row
 from headwire.llm.html_blocks import Block, flatten
 from headwire.workspace import materialize_counted
 
@@ -101,6 +101,7 @@ def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     is null, empty or all boilerplate gives the empty text; broken markup is read as far as it goes.
     Repeated rows stay repeated, and nothing is shuffled.
     """
+    bound_batches(pages.sparkSession)
     flat = pages.select(whole_row(), _blocks(F.col("html")).alias("blocks"))
     main = F.filter(_described(F.col("blocks")), lambda block: _decide(tree, block["features"]))
     return restored(flat, text=F.array_join(main["text"], "\n"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.llm.arrays import chunks
-from headwire.llm.columns import restored, uniform, whole_row
+from headwire.llm.columns import bound_batches, restored, uniform, whole_row
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -170,6 +170,7 @@ def fit_languages(
 
 
 def _with_prediction(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast([tuple(each) for each in automata])
 
     @F.arrow_udf("lang_pred string, score double, entropy double")

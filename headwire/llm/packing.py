@@ -7,16 +7,17 @@ tier and of like attention cost are grouped into steps, so that no device waits
 
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from headwire.llm.arrays import chunks
-from headwire.llm.columns import let, shuffle_partitions, with_total_before
+from headwire.llm.columns import bound_batches, let, shuffle_partitions, with_total_before
 from headwire.llm.tokens import TOKEN_TYPE, Encoder, encoder_type, read_tokenizer
 from headwire.workspace import materialize
 
@@ -28,10 +29,12 @@ _SEQUENCE = pa.schema(
     {
         "context_size": pa.int64(),
         "attention_cost": pa.int64(),
+        "slot": pa.int64(),
         "pieces": pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64()))),
         "token_ids": pa.binary(),
     }
 )
+_CHUNK_BYTES = 10 << 20
 _SEQUENCES_PER_BATCH = 256
 _POOL_DOCUMENTS = 50_000
 _COST_BANDS = 64
@@ -97,13 +100,29 @@ def pack_tiers(
             yield size, window
 
 
+def _attention_cost(window: list[Piece]) -> int:
+    return sum(piece.length**2 for piece in window)
+
+
+def _in_steps(
+    windows: Iterable[tuple[int, list[Piece]]], step_tokens: int
+) -> Iterator[tuple[int, list[Piece], int | None]]:
+    """Each tier's windows by falling cost, with their slots in full steps; None for those left."""
+    for size, tier in groupby(windows, key=lambda sized: sized[0]):
+        ordered = sorted((window for _, window in tier), key=_attention_cost, reverse=True)
+        n_slots = step_tokens // size
+        for place, window in enumerate(ordered):
+            is_in_full_step = place < len(ordered) - len(ordered) % n_slots
+            yield size, window, place % n_slots if is_in_full_step else None
+
+
 def _pools(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, pool_tokens: int
 ) -> Iterator[list[_Document]]:
     pool, n_tokens = [], 0
     for batch in batches:
         names = zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist())
-        for texts in chunks(batch["text"], 2 << 20):
+        for texts in chunks(batch["text"], _CHUNK_BYTES):
             ids, bounds = encoder.encode(texts)
             ends = bounds[1:] + np.arange(1, len(bounds))
             for own_ids in np.split(np.insert(ids, bounds[1:], end_id), ends[:-1]):
@@ -115,15 +134,15 @@ def _pools(
     yield pool
 
 
-def _sequence(pool: list[_Document], size: int, window: list[Piece]) -> dict:
+def _sequence(pool: list[_Document], size: int, window: list[Piece], slot: int | None) -> dict:
     pieces, parts, offset = [], [], 0
     for document, start, length in window:
         doc_id, row_id, ids = pool[document]
         pieces.append((doc_id, row_id, start, length, len(ids), offset))
         parts.append(ids[start : start + length])
         offset += length
-    cost = sum(piece.length**2 for piece in window)
-    return dict(zip(_SEQUENCE.names, (size, cost, pieces, b"".join(parts))))
+    values = size, _attention_cost(window), slot, pieces, b"".join(parts)
+    return dict(zip(_SEQUENCE.names, values))
 
 
 def pack_sequences(
@@ -131,57 +150,62 @@ def pack_sequences(
     tokenizer_path: str | None = None,
     context_sizes: Sequence[int] = CONTEXT_SIZES,
     end_id: int = END_OF_DOCUMENT,
+    step_tokens: int = 65_536,
     pool_tokens: int = 4_000_000,
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``context_size``, ``attention_cost``, ``pieces`` and
-    ``token_ids`` (unsigned 32-bit little-endian, unpadded).
+    """One row per sequence: ``sequence_id``, ``context_size``, ``attention_cost``, ``pieces``,
+    ``token_ids`` (unsigned 32-bit little-endian, unpadded), and its ``slot`` in step ``step_id``.
 
     A document is the ids of its whole ``text`` and then ``end_id``, so a null or empty text is that
     id alone. Each id lies in exactly one piece. Every row is packed, also if it is repeated or has
     a null ``doc_id``; a piece's ``row_id`` tells such rows apart. Other columns are not read.
 
-    Nothing is shuffled: each task packs its documents in pools of ``pool_tokens``, and only a
-    pool's last sequence needs padding. The result is stored, so its ids hold for every reader.
+    A step holds ``step_tokens`` in sequences of one tier, and only one step per tier can be short.
+    Each task packs its own documents in pools of ``pool_tokens``, so only a pool's last sequence
+    needs padding, and only the few that make no full step are shuffled. The result is stored, so
+    its ids hold for every reader.
     """
-    if min(context_sizes) < 1:
-        raise ValueError("A context holds at least one token.")
+    if not 0 < min(context_sizes) <= max(context_sizes) <= step_tokens:
+        raise ValueError("A context holds at least one token and at most a whole step.")
+    bound_batches(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     new_encoder = encoder_type(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in _pools(batches, new_encoder(shared.value), end_id, pool_tokens):
-            windows = list(pack_tiers((len(document.ids) for document in pool), context_sizes))
+            lengths = (len(document.ids) for document in pool)
+            windows = list(_in_steps(pack_tiers(lengths, context_sizes), step_tokens))
             for first in range(0, len(windows), _SEQUENCES_PER_BATCH):
                 some = windows[first : first + _SEQUENCES_PER_BATCH]
                 yield pa.RecordBatch.from_pylist([_sequence(pool, *w) for w in some], _SEQUENCE)
 
     text = F.make_valid_utf8("text").alias("text")
     rows = docs.select("doc_id", text, F.monotonically_increasing_id().alias("row_id"))
-    sequences = rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
-    return materialize(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
-
+    packed = rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    sequences = materialize(packed.withColumn("sequence_id", F.monotonically_increasing_id()))
+    in_steps = sequences.where("slot IS NOT NULL").selectExpr("*", "sequence_id - slot AS step_id")
+    left_over = materialize(sequences.where("slot IS NULL").drop("slot"))
+    return in_steps.unionByName(_regrouped(left_over, step_tokens))
 
-def step_groups(sequences: DataFrame, step_tokens: int = 65_536) -> DataFrame:
-    """Each ``sequence_id``'s ``step_no`` within its tier and its ``slot`` in that step.
 
-    A step holds ``step_tokens`` in sequences of one context size, taken in order of their band of
-    attention cost. Only the last step of a tier can be short.
-    """
+def _regrouped(sequences: DataFrame, step_tokens: int) -> DataFrame:
+    """Form steps across all pools, taking each tier's sequences by their band of cost."""
     size, n_salts = F.col("context_size"), shuffle_partitions(sequences.sparkSession)
     band = F.floor(F.col("attention_cost") * _COST_BANDS / (size * size))
     part = band * n_salts + F.pmod(F.xxhash64("sequence_id"), F.lit(n_salts))
-    banded = materialize(sequences.select("sequence_id", size, part.alias("slice")))
-    ranked = with_total_before(banded, "context_size", ["sequence_id"], F.lit(1))
-    n_slots = F.greatest(F.floor(step_tokens / size), F.lit(1))
-    return ranked.select(
+    banded = sequences.select("sequence_id", size, part.alias("slice"))
+    n_slots = F.floor(step_tokens / size)
+    same_step = Window.partitionBy(size, F.floor(F.col("before") / n_slots))
+    places = with_total_before(banded, "context_size", ["sequence_id"], F.lit(1)).select(
         "sequence_id",
-        F.floor(F.col("before") / n_slots).alias("step_no"),
         (F.col("before") % n_slots).alias("slot"),
+        F.min_by("sequence_id", "before").over(same_step).alias("step_id"),
     )
+    return sequences.join(places, "sequence_id")
 
 
-def scheduled_pieces(sequences: DataFrame) -> DataFrame:
+def packed_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece: its place, its step, and its own ``token_ids`` with their CRC-32."""
 
     def with_ids(ids: Column, piece: Column) -> Column:
@@ -190,9 +214,8 @@ def scheduled_pieces(sequences: DataFrame) -> DataFrame:
         return piece.withField("token_ids", own)
 
     cut = let(F.col("token_ids"), lambda ids: F.transform("pieces", lambda p: with_ids(ids, p)))
-    pieces = sequences.select("sequence_id", "context_size", F.inline(cut))
-    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
-    return checked.join(step_groups(sequences), "sequence_id").select(
+    pieces = sequences.select("sequence_id", "context_size", "step_id", "slot", F.inline(cut))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("context_size", "step_no", "slot", "row_id", "token_ids"),
+        *("context_size", "step_id", "slot", "row_id", "token_ids"),
     )

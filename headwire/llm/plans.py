@@ -10,7 +10,7 @@ from headwire.llm.html_text import fit_block_tree, with_main_text
 from headwire.llm.language import fit_languages, identify_languages
 from headwire.llm.minhash import near_duplicates
 from headwire.llm.mixing import Recipe, mix_usage, plan_mix
-from headwire.llm.packing import pack_sequences, scheduled_pieces
+from headwire.llm.packing import pack_sequences, packed_pieces
 from headwire.llm.quality import fit_quality, score_quality
 from headwire.llm.repeats import bytes_outside, with_repeated_spans
 
@@ -38,7 +38,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 2,048 tokens."""
     sequences = pack_sequences(read_corpus_table(spark, data_dir, "documents"))
-    return scheduled_pieces(sequences).drop("token_ids")
+    return packed_pieces(sequences).drop("token_ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headwire.llm.arrays import bounds_of, chunks
 from headwire.llm.attention import Weights, forward, train
-from headwire.llm.columns import restored, whole_row
+from headwire.llm.columns import bound_batches, restored, whole_row
 from headwire.llm.passages import describe_passages
 
 GOOD_SCORE = 0.7
@@ -65,6 +65,7 @@ def score_quality(docs: DataFrame, model: Weights | None, good: float = GOOD_SCO
     scored as one empty passage. Without a model every score is 0.5. Repeated rows stay repeated,
     and the results replace columns of the same name.
     """
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:

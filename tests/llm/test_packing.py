@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from headwire.llm.arrays import chunks
-from headwire.llm.packing import Piece, pack_sequences, pack_tiers, scheduled_pieces, step_groups
+from headwire.llm.packing import Piece, pack_sequences, pack_tiers, packed_pieces
 from headwire.llm.plans import packed_documents
 from headwire.llm.tokens import TOKEN_TYPE, Encoder, WordEncoder, encoder_type, read_tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -61,7 +61,7 @@ def test_documents_come_back_whole_from_their_pieces(spark):
     rows += [{"doc_id": 500}, {"doc_id": 501, "text": prose(0, 40_000, "ru")}, {"text": "no id"}]
     rows += rows[7:9]
     docs = with_clashing_columns(documents(spark, rows)).repartition(3)
-    pieces = scheduled_pieces(pack_sequences(docs, pool_tokens=30_000)).collect()
+    pieces = packed_pieces(pack_sequences(docs, pool_tokens=30_000)).collect()
 
     restored, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -81,21 +81,21 @@ def test_documents_come_back_whole_from_their_pieces(spark):
 
 def test_steps_are_full_and_of_like_cost(spark):
     docs = documents(spark, [prose(n, 20 + n * 37 % 900) for n in range(300)]).repartition(3)
-    sequences = pack_sequences(docs)
     steps = defaultdict(list)
-    for row in sequences.join(step_groups(sequences, 8_192), "sequence_id").collect():
-        steps[row.context_size, row.step_no].append(row)
-    waited = worked = 0
-    for (size, number), members in steps.items():
+    for row in pack_sequences(docs, step_tokens=8_192).collect():
+        steps[row.step_id].append(row)
+    waited, worked, n_short = 0, 0, Counter()
+    for members in steps.values():
+        (size,) = {row.context_size for row in members}
         assert sorted(row.slot for row in members) == list(range(len(members)))
-        assert len(members) * size == 8_192 or (size, number + 1) not in steps
+        n_short[size] += len(members) * size != 8_192
         costs = [row.attention_cost for row in members]
         waited, worked = waited + max(costs) * len(costs) - sum(costs), worked + sum(costs)
-    assert waited < 0.05 * worked
+    assert waited < 0.05 * worked and max(n_short.values()) <= 1
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert scheduled_pieces(pack_sequences(documents(spark, []))).count() == 0
+    assert packed_pieces(pack_sequences(documents(spark, []))).count() == 0
 
 
 def test_recorded_documents_leave_one_sequence_unfilled(spark):
