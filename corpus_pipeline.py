@@ -3,18 +3,24 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.llm.language import fit_languages, keep_languages
 from headwire.llm.minhash import drop_near_duplicates
 from headwire.llm.mixing import mix_sources
-from headwire.llm.packing import pack_sequences, scheduled_pieces
+from headwire.llm.packing import pack_sequences, packed_pieces
 from headwire.llm.plans import TRAINING_MIX, read_corpus_table
 from headwire.llm.repeats import remove_repeats
+from headwire.session import build_session
 from headwire.sources.folders import write_new
 from headwire.workspace import new_folder
 
+# About forty words of prose, so that no repeated passage of fifty words stays.
+MIN_PASSAGE_BYTES = 240
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``docs`` is labelled with, and drop what is clearly in none."""
@@ -29,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still repeat, and count the characters that are left."""
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return remove_repeats(docs).withColumn("n_chars", n_chars)
+    return remove_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", n_chars)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack: one row per piece, with its token ids, its sequence and its step."""
-    return scheduled_pieces(pack_sequences(docs))
+    return packed_pieces(pack_sequences(docs))
 
 
 STAGES = [
@@ -57,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_new(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
