@@ -2,8 +2,9 @@
 
 A file's notices are its sentences and paragraphs that speak of licensing, wherever they stand.
 Each distinct notice is a sparse vector of words and word pairs, which a join on terms compares with
-the templates. A file that declares nothing takes the licence of the nearest directory above it that
-has a licence file.
+the templates. A term's weight falls with the number of licences that use it, so a file's result
+does not depend on its neighbours' words. A file that declares nothing takes the licence of the
+nearest directory above it that has a licence file.
 """
 
 import json

@@ -31,6 +31,9 @@ from headwire.llm.columns import (
 from headwire.operators.skew import dimension_join
 from headwire.workspace import materialize, materialize_measured
 
+# A node of the tree holds a share of every source in one row.
+MAX_SOURCES = 100_000
+
 # A prime above any quota, so that multiplying by it permutes a source's block numbers.
 _PRIME = 2**61 - 1
 _LEVELS_PER_STAGE = 6
@@ -94,6 +97,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         n_sources=F.count("*"),
         n_blocks=F.zeroifnull(F.sum("quota")),
     )
+    if totals["n_sources"] > MAX_SOURCES:
+        raise ValueError(f"Group the {totals['n_sources']} sources into at most {MAX_SOURCES}.")
     n_shards = max(1, math.ceil(totals["n_blocks"] / recipe.shard_blocks))
 
     draw = uniform(*ROW_KEY, F.lit(recipe.seed))
