@@ -18,20 +18,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.llm.arrays import chunks, expand
-from headwire.llm.columns import ROW_KEY, let, restored, row_key, shuffle_partitions, whole_row
+from headwire.llm.columns import (
+    ROW_KEY,
+    bound_batches,
+    let,
+    restored,
+    row_key,
+    shuffle_partitions,
+    whole_row,
+)
 from headwire.llm.stretches import stretches_of
 from headwire.llm.suffix_array import repeated_positions
-from headwire.operators.skew import dimension_join, salted_join
+from headwire.operators.skew import dimension_join, salted_join, split_by_keys
 from headwire.workspace import materialize, materialize_counted, materialize_measured
 
 MIN_LENGTH = 400
 _BLOCK_STRETCHES = 3_000
-_NEVER_CROWDED = 500
+
+# An anchor is crowded if it has more stretches than a task's share, held within these bounds.
+_NEVER_CROWDED, _ALWAYS_CROWDED = 500, 8_000
 _SPLIT_FACTOR = 8
 
 
 def with_repeated_spans(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_stretches: int = 8_000
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_stretches: int = _ALWAYS_CROWDED
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of UTF-8 bytes of ``text``, from ``start`` up to ``end``,
     that are covered by strings of ``min_length`` bytes which also start somewhere else.
@@ -41,59 +51,71 @@ def with_repeated_spans(
     repeat; ``doc_id`` may be null or shared. An input column ``spans`` is replaced.
     ``max_anchor_stretches`` bounds a task's memory and never changes the result.
     """
-    if min_length < 16:
+    return restored(_find_spans(docs, min_length, max_anchor_stretches), spans=F.col("spans"))
+
+
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Cut the spans of :func:`with_repeated_spans` out of ``text``; other columns stay as they are.
+
+    A character that a span covers only in part is kept. A document that loses all of its text is
+    dropped, while one that was null or empty before stays.
+    """
+
+    def without_spans(data: Column) -> Column:
+        whole = F.transform("spans", lambda span: _on_characters(data, span))
+        return bytes_outside(data, whole).cast("string")
+
+    text, first = F.col("row.text"), F.get("spans", 0)
+    is_used_up = F.coalesce(first["end"] - first["start"] == F.octet_length(text), F.lit(False))
+    remaining = F.when(first.isNull(), text).otherwise(let(text.cast("binary"), without_spans))
+    found = _find_spans(docs, min_length, _ALWAYS_CROWDED).where(~is_used_up)
+    return restored(found.select(F.col("row").withField("text", remaining).alias("row")))
+
+
+def _find_spans(docs: DataFrame, length: int, max_anchor_stretches: int) -> DataFrame:
+    """Each input ``row`` with its ``spans``. One without shared anchors bypasses every shuffle."""
+    if length < 16:
         raise ValueError("A repeat must have at least 16 bytes.")
-    rows = docs.select(*row_key("text"), whole_row())
-    found = stretches_of(F.col("text"), min_length, min_length // 8)
-    stretches, n_stretches = materialize_counted(docs.select(*row_key("text"), F.inline(found)))
-    sizes = stretches.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("size"))
-    sizes, shared = materialize_measured(
-        sizes.where("size > 1"),
-        total=F.zeroifnull(F.sum("size")),
+    bound_batches(docs.sparkSession)
+    candidates, shared = materialize_measured(
+        _shared_stretches(docs, length),
+        total=F.count("*"),
         largest=F.zeroifnull(F.max("size")),
+        n_rows=F.approx_count_distinct(F.xxhash64(*ROW_KEY)),
     )
-    candidates = salted_join(stretches, sizes, ["anchor"], "inner", n_stretches)
+    keyed = docs.select(*row_key("text"), whole_row())
+    rows, untouched = split_by_keys(keyed, candidates, ROW_KEY, shared["n_rows"])
 
     task_share = shared["total"] // shuffle_partitions(docs.sparkSession)
     limit = min(max_anchor_stretches, max(_NEVER_CROWDED, task_share))
     to_sort, spans = [_with_bytes(rows, candidates.where(F.col("size") <= limit))], []
     if shared["largest"] > limit:
-        crowded = _with_bytes(rows, candidates.where(F.col("size") > limit))
-        for spread, surplus in _split_crowds(crowded, min_length, limit):
+        crowded = candidates.where(F.col("size") > limit)
+        crowded_rows, _ = split_by_keys(keyed, crowded, ROW_KEY, shared["n_rows"])
+        for spread, surplus in _split_crowds(_with_bytes(crowded_rows, crowded), length, limit):
             to_sort.append(spread)
             spans.append(surplus)
 
     shards = reduce(DataFrame.unionByName, to_sort).repartition("anchor")
     marked = shards.sortWithinPartitions("anchor").mapInArrow(
-        partial(_mark_repeats, length=min_length),
-        "id_key long, content_key long, start long, end long",
+        partial(_mark_repeats, length=length), "id_key long, content_key long, start long, end long"
     )
     per_row = (
         reduce(DataFrame.unionByName, spans, marked)
         .groupBy(ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    covered = _merged(F.coalesce("spans", F.array()))
-    return restored(rows.join(per_row, ROW_KEY, "left"), spans=covered)
+    found = rows.join(per_row, ROW_KEY, "left").unionByName(untouched, allowMissingColumns=True)
+    return found.select("row", _merged(F.coalesce("spans", F.array())).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Cut the spans of :func:`with_repeated_spans` out of ``text``; other columns stay as they are.
-
-    A character that a span covers only in part is kept. A document that loses all of its text is
-    dropped, while one that was null or empty before stays.
-    """
-
-    def without_spans(data: Column) -> Column:
-        whole = F.transform("spans", lambda span: _on_characters(data, span))
-        return bytes_outside(data, whole).cast("string")
-
-    found = with_repeated_spans(docs.select("doc_id", "text", whole_row()), min_length)
-    first = F.get("spans", 0)
-    is_used_up = F.coalesce(first["end"] - first["start"] == F.octet_length("text"), F.lit(False))
-    text = let(F.col("text").cast("binary"), without_spans)
-    cleaned = F.col("row").withField("text", F.when(F.isnotnull("text"), text))
-    return restored(found.where(~is_used_up).select(cleaned.alias("row")))
+def _shared_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """The stretches, without their bytes, whose anchor occurs again; ``size`` says how often."""
+    found = stretches_of(F.col("text"), length, length // _SPLIT_FACTOR)
+    stretches, n_stretches = materialize_counted(docs.select(*row_key("text"), F.inline(found)))
+    sizes = stretches.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("size"))
+    shared = materialize(sizes.where("size > 1"))
+    return salted_join(stretches, shared, ["anchor"], "inner", n_stretches)
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
@@ -117,7 +139,7 @@ def _on_characters(data: Column, span: Column) -> Column:
 
 
 def _merged(spans: Column) -> Column:
-    """The union of spans: with starts and ends sorted apart, a gap follows end i before start i+1."""
+    """The union of spans. With starts and ends sorted apart, gaps run from end i to start i + 1."""
 
     def runs(edges: Column) -> Column:
         starts, ends = edges["starts"], edges["ends"]
