@@ -5,9 +5,8 @@ walk short for a busy key, its records are first thinned out in parallel. The re
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,31 +35,35 @@ def throttle(records: DataFrame, keys: Sequence[str], interval: timedelta) -> Da
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("at")) == 1
     in_order = instants.withColumn("is_first", is_first).sortWithinPartitions(*keys, "at")
     return (
-        in_order.mapInArrow(partial(_passes, wait=wait), in_order.schema.toNullable())
+        in_order.mapInArrow(_walker(wait), in_order.schema.toNullable())
         .withColumns({"sent_at": F.timestamp_micros("at"), "n_held": F.col("n") - 1})
         .select("seq", *keys, "sent_at", "n_held")
     )
 
 
-def _passes(batches: Iterator[pa.RecordBatch], wait: int) -> Iterator[pa.RecordBatch]:
-    """Those of the sorted instants that pass, each counting the ones held after it in ``n``.
+def _walker(wait: int) -> Callable:
+    """A function from sorted instants to those that pass, each counting the ones held in ``n``.
 
     Only the latest pass is carried from batch to batch, so a key's history may be of any length.
     """
-    carried: list[pa.RecordBatch] = []
-    for batch in batches:
-        batch, places, allowed = pa.concat_batches([*carried, batch]), [], -math.inf
-        marks = zip(np.asarray(batch["is_first"]).tolist(), batch["at"].to_numpy().tolist())
-        for place, (is_first, at) in enumerate(marks):
-            if is_first or at >= allowed:
-                places.append(place)
-                allowed = at + wait
-        counts = pa.array(np.add.reduceat(batch["n"].to_numpy(), places))
-        column = batch.schema.get_field_index("n")
-        passes = batch.take(places).set_column(column, batch.field(column), counts)
-        yield passes[:-1]
-        carried = [passes[-1:]]
-    yield from carried
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: list[pa.RecordBatch] = []
+        for batch in batches:
+            batch, places, allowed = pa.concat_batches([*carried, batch]), [], -math.inf
+            marks = zip(np.asarray(batch["is_first"]).tolist(), batch["at"].to_numpy().tolist())
+            for place, (is_first, at) in enumerate(marks):
+                if is_first or at >= allowed:
+                    places.append(place)
+                    allowed = at + wait
+            counts = pa.array(np.add.reduceat(batch["n"].to_numpy(), places))
+            column = batch.schema.get_field_index("n")
+            passes = batch.take(places).set_column(column, batch.field(column), counts)
+            yield passes[:-1]
+            carried = [passes[-1:]]
+        yield from carried
+
+    return walk
 
 
 def _thin_busy_keys(instants: DataFrame, keys: Sequence[str], wait: int, limit: int) -> DataFrame:
