@@ -9,11 +9,11 @@ where both of its halves do, most documents never form one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwire.llm.columns import restored, whole_row
+from headwire.llm.columns import bound_batches, restored, whole_row
 from headwire.llm.components import find_components, with_component
 from headwire.llm.crowds import links_in_crowds
 from headwire.llm.shingles import Similarity
-from headwire.operators.skew import salted_join
+from headwire.operators.skew import salted_join, split_by_keys
 from headwire.workspace import materialize, materialize_counted
 
 # Up to this many documents in a bucket are compared with each other; more, with one leader.
@@ -33,6 +33,7 @@ def near_duplicates(
     have no words link with nothing. Rows that share an id share a component; a row without an id
     has none and is kept. Only ``doc_id`` and ``text`` are read.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = similarity.sketch(F.col("text"), n_half_keys * minima_per_half)
     half_keys = [
@@ -61,10 +62,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept document of each group with all its columns; one of rows with equal id and text."""
-    dropped = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = docs.select("doc_id", F.sha2("text", 256).alias("digest"), whole_row())
-    return restored(rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "digest"]))
+    """The kept document of each group, with all its columns; of rows equal in id and text, one.
+
+    A document that is kept and alone with its id bypasses the shuffle.
+    """
+    verdicts = near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
+    contested, n_contested = materialize_counted(verdicts.where("NOT kept OR count > 1"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row())
+    touched, untouched = split_by_keys(rows, contested, ["doc_id"], n_contested)
+    kept = touched.join(contested.where("NOT kept"), "doc_id", "left_anti")
+    once = kept.withColumn("digest", F.sha2("row.text", 256)).dropDuplicates(["doc_id", "digest"])
+    return restored(untouched.unionByName(once.drop("digest")))
 
 
 def _pairs_of(items: Column) -> Column:
@@ -120,9 +128,9 @@ def _join_similar(
         .select(ids[0], ids[1].alias("other_id"))
         .distinct()
     )
-    texts = materialize(
-        docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    )
+    involved, n_involved = materialize_counted(members.select("doc_id").distinct())
+    screened, _ = split_by_keys(docs, involved, ["doc_id"], n_involved)
+    texts = materialize(screened.join(involved, "doc_id", "left_semi").distinct())
     others = texts.toDF("other_id", "other_text")
     paired = salted_join(candidates, others, ["other_id"], "inner", n_candidates)
     similar = paired.join(texts, "doc_id").where(
