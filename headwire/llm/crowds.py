@@ -36,8 +36,11 @@ def links_in_crowds(
     documents = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
     exposure = materialize(_exposure(documents, similarity))
     exposed = salted_join(members, exposure, ["component_id"], "inner", n_members)
-    may_link = similarity.is_reached(F.col("n_exposed"), F.col("n_shingles"))
-    members, n_members = _undecided(exposed.where(may_link))
+    # At best a document shares all that is exposed with the smallest one that can hold it.
+    overlap = F.least("n_exposed", "n_shingles")
+    union = F.col("n_shingles") + F.greatest("fewest_shingles", overlap) - overlap
+    may_link = exposed.where(similarity.is_reached(overlap, union))
+    members, n_members = _undecided(may_link.drop("fewest_shingles"))
     if not n_members:
         return None
 
@@ -53,9 +56,12 @@ def links_in_crowds(
 def _undecided(members: DataFrame) -> tuple[DataFrame, int]:
     """The members of the crowds that span several components, and how many they are."""
     members, n_members = materialize_counted(members)
-    is_split = F.min("component_id") < F.max("component_id")
-    split = materialize(members.groupBy("crowd").agg(is_split.alias("split")).where("split"))
-    return materialize_counted(salted_join(members, split, ["crowd"], "left_semi", n_members))
+    crowds = members.groupBy("crowd").agg(
+        (F.min("component_id") < F.max("component_id")).alias("is_split"),
+        F.min("n_shingles").alias("fewest_shingles"),
+    )
+    split = materialize(crowds.where("is_split").drop("is_split"))
+    return materialize_counted(salted_join(members, split, ["crowd"], "inner", n_members))
 
 
 def _exposure(documents: DataFrame, similarity: Similarity) -> DataFrame:
