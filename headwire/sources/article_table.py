@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.functions.times import instant, utc_week, week_of
-from headwire.operators.skew import split_by_keys
+from headwire.operators.skew import min_slice_rows, split_by_keys
 from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_KEY
 from headwire.sources import paths
 from headwire.sources.folders import (
@@ -76,8 +76,8 @@ class _Folder(NamedTuple):
 class _Layout(NamedTuple):
     """Which folders count: those of ``generations``, except where a week was ``rewritten`` later.
 
-    Articles from before ``first_week`` share that week's folder. The table's first write sets it,
-    so that stray old dates do not each make a tiny file.
+    Articles from before ``first_week`` share that week's folder. It is the earliest week that the
+    table's first write filled well, so that stray old dates do not each make a tiny file.
     """
 
     first_week: str | None
@@ -236,9 +236,10 @@ class ArticleTable(KeyedTable):
     def _layout_for(self, rows: DataFrame) -> _Layout:
         layout = self.ensure()._layout()
         if layout.first_week is None:
-            early = F.percentile_approx(utc_week("publishedat"), 0.1, accuracy=100)
-            layout = layout._replace(first_week=rows.agg(early.cast("string")).first()[0])
-            if layout.first_week:
+            sizes = dict(rows.groupBy(utc_week("publishedat").cast("string")).count().collect())
+            if sizes:
+                enough = min(max(sizes.values()) / 2, min_slice_rows(self.spark))
+                layout = layout._replace(first_week=min(w for w in sizes if sizes[w] >= enough))
                 self._commit(layout)
         return layout
 
