@@ -51,14 +51,16 @@ class Fingerprinter:
                 folded = folded.bitwiseOR(F.shiftright(difference, shift))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        def add_pack(total: Column, pack: Column) -> Column:
-            left, right = (
-                F.conv(F.substring(x, pack * _PACK_DIGITS + 1, _PACK_DIGITS), 16, 10).cast("long")
-                for x in (fingerprint, other)
-            )
-            return total + let(left.bitwiseXOR(right), n_differing)
-
-        agreeing = 1 - F.aggregate(self._pack_numbers(), F.lit(0), add_pack) / self.n_bins
+        def n_differing_bins(both: Column) -> Column:
+            def add_pack(total: Column, pack: Column) -> Column:
+                start = pack * _PACK_DIGITS + 1
+                digits = (F.substring(both[side], start, _PACK_DIGITS) for side in (0, 1))
+                left, right = (F.conv(each, 16, 10).cast("long") for each in digits)
+                return total + let(left.bitwiseXOR(right), n_differing)
+
+            return F.aggregate(self._pack_numbers(), F.lit(0), add_pack)
+
+        agreeing = 1 - let(F.array(fingerprint, other), n_differing_bins) / self.n_bins
         by_chance = 2.0**-self.bits
         corrected = (agreeing - by_chance) / (1 - by_chance)
         return let(corrected, lambda estimate: F.when(estimate < 0, 0.0).otherwise(estimate))
@@ -121,5 +123,9 @@ class Fingerprinter:
 
 
 def with_fingerprint(docs: DataFrame, scheme: Fingerprinter = Fingerprinter()) -> DataFrame:
-    """Add, or replace, the ``fingerprint`` of each row's ``text``. Nothing is shuffled."""
+    """Add, or replace, the ``fingerprint`` of each row's ``text``, however long.
+
+    A null text counts as empty. Repeated rows stay repeated, other columns pass unchanged whatever
+    they hold, and an empty table stays empty. Nothing is shuffled.
+    """
     return docs.withColumn("fingerprint", scheme.fingerprint(F.col("text")))

@@ -99,7 +99,8 @@ def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text; broken markup is read as far as it goes.
-    Repeated rows stay repeated, and nothing is shuffled.
+    A page may be of any length. Repeated rows stay repeated, an empty table stays empty, and other
+    columns pass unchanged. Nothing is shuffled.
     """
     bound_batches(pages.sparkSession)
     flat = pages.select(whole_row(), _blocks(F.col("html")).alias("blocks"))

@@ -185,9 +185,10 @@ def _with_prediction(docs: DataFrame, automata: Sequence[Automaton]) -> DataFram
 def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``entropy`` in bits per byte.
 
-    Only ``text`` is read, all of it, and nothing is shuffled. A text that is null or has no letter
+    Only ``text`` is read, at any length, with no shuffle. A text that is null or has no letter
     is ``und`` with score 0, as is every text when there are no automata. A tie goes to the first
-    automaton. Repeated rows stay repeated, and the results replace columns of the same name.
+    automaton. Repeated rows stay repeated and an empty table empty. The results replace columns of
+    the same name; all others pass unchanged.
     """
     results = {name: F.col(name) for name in ("lang_pred", "score", "entropy")}
     return restored(_with_prediction(docs, automata), **results)

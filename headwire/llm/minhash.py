@@ -31,7 +31,8 @@ def near_duplicates(
     The component is the least id that links of similar texts lead to, and that document is kept.
     Every link is confirmed on full shingle sets, and no bucket is capped. Texts that are null or
     have no words link with nothing. Rows that share an id share a component; a row without an id
-    has none and is kept. Only ``doc_id`` and ``text`` are read.
+    has none and is kept. Repeated rows stay repeated and an empty table empty. Texts count in full
+    at any length, a similarity right at the threshold links, and other columns are not read.
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -78,10 +78,11 @@ class Mix(NamedTuple):
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Give documents a ``shard``, an ``epoch`` and a sort key ``position``, without moving texts.
 
-    Documents are taken whole, so a source misses its target by at most half a document. A null
-    ``source`` is a source of its own. A text that is null or has no words has size 0 and is never
-    taken. Repeated rows count separately, and ``doc_id`` may be null. Other columns are not read.
-    The plan depends on the rows and the seed only, not on their order or partitioning.
+    Documents of any length are taken whole, so a source misses its target by at most half of one.
+    A null ``source`` is a source of its own. A text that is null or has no words has size 0 and is
+    never taken. Repeated rows count separately, ``doc_id`` may be null, and an empty table gives an
+    empty mix. Other columns are not read. Hashes break all ties, so the plan depends on the rows
+    and the seed only, not on their order or partitioning.
     """
     source_key = F.concat(F.lit("="), "source")
     sized = materialize(

@@ -61,9 +61,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: Weights | None, good: float = GOOD_SCORE) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``predicted``: 1 from a score of ``good``, else 0.
 
-    Only ``text`` is read, every passage of it, and nothing is shuffled. Null and empty texts are
-    scored as one empty passage. Without a model every score is 0.5. Repeated rows stay repeated,
-    and the results replace columns of the same name.
+    Only ``text`` is read, every passage of it however long, with no shuffle. Null and empty
+    texts are one empty passage. Without a model every score is 0.5. Repeated rows stay repeated
+    and an empty table empty. The results replace columns of the same name; others pass unchanged.
     """
     bound_batches(docs.sparkSession)
 

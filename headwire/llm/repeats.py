@@ -48,7 +48,9 @@ def with_repeated_spans(
 
     Every occurrence counts, the first too, as do overlapping ones and those in the same document.
     No match crosses documents. Null, empty and short texts have no spans. A repeated row is a
-    repeat; ``doc_id`` may be null or shared. An input column ``spans`` is replaced.
+    repeat; ``doc_id`` may be null or shared. A text may be of any length, and an empty table stays
+    empty. An input column ``spans`` is replaced; all others pass unchanged.
+
     ``max_anchor_stretches`` bounds a task's memory and never changes the result.
     """
     return restored(_find_spans(docs, min_length, max_anchor_stretches), spans=F.col("spans"))
