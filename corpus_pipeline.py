@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, extra
+ones included whatever their names. Texts of any length count in full, and empty tables stay empty.
 """
 
 from argparse import ArgumentParser
@@ -23,28 +24,45 @@ MIN_PASSAGE_BYTES = 240
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``docs`` is labelled with, and drop what is clearly in none."""
+    """Learn the languages that ``docs`` is labelled with, and keep what is clearly in one of them.
+
+    Null, empty and letterless texts go. A row without ``lang`` teaches nothing but is judged like
+    any other, and repeated rows stay repeated. With no label at all, nothing is kept.
+    """
     return keep_languages(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    A repeated row stays once. Rows without an id or without words belong to no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still repeat, and count the characters that are left."""
+    """Cut out the passages that still repeat, and count the characters that are left.
+
+    A document with nothing left goes, as does a long one in a repeated row. Null and empty texts
+    stay as they are, and ids may be null.
+    """
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
     return remove_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", n_chars)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share, in shuffled shards."""
+    """Leave out or repeat documents until each source has its share, in shuffled shards.
+
+    Null is a source of its own, texts without words go, and repeated rows count separately.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: one row per piece, with its token ids, its sequence and its step."""
+    """Tokenise and pack: one row per piece, with its token ids, its sequence and its step.
+
+    Every row is packed, repeated or not. A null or empty text is just the end-of-document id.
+    """
     return packed_pieces(pack_sequences(docs))
 
 
