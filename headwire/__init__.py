@@ -1,3 +1,3 @@
 """Headwire: collect, store and serve news headlines with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
