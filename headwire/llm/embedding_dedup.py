@@ -48,11 +48,12 @@ def near_duplicate_vectors(
     ``component_id``, the least id that links lead to, and whether it is that one, ``kept``.
     ``beam`` and ``audit_recall`` tell how its shard was searched.
 
-    A shard holds about ``shard_values`` numbers. A pair is missed only if the searches from both of
-    its ends miss it. Identical vectors are indexed once and always link. An ``embedding`` that is
-    null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
-    of different lengths. Rows that share an id share a component; a row without an id links with
-    nothing, has no component and is kept. Other columns are not read.
+    A shard holds about ``shard_values`` components and links. A pair is missed only if the searches
+    from both of its ends miss it. Identical vectors are indexed once and always link. An
+    ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
+    nothing, nor do vectors of different lengths. Rows that share an id share a component; a row
+    without an id links with nothing, has no component and is kept. Repeated rows link with each
+    other, an empty table stays empty, and other columns are not read.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -93,8 +94,11 @@ def _build_shards(
 ) -> DataFrame:
     """The index: each vector as a ``node`` of a ``shard``, with its ``links`` in all its layers."""
     sized = distinct.withColumn("n_dims", F.size("embedding"))
-    n_shards = F.greatest(F.ceil(F.sum("n_dims") / shard_values), F.lit(_MIN_SHARDS))
-    layouts, n_layouts = materialize_counted(sized.groupBy("n_dims").agg(n_shards.alias("n_shards")))
+    n_values = F.sum(F.col("n_dims") + DEGREE)
+    n_shards = F.greatest(F.ceil(n_values / shard_values), F.lit(_MIN_SHARDS))
+    layouts, n_layouts = materialize_counted(
+        sized.groupBy("n_dims").agg(n_shards.alias("n_shards"))
+    )
     dealt = dimension_join(sized, layouts, ["n_dims"], "inner", n_layouts).withColumn(
         "shard", F.pmod(F.xxhash64("digest"), "n_shards")
     )
