@@ -34,7 +34,7 @@ _SEQUENCE = pa.schema(
         "token_ids": pa.binary(),
     }
 )
-_CHUNK_BYTES = 10 << 20
+_CHUNK_BYTES = 3 << 19
 _SEQUENCES_PER_BATCH = 256
 _POOL_DOCUMENTS = 50_000
 _COST_BANDS = 64
@@ -158,7 +158,9 @@ def pack_sequences(
 
     A document is the ids of its whole ``text`` and then ``end_id``, so a null or empty text is that
     id alone. Each id lies in exactly one piece. Every row is packed, also if it is repeated or has
-    a null ``doc_id``; a piece's ``row_id`` tells such rows apart. Other columns are not read.
+    a null ``doc_id``; a piece's ``row_id`` tells such rows apart. A long text fills as many
+    sequences as it needs, and of equally long pieces the later goes first. An empty table gives no
+    sequences, and other columns are not read.
 
     A step holds ``step_tokens`` in sequences of one tier, and only one step per tier can be short.
     Each task packs its own documents in pools of ``pool_tokens``, so only a pool's last sequence
@@ -170,10 +172,13 @@ def pack_sequences(
     bound_batches(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     new_encoder = encoder_type(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(batches, new_encoder(shared.value), end_id, pool_tokens):
+        # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
+        if "encoder" not in (held := shared.value):
+            held["encoder"] = new_encoder(held["definition"])
+        for pool in _pools(batches, held["encoder"], end_id, pool_tokens):
             lengths = (len(document.ids) for document in pool)
             windows = list(_in_steps(pack_tiers(lengths, context_sizes), step_tokens))
             for first in range(0, len(windows), _SEQUENCES_PER_BATCH):

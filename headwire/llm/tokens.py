@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -75,16 +76,20 @@ class WordEncoder(Encoder):
         return encoded.values.to_numpy(), bounds
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = numbered.dictionary
-        for unseen in chunks(self.words[n_known:]):
-            self._learn(unseen)
-        return as_lists(bounds_of(self.counts), self.ids).take(numbered.indices[n_known:])
+        """The ids of distinct words. The many known ones probe a small hash table of these."""
+        places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = words.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(unseen))
+        self.words = pa.chunked_array([*self.words.chunks, unseen])
+        for some in chunks(unseen):
+            self._learn(some)
+        return as_lists(self.bounds, self.ids).take(entries)
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.large_binary())
-        self.ids, self.counts = np.zeros(0, TOKEN_TYPE), np.zeros(0, np.int64)
+        self.words = pa.chunked_array([], pa.large_binary())
+        self.ids, self.bounds = np.zeros(0, TOKEN_TYPE), np.zeros(1, np.int32)
 
     def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
         kinds = np.frombuffer(data.tobytes().translate(self.byte_kinds), np.uint8)
@@ -101,9 +106,9 @@ class WordEncoder(Encoder):
         is_break = ~self._fresh_starts(words.data)[words.bounds]
         is_break[::_WORDS_PER_STRING] = True
         ids, _ = super().encode(Texts(words.data, words.bounds[is_break]))
-        bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), words.bounds)
+        ends = np.searchsorted(bounds_of(self.token_bytes[ids]), words.bounds[1:])
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + ends], dtype=np.int32)
         self.ids = np.concatenate([self.ids, ids])
-        self.counts = np.concatenate([self.counts, np.diff(bounds)])
 
 
 def encoder_type(definition: str) -> type[Encoder]:
