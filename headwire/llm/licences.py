@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headwire.llm.columns import ROW_KEY, let, row_key
+from headwire.llm.columns import ROW_KEY, let, row_key, shuffle_partitions
 from headwire.llm.licence_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from headwire.operators.skew import dimension_join
 from headwire.workspace import materialize, materialize_counted
@@ -43,7 +43,8 @@ def scan_licences(
     nothing is ``NOASSERTION``, so its directory does not inherit terms that it may override.
 
     A null or empty ``text`` declares nothing, and a null ``path`` inherits nothing. Repeated rows
-    stay repeated, ids may be null or shared, and other columns are not read.
+    stay repeated and an empty table empty. A text is searched to its end, ids may be null or
+    shared, and other columns are not read.
     """
     noticed = materialize(
         files.select(
@@ -55,7 +56,7 @@ def scan_licences(
         _best_matches(notices.select("notice").distinct(), templates, min_cosine)
     )
     hashed = notices.select(*ROW_KEY, F.md5("notice").alias("notice_id"))
-    declared = (
+    declared, n_declared = materialize_counted(
         dimension_join(hashed, matches, ["notice_id"], "inner", n_matches)
         .groupBy(ROW_KEY)
         .agg(F.max("match").alias("match"))
@@ -65,7 +66,7 @@ def scan_licences(
     unrecognised = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
     own = F.coalesce("match", F.when(is_licence_file, unrecognised))
     scanned = materialize(
-        noticed.join(declared, ROW_KEY, "left").select(
+        dimension_join(noticed, declared, ROW_KEY, "left", n_declared).select(
             "doc_id",
             "path",
             F.regexp_extract("path", "(?s)^(.*/)", 1).alias("directory"),
@@ -156,7 +157,7 @@ def _best_matches(
     n_licences = len({licence for licence, _ in templates})
     terms = (
         notices.select(F.md5("notice").alias("notice_id"), "notice")
-        .repartition("notice_id")
+        .repartition(shuffle_partitions(notices.sparkSession), "notice_id")
         .select("notice_id", _term_frequencies(F.col("notice")))
         .join(index, "term", "left")
         .withColumn("own_weight", F.col("tf") * _idf(n_licences, F.zeroifnull("n_using")))
