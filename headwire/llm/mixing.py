@@ -3,9 +3,8 @@
 1. Each source gets a target number of words from its weight, up to a limit on repeats.
 2. Its documents are permuted and laid end to end, epoch after epoch, up to that target. That line
    is cut into blocks, whose number is the source's exact quota.
-3. A binary tree over the output shards splits the quotas: each node hands its left half a
-   multivariate hypergeometric draw. So shards are equally large, and composed as if all blocks had
-   been shuffled together, without ever sorting them together.
+3. A binary tree over the output shards splits the quotas by multivariate hypergeometric draws,
+   without ever sorting the blocks together; see :mod:`headwire.llm.quota_tree`.
 4. Each shard takes its own range of each source's permuted blocks and shuffles its documents.
 """
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from headwire.llm.columns import (
     ROW_KEY,
-    let,
     restored,
     row_key,
     shuffle_partitions,
@@ -28,15 +26,13 @@ from headwire.llm.columns import (
     with_total_before,
     word_count,
 )
+from headwire.llm.quota_tree import split_quotas
+from headwire.operators.ordered import OrderedGroups, running_sum
 from headwire.operators.skew import dimension_join
 from headwire.workspace import materialize, materialize_measured
 
-# A node of the tree holds a share of every source in one row.
-MAX_SOURCES = 100_000
-
 # A prime above any quota, so that multiplying by it permutes a source's block numbers.
 _PRIME = 2**61 - 1
-_LEVELS_PER_STAGE = 6
 _ONE_ROW = [*ROW_KEY, "copy_no"]
 
 
@@ -57,6 +53,13 @@ class Recipe:
     shard_blocks: int = 1_024
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= each < math.inf for each in (*weights, self.total_share)):
+            raise ValueError("A mix needs weights and a total share, all finite and not negative.")
+        if min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
+            raise ValueError("Epochs, words per block and blocks per shard must be at least one.")
+
     def weight(self) -> Column:
         """The weight of a row's ``source``, which is number ``source_no`` in order."""
         if not isinstance(self.weights, Mapping):
@@ -82,7 +85,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     A null ``source`` is a source of its own. A text that is null or has no words has size 0 and is
     never taken. Repeated rows count separately, ``doc_id`` may be null, and an empty table gives an
     empty mix. Other columns are not read. Hashes break all ties, so the plan depends on the rows
-    and the seed only, not on their order or partitioning.
+    and the seed only, not on their order or partitioning. There may be any number of sources.
     """
     source_key = F.concat(F.lit("="), "source")
     sized = materialize(
@@ -93,18 +96,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
             word_count(F.col("text")).alias("size"),
         )
     )
-    sources, totals = materialize_measured(
-        _source_targets(sized, recipe),
-        n_sources=F.count("*"),
-        n_blocks=F.zeroifnull(F.sum("quota")),
-    )
-    if totals["n_sources"] > MAX_SOURCES:
-        raise ValueError(f"Group the {totals['n_sources']} sources into at most {MAX_SOURCES}.")
-    n_shards = max(1, math.ceil(totals["n_blocks"] / recipe.shard_blocks))
+    sources = _source_targets(sized, recipe)
+    n_sources, n_blocks = sources.agg(F.count("*"), F.zeroifnull(F.sum("quota"))).first()
+    n_shards = max(1, math.ceil(n_blocks / recipe.shard_blocks))
 
     draw = uniform(*ROW_KEY, F.lit(recipe.seed))
     n_slices = 8 * shuffle_partitions(docs.sparkSession)
-    drawn = dimension_join(sized, sources, ["source_key"], "inner", totals["n_sources"])
+    drawn = dimension_join(sized, sources, ["source_key"], "inner", n_sources)
     drawn = drawn.withColumns({"draw": draw, "slice": F.floor(draw * n_slices)})
     copies = Window.partitionBy("source_no", "slice", *ROW_KEY).orderBy("before")
     documents = materialize(
@@ -116,7 +114,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     epochs = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)))
     middle = F.col("epoch") * F.col("source_size") + F.col("before") + F.col("size") / 2
     uses = documents.where("size > 0").withColumn("epoch", epochs).where(middle < F.col("target"))
-    leaves = split_quotas(sources, totals["n_blocks"], n_shards, recipe.seed)
+    leaves = split_quotas(sources, n_blocks, n_shards, recipe.seed)
     placed = uses.withColumn("block", F.floor(middle / recipe.block_words)).join(
         _drawn_blocks(leaves, recipe.seed), ["source_no", "block"]
     )
@@ -151,122 +149,41 @@ def mix_usage(mix: Mix) -> DataFrame:
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its ``target`` in words and its ``quota`` of blocks.
-
-    Sources reach their limits in the order of limit per weight. Supposing that all before it are
-    full, each gives a level of words per weight for the rest; the highest is the true one.
-    """
+    """One row per source, with its ``target`` in words and its ``quota`` of blocks."""
     size, weight = F.col("source_size"), F.col("weight")
-    sources = (
-        sized.groupBy("source_key")
-        .agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    numbered = OrderedGroups.of(sizes, [], ["source_key"]).scan(source_no=running_sum()).rows
+    sources, totals = materialize_measured(
+        numbered.withColumn("source_no", F.col("source_no") - 1)
         .withColumn("source", F.expr("if(source_key = 'null', NULL, substr(source_key, 2))"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy("source_key")) - 1)
         .withColumn("weight", recipe.weight())
+        .withColumn("limit", F.when(weight > 0, size * recipe.max_epochs).otherwise(0)),
+        n_words=F.zeroifnull(F.sum(size)),
     )
-    limit = F.when(weight > 0, size * recipe.max_epochs).otherwise(0)
-    filling = Window.orderBy(F.try_divide(limit, weight), "source_no")
-    full = F.sum(limit).over(filling) - limit
-    open_weight = F.sum(weight).over(Window.partitionBy()) - F.sum(weight).over(filling) + weight
-    budget = recipe.total_share * F.sum(size).over(Window.partitionBy())
-    supposed = F.when(weight > 0, F.try_divide(budget - full, open_weight))
-    level = F.max("level").over(Window.partitionBy())
+    level = _words_per_weight(sources, recipe.total_share * totals["n_words"])
     return (
-        sources.withColumn("level", supposed)
-        .withColumn("target", F.least(limit, weight * level))
+        sources.withColumn("target", F.least("limit", weight * level))
         .withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
-        .drop("level", "weight")
+        .drop("limit", "weight")
     )
 
 
-def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Column) -> Column:
-    """How many ``marked`` items are among ``drawn`` ones, taken without replacement.
-
-    One pass over the outcomes keeps each with its share of the probability so far. Outcomes more
-    than eight standard deviations out are too unlikely for a double to draw.
-    """
-    mean = marked * F.try_divide(drawn, population)
-    reach = 8 + 8 * F.sqrt(mean * (1 - marked / population) * (1 - drawn / population))
-    least = F.greatest(F.lit(0), drawn + marked - population, F.floor(mean - reach))
-    most = F.least(drawn, marked, F.ceil(mean + reach))
-
-    def consider(state: Column, outcome: Column) -> Column:
-        total = state["total"] + state["weight"]
-        is_kept = uniform(seed, outcome) * total < state["weight"]
-        others = population - marked - drawn + outcome + 1
-        ratio = (marked - outcome) / (outcome + 1) * (drawn - outcome) / others
-        return F.struct(
-            (state["weight"] * ratio).alias("weight"),
-            total.alias("total"),
-            F.when(is_kept, outcome).otherwise(state["kept"]).alias("kept"),
-        )
-
-    start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("total"), least.alias("kept"))
-    return F.aggregate(F.sequence(least, most), start, consider)["kept"]
-
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """The level at which the sources share ``budget`` by ``weight``, each up to its ``limit``.
 
-def split_quotas(sources: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    """For each ``shard`` and ``source_no``, ``count`` of its ``quota`` of blocks, from ``first``.
-
-    The quotas sum to ``n_blocks``. A source's ranges are disjoint and make up its quota, and the
-    shards' totals differ by one at most.
+    Each pass reshares what the full sources leave among the others. It reads back one row of
+    integers per weight of the recipe, so the level does not depend on the order of any sum.
     """
-    share = F.expr("struct(source_no, quota, 0L AS first, quota AS count)")
-    nodes = (
-        sources.where("quota > 0")
-        .agg(F.sort_array(F.collect_list(share)).alias("shares"))
-        .select(F.lit(0).alias("shard"), F.lit(n_shards).alias("end"), "shares")
-    )
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(n_blocks, n_shards, seed))).where("shard < end")
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = materialize(nodes.repartition(shuffle_partitions(sources.sparkSession)))
-    return nodes.select("shard", F.inline("shares"))
-
-
-def _children(n_blocks: int, n_shards: int, seed: int) -> Column:
-    """The two halves of a node, which holds ``shares`` for the shards from ``shard`` to ``end``."""
-    begin, end, shares = F.col("shard"), F.col("end"), F.col("shares")
-    middle = F.shiftright(begin + end, 1)
-
-    def blocks_before(shard: Column) -> Column:
-        per_shard, n_larger = divmod(n_blocks, n_shards)
-        return shard.cast("long") * per_shard + F.least(shard, F.lit(n_larger))
-
-    def draw_share(urn: Column, share: Column) -> Column:
-        own_seed = F.xxhash64(F.lit(seed), begin, end, share["source_no"])
-        return let(
-            hypergeometric(urn["population"], share["count"], urn["to_draw"], own_seed),
-            lambda drawn: F.struct(
-                (urn["population"] - share["count"]).alias("population"),
-                (urn["to_draw"] - drawn).alias("to_draw"),
-                F.array_append(urn["counts"], drawn).alias("counts"),
-            ),
-        )
-
-    def to_left(share: Column, drawn: Column) -> Column:
-        return share.withField("count", drawn)
-
-    def to_right(share: Column, drawn: Column) -> Column:
-        moved = share.withField("first", share["first"] + drawn)
-        return moved.withField("count", share["count"] - drawn)
-
-    def node(first: Column, last: Column, own: Column) -> Column:
-        held = F.filter(own, lambda share: share["count"] > 0)
-        return F.struct(first.alias("shard"), last.alias("end"), held.alias("shares"))
-
-    urn = F.struct(
-        (blocks_before(end) - blocks_before(begin)).alias("population"),
-        (blocks_before(middle) - blocks_before(begin)).alias("to_draw"),
-        F.array().cast("array<long>").alias("counts"),
-    )
-    return let(
-        F.aggregate(shares, urn, draw_share)["counts"],
-        lambda counts: F.array(
-            node(begin, middle, F.zip_with(shares, counts, to_left)),
-            node(middle, end, F.zip_with(shares, counts, to_right)),
-        ),
-    )
+    level = 0.0
+    while True:
+        is_open = F.col("limit") > F.col("weight") * level
+        given = F.sum(F.when(is_open, 0).otherwise(F.col("limit")))
+        tallies = sources.groupBy("weight").agg(F.count_if(is_open), given).collect()
+        open_weight = math.fsum(weight * n_open for weight, n_open, _ in tallies)
+        left = budget - sum(n_words for *_, n_words in tallies)
+        if not open_weight or left / open_weight <= level:
+            return level
+        level = left / open_weight
 
 
 def _drawn_blocks(leaves: DataFrame, seed: int) -> DataFrame:

@@ -7,15 +7,9 @@ from statistics import stdev
 import pytest
 from pyspark.sql import functions as F
 
-from headwire.llm.mixing import (
-    Recipe,
-    hypergeometric,
-    mix_sources,
-    mix_usage,
-    plan_mix,
-    split_quotas,
-)
+from headwire.llm.mixing import Recipe, mix_sources, mix_usage, plan_mix
 from headwire.llm.plans import source_mix
+from headwire.llm.quota_tree import BUNDLE_SOURCES, hypergeometric, split_quotas
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import data_dir, frame, physical_plan, rows_of
 
@@ -95,10 +89,11 @@ def test_draws_follow_the_hypergeometric_law(spark):
         assert abs(seen.get(outcome, 0) - 20_000 * chance) <= 4 * math.sqrt(20_000 * chance)
 
 
-def test_the_tree_deals_every_block_once_to_even_shards(spark):
+@pytest.mark.parametrize("bundle_sources", [BUNDLE_SOURCES, 2])
+def test_the_tree_deals_every_block_once_to_even_shards(spark, bundle_sources):
     quotas, n_shards = [(0, 100_000), (1, 1), (2, 0), (3, 20_345)], 77
     sources = frame(spark, "source_no INT, quota BIGINT", quotas)
-    leaves = split_quotas(sources, 120_346, n_shards, seed=0).collect()
+    leaves = split_quotas(sources, 120_346, n_shards, 0, bundle_sources).collect()
     dealt, loads = Counter(), Counter()
     for leaf in sorted(leaves, key=lambda leaf: leaf.first):
         assert leaf.first == dealt[leaf.source_no]
@@ -110,5 +105,39 @@ def test_the_tree_deals_every_block_once_to_even_shards(spark):
     assert spread == pytest.approx(14.7, rel=0.3)
 
 
+def test_bundles_of_bundles_draw_like_one_urn(spark):
+    sources = spark.range(200).selectExpr("id AS source_no", "400L AS quota")
+    leaves = split_quotas(sources, 80_000, n_shards=4, seed=0, bundle_sources=6).collect()
+    loads = Counter()
+    for leaf in leaves:
+        loads[leaf.shard] += leaf["count"]
+    assert loads == dict.fromkeys(range(4), 20_000)
+    expected_spread = math.sqrt(400 * 1 / 4 * 3 / 4 * (1 - 400 / 80_000))
+    assert stdev(leaf["count"] for leaf in leaves) == pytest.approx(expected_spread, rel=0.1)
+
+
+def test_more_sources_than_a_task_holds_are_mixed(spark, as_if_huge):
+    rows = [
+        {"doc_id": n, "text": prose(n, 1 + n % 7), "source": f"site{n % 700}" if n % 3 else None}
+        for n in range(1_500)
+    ]
+    recipe = Recipe((3, 1, 2), total_share=1.5, max_epochs=2, block_words=50, shard_blocks=250)
+    usage = mix_usage(plan_mix(documents(spark, rows), recipe)).collect()
+    assert len(usage) == len(rows) and len({row.source for row in usage}) > 2 * BUNDLE_SOURCES
+    assert_near_targets(usage)
+
+
+def test_a_budget_beyond_all_limits_fills_every_source(spark):
+    rows = [{"doc_id": n, "text": "a b", "source": "xyy"[n % 3]} for n in range(6)]
+    mixed = mix_sources(documents(spark, rows), Recipe((0.7, 0.1), total_share=9, max_epochs=3))
+    assert Counter(row.doc_id for row in mixed.collect()) == dict.fromkeys(range(6), 3)
+
+
+@pytest.mark.parametrize("weights", [(), {}, (1, -1), {"x": math.nan}, (math.inf,)])
+def test_senseless_weights_are_refused(weights):
+    with pytest.raises(ValueError):
+        Recipe(weights)
+
+
 def test_recorded_sources_come_near_their_targets(spark):
     assert_near_targets(source_mix(spark, data_dir("sf0.01")).collect())
