@@ -31,14 +31,17 @@ def fit_quality(
 
     One task trains on a sample chosen by hash, whose bounds are ``sample_documents`` documents and
     about ``sample_passages`` passages. Other and null labels are ignored, repeated rows count once,
-    and conflicting labels both count. Without any labelled document there is no model: None.
+    and conflicting labels both count. Of texts that share an id, the least takes its label, so no
+    id can crowd the sample. Without any labelled document there is no model: None.
     """
+    bound_batches(docs.sparkSession)
     usable = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     order = [F.xxhash64("doc_id"), "label"]
     chosen = F.broadcast(usable.orderBy(*order).limit(sample_documents))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").distinct()
-    sample = examples.limit(sample_documents).repartition(1).sortWithinPartitions(*order, "text")
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    examples = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = examples.repartition(1).sortWithinPartitions(*order)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, sizes, marks = [], [], []

@@ -67,6 +67,15 @@ def test_without_labels_every_score_is_even(spark, model):
     assert score_quality(documents(spark, []), model).count() == 0
 
 
+def test_a_shared_id_cannot_crowd_the_sample(spark):
+    docs = documents(spark, [prose(n, 100) if n % 2 else spoiled(n, 20, 20) for n in range(10)])
+    crowd = documents(spark, [{"doc_id": 1, "text": f"~{prose(n, 30)}"} for n in range(200)])
+    labels = frame(spark, LABEL, [(n, n % 2) for n in range(10)])
+    alone = fit_quality(docs, labels, sample_documents=10)
+    crowded = fit_quality(crowd.union(docs).repartition(7), labels, sample_documents=10)
+    assert all(np.array_equal(alone[name], crowded[name]) for name in alone)
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = data_dir("sf0.01")
     held_out = quality_scores(spark, folder).where("held_out")
