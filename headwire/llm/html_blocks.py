@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 # HTML elements by their effect on text: none between their neighbours, no content, nothing visible.
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
+    "meter nobr output picture progress q rb rp rt ruby s samp small source span strike strong sub "
+    "sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = set(
@@ -17,16 +18,19 @@ _INVISIBLE = set(
     "video".split()
 )
 # Elements whose end tag may be left out before a sibling of the same kind.
-_SELF_ENDING = set("a dd dt li option td th tr".split())
+_SELF_ENDING = set("a dd dt li option p td th tr".split())
 
 # Elements, and words in class, id and role attributes, that mark what surrounds an article.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sidebar social sponsor sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply respond responses share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
+# Within an article, further articles in these elements are reader comments.
+_COMMENT_HOLDERS = set("li ol section ul".split())
 # With one of these words, a name such as "has-sidebar" describes the layout and not the element.
 _LAYOUT_WORDS = set("category has layout no tag with without".split())
 _ARTICLE_WORDS = set("article content entry main post story".split())
@@ -70,7 +74,8 @@ class _Place(NamedTuple):
         split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
         words = set().union(*(each for each in split if not each & _LAYOUT_WORDS))
         is_main = tag == "main" or attributes.get("role") == "main"
-        is_furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+        is_comment = tag == "article" and self.article_mark == 3 and self.tag in _COMMENT_HOLDERS
+        is_furniture = is_comment or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         mark = 3 if tag == "article" else 2 if is_main else int(bool(words & _ARTICLE_WORDS))
         hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         return _Place(
@@ -98,14 +103,25 @@ class _Flattener(HTMLParser):
             self.handle_data(" ")
         elif tag not in _INLINE and tag not in _INVISIBLE and not self.places[-1].is_hidden:
             self.end_block()
-            self.handle_endtag("p")
-        if tag in _SELF_ENDING | {"p"} and self.places[-1].tag == tag:
-            self.handle_endtag(tag)
+            self.leave("p")
+        if tag in _SELF_ENDING and self.places[-1].tag == tag:
+            self.leave(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self.places.append(self.places[-1].entering(tag, dict(attrs), next(self.numbers)))
             self.n_open[tag] += 1
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        self.leave(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        # Browsers supply the start of these two where it is missing.
+        if tag in ("br", "p") and not self.n_open[tag]:
+            self.handle_starttag(tag, [])
+        self.leave(tag)
+
+    def leave(self, tag: str) -> None:
+        """Close the innermost open element of this kind, if any, and all that are inside it."""
         if not self.n_open[tag]:
             return
         while True:
@@ -135,6 +151,23 @@ class _Flattener(HTMLParser):
         headed = {place.furniture for *_, place in self.blocks if place.is_headline}
         return headed & {number for number, n in sizes.most_common(1) if 2 * n > sizes.total()}
 
+    def article_frame(self) -> set[int]:
+        """Seeming furniture around the page's article, such as a layout named ``sidebar-right``.
+
+        That article has a heading and more words than stand outside all furniture, and no other
+        article or headline stands there.
+        """
+        free = [(words, place) for words, _, place in self.blocks if not place.furniture]
+        if any(place.article_mark == 3 or place.is_headline for _, place in free):
+            return set()
+        sizes: Counter[int] = Counter()
+        for words, _, place in self.blocks:
+            is_headed = place.is_headline or place.tag == "h2" or place.furniture in sizes
+            if place.article_mark == 3 and is_headed:
+                sizes[place.furniture] += len(words)
+        n_free = sum(len(words) for words, _ in free)
+        return {number for number, n in sizes.most_common(1) if n > n_free}
+
 
 def flatten(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
@@ -143,7 +176,7 @@ def flatten(html: str) -> list[Block]:
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    harmless = {0} | parser.wrappers()
+    harmless = {0} | parser.wrappers() | parser.article_frame()
     return [
         Block(
             text=" ".join(words),

@@ -25,9 +25,13 @@ class _Page:
         self.main: list[str] = []
         self.marks_article = seed % 2 == 0
         self.marks_furniture = self.random.random() < 0.5
+        # Where the markup names the article, it may be a few words long and stand all alone.
+        self.is_terse = self.marks_article and self.random.random() < 0.4
+        self.is_bare = self.marks_article and self.random.random() < 0.25
 
     def text(self, fewest: int, most: int) -> str:
-        n_words = self.random.randint(fewest, most)
+        is_short = self.is_terse and self.random.random() < 0.7
+        n_words = self.random.randint(*((1, 4) if is_short else (fewest, most)))
         return " ".join(f"w{self.random.getrandbits(32):x}" for _ in range(n_words))
 
     def link(self, fewest: int, most: int) -> str:
@@ -38,7 +42,7 @@ class _Page:
         return f"<ul><li>{self.random.choice(['<li>', ' ', ' | ']).join(links)}</ul>"
 
     def furniture(self, tag: str, name: str, inner: str, chance: float = 0.5) -> str:
-        if self.random.random() >= chance:
+        if self.is_bare or self.random.random() >= chance:
             return ""
         marked = f'<{tag} class="{name}">{inner}</{tag}>'
         return marked if self.marks_furniture else f"<div>{inner}</div>"

@@ -3,6 +3,7 @@
 import html
 import re
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -35,6 +36,18 @@ PAGES = {
     f"<article>{f'<p>{SECOND}</p>' * 5_000}</article>": "\n".join([SECOND] * 5_000),
     f"<form><nav>{MENU}</nav><div><h1>Head</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
     f"<footer>{prose(4, 30)}</footer></form>": f"Head\n{FIRST}\n{SECOND}",
+    f'<div class="page sidebar-right"><article><h1>Head</h1><p>{FIRST}</p></article>'
+    f'<div class="comments"><p>{SECOND}</p></div></div>': f"Head\n{FIRST}",
+    f'<article class="post comments-open"><h2>Head</h2><p>{FIRST}</p></article>': f"Head\n{FIRST}",
+    f'<div class="ad">{ASIDE}<article><h1>Head</h1><p>{FIRST}</p></article>'
+    f"<footer>{SECOND} {SECOND}</footer>": f"Head\n{FIRST}",
+    f"<div><p>{FIRST}</p><p>{SECOND}</p></div>"
+    f"<aside><article><h2>Teaser</h2><p>{ASIDE}</p></article></aside>": f"{FIRST}\n{SECOND}",
+    f"<article><p>{FIRST}</p><section><article><p>{ASIDE}</p></article></section></article>": FIRST,
+    f'<main><p>{FIRST}</p><div id="disqus_thread"><p>{ASIDE}</p></div></main>': FIRST,
+    f"<article>{FIRST}</p>{SECOND}</br>end<br/>here</article>": f"{FIRST}\n{SECOND} end here",
+    "<article><p>one <acronym>two</acronym> <label>three</label></p></article>": "one two three",
+    "<article><p>One</p><p>two</p></article>": "One\ntwo",
     f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",
     "": "",
     None: "",
@@ -77,6 +90,26 @@ def test_a_marked_article_loses_no_block_however_short(spark, tree):
     assert found.where("text != wanted").count() == 0
 
 
+def test_clear_markup_decides_whatever_the_lengths(spark, tree):
+    random, rows = Random(0), []
+    furniture = ["<nav><a href='/'>{}</a></nav>", "<div class='ad'>{}</div>", "<footer>{}</footer>"]
+
+    def text() -> str:
+        return prose(random.random(), random.choice([1, 2, 3, 5, 9, 15, 25, 60, 300]))
+
+    def surroundings() -> str:
+        return "".join(each.format(text()) for each in furniture if random.random() < 0.4)
+
+    for _ in range(3_000):
+        lines = [text() for _ in range(random.randint(1, 4))]
+        tags = [random.choice(["h1", "p"]), "p", "p", "p"]
+        article = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines))
+        page = f"{surroundings()}<article>{article}</article>{surroundings()}"
+        rows.append((page, "\n".join(lines)))
+    found = with_main_text(frame(spark, "html STRING, wanted STRING", rows), tree)
+    assert found.where("text != wanted").count() == 0
+
+
 def test_recorded_pages_give_their_articles(spark):
     folder = data_dir("sf0.01")
     expected = []
