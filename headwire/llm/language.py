@@ -1,17 +1,19 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
 Each language has a suffix automaton of some of its labelled text. A text is cut greedily into the
-longest phrases that the automaton accepts. Phrases times the logarithm of the labelled text's
-length, per byte, estimate the cross entropy, and the language with the lowest wins.
+longest phrases that the automaton accepts. A phrase costs the bits that name its place in the
+labelled text and its length. Those bits per byte estimate the cross entropy, and the language with
+the lowest wins. Charging for the place alone would favour languages with little labelled text.
 """
 
-import re
+import unicodedata
 import zlib
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ MAX_LANGUAGES = 512
 # A text is parsed in lanes of this many bytes, side by side. Each lane starts a new phrase.
 LANE_BYTES = 256
 _CHUNK_BYTES = 4 << 20
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 _PADDING, _UNKNOWN = 0, 1
 
 
@@ -37,10 +39,11 @@ class Automaton(NamedTuple):
 
 
 def letters_of(text: str) -> bytes:
-    """The text's lower-cased words of letters, one space apart; empty if it has no letter."""
-    if not any(map(str.isalpha, text)):
-        return b""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode()
+    """The text's lower-cased words of letters, one space apart; empty if it has no letter.
+
+    Accents and vowel signs stay with their letters, and are composed where Unicode allows.
+    """
+    return " ".join(_WORD.findall(unicodedata.normalize("NFC", text.lower()))).encode()
 
 
 def build_automaton(lang: str, text: bytes) -> Automaton:
@@ -114,12 +117,12 @@ def _predict(texts: Sequence[bytes], automata: Sequence[Automaton]) -> pa.Struct
     known = np.flatnonzero([len(text) for text in texts])
     if automata and len(known):
         n_bytes = np.array([[len(texts[i])] for i in known])
-        bits = np.log2([max(automaton.n_bytes, LANE_BYTES) for automaton in automata])
+        bits = np.log2([max(each.n_bytes, LANE_BYTES) * LANE_BYTES for each in automata])
         entropy = count_phrases([texts[i] for i in known], automata) * bits / n_bytes
         langs[known] = [automata[best].lang for best in entropy.argmin(axis=1)]
         least[known] = entropy.min(axis=1)
         # The error of an entropy estimate falls with the square root of the text's length.
-        margins = (entropy - least[known, None]) * np.sqrt(n_bytes) / 4
+        margins = (entropy - least[known, None]) * np.sqrt(n_bytes) / 6
         scores[known] = 1 / np.exp(-margins).sum(axis=1)
     fields = [pa.array(langs, pa.string()), pa.array(scores), pa.array(least, from_pandas=True)]
     return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "entropy"])
@@ -199,7 +202,7 @@ def keep_languages(
     automata: Sequence[Automaton],
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
-    max_entropy: float = 7.5,
+    max_entropy: float = 11.35,
 ) -> DataFrame:
     """The documents, unchanged, that are clearly in one of ``languages`` (default: any learned).
 

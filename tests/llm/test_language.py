@@ -4,6 +4,7 @@ import zlib
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from headwire.llm.language import (
     LANE_BYTES,
@@ -12,6 +13,7 @@ from headwire.llm.language import (
     fit_languages,
     identify_languages,
     keep_languages,
+    letters_of,
 )
 from headwire.llm.plans import language_predictions, read_corpus_table
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
@@ -43,6 +45,12 @@ def test_phrases_are_the_longest_matches():
     assert counts.tolist() == [[plain_phrase_count(text, each) for each in known] for text in texts]
 
 
+def test_marks_stay_with_their_letters():
+    assert letters_of("हिन्दी, भाषा!") == "हिन्दी भाषा".encode()
+    assert letters_of("Cafe\u0301 24 e\u0301te\u0301") == "café été".encode()
+    assert letters_of("\u0301 ☀\ufe0f ²") == b""
+
+
 def test_odd_texts_get_defined_results(spark, automata):
     mostly_finnish = prose(1, 500) + " " + prose(2, 200_000, "fi")
     russian = prose(3, 12, "ru").upper()
@@ -81,3 +89,11 @@ def test_held_out_documents_are_identified(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in known)
     verdicts = [row.lang == row.lang_pred for row in known if row.held_out]
     assert sum(verdicts) / len(verdicts) > 0.98
+
+
+def test_a_stray_label_does_not_capture_a_language(spark):
+    docs = read_corpus_table(spark, data_dir("sf0.01"), "documents")
+    misspelled = F.when(F.col("doc_id") % 97 == 1, F.upper("lang")).otherwise(F.col("lang"))
+    automata = fit_languages(docs.where("doc_id % 5 != 0").withColumn("lang", misspelled))
+    found = rows_of(identify_languages(docs.where("doc_id % 5 = 0"), automata), "lang", "lang_pred")
+    assert sum(lang == predicted for lang, predicted in found) / len(found) > 0.96
