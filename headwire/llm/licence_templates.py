@@ -6,6 +6,8 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "AGPLv3"),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Artistic-1.0": ("the Artistic License",),
+    "Artistic-2.0": ("the Artistic License 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
@@ -14,6 +16,10 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-NC-SA-4.0": (
         "CC BY-NC-SA 4.0",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
@@ -27,14 +33,21 @@ _NAMES = {
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-1.0": ("the Eclipse Public License 1.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "GPLv3"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "PSF-2.0": ("the Python Software Foundation License Version 2",),
     "Unlicense": ("the Unlicense",),
 }
 _LEAD_INS = (
@@ -92,6 +105,20 @@ _OPENINGS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The title blocks of licence texts whose date or address would outweigh the bare name.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *(
         (licence, f"{lead_in} {name}")
@@ -101,5 +128,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
     *_OPENINGS.items(),
+    *_TITLES.items(),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )

@@ -22,11 +22,14 @@ UNRECOGNISED = "NOASSERTION"
 
 _CUE = (
     "licen[cs]|rights reserved|permission|redistribut|public domain|(released|distributed) under"
+    "|cc0 1|cc by[ -]"
 )
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-._][^/]*)?$"
 _TERM = r"\p{N}++(?:\.\p{N}++)++|[\p{L}\p{N}]+"
+# A star may be a bullet or a comment's margin, so the BSD conditions are known by their openings.
+_LIST_ITEM = r"[ \t#/*]*+(?:\d[.)]|-|Redistributions|Neither the) "
 # A line without letters or digits, unless a list item follows; and the end of a line or sentence.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n(?![ \t#/*]*+(?:\d[.)]|-) )"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n" + f"(?!{_LIST_ITEM})"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 
 
@@ -36,11 +39,14 @@ def scan_licences(
     min_cosine: float = 0.6,
 ) -> DataFrame:
     """For each row's ``doc_id`` and ``path``: its ``licence``, the ``cosine`` of the match, the
-    path it is ``declared_in``, and its ``origin``: ``own``, ``inherited`` or ``none``.
+    path it is ``declared_in``, the ``other_licences`` named there, and its ``origin``: ``own``,
+    ``inherited`` or ``none``.
 
-    ``templates`` are pairs of a licence and a wording. The closest match wins, then the last
-    licence by name; a bare reservation of rights yields to any licence. A licence file that matches
-    nothing is ``NOASSERTION``, so its directory does not inherit terms that it may override.
+    ``templates`` are pairs of a licence and a wording. The first paragraph that matches one
+    decides, as the terms of bundled works follow a file's own. In it the closest match wins, then
+    the last licence by name; a bare reservation of rights yields to any licence. A licence file
+    that matches nothing is ``NOASSERTION``, so its directory does not inherit terms that it may
+    override.
 
     A null or empty ``text`` declares nothing, and a null ``path`` inherits nothing. Repeated rows
     stay repeated and an empty table empty. A text is searched to its end, ids may be null or
@@ -51,26 +57,30 @@ def scan_licences(
             *row_key("path", "text"), "doc_id", "path", _notices(F.col("text")).alias("notices")
         )
     )
-    notices = noticed.select(*ROW_KEY, F.explode("notices").alias("notice"))
+    paragraphs = noticed.select(*ROW_KEY, F.posexplode("notices").alias("paragraph", "notices"))
+    notices = paragraphs.select(*ROW_KEY, "paragraph", F.explode("notices").alias("notice"))
     matches, n_matches = materialize_counted(
         _best_matches(notices.select("notice").distinct(), templates, min_cosine)
     )
-    hashed = notices.select(*ROW_KEY, F.md5("notice").alias("notice_id"))
+    hashed = notices.select(*ROW_KEY, "paragraph", F.md5("notice").alias("notice_id"))
+    precedence = F.struct("match.is_named", -F.col("paragraph"), "match")
+    named = F.collect_set(F.when(F.col("match.is_named"), F.col("match.licence")))
     declared, n_declared = materialize_counted(
         dimension_join(hashed, matches, ["notice_id"], "inner", n_matches)
         .groupBy(ROW_KEY)
-        .agg(F.max("match").alias("match"))
+        .agg(F.max_by("match", precedence).alias("match"), F.sort_array(named).alias("named"))
     )
 
     is_licence_file = F.col("path").rlike(_LICENCE_FILE)
     unrecognised = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
     own = F.coalesce("match", F.when(is_licence_file, unrecognised))
+    others = F.array_except(F.coalesce("named", F.array()), F.array(own["licence"]))
     scanned = materialize(
         dimension_join(noticed, declared, ROW_KEY, "left", n_declared).select(
             "doc_id",
             "path",
             F.regexp_extract("path", "(?s)^(.*/)", 1).alias("directory"),
-            own.withField("declared_in", F.col("path")).alias("own"),
+            own.withField("declared_in", F.col("path")).withField("others", others).alias("own"),
         )
     )
     inherited, n_directories = materialize_counted(
@@ -82,20 +92,23 @@ def scan_licences(
         "doc_id",
         "path",
         *(found[name].alias(name) for name in ("licence", "cosine", "declared_in")),
+        F.coalesce(found["others"], F.array()).alias("other_licences"),
         origin.otherwise("none").alias("origin"),
     )
 
 
 def _notices(text: Column) -> Column:
+    """In order, the paragraphs that speak of licensing, each with its sentences that do."""
+
     def has_cue(part: Column) -> Column:
         return part.rlike(f"(?i){_CUE}")
 
     def with_sentences(paragraph: Column) -> Column:
-        return F.array_append(F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue), paragraph)
+        sentences = F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue)
+        return F.array_distinct(F.array_append(sentences, paragraph))
 
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue)
-    notices = F.array_distinct(F.flatten(F.transform(paragraphs, with_sentences)))
-    return F.when(has_cue(text), notices)
+    paragraphs = F.array_distinct(F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue))
+    return F.when(has_cue(text), F.transform(paragraphs, with_sentences))
 
 
 def _term_frequencies(text: Column) -> Column:

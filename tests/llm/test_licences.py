@@ -87,5 +87,28 @@ def test_files_declare_or_inherit_their_licences(spark, any_size):
     )
 
 
+def test_bundled_terms_do_not_replace_a_file_s_own(spark):
+    bundled = "Licensed under the MIT License.\n\nReleased under the Mozilla Public License 1.1"
+    text = f"All rights reserved.\n\n{APACHE_TITLE}\n\nBundled works:\n\n{bundled}"
+    files = frame(spark, FILE, [(0, "p/LICENSE", text), (1, "p/a.py", ""), (2, "b.py", "")])
+    assert rows_of(scan_licences(files), "doc_id", "licence", "other_licences") == [
+        (0, "Apache-2.0", ["MIT", "MPL-1.1"]),
+        (1, "Apache-2.0", ["MIT", "MPL-1.1"]),
+        (2, None, []),
+    ]
+
+
+def test_close_relatives_are_told_apart(spark):
+    conditions = re.split(r"(?<=[.:]) ", dict(TEMPLATES)["BSD-3-Clause"])
+    texts = {
+        "BSD-2-Clause": "\n\n  * ".join(conditions[:-1]),
+        "BSD-3-Clause": "\n\n  * ".join(conditions),
+        "GPL-1.0": "GNU GENERAL PUBLIC LICENSE\n  Version 1, February 1989",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999",
+    }
+    found = scan_licences(frame(spark, FILE, [(None, *named) for named in texts.items()]))
+    assert rows_of(found, "path", "licence") == [(name, name) for name in texts]
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licences(frame(spark, FILE, [])).count() == 0
