@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
 
+from headwire.llm.markup import Tag, tags_and_texts
+
 # HTML elements by their effect on text: none between their neighbours, no content, nothing visible.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
@@ -69,15 +70,15 @@ class _Place(NamedTuple):
     furniture: int = 0
     article_mark: int = 0
 
-    def entering(self, tag: str, attributes: dict[str, str | None], number: int) -> "_Place":
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+    def entering(self, tag: str, attributes: dict[str, str], number: int) -> "_Place":
+        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
         split = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
         words = set().union(*(each for each in split if not each & _LAYOUT_WORDS))
         is_main = tag == "main" or attributes.get("role") == "main"
         is_comment = tag == "article" and self.article_mark == 3 and self.tag in _COMMENT_HOLDERS
         is_furniture = is_comment or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         mark = 3 if tag == "article" else 2 if is_main else int(bool(words & _ARTICLE_WORDS))
-        hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         return _Place(
             tag,
             self.is_hidden or hides or tag in _INVISIBLE,
@@ -89,37 +90,33 @@ class _Place(NamedTuple):
         )
 
 
-class _Flattener(HTMLParser):
+class _Flattener:
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple[list[str], float, _Place]] = []
         self.numbers = count(1)
         self.places = [_Place()]
         self.n_open: Counter[str] = Counter()
         self.parts: list[tuple[str, _Place]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def add_tag(self, tag: Tag) -> None:
+        # Browsers supply the start of these two where it is missing.
+        if tag.opens or (tag.name in ("br", "p") and not self.n_open[tag.name]):
+            self.enter(tag.name, tag.attributes())
+        if tag.closes:
+            self.leave(tag.name)
+
+    def enter(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag not in _INLINE and tag not in _INVISIBLE and not self.places[-1].is_hidden:
             self.end_block()
             self.leave("p")
         if tag in _SELF_ENDING and self.places[-1].tag == tag:
             self.leave(tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self.places.append(self.places[-1].entering(tag, dict(attrs), next(self.numbers)))
+            self.places.append(self.places[-1].entering(tag, attributes, next(self.numbers)))
             self.n_open[tag] += 1
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        self.leave(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        # Browsers supply the start of these two where it is missing.
-        if tag in ("br", "p") and not self.n_open[tag]:
-            self.handle_starttag(tag, [])
-        self.leave(tag)
-
     def leave(self, tag: str) -> None:
         """Close the innermost open element of this kind, if any, and all that are inside it."""
         if not self.n_open[tag]:
@@ -132,9 +129,9 @@ class _Flattener(HTMLParser):
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self.places[-1].is_hidden:
-            self.parts.append((data, self.places[-1]))
+            self.parts.append((text, self.places[-1]))
 
     def end_block(self) -> None:
         parts, self.parts = self.parts, []
@@ -171,12 +168,14 @@ class _Flattener(HTMLParser):
 
 def flatten(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    parser = _Flattener()
-    # Browsers read a marked section as a comment; some versions of the parser raise an error.
-    parser.feed(html.replace("<![", "<!-["))
-    parser.close()
-    parser.end_block()
-    harmless = {0} | parser.wrappers() | parser.article_frame()
+    page = _Flattener()
+    for item in tags_and_texts(html):
+        if isinstance(item, str):
+            page.add_text(item)
+        else:
+            page.add_tag(item)
+    page.end_block()
+    harmless = {0} | page.wrappers() | page.article_frame()
     return [
         Block(
             text=" ".join(words),
@@ -187,5 +186,5 @@ def flatten(html: str) -> list[Block]:
             in_furniture=place.furniture not in harmless,
             article_mark=place.article_mark,
         )
-        for words, linked, place in parser.blocks
+        for words, linked, place in page.blocks
     ]

@@ -98,9 +98,9 @@ def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Add, or replace, ``text``: the main blocks of the whole ``html`` in page order, one per line.
 
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null, empty or all boilerplate gives the empty text; broken markup is read as far as it goes.
-    A page may be of any length. Repeated rows stay repeated, an empty table stays empty, and other
-    columns pass unchanged. Nothing is shuffled.
+    is null, empty or all boilerplate gives the empty text, and an unfinished tag, comment or script
+    runs to the page's end. A page may be of any length. Repeated rows stay repeated, an empty table
+    stays empty, and other columns pass unchanged. Nothing is shuffled.
     """
     bound_batches(pages.sparkSession)
     flat = pages.select(whole_row(), _blocks(F.col("html")).alias("blocks"))

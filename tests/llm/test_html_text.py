@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 from random import Random
 
@@ -64,6 +65,29 @@ def test_blocks_count_words_and_links():
     assert (block.text, block.n_words, block.link_density) == ("ab cd ef g", 4, 5 / 8)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("a < b <3 &lt;c&gt; &amp;lt; &nosuch;", "a < b <3 <c> &lt; &nosuch;"),
+        ("""a<b title="1 > 0" lang='>'>b</B >c<a href=/it's/>d</a>""", "abcd"),
+        ("a<!-->b<!-- <p> -- > --!>c<?php x ?>d</>e<![CDATA[x]]>f", "abcdef"),
+        ("a<SCRIPT>'</scripts><!--'</Script >b<script src=x />c<textarea><!--</textarea>d", "abcd"),
+        ("a<b HIDDEN>x</b><b style = 'display: none'>x</b><b title='hidden'>b</b>", "ab"),
+        ("&#" + "0" * 9_000 + "65;&#" + "9" * 9_000 + ";&#xD800;", "A\ufffd\ufffd"),
+    ],
+    ids=["signs", "quotes", "comments", "scripts", "attributes", "references"],
+)
+def test_markup_is_told_from_text(page, text):
+    assert [block.text for block in flatten(page)] == [text]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a b= ", "<!--", "<?", "</", "<style>"])
+def test_unfinished_markup_takes_no_longer_than_text(opening):
+    started = time.process_time()
+    assert [block.text for block in flatten(f"kept{opening * 200_000}")] == ["kept"]
+    assert time.process_time() - started < 5
+
+
 def test_hand_written_pages(spark, tree):
     rows = list(enumerate(PAGES)) * 2
     pages = with_clashing_columns(frame(spark, "page_id BIGINT, html STRING", rows))
