@@ -29,6 +29,10 @@ _CHUNK_BYTES = 4 << 20
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 _PADDING, _UNKNOWN = 0, 1
 
+# Normalising a run of marks takes quadratic time. As in Unicode's stream-safe format, a grapheme
+# joiner breaks the run after every thirty.
+_THIRTY_MARKS, _JOINER = regex.compile(r"\p{M}{30}"), "\u034f"
+
 
 class Automaton(NamedTuple):
     """A language's suffix automaton: ``edges`` has rows of state, byte and next state."""
@@ -43,7 +47,10 @@ def letters_of(text: str) -> bytes:
 
     Accents and vowel signs stay with their letters, and are composed where Unicode allows.
     """
-    return " ".join(_WORD.findall(unicodedata.normalize("NFC", text.lower()))).encode()
+    text = text.lower()
+    if not unicodedata.is_normalized("NFC", text):
+        text = unicodedata.normalize("NFC", _THIRTY_MARKS.sub(rf"\g<0>{_JOINER}", text))
+    return " ".join(_WORD.findall(text)).encode()
 
 
 def build_automaton(lang: str, text: bytes) -> Automaton:

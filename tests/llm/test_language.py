@@ -1,5 +1,6 @@
 """Language identification: phrase counts against brute force, and held-out accuracy."""
 
+import time
 import zlib
 from random import Random
 
@@ -51,6 +52,13 @@ def test_marks_stay_with_their_letters():
     assert letters_of("\u0301 ☀\ufe0f ²") == b""
 
 
+def test_a_heap_of_marks_is_read_whole_and_quickly():
+    # Made up: one letter with marks above and below by turns, which normalising must sort.
+    started = time.process_time()
+    letters = letters_of("a" + "\u0301\u0316" * 200_000).decode()
+    assert letters.count("\u0316") == 200_000 and time.process_time() - started < 5
+
+
 def test_odd_texts_get_defined_results(spark, automata):
     mostly_finnish = prose(1, 500) + " " + prose(2, 200_000, "fi")
     russian = prose(3, 12, "ru").upper()
