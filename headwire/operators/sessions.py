@@ -26,33 +26,43 @@ def session_pieces(records: DataFrame, gap: timedelta) -> DataFrame:
     return activity_slots(records, "url", gap, n_messages, categories).drop("slot")
 
 
-def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Unite the sessions of a URL that overlap or lie at most ``gap`` apart."""
-    in_order = Window.partitionBy("url").orderBy("first_sent_at")
+def _united(pieces: DataFrame, key: str, gap: timedelta, *extra: Column) -> DataFrame:
+    """One row for the pieces of a key that overlap or lie at most ``gap`` apart."""
+    in_order = Window.partitionBy(key).orderBy("first_sent_at")
     reach = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(micros_between(reach, "first_sent_at") <= micros(gap), 0).otherwise(1)
-    categories = F.array_distinct(F.flatten(F.collect_set("categories")))
+    first, last = F.min("first_sent_at"), F.max("last_sent_at")
     return (
         pieces.withColumn("starts", starts)
         .withColumn("session_no", F.sum("starts").over(in_order))
-        .groupBy("url", "session_no")
-        .agg(
-            F.min("first_sent_at").alias("first_sent_at"),
-            F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("n_messages").alias("n_messages"),
-            F.sort_array(categories).alias("categories"),
-        )
+        .groupBy(key, "session_no")
+        .agg(first.alias("first_sent_at"), last.alias("last_sent_at"), *extra)
         .drop("session_no")
     )
 
 
-def silences(slots: DataFrame, gap: timedelta, end: Column) -> DataFrame:
-    """The pauses longer than ``gap`` between a category's slots, and from its last to ``end``."""
-    resumed = F.lead("first_sent_at").over(Window.partitionBy("category").orderBy("slot"))
+def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Unite the sessions of a URL that overlap or lie at most ``gap`` apart."""
+    categories = F.sort_array(F.array_distinct(F.flatten(F.collect_set("categories"))))
+    n_messages = F.sum("n_messages").alias("n_messages")
+    return _united(pieces, "url", gap, n_messages, categories.alias("categories"))
+
+
+def active_periods(pieces: DataFrame, gap: timedelta, end: Column) -> DataFrame:
+    """Unite a category's slots or earlier periods, and describe the pause after each period.
+
+    A pause lasts until ``resumed_at``, or until ``end`` where that is null. It has
+    ``silent_seconds`` only if it is longer than ``gap``.
+    """
+    resumed = F.lead("first_sent_at").over(Window.partitionBy("category").orderBy("first_sent_at"))
     until = F.coalesce("resumed_at", end)
-    return (
-        slots.withColumnRenamed("last_sent_at", "silent_from")
-        .select("category", "silent_from", resumed.alias("resumed_at"))
-        .where(micros_between("silent_from", until) > micros(gap))
-        .withColumn("silent_seconds", elapsed("silent_from", until))
+    is_silence = micros_between("last_sent_at", until) > micros(gap)
+    periods = _united(pieces, "category", gap).withColumn("resumed_at", resumed)
+    return periods.withColumn("silent_seconds", F.when(is_silence, elapsed("last_sent_at", until)))
+
+
+def silences(periods: DataFrame) -> DataFrame:
+    """The long pauses after the :func:`active_periods` of non-empty categories."""
+    return periods.where("category != '' AND silent_seconds IS NOT NULL").selectExpr(
+        "category", "last_sent_at AS silent_from", "resumed_at", "silent_seconds"
     )

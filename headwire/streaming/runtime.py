@@ -124,7 +124,6 @@ def start_deliveries(
     checkpoint: str,
     trigger: Trigger,
     span: Column | str,
-    output_mode: str = "append",
     needs_all_files: bool = False,
 ) -> StreamingQuery:
     """Like :func:`start`, for handlers that use a micro-batch several times.
@@ -142,4 +141,4 @@ def start_deliveries(
         if facts["n_rows"]:
             handle(Delivery(number, rows, span=span, **facts))
 
-    return start(stream, deliver, checkpoint, trigger, output_mode)
+    return start(stream, deliver, checkpoint, trigger)

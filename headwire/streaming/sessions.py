@@ -2,15 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headwire.functions.times import instant, micros
-from headwire.operators.sessions import activity_slots, merge_sessions, session_pieces, silences
+from headwire.operators.sessions import (
+    active_periods,
+    activity_slots,
+    merge_sessions,
+    session_pieces,
+    silences,
+)
 from headwire.sources.folders import DELIVERY_BYTES
 from headwire.sources.keyed_table import StreamTable
-from headwire.sources.snapshots import Snapshots
 from headwire.sources.topics import Topic
 from headwire.streaming.runtime import (
     EVERY_TEN_SECONDS,
@@ -20,6 +25,7 @@ from headwire.streaming.runtime import (
     require_own_checkpoint,
     start_deliveries,
 )
+from headwire.workspace import materialize_measured
 
 SESSION_GAP = timedelta(minutes=30)
 SILENCE_GAP = timedelta(minutes=15)
@@ -65,10 +71,20 @@ def start_url_sessions(
     return start_deliveries(records, merge, checkpoint, trigger, F.unix_micros("sent_at"))
 
 
-def silence_table(spark: SparkSession, location: str) -> Snapshots:
+class _SilenceTable(StreamTable):
+    """Stores each period of activity with the pause after it, and shows the long pauses."""
+
+    def current(self) -> DataFrame:
+        return silences(super().current())
+
+
+def silence_table(spark: SparkSession, location: str) -> StreamTable:
     """The silence alerts. One without ``resumed_at`` is still going on."""
-    schema = "category STRING, silent_from TIMESTAMP, resumed_at TIMESTAMP, silent_seconds BIGINT"
-    return Snapshots(spark, location, schema)
+    schema = (
+        "category STRING, first_sent_at TIMESTAMP, last_sent_at TIMESTAMP, resumed_at TIMESTAMP, "
+        "silent_seconds BIGINT"
+    )
+    return _SilenceTable(spark, location, schema, key=["resumed_at", "category"])
 
 
 def start_category_silences(
@@ -82,14 +98,24 @@ def start_category_silences(
 ) -> StreamingQuery:
     """Keep :func:`silence_table` current. A late record splits or cancels the alert it falls in.
 
-    The state is one row per category and slot of ``gap``, whatever the traffic, so the alerts are
-    published whole. Records without a category raise none, but do move the stream's end.
+    A delivery reopens every category's last pause, and those that ended after its earliest record
+    of that category. Records without a category raise no alert, but do move the stream's end.
     """
-    alerts = silence_table(spark, location)
+    table = silence_table(spark, location)
+    require_own_checkpoint(table, checkpoint)
 
-    def publish(slots: Delivery) -> None:
-        alerts.publish(silences(slots.rows.where("category != ''"), gap, instant(slots.high)))
+    def merge(delivery: Delivery) -> None:
+        log, resumed = table.log_before(delivery.number), F.col("resumed_at")
+        recent = delivery.reach(["category"])(log.where(resumed >= instant(delivery.low)))
+        reached = recent.where(F.unix_micros(resumed) >= F.col("low")).drop("low", "high")
+        old, stream = materialize_measured(
+            table.resolve(reached.unionByName(log.where(resumed.isNull()))),
+            end=F.greatest(F.max(F.unix_micros("last_sent_at")), F.lit(delivery.high)),
+        )
+        slots = activity_slots(delivery.rows, "category", gap).drop("slot")
+        new = active_periods(slots.union(old.select(slots.columns)), gap, instant(stream["end"]))
+        table.replace(old, new, delivery.number)
 
-    activity = activity_slots(message_stream(spark, topic, delivery_bytes), "category", gap)
-    span = F.unix_micros("last_sent_at")
-    return start_deliveries(activity, publish, checkpoint, trigger, span, "complete")
+    messages = message_stream(spark, topic, delivery_bytes)
+    records = messages.select("category", "sent_at").fillna({"category": ""})
+    return start_deliveries(records, merge, checkpoint, trigger, F.unix_micros("sent_at"))

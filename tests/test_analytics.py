@@ -123,7 +123,8 @@ def test_a_pause_of_exactly_the_gap_neither_ends_a_session_nor_is_a_silence(spar
     merged = sessions.merge_sessions(sessions.session_pieces(records, gap), gap)
     assert rows_of(merged, "first_sent_at", "n_messages") == [(times[0], 2), (times[2], 1)]
     slots = sessions.activity_slots(records, "category", gap)
-    assert rows_of(sessions.silences(slots, gap, end=instant(at(46)))) == [
+    periods = sessions.active_periods(slots, gap, end=instant(at(46)))
+    assert rows_of(sessions.silences(periods)) == [
         ("health", times[1], times[2], 900),
         ("health", times[2], None, 959),
     ]

@@ -14,7 +14,7 @@ from headwire.schemas import ARTICLE_WRITE, RESPONSE, TOPIC_RECORD
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import append, stream_folder
 from headwire.sources.topics import FolderTopic
-from headwire.streaming import counters, novelty, throttle
+from headwire.streaming import counters, novelty, sessions, throttle
 from headwire.streaming.consumer import start_ingest
 from headwire.streaming.producer import start_publishing
 from headwire.streaming.runtime import UNTIL_DRAINED, start
@@ -146,6 +146,23 @@ def test_a_very_late_record_reopens_only_its_own_key(spark, tmp_path, monkeypatc
     assert decided == [("a", 11), ("b", 2), ("c", 1)]
 
 
+def test_a_delivery_rewrites_only_the_silences_that_it_changes(spark, tmp_path, any_size):
+    def deliver(*sends):
+        records = [record(0, message(category=name), 0, at(minutes)) for name, minutes in sends]
+        land(spark, tmp_path / "input", TOPIC_RECORD, records)
+        drain(spark, sessions.start_category_silences, tmp_path)
+        return set(rows_of(table.current()))
+
+    table = sessions.silence_table(spark, f"{tmp_path}/output")
+    before = deliver(*((name, 30 * n) for name in "ab" for n in range(21)), (None, 620))
+    assert len(before) == 42 and ("b", at(600), None, 1_200) in before
+
+    after = deliver(("a", 45), ("a", 91), ("b", 603))
+    assert after - before == {("a", at(91), at(120), 1_740), ("b", at(603), None, 1_020)}
+    assert {row[:2] for row in before - after} == {("a", at(30)), ("a", at(90)), ("b", at(600))}
+    assert table.log().where("delivery = 1").count() == 7
+
+
 def test_publishing_opens_only_the_files_that_can_hold_its_responses(spark, tmp_path):
     landed = frame(spark, RESPONSE, [response(number, [{}]) for number in range(30)])
     for first in (0, 10):
