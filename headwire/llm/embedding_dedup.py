@@ -20,7 +20,10 @@ from headwire.llm.arrays import as_lists, bounds_of
 from headwire.llm.components import find_components, least_connected, with_component
 from headwire.llm.hnsw import DEGREE, Graph, build_graph
 from headwire.operators.skew import dimension_join, salted_join
-from headwire.workspace import materialize, materialize_counted
+from headwire.sources.folders import append, read_folder
+from headwire.workspace import materialize, materialize_counted, new_folder
+
+MIN_COSINE = 0.95
 
 _FIRST_BEAM, _WIDEST_BEAM = 16, 1_024
 _MIN_SHARDS = 3
@@ -40,9 +43,10 @@ class _Shard(NamedTuple):
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
-    threshold: float = 0.95,
+    threshold: float = MIN_COSINE,
     min_recall: float = 0.97,
     shard_values: int = 1 << 22,
+    wave_shards: int = 8,
 ) -> DataFrame:
     """For each row: ``vec_id``, ``n_links`` to other rows with a cosine of ``threshold`` or more,
     ``component_id``, the least id that links lead to, and whether it is that one, ``kept``.
@@ -54,6 +58,8 @@ def near_duplicate_vectors(
     nothing, nor do vectors of different lengths. Rows that share an id share a component; a row
     without an id links with nothing, has no component and is kept. Repeated rows link with each
     other, an empty table stays empty, and other columns are not read.
+
+    No shuffle holds more than ``wave_shards`` copies of the index; that never changes the result.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -70,7 +76,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
     )
     index = _build_shards(distinct, threshold, min_recall, shard_values)
-    found = materialize(_search_all_shards(index, threshold))
+    found = _search_all_shards(index, threshold, wave_shards)
 
     n_near = found.groupBy("digest").agg(F.sum("n_links").alias("n_near"))
     per_vector = index.join(n_near, "digest", "left").select(
@@ -111,23 +117,27 @@ def _build_shards(
     return materialize(dealt.groupBy("n_dims", "shard").applyInArrow(build, schema))
 
 
-def _search_all_shards(index: DataFrame, threshold: float) -> DataFrame:
+def _search_all_shards(index: DataFrame, threshold: float, wave_shards: int) -> DataFrame:
     """For each vector and shard where it has links: their number, and a ``root`` linked to it.
 
     One task gets two shards and searches each with the other's vectors, so it can count a pair once
-    for both of its ends, whichever of them found it.
+    for both of its ends, whichever of them found it. As in a round-robin tournament, two shards
+    meet in the turn that their numbers sum to. Each wave of turns is stored before the next begins,
+    so Spark can drop its shuffle, and a lost executor costs a part of one wave only.
     """
 
     def link(shards: pa.Table) -> pa.Table:
         return _link_shards(shards, threshold)
 
-    met = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    paired = met.withColumns(
-        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
-    )
-    return paired.groupBy("n_dims", "low", "high").applyInArrow(
-        link, "digest string, first_id long, n_links long, root long"
-    )
+    schema = "digest string, first_id long, n_links long, root long"
+    folder = new_folder(index.sparkSession, "vector-links")
+    other = F.pmod(F.col("turn") - F.col("shard"), "n_shards")
+    sides = {"low": F.least("shard", other), "high": F.greatest("shard", other)}
+    for first in range(0, index.agg(F.zeroifnull(F.max("n_shards"))).first()[0], wave_shards):
+        turns = F.explode(F.sequence(F.lit(first), F.lit(first + wave_shards - 1)))
+        paired = index.withColumn("turn", turns).where("turn < n_shards").withColumns(sides)
+        append(paired.groupBy("n_dims", *sides).applyInArrow(link, schema), folder)
+    return read_folder(index.sparkSession, folder, schema)
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:

@@ -66,6 +66,14 @@ def test_links_and_groups_match_brute_force(spark, min_recall):
     assert all((beam > 0) == (min_recall < 1) for (beam,) in rows_of(found, "beam"))
 
 
+def test_every_pair_of_shards_meets_in_exactly_one_wave(spark):
+    random = np.random.default_rng(2)
+    families = [1 + 0.01 * random.normal(size=(60, n_dims)) for n_dims in (8, 40)]
+    vectors = table(spark, [vector for family in families for vector in family.tolist()])
+    found = near_duplicate_vectors(vectors, shard_values=640, wave_shards=3)
+    assert rows_of(found, "n_links", "component_id") == [(59, 0)] * 60 + [(59, 60)] * 60
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]] * 2
     usable = [[1, 0], [1e-30, 0], [1, 0], [1, 0], [1, 0, 0], [3], [-3]]
