@@ -188,8 +188,9 @@ def _audited_beam(
     queries = (threshold * origins + math.sqrt(1 - threshold**2) * aside).astype(np.float32)
     nearest = np.array([(graph.vectors @ query).max() for query in queries])
 
+    # A beam that is wider than the shard finds no more than a scan, and costs more.
     beam = _FIRST_BEAM
-    while beam <= _WIDEST_BEAM:
+    while beam <= np.clip(len(exact), _FIRST_BEAM, _WIDEST_BEAM):
         _, scores = graph.search(queries, beam)
         recall = np.mean(scores.max(axis=1) >= nearest - _SINGLE_PRECISION_SLACK)
         if recall >= min_recall:
