@@ -1,9 +1,9 @@
 """A classifier of bags of instances with gated attention (Ilse, Tomczak and Welling, 2018).
 
-Bags lie end to end in one matrix of instances: bag ``i`` is its rows ``bounds[i]:bounds[i + 1]``,
-of which there is at least one. Only bags have labels.
+An instance is encoded from its features and learned vectors of its words. Only bags have labels.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +12,45 @@ from headwire.llm.arrays import bounds_of, expand
 
 Weights = dict[str, np.ndarray]
 
-_HIDDEN, _ATTENTION = 32, 16
+VOCABULARY = 1 << 15
+_WORD_DIMS, _HIDDEN, _ATTENTION = 4, 32, 16
 _BATCH_BAGS = 64
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.002
 
 # A feature that hardly varies in training is not magnified beyond this spread.
 _LEAST_SPREAD = 0.1
 
+# With the weight decay, this keeps rare words from memorising the labels of their documents.
+_WORD_SCALE = 0.25
+
+
+class Bags(NamedTuple):
+    """Bags end to end, each with ``sizes[i]`` instances and at least one.
+
+    An instance has a row of ``features`` and ``n_words`` of the ``words``, ids in the vocabulary.
+    """
+
+    sizes: np.ndarray
+    features: np.ndarray
+    n_words: np.ndarray
+    words: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Bags":
+        """The bags with these numbers."""
+        rows = _items_of(chosen, self.sizes)
+        words = self.words[_items_of(rows, self.n_words)]
+        return Bags(self.sizes[chosen], self.features[rows], self.n_words[rows], words)
+
+
+def concatenated(parts: Sequence[Bags]) -> Bags:
+    """The bags of all parts, in order."""
+    return Bags(*map(np.concatenate, zip(*parts)))
+
+
+def _items_of(runs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    run, place = expand(lengths[runs])
+    return bounds_of(lengths)[runs][run] + place
+
 
 class Activations(NamedTuple):
     """A forward pass: the first five per instance, the last two per bag."""
@@ -36,10 +68,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def forward(weights: Weights, instances: np.ndarray, bounds: np.ndarray) -> Activations:
+def _summed(vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """``size`` rows, each the scaled sum of the ``vectors`` at the sources that target it."""
+    sums = [np.bincount(targets, column[sources], size) for column in vectors.T]
+    return _WORD_SCALE * np.column_stack(sums)
+
+
+def forward(weights: Weights, bags: Bags) -> Activations:
     """Encode every instance, weigh it by attention within its bag, and score the weighted sum."""
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    inputs = (instances - weights["centre"]) / weights["spread"]
+    starts, sizes = bounds_of(bags.sizes)[:-1], bags.sizes
+    wording = _summed(weights["words"], bags.words, expand(bags.n_words)[0], len(bags.n_words))
+    inputs = np.hstack([wording, (bags.features - weights["centre"]) / weights["spread"]])
     encoded = np.maximum(inputs @ weights["encoder"] + weights["encoder_bias"], 0)
     content, gate = np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
     logits = (content * gate) @ weights["query"]
@@ -50,12 +89,10 @@ def forward(weights: Weights, instances: np.ndarray, bounds: np.ndarray) -> Acti
     return Activations(inputs, encoded, content, gate, attention, pooled, scores)
 
 
-def gradients(
-    weights: Weights, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray
-) -> Weights:
+def gradients(weights: Weights, bags: Bags, labels: np.ndarray) -> Weights:
     """The gradient of the bags' mean cross entropy for each learned weight."""
-    inputs, encoded, content, gate, attention, pooled, scores = forward(weights, instances, bounds)
-    bag, _ = expand(np.diff(bounds))
+    inputs, encoded, content, gate, attention, pooled, scores = forward(weights, bags)
+    bag, _ = expand(bags.sizes)
     d_score = (scores - labels) / len(labels)
     d_pooled = np.outer(d_score, weights["output"])[bag]
     d_logit = attention * ((encoded - pooled[bag]) * d_pooled).sum(axis=1)
@@ -63,7 +100,9 @@ def gradients(
     d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
     through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
     d_encoded = (attention[:, None] * d_pooled + through_attention) * (encoded > 0)
+    d_wording = d_encoded @ weights["encoder"][:_WORD_DIMS].T
     return {
+        "words": _summed(d_wording, expand(bags.n_words)[0], bags.words, VOCABULARY),
         "encoder": inputs.T @ d_encoded,
         "encoder_bias": d_encoded.sum(axis=0),
         "content": encoded.T @ d_content,
@@ -74,16 +113,17 @@ def gradients(
     }
 
 
-def initial_weights(instances: np.ndarray, random: np.random.Generator) -> Weights:
-    """Random layers, and the centre and spread that standardise these instances."""
+def initial_weights(features: np.ndarray, random: np.random.Generator) -> Weights:
+    """Random layers, neutral words, and the centre and spread that standardise these features."""
 
     def layer(*shape: int) -> np.ndarray:
         return random.normal(0, shape[0] ** -0.5, shape)
 
     return {
-        "centre": instances.mean(axis=0, dtype=float),
-        "spread": np.maximum(instances.std(axis=0, dtype=float), _LEAST_SPREAD),
-        "encoder": layer(instances.shape[1], _HIDDEN),
+        "centre": features.mean(axis=0, dtype=float),
+        "spread": np.maximum(features.std(axis=0, dtype=float), _LEAST_SPREAD),
+        "words": np.zeros((VOCABULARY, _WORD_DIMS)),
+        "encoder": layer(_WORD_DIMS + features.shape[1], _HIDDEN),
         "encoder_bias": np.zeros(_HIDDEN),
         "content": layer(_HIDDEN, _ATTENTION),
         "gate": layer(_HIDDEN, _ATTENTION),
@@ -93,20 +133,16 @@ def initial_weights(instances: np.ndarray, random: np.random.Generator) -> Weigh
     }
 
 
-def train(
-    instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_epochs: int = 20, seed: int = 0
-) -> Weights:
+def train(bags: Bags, labels: np.ndarray, n_epochs: int = 20, seed: int = 0) -> Weights:
     """Fit all layers to the bags' labels, 0 or 1, with Adam and a falling learning rate."""
     random = np.random.default_rng(seed)
-    weights, sizes = initial_weights(instances, random), np.diff(bounds)
+    weights = initial_weights(bags.features, random)
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     n_steps = 100 + n_epochs * len(labels) // _BATCH_BAGS
     for step in range(1, n_steps + 1):
         chosen = random.integers(len(labels), size=_BATCH_BAGS)
-        bag, place = expand(sizes[chosen])
-        batch = instances[bounds[chosen][bag] + place], bounds_of(sizes[chosen]), labels[chosen]
         rate = _LEARNING_RATE * (1 - step / n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in gradients(weights, *batch).items():
+        for name, slope in gradients(weights, bags.take(chosen), labels[chosen]).items():
             slope = slope + _WEIGHT_DECAY * weights[name]
             means[name] = 0.9 * means[name] + 0.1 * slope
             squares[name] = 0.999 * squares[name] + 0.001 * slope**2

@@ -1,10 +1,11 @@
-"""Cutting whole texts into passages and describing each by a fixed vector of numbers."""
+"""Cutting whole texts into passages and describing each by its words and its shape."""
 
 import string
 
 import numpy as np
 
-from headwire.llm.arrays import Texts, bounds_of, expand, scramble, split_words
+from headwire.llm.arrays import Texts, expand, scramble, split_words
+from headwire.llm.attention import VOCABULARY, Bags
 
 PASSAGE_WORDS = 64
 
@@ -24,7 +25,6 @@ _BYTE_CLASS = np.array(
 )
 _N_BYTE_CLASSES = len(_BYTE_GROUPS) + 1
 _LENGTH_LIMITS = np.array([1, 2, 3, 4, 6, 8, 12, 20])
-N_FEATURES = _N_BYTE_CLASSES + len(_LENGTH_LIMITS) + 6
 
 
 def _is_repeat(keys: np.ndarray) -> np.ndarray:
@@ -37,8 +37,8 @@ def _is_repeat(keys: np.ndarray) -> np.ndarray:
     return repeats
 
 
-def describe_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``N_FEATURES`` for each passage, and the bounds of each text's rows.
+def describe_passages(texts: Texts) -> Bags:
+    """Each text as the bag of its passages, with their features and their words' hashed ids.
 
     A text is cut into equal passages of at most ``PASSAGE_WORDS`` words; one without words is one
     passage. The features are the shares of kinds of bytes and of word lengths, how much repeats
@@ -77,4 +77,5 @@ def describe_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(n_words) / 4,
         np.log1p(text_words[text]) / 8,
     ]
-    return np.column_stack(features).astype(np.float32), bounds_of(n_passages)
+    ids = (words.hashes % np.uint64(VOCABULARY)).astype(np.uint16)
+    return Bags(n_passages, np.column_stack(features).astype(np.float32), n_words, ids)

@@ -1,7 +1,8 @@
 """A document quality classifier by attention-based multiple-instance learning.
 
 A document is the bag of all its passages. From labels on whole documents, the model learns how to
-encode a passage and which passages to attend to, so one bad part can decide a long document.
+encode a passage from its words and its shape, and which passages to attend to, so one bad part can
+decide a long document.
 """
 
 import io
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.llm.arrays import bounds_of, chunks
-from headwire.llm.attention import Weights, forward, train
+from headwire.llm.arrays import chunks
+from headwire.llm.attention import Weights, concatenated, forward, train
 from headwire.llm.columns import bound_batches, restored, whole_row
 from headwire.llm.passages import describe_passages
 
@@ -44,17 +45,15 @@ def fit_quality(
     sample = examples.repartition(1).sortWithinPartitions(*order)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, sizes, marks = [], [], []
+        parts, marks = [], []
         for batch in batches:
             marks.append(batch["label"].to_numpy())
             for texts in chunks(batch["text"]):
-                if sum(map(len, features)) < sample_passages:
-                    described, bounds = describe_passages(texts)
-                    features.append(described)
-                    sizes.extend(np.diff(bounds))
-        if sizes:
-            known = np.concatenate(marks)[: len(sizes)]
-            np.savez(saved := io.BytesIO(), **train(np.vstack(features), bounds_of(sizes), known))
+                if sum(len(part.features) for part in parts) < sample_passages:
+                    parts.append(describe_passages(texts))
+        if parts:
+            bags = concatenated(parts)
+            np.savez(saved := io.BytesIO(), **train(bags, np.concatenate(marks)[: len(bags.sizes)]))
             yield pa.record_batch({"weights": [saved.getvalue()]})
 
     learned = sample.mapInArrow(learn, "weights binary").collect()
@@ -72,7 +71,7 @@ def score_quality(docs: DataFrame, model: Weights | None, good: float = GOOD_SCO
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
-        scores = [forward(model, *describe_passages(chunk)).scores for chunk in chunks(texts)]
+        scores = [forward(model, describe_passages(chunk)).scores for chunk in chunks(texts)]
         return pa.array(np.concatenate(scores).round(9))
 
     scored = docs.select(whole_row(), (score_texts("text") if model else F.lit(0.5)).alias("score"))

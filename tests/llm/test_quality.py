@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from headwire.llm.arrays import bounds_of, chunks
-from headwire.llm.attention import forward, gradients, initial_weights
+from headwire.llm.arrays import chunks
+from headwire.llm.attention import Bags, forward, gradients, initial_weights
 from headwire.llm.passages import describe_passages
 from headwire.llm.plans import quality_scores, read_corpus_table
 from headwire.llm.quality import fit_quality, score_quality
@@ -31,25 +31,36 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    bounds, labels = bounds_of([1, 4, 2]), np.array([1.0, 0.0, 1.0])
-    instances = random.normal(size=(7, 5))
-    weights = initial_weights(instances, random)
+    n_words, labels = np.array([3, 0, 1, 5, 2, 4, 0]), np.array([1.0, 0.0, 1.0])
+    bags = Bags(np.array([1, 4, 2]), random.normal(size=(7, 5)), n_words, random.choice(6, 15))
+    weights = initial_weights(bags.features, random)
+    weights["words"] = random.normal(size=weights["words"].shape)
 
     def loss(name, step):
-        scores = forward(weights | {name: weights[name] + step}, instances, bounds).scores
+        scores = forward(weights | {name: weights[name] + step}, bags).scores
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    for name, slope in gradients(weights, instances, bounds, labels).items():
+    for name, slope in gradients(weights, bags, labels).items():
         step = 1e-6 * random.normal(size=slope.shape)
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (slope * step).sum(), 1e-4)
 
 
 def test_attention_finds_the_one_bad_passage_at_the_end(model):
     (texts,) = chunks(pa.array([spoiled(1000, 64 * 19, 0)]))
-    result = forward(model, *describe_passages(texts))
+    result = forward(model, describe_passages(texts))
     assert result.attention.argmax() == 19 and result.scores[0] < 0.3
 
 
+def test_wording_decides_where_the_shape_is_the_same(spark):
+    # A made-up advert and a made-up plain sentence, with words of the same lengths.
+    phrases = ["buy cheap pills online now best price", "the quiet river passed old mill walls"]
+    texts = [f"{prose(n, n % 150)} {phrases[n % 2]} {prose(-n, 150)}" for n in range(1_000)]
+    docs = documents(spark, texts)
+    model = fit_quality(docs, frame(spark, LABEL, [(n, n % 2) for n in range(800)]))
+    unseen = score_quality(docs.where("doc_id >= 800"), model)
+    assert unseen.where("predicted = doc_id % 2").count() >= 190
+
+
 def test_odd_texts_get_scores(spark, model):
     texts = [None, "", " \n", "word", prose(1, 200_000), *[prose(2000, 500)] * 2]
     scored = score_quality(with_clashing_columns(documents(spark, texts)), model)
