verify_article_table: compute the current rows once per step

Symptom: Merging into, archiving and then querying the article table read about eleven times as many rows as the inputs hold.
Evidence: The merge resolved the whole table twice; the archive computed its rows to count, to sample and to write them; the public view scanned every file twice and shuffled it by category and week.
Fix: The merge keeps the keys and URLs that imports may concern and reuses them; the archive rebalances by month and counts while it writes; the view picks changed weeks by partition pruning instead of two joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 740 s, shuffle 1.93 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 319 MB; at 6 GB of input CPU 2550 -> 2074 s, shuffle 11.75 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 15.61 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 1745 -> 772 MB; with hot keys, at 1 GB of input CPU 864 -> 717 s, shuffle 1.88 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 319 MB.

@@ -8,7 +8,7 @@ from headwire.operators.ingest import split_invalid, with_reject_reason
 from headwire.operators.messages import parse_published
 from headwire.operators.ranking import first_per
 from headwire.operators.responses import flatten_articles, unnest_articles
-from headwire.operators.skew import dimension_join, salted_join
+from headwire.operators.skew import dimension_join, salted_join, split_by_keys
 from headwire.operators.writes import check_keys
 from headwire.schemas import ARTICLE, ARTICLE_COLUMNS, ARTICLE_WRITE, MESSAGE_COLUMNS
 from headwire.sources.article_table import WRITE_IDENTITY, ArticleTable
@@ -65,8 +65,10 @@ def merge_imports(imports: DataFrame, table: ArticleTable, rejects_location: str
     counted = invalid.groupBy(invalid.columns).agg(F.count("*").alias("n_copies"))
     rejected_imports(table.spark, rejects_location).add_absent(counted)
 
-    stored = table.current().select(*WRITE_IDENTITY, "url")
     replaces, article = F.col("origin") == "replaced", ["category", "url"]
+    # The table is resolved once. Both steps below only need the rows that an import may concern.
+    concerned, _ = split_by_keys(table.current().select(*WRITE_IDENTITY, "url"), valid, article)
+    stored = materialize(concerned)
     accepted, counts = materialize_measured(
         newer_imports(valid, stored), n_replacing=F.count_if(replaces)
     )

@@ -10,6 +10,7 @@ from headwire.schemas import ARTICLE, ARTICLE_COLUMNS
 from headwire.sources.article_table import ArticleTable
 from headwire.sources.folders import write_by_category
 from headwire.sources.keyed_table import KeyedTable
+from headwire.workspace import observed
 
 
 def compact_articles(articles: DataFrame, location: str) -> DataFrame:
@@ -44,9 +45,12 @@ def archive_articles(live: ArticleTable, archive: KeyedTable, before: datetime)
     touched. A run that dies in between loses nothing, and the next one finishes the move without
     doubling a row.
     """
-    old = live.published_before(before)
-    if n_old := old.count():
-        archive.upsert(old.withColumn("publish_month", utc_month("publishedat")))
+    old = live.published_before(before).withColumn("publish_month", utc_month("publishedat"))
+    # Rebalancing spreads a large month over many tasks and gives a small one one file, without a
+    # pass to sample the rows. They are counted behind it, where a retried task counts only once.
+    moved, written = observed(old.hint("rebalance", "publish_month"), n_rows=F.count("*"))
+    archive.upsert(moved)
+    if n_old := written.get["n_rows"]:
         live.remove_before(before)
     return n_old
 

@@ -41,14 +41,18 @@ _PRECEDENCE = ("version DESC", "seq DESC", "deleted DESC")
 # What a deletion needs in order to name the write that it removes.
 WRITE_IDENTITY = (*ARTICLE_KEY, "version", "seq")
 
+# Unlike a join, the test for changed folders prunes partitions, so no file is read by both halves.
 _CURRENT_ROWS = """
-    WITH live AS (SELECT * FROM {files} WHERE {is_live}),
-    changed AS (SELECT DISTINCT category, publish_week FROM live WHERE layer != 'base'),
+    WITH live AS (SELECT *, category || '/' || publish_week AS folder FROM {files} WHERE {is_live}),
+    changed AS (SELECT collect_set(folder) AS folders FROM live WHERE layer != 'base'),
+    marked AS (
+        SELECT *, array_contains((SELECT folders FROM changed), folder) AS is_near_change FROM live
+    ),
     contested AS (
         SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {precedence}) AS age
-        FROM live SEMI JOIN changed USING (category, publish_week)
+        FROM marked WHERE is_near_change
     )
-    SELECT {columns} FROM live ANTI JOIN changed USING (category, publish_week)
+    SELECT {columns} FROM marked WHERE is_near_change IS NOT TRUE
     UNION ALL
     SELECT {columns} FROM contested WHERE age = 1 AND NOT deleted
 """

@@ -21,7 +21,8 @@ DELIVERIES_PER_ERA = 256
 class KeyedTable:
     """A table with a primary key. Of a key's changes, the first in ``precedence`` order wins.
 
-    ``partition_by`` names leading columns of the key that get a folder per value.
+    ``partition_by`` names leading columns of the key that get a folder per value. Each task of a
+    write makes a file in every folder that it has rows for, so writers gather their rows first.
     """
 
     def __init__(
@@ -52,9 +53,6 @@ class KeyedTable:
     def apply(self, changes: DataFrame) -> None:
         """Write upserts and deletions, told apart by ``deleted``."""
         changes = self._conformed(changes)
-        if self._partition_by:
-            # Ranges of the key spread a large folder over many tasks and give a small one one file.
-            changes = changes.repartitionByRange(*self.key)
         changes.write.partitionBy(self._partition_by).parquet(self.location, mode="append")
 
     def log(self) -> DataFrame:

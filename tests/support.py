@@ -78,6 +78,15 @@ def physical_plan(result: DataFrame) -> str:
 
 def rows_shuffled(collected: DataFrame) -> int:
     """How many rows were shuffled to compute a result that has just been collected."""
+    return _metric_total(collected, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows were read from files, outside subqueries, for a result just collected."""
+    return _metric_total(collected, "Scan parquet", "numOutputRows")
+
+
+def _metric_total(collected: DataFrame, operator: str, metric: str) -> int:
     total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
@@ -85,8 +94,8 @@ def rows_shuffled(collected: DataFrame) -> int:
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName().startswith(operator):
+            total += node.metrics().apply(metric).value()
         nodes += [node.children().apply(n) for n in range(node.children().size())]
     return total
 

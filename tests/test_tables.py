@@ -25,6 +25,7 @@ from tests.support import (
     physical_plan,
     response,
     rows_of,
+    rows_scanned,
     rows_shuffled,
     run_sql,
 )
@@ -48,6 +49,23 @@ def failing(rows):
     return rows.withColumn("title", F.raise_error("The disk is full.").cast("string"))
 
 
+def count_computed(monkeypatch, table, method):
+    """An accumulator that counts each row of a table's method whenever Spark computes it."""
+    n_computed, original = table.spark.sparkContext.accumulator(0), getattr(table, method)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    def counted(*args):
+        rows = original(*args)
+        return rows.mapInArrow(counting, rows.schema)
+
+    monkeypatch.setattr(table, method, counted)
+    return n_computed
+
+
 def test_every_category_comes_back_exactly(spark, table):
     table.upsert(frame(spark, ARTICLE, [article(0, "a", category=name) for name in CATEGORIES]))
     assert rows_of(table.current(), "category") == [(name,) for name in sorted(CATEGORIES)]
@@ -145,6 +163,26 @@ def test_the_public_name_shows_the_current_rows_after_every_step(spark, tmp_path
     assert spark.sql(f"FROM {table.name} SELECT url WHERE category = 'Sports'").count() == 1
 
 
+def test_the_public_name_scans_each_file_once_and_shuffles_only_changed_weeks(
+    spark, table, any_size
+):
+    stored = [article(day * 1_440 + n, "stored") for day in (-7, 0) for n in range(50)]
+    table.add(frame(spark, ARTICLE, stored))
+    table.upsert(frame(spark, ARTICLE_WRITE, [article(0, "edited", version=1)]))
+    shown = spark.table(table.name)
+    assert Counter(row.url for row in shown.collect()) == {"stored": 99, "edited": 1}
+    assert rows_scanned(shown) == 101
+    assert rows_shuffled(shown) <= 51
+
+
+def test_the_public_name_keeps_null_keys_and_repeats_of_unchanged_weeks(spark, table):
+    stored = [article(0, "no category", category=None), article(0, "twice", category="world")] * 2
+    table.add(frame(spark, ARTICLE, [*stored, article(0, "no time", publishedat=None)]))
+    table.upsert(frame(spark, ARTICLE_WRITE, [article(0, None, version=1)]))
+    shown = Counter(row.url for row in spark.table(table.name).collect())
+    assert shown == {"no category": 2, "twice": 2, "no time": 1, None: 1}
+
+
 def test_categories_come_from_folder_names_and_vanish_with_their_last_row(spark, table, tmp_path):
     rows = frame(spark, ARTICLE, [article(0, "a", category=name) for name in (*CATEGORIES, "gone")])
     table.add(rows)
@@ -208,6 +246,52 @@ def test_merging_the_same_imports_again_changes_nothing(spark, table, rejects):
     assert rows_of(spark.read.parquet(rejects), "reason", "n_copies") == [("no_url", 2)]
 
 
+def test_a_merge_resolves_the_table_once(spark, table, rejects, monkeypatch, any_size):
+    table.add(frame(spark, ARTICLE, [article(minute, f"u{minute}") for minute in range(30)]))
+    n_computed = count_computed(monkeypatch, table, "current")
+    load.merge_imports(frame(spark, ARTICLE_IMPORT, [imported(40, "u1")]), table, rejects)
+    assert n_computed.value == 30
+    assert rows_of(spark.table(table.name).where("url = 'u1'"), "publishedat") == [(at(40),)]
+
+
+def test_a_merge_goes_by_current_urls_and_spares_rows_without_one(spark, table, rejects, any_size):
+    urls = [None, "", "overwritten", "outdated", "outdated"]
+    table.add(frame(spark, ARTICLE, [article(minute, url) for minute, url in enumerate(urls)]))
+    table.upsert(frame(spark, ARTICLE_WRITE, [article(2, "other", version=1)] * 2))
+    for imports in ([], [imported(9, url) for url in urls]):
+        load.merge_imports(frame(spark, ARTICLE_IMPORT, imports), table, rejects)
+    assert rows_of(table.current(), "url", "origin") == [
+        (None, None),
+        ("", None),
+        ("other", None),
+        ("outdated", "replaced"),
+        ("overwritten", "added"),
+    ]
+
+
+def test_archiving_computes_the_old_rows_once(spark, table, tmp_path, monkeypatch):
+    table.add(frame(spark, ARTICLE, [article(minute, "a") for minute in range(-30, 5)]))
+    n_computed = count_computed(monkeypatch, table, "published_before")
+    archive = maintain.archive_table(spark, f"{tmp_path}/archive")
+    assert maintain.archive_articles(table, archive, before=at()) == n_computed.value == 30
+
+
+def test_a_small_month_is_archived_in_one_file(spark, table, tmp_path):
+    table.add(frame(spark, ARTICLE, [article(-1, None, category=name) for name in CATEGORIES]))
+    archive = maintain.archive_table(spark, f"{tmp_path}/archive")
+    assert maintain.archive_articles(table, archive, before=at()) == len(CATEGORIES)
+    assert len(archive.log().inputFiles()) == 1
+
+
+@pytest.mark.parametrize("times", [[], [at(0), at(1), at(2), None]])
+def test_without_old_rows_nothing_is_archived_or_rewritten(spark, table, tmp_path, times):
+    table.add(frame(spark, ARTICLE, [article(0, "a", publishedat=time) for time in times]))
+    files = set(table.log().inputFiles())
+    archive = maintain.archive_table(spark, f"{tmp_path}/archive")
+    assert maintain.archive_articles(table, archive, before=at()) == 0
+    assert archive.current().isEmpty() and set(table.log().inputFiles()) == files
+
+
 def test_an_interrupted_archive_run_is_finished_by_the_next(spark, table, tmp_path, monkeypatch):
     rows = [article(-100_000, "winter"), article(-1, "spring"), article(0, "live")]
     table.upsert(frame(spark, ARTICLE, rows))
