@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from headwire.functions.times import MINUTE, elapsed, floor_div
 from headwire.operators.feed import FEED_SIZE, dedup_feed, distinct_categories
-from headwire.operators.ordered import OrderedGroups, previous, running_sum
-from headwire.operators.skew import salted_join
+from headwire.operators.ordered import Measure, OrderedGroups, previous, running_sum
+from headwire.operators.skew import salted_join, split_by_keys
 from headwire.schemas import ARTICLE_KEY
-from headwire.workspace import materialize_measured
+from headwire.workspace import materialize_counted, materialize_measured
 
 _FEED = ("category", "feed")
 
@@ -42,23 +42,47 @@ def _visits(views: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(visits: DataFrame, published: DataFrame, *tie_breakers: str) -> DataFrame:
+def _in_viewed_feeds(published: DataFrame, visits: DataFrame) -> DataFrame:
+    """Without a shuffle, drop the articles of nearly all feeds that no view asks for."""
+    feeds, n_feeds = materialize_counted(visits.select(*_FEED).distinct())
+    viewed, _ = split_by_keys(published, feeds, _FEED, n_feeds)
+    return viewed
+
+
+def _articles_ahead(n_rows: int) -> Measure:
+    """The number of articles in a row and the ``n_rows`` after it, up to the end of its piece."""
+    return Measure(
+        over=lambda window: F.count("count").over(window.rowsBetween(0, n_rows)),
+        summary=lambda _place: F.lit(0),
+        carried=lambda zeros, _pieces: zeros,
+        combined=lambda own, _carried: own,
+    )
+
+
+def _timeline(
+    visits: DataFrame, published: DataFrame, *tie_breakers: str, **measures: Measure
+) -> DataFrame:
     """Both kinds of row per feed, each with the ``count`` of articles up to it in ``n_visible``."""
     events = published.unionByName(visits, allowMissingColumns=True)
     # An article has no ``view_id``, so it comes before the views of the same instant.
     in_order = OrderedGroups.of(events, _FEED, ["at", "view_id", *tie_breakers])
-    return in_order.scan(n_visible=running_sum(F.zeroifnull("count"))).rows.drop("count")
+    scanned = in_order.scan(n_visible=running_sum(F.zeroifnull("count")), **measures)
+    return scanned.rows.drop("count")
 
 
 def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """For each view, the newest distinct articles of its category and publisher at its time.
 
     A feed's articles are packed into blocks of ``size``, of which a view needs at most two. So the
-    result, many times the size of the log, is never shuffled.
+    result, many times the size of the log, is never shuffled. Articles that no view can show are
+    left out on the way.
     """
-    published = _publications(articles).withColumn("count", F.lit(1))
+    visits = _visits(views).drop("session_id")
+    published = _in_viewed_feeds(_publications(articles), visits).withColumn("count", F.lit(1))
+    events = _timeline(visits, published, "new_id", n_ahead=_articles_ahead(size))
+    # An article that is directly followed by ``size`` others leaves its feed before the next view.
     timeline, counts = materialize_measured(
-        _timeline(_visits(views).drop("session_id"), published, "new_id").drop("new_id"),
+        events.where(F.col("n_ahead") <= size).drop("new_id", "n_ahead"),
         n_views=F.count("view_id"),
     )
     newest_no = F.col("n_visible")
@@ -73,8 +97,10 @@ def serve_views(views: DataFrame, articles: DataFrame, size: int = FEED_SIZE) ->
     requests = timeline.where("view_id IS NOT NULL AND n_visible > 0").select(
         *_FEED, "view_id", "at", "n_visible", F.explode(needed).alias("block")
     )
+    # Requests compress so well that tasks merged by shuffled size would each hold too many of them.
+    n_tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        salted_join(requests, blocks, ["block", *_FEED], "inner", 2 * counts["n_views"])
+        salted_join(requests, blocks, ["block", *_FEED], "inner", 2 * counts["n_views"], n_tasks)
         .select("view_id", "at", "n_visible", F.inline("articles"))
         .withColumn("pos", newest_no - F.col("article_no") + 1)
         .where(F.col("pos").between(1, size))

@@ -93,6 +93,13 @@ def test_a_salted_join_equals_a_plain_one(lopsided, lookup, as_if_huge, how):
     assert rows_of(salted) == rows_of(lopsided.join(lookup, "key", how))
 
 
+def test_a_salted_join_keeps_a_given_number_of_tasks(spark, lopsided, lookup, any_size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_join(lopsided, lookup, ["key"], n_tasks=4)
+        assert salted.rdd.getNumPartitions() == 4
+        assert rows_of(salted) == rows_of(lopsided.join(lookup, "key", "left"))
+
+
 def test_a_dimension_is_only_broadcast_within_the_limit(lopsided, lookup, as_if_huge):
     assert "Broadcast" not in physical_plan(dimension_join(lopsided, lookup, ["key"]))
     assert "Broadcast" in physical_plan(dimension_join(lopsided, lookup.where("y < 3"), ["key"]))
