@@ -7,7 +7,7 @@ from headwire.functions.text import has_words, headline
 from headwire.functions.times import elapsed
 from headwire.operators.graphs import connected_components, pagerank
 from headwire.operators.ranking import top_k
-from headwire.operators.skew import dimension_join, salted_join
+from headwire.operators.skew import dimension_join, salted_join, split_by_keys
 from headwire.workspace import materialize, materialize_counted, materialize_measured
 
 
@@ -21,6 +21,21 @@ def _headline_runs(articles: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_shared(runs: DataFrame) -> DataFrame:
+    """All runs of the headlines that several publishers ran, and those of a few others.
+
+    Most headlines have one publisher. Counting hashes rules them out without shuffling their texts.
+    """
+    hashed = runs.withColumn("digest", F.xxhash64("headline"))
+    repeated = hashed.groupBy("digest").count().where("count > 1").select("digest")
+    # Hashes are so small that tasks merged by shuffled size would each count too many of them.
+    # Asking for the count's own partitions keeps its tasks apart, and adds no shuffle.
+    n_tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated, n_repeated = materialize_counted(repeated.repartition(n_tasks, "digest"))
+    shared, _ = split_by_keys(hashed, repeated, ["digest"], n_repeated)
+    return shared.drop("digest")
+
+
 def _leaders(runs: DataFrame) -> DataFrame:
     """The first publisher of each headline that several ran."""
     leader = F.min(F.struct("since", "source"))
@@ -37,7 +52,7 @@ def _leaders(runs: DataFrame) -> DataFrame:
 
 def first_to_publish(articles: DataFrame) -> DataFrame:
     """For each headline that several publishers ran, the first two and the lead between them."""
-    runs = materialize(_headline_runs(articles))
+    runs = _possibly_shared(materialize(_headline_runs(articles)))
     leaders = _leaders(runs)
     runners_up = top_k(runs, ["headline"], ["since", "source"], 2).where("pos = 2")
     return leaders.join(runners_up, "headline").select(

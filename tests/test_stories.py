@@ -7,13 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from headwire.analytics.stories import story_clusters
+from headwire.analytics.stories import first_to_publish, story_clusters
 from headwire.operators.graphs import DAMPING, connected_components, pagerank
 from headwire.plans import reports
 from headwire.plans.sql import definition
 from headwire.schemas import ARTICLE
-from tests.support import article, at, data_dir, frame, rows_of, run_sql
+from tests.support import article, at, data_dir, frame, rows_of, rows_shuffled, run_sql
 
 
 def expected_stories(folder):
@@ -52,6 +53,39 @@ def assert_is_pagerank(result, edges):
     assert [row[3] for row in rows] == pytest.approx(ranks, rel=1e-8)
 
 
+def test_headlines_of_one_publisher_stay_out_of_the_ranking(spark, any_size):
+    rows = [article(n, None, title=f"Story {n}", source="a") for n in range(2_000)]
+    rows += [article(n + 1, None, title=f"STORY {n}!", source="b") for n in range(20)]
+    result = first_to_publish(frame(spark, ARTICLE, rows))
+    leads = {row.headline: (row.first_source, row.lead_seconds) for row in result.collect()}
+    assert leads == {f"story {n}": ("a", 60) for n in range(20)}
+    assert rows_shuffled(result) < 200
+
+
+def test_headlines_with_the_same_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    runs = [("Rain", "a"), ("Snow", "b"), ("Hail", "c"), ("Hail", "a")]
+    rows = [article(n, None, title=title, source=source) for n, (title, source) in enumerate(runs)]
+    result = first_to_publish(frame(spark, ARTICLE, rows))
+    assert rows_of(result) == [("hail", 2, "c", at(2), "a", 60)]
+
+
+def test_first_publishers_with_nulls_ties_and_repeated_rows(spark, any_size):
+    runs = [(title, source) for title in (None, "", "?!", "Tie") for source in ("b", "a", "B")]
+    runs += [("Alone", source) for source in (None, "", "a")] + [("Undated", "a")]
+    rows = [article(0, None, title=title, source=source) for title, source in runs] * 2
+    rows.append(article(0, None, title="Undated", source="b", publishedat=None))
+    assert rows_of(first_to_publish(frame(spark, ARTICLE, rows))) == [
+        ("tie", 3, "B", at(0), "a", 0),
+        ("undated", 2, "b", None, "a", None),
+    ]
+
+
+def test_without_a_shared_headline_nobody_is_first(spark):
+    rows = [article(0, None, title=title, source="a") for title in ("Rain", "Snow")]
+    assert first_to_publish(frame(spark, ARTICLE, rows)).isEmpty()
+
+
 def test_story_clusters_on_recorded_data(spark):
     folder = data_dir("sf0.01")
     assert rows_of(reports.story_clusters(spark, folder)) == expected_stories(folder)
